@@ -11,6 +11,8 @@ import numpy as np
 
 from nightbook.schemas import WEIGHT_LISTS
 
+_SEQUENCES_IN_CACHE = 32
+
 
 class Lstm:
     """A network whose weights are views into one flat vector.
@@ -57,10 +59,14 @@ class Lstm:
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         """One output per sequence of ``x``, which is shaped (sequences, steps, features)."""
-        outputs = np.empty(len(x))
-        for start in range(0, len(x), 64):  # Small slices keep the activations in the CPU cache.
-            outputs[start : start + 64] = self._unroll(x[start : start + 64])[0]
-        return outputs
+        # Matrix kernels round a ragged edge differently. With whole groups of eight, an output is
+        # the same to the last bit whatever else is in the batch.
+        padded = np.concatenate([x, np.zeros((-len(x) % 8, *x.shape[1:]))])
+        outputs = np.empty(len(padded))
+        for start in range(0, len(x), _SEQUENCES_IN_CACHE):
+            part = slice(start, start + _SEQUENCES_IN_CACHE)
+            outputs[part] = self._unroll(padded[part])[0]
+        return outputs[: len(x)]
 
     def _unroll(self, x: np.ndarray) -> tuple[np.ndarray, ...]:
         """The outputs, and each step's inputs, gates and cell state with sequences last."""
@@ -69,22 +75,23 @@ class Lstm:
         inputs = np.zeros((steps + 1, len(self.gate_weights), count), dtype)
         inputs[:-1, :features] = x.transpose(1, 2, 0)
         inputs[:, -1] = 1
-        hidden = inputs[:, features:-1]
+        hidden = inputs[1:, features:-1]
         gates = np.empty((steps, 4, self.units, count), dtype)
+        write, keep, candidate, show = gates.transpose(1, 0, 2, 3)
         cells = np.zeros((steps + 1, self.units, count), dtype)
 
         # sigmoid(z) is tanh(z / 2) / 2 + 1 / 2, so one tanh serves all gates and cannot overflow.
-        scale = np.array([0.5, 0.5, 1.0, 0.5], dtype).reshape(4, 1, 1)
-        offset = 1 - scale
-        for step, gate in enumerate(gates):
-            np.matmul(self.gate_weights.T, inputs[step], out=gate.reshape(-1, count))
-            gate *= scale
-            np.tanh(gate, out=gate)
-            gate *= scale
-            gate += offset
-            np.add(gate[1] * cells[step], gate[0] * gate[2], out=cells[step + 1])
-            np.multiply(gate[3], np.tanh(cells[step + 1]), out=hidden[step + 1])
-        return self.output_weights @ hidden[-1] + self.parameters[-1], inputs, gates, cells
+        scale = np.array([0.5, 0.5, 1.0, 0.5], dtype).repeat(self.units * count).reshape(-1, count)
+        weights, offset = self.gate_weights.T * scale[:, :1], 1 - scale
+        for step, stacked in enumerate(gates.reshape(steps, -1, count)):
+            np.tanh(np.dot(weights, inputs[step], out=stacked), out=stacked)
+            stacked *= scale
+            stacked += offset
+            cell = np.multiply(keep[step], cells[step], out=cells[step + 1])
+            cell += write[step] * candidate[step]
+            np.multiply(show[step], np.tanh(cell), out=hidden[step])
+        outputs = (self.output_weights[:, None] * hidden[-1]).sum(axis=0) + self.parameters[-1]
+        return outputs, inputs, gates, cells
 
     def gradient(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         """The gradient of the mean squared error on ``x`` and ``y``, laid out like the weights."""
@@ -100,17 +107,17 @@ class Lstm:
         slopes[:, 3] *= squashed
 
         recurrent = self.gate_weights[self.features : -1]
-        d_gates = np.zeros_like(self.gate_weights)
+        stacked = slopes.reshape(len(gates), -1, len(y))
         d_hidden = np.outer(self.output_weights, error)
         d_cell = np.zeros_like(d_hidden)
         for step in reversed(range(len(gates))):
             d_cell += d_hidden * cell_slope[step]
-            slopes[step, :3] *= d_cell
-            slopes[step, 3] *= d_hidden
-            d_sums = slopes[step].reshape(-1, len(y))
-            d_gates += inputs[step] @ d_sums.T
-            d_hidden = recurrent @ d_sums
+            into_cell, into_hidden = slopes[step, :3], slopes[step, 3]
+            into_cell *= d_cell
+            into_hidden *= d_hidden
+            d_hidden = np.dot(recurrent, stacked[step])
             d_cell *= keep[step]
+        d_gates = np.tensordot(inputs[:-1], stacked, axes=([0, 2], [0, 2]))
         return np.concatenate([d_gates.ravel(), inputs[-1, self.features :] @ error])
 
 

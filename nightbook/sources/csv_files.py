@@ -1,8 +1,8 @@
 """UTF-8 CSV files with a header, in which quotes, spaces and line breaks survive."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -32,43 +32,51 @@ def _typed(field: StructField) -> Column:
     return F.coalesce(parse_value(text, field.dataType), failure).alias(field.name)
 
 
+def _reader(spark: SparkSession, uri: str) -> DataFrameReader:
+    if not Location(spark, uri).exists():
+        raise FileNotFoundError(f"There is no CSV input at {uri}")
+    return spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST")
+
+
+def scan_csv_text(spark: SparkSession, uri: str, same_headers: bool = True) -> DataFrame:
+    """A CSV file, or a folder of them, as text columns named by the header. Empty text is null.
+
+    With ``same_headers``, a file whose header differs from the others fails the job.
+    """
+    reader = _reader(spark, uri)
+    names = reader.csv(uri).columns
+    # Spark makes up a name for an untitled column, but checks headers against the real titles.
+    titles = ["" if name == f"_c{place}" else name for place, name in enumerate(names)]
+    text = reader.csv(uri, StructType(fields(StringType(), *titles)), enforceSchema=not same_headers)
+    return text.toDF(*[name.removeprefix("\N{BYTE ORDER MARK}") for name in names])
+
+
+def bind_columns(text: DataFrame, schema: StructType, optional: Collection[str] = ()) -> DataFrame:
+    """Give text columns their declared types, by name.
+
+    A missing column fails at once unless it is ``optional``; a value of the wrong type fails the
+    job that reads it.
+    """
+    absent = [name for name in schema.names if name not in text.columns]
+    if required := [name for name in absent if name not in optional]:
+        raise ValueError(f"The CSV header lacks the required columns {required}")
+    complete = text.withColumns({name: F.lit(None).cast("string") for name in absent})
+    return complete.select([_typed(field) for field in schema])
+
+
 def scan_csv(
-    spark: SparkSession,
-    uri: str,
-    schema: StructType | None = None,
-    *,
-    by_position: bool = False,
-    aliases: Mapping[str, str] | None = None,
-    optional: Collection[str] = (),
+    spark: SparkSession, uri: str, schema: StructType | None = None, by_position: bool = False
 ) -> DataFrame:
-    """Read a CSV file, or a folder of them with one header. An empty field is null.
+    """Read CSV, binding columns to ``schema`` by header name or ``by_position``.
 
-    Columns bind to ``schema`` by header name, translated through ``aliases``, or ``by_position``
-    whatever the header says. A missing column fails at once unless it is ``optional``; a value of
-    the wrong type fails the job that reads it. Without a schema, types are inferred in an extra
-    pass over the files.
+    Without a schema, types are inferred in an extra pass over the files.
     """
-    if not Location(spark, uri).exists():
-        raise FileNotFoundError(f"There is no CSV input at {uri}")
-    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST")
     if schema is None:
-        return reader.csv(uri, inferSchema=True)
-
-    header = reader.csv(uri).columns
-    if by_position:
-        if len(header) != len(schema):
-            raise ValueError(f"{uri} has {len(header)} columns, expected {schema.names}")
-        names = schema.names
-    else:
-        titles = [title.removeprefix("\N{BYTE ORDER MARK}") for title in header]
-        names = [(aliases or {}).get(title, title) for title in titles]
-    absent = [name for name in schema.names if name not in names]
-    if required := [name for name in absent if name not in optional]:
-        raise ValueError(f"{uri} lacks the required columns {required}")
-
-    text = reader.csv(uri, StructType(fields(StringType(), *header)), enforceSchema=by_position)
-    text = text.toDF(*names).withColumns({name: F.lit(None).cast("string") for name in absent})
-    return text.select([_typed(field) for field in schema])
+        return _reader(spark, uri).csv(uri, inferSchema=True)
+    text = scan_csv_text(spark, uri, same_headers=not by_position)
+    if by_position and len(text.columns) != len(schema):
+        raise ValueError(f"{uri} has {len(text.columns)} columns, expected {schema.names}")
+    return bind_columns(text.toDF(*schema.names) if by_position else text, schema)
 
 
 def export_csv(df: DataFrame, uri: str) -> None:

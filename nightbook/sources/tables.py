@@ -1,9 +1,10 @@
 """The input tables: ``<name>.parquet`` or ``<name>.csv``, file or folder, in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nightbook import schemas
-from nightbook.sources.csv_files import scan_csv
+from nightbook.sources.csv_files import bind_columns, scan_csv, scan_csv_text
 from nightbook.sources.files import Location
 from nightbook.sources.parquet import scan_parquet
 
@@ -71,6 +72,16 @@ HOTEL_SYSTEM_HEADERS = {
 }
 
 
+def _bind_reservations(text: DataFrame) -> DataFrame:
+    """Only the columns that cleaning needs must be there."""
+    named = text.toDF(*[HOTEL_SYSTEM_HEADERS.get(title, title) for title in text.columns])
+    if named.columns != text.columns and "property_id" not in named.columns:
+        # The hotel system exports one hotel and does not say which.
+        named = named.withColumn("property_id", F.lit("1"))
+    optional = set(schemas.RESERVATIONS.names) - set(schemas.CLEANING_INPUTS)
+    return bind_columns(named, schemas.RESERVATIONS, optional)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema, from Parquet if there is both."""
     schema = _SCHEMAS[name]
@@ -81,8 +92,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if not csv.exists():
         raise FileNotFoundError(f"There is neither {name}.parquet nor {name}.csv in {data_dir}")
     if name == "reservations":
-        optional = set(schema.names) - set(schemas.CLEANING_INPUTS)
-        return scan_csv(spark, csv.uri, schema, aliases=HOTEL_SYSTEM_HEADERS, optional=optional)
+        return _bind_reservations(scan_csv_text(spark, csv.uri))
     return scan_csv(spark, csv.uri, schema, by_position=name in DIMENSIONS)
 
 

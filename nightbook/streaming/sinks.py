@@ -37,9 +37,9 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
 class LiveTable(ABC):
     """The result of a stream, stored in ``folder`` together with the stream's progress."""
 
-    def __init__(self, rows: DataFrame, folder: str):
+    def __init__(self, rows: DataFrame, folder: Location):
         self._rows = rows
-        self._root = Location(rows.sparkSession, str(folder))
+        self._root = folder
 
     @abstractmethod
     def _writer(self) -> DataStreamWriter:
@@ -60,9 +60,9 @@ class LiveTable(ABC):
         with _state_settings(self._root.spark):
             return writer.trigger(**trigger).start()
 
-    def catch_up(self) -> DataFrame:
-        """Take in every file that has arrived, and return the table."""
-        self.start().awaitTermination()
+    def run(self, every: str | None = None) -> DataFrame:
+        """``start`` the stream, wait for it to end, and return the table."""
+        self.start(every).awaitTermination()
         return self.read()
 
 
@@ -82,7 +82,7 @@ class TotalsTable(LiveTable):
     A batch that is repeated after a failure writes the same totals again, so nothing doubles.
     """
 
-    def __init__(self, totals: DataFrame, folder: str, keys: Sequence[str]):
+    def __init__(self, totals: DataFrame, folder: Location, keys: Sequence[str]):
         super().__init__(totals, folder)
         self._table = KeyedTable(self._root / "table", totals.schema, keys)
 

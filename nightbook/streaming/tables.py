@@ -12,17 +12,18 @@ from nightbook.operators.occupancy import expand_stays
 from nightbook.operators.reports import channel_bookings_by_day
 from nightbook.operators.requests import once_per_request, score_requests
 from nightbook.schemas import HEADCOUNTS, HOTEL
+from nightbook.sources.files import Location
 from nightbook.streaming.sinks import AppendedTable, LiveTable, TotalsTable
 
 
 def live_enriched_bookings(
-    reservations: DataFrame, dimensions: Mapping[str, DataFrame], folder: str
+    reservations: DataFrame, dimensions: Mapping[str, DataFrame], folder: Location
 ) -> LiveTable:
     """Cleaned and labelled bookings, appended as reservations arrive."""
     return AppendedTable(enrich_bookings(clean_bookings(reservations), **dimensions), folder)
 
 
-def live_daily_occupancy(reservations: DataFrame, folder: str) -> LiveTable:
+def live_daily_occupancy(reservations: DataFrame, folder: Location) -> LiveTable:
     """Each hotel's daily headcounts. A reservation adds to all its days, however old they are."""
     keys = [*HOTEL, "stay_date"]
     nights = expand_stays(clean_bookings(reservations))
@@ -31,13 +32,13 @@ def live_daily_occupancy(reservations: DataFrame, folder: str) -> LiveTable:
 
 
 def live_channel_bookings(
-    reservations: DataFrame, dimensions: Mapping[str, DataFrame], folder: str
+    reservations: DataFrame, dimensions: Mapping[str, DataFrame], folder: Location
 ) -> LiveTable:
     """Bookings and revenue per channel and day of booking."""
     totals = channel_bookings_by_day(enrich_bookings(clean_bookings(reservations), **dimensions))
     return TotalsTable(totals, folder, ["channel", "booking_date"])
 
 
-def live_replies(requests: DataFrame, network: Lstm, folder: str) -> LiveTable:
+def live_replies(requests: DataFrame, network: Lstm, folder: Location) -> LiveTable:
     """One reply per request. Scoring comes first, so the bulky bodies are never shuffled."""
     return AppendedTable(once_per_request(score_requests(requests, network)), folder)
