@@ -1,50 +1,39 @@
-"""Strict reading of CSV records and of the numbers in them."""
+"""The forms that CSV records and the numbers in them may take."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType
 
-NULL_SPELLINGS = ("", "NULL", "NaN")
+NULL_SPELLINGS = ("NULL", "NaN", "")
 
-# One quoted, bare or empty field and its comma, starting where the previous match ended.
-# The quantifiers are possessive so that a long field cannot exhaust the stack.
-_NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+|),'
+# A quoted, bare or empty field. Possessive quantifiers keep a long one from exhausting the stack.
+ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+|)'
+ANY_RECORD = rf"^{ANY_FIELD}(?:,{ANY_FIELD})*+\z"
 
 
-def split_record(line: Column) -> Column:
-    """The fields of a line, quotes included, up to the first one with broken quoting.
+def field_pattern(data_type: DataType) -> str:
+    """The regular expression of a field that holds a value of ``data_type`` or none.
 
-    ``from_csv`` repairs such lines silently; here ``is_whole_record`` tells them apart.
+    Whole numbers may end in ``.0``, as tools without nullable integers write them. Leading zeros
+    aside, a number has at most 30 digits before its point, so that it fits the widest decimal.
     """
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
-
-
-def is_whole_record(fields: Column, line: Column) -> Column:
-    """Whether ``split_record`` got to the end of the line."""
-    return (F.size(fields) > 0) & (F.array_join(fields, ",") == line)
-
-
-def unquote(field: Column) -> Column:
-    """A field's text, without its outer quotes and with doubled quotes made single."""
-    inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
+    if isinstance(data_type, IntegralType):
+        decimals = r"(?:\.0)?"
+    elif isinstance(data_type, DecimalType):
+        decimals = rf"(?:\.\d{{1,{data_type.scale}}})?" if data_type.scale else ""
+    else:
+        return ANY_FIELD
+    bare = "|".join([rf"-?0*\d{{1,30}}+{decimals}", *NULL_SPELLINGS])
+    return f'(?:{bare}|"(?:{bare})")'
 
-def null_if_missing(text: Column) -> Column:
-    """Null for the spellings that extracts use for a missing value."""
-    return F.when(~text.isin(*NULL_SPELLINGS), text)
 
+def record_pattern(field_patterns: Iterable[str]) -> str:
+    """The regular expression of a line with exactly these fields."""
+    return rf"^{','.join(field_patterns)}\z"
 
-def parse_value(text: Column, data_type: DataType) -> Column:
-    """``text`` as ``data_type``; null if it has another form or does not fit.
 
-    Whole numbers may end in ``.0``, as tools without nullable integers write them.
-    Decimals are never rounded to fit.
-    """
-    if isinstance(data_type, IntegralType):
-        digits = F.substring_index(text, ".", 1)
-        return F.when(text.rlike(r"^-?\d++(?:\.0)?\z"), digits.try_cast(data_type))
-    if isinstance(data_type, DecimalType):
-        decimals = rf"(?:\.\d{{1,{data_type.scale}}})?" if data_type.scale else ""
-        return F.when(text.rlike(rf"^-?\d++{decimals}\z"), text.try_cast(data_type))
-    return text.try_cast(data_type)
+def is_present(text: Column) -> Column:
+    """Whether a field holds a value and not one of the spellings of null."""
+    return ~text.isin(*NULL_SPELLINGS)

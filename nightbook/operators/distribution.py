@@ -7,6 +7,7 @@ are compared in exact arithmetic, so a value on a fence or a bin edge falls on t
 """
 
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 from functools import cached_property
 from types import MappingProxyType
 from typing import Self
@@ -26,12 +27,12 @@ QUARTILES = MappingProxyType({"q1": 0.25, "median": 0.5, "q3": 0.75})
 
 def _quantile(p: float) -> Column:
     """The point at position ``p * (n - 1)`` on the line through the sorted values."""
-    position = exact(p) * (F.col("total") - 1)
-    low, high = (
-        F.max(F.when(F.col("before") <= place, F.col("number")))
-        for place in (F.floor(position), F.ceil(position))
-    )
-    return low + (high - low) * F.max(position % 1)
+    # Positions are kept as whole multiples of 1 / parts, which is both exact and cheap per row.
+    share, parts = Fraction(str(p)).as_integer_ratio()
+    position, start = (F.col("total") - 1) * share, F.col("before") * parts
+    low = F.max(F.when(start <= position, F.col("number")))
+    high = F.max(F.when(start < position + parts, F.col("number")))
+    return low + (high - low) * (exact(p) * (F.max("total") - 1) % 1)
 
 
 def _count_where(condition: Column) -> Column:
@@ -75,7 +76,8 @@ class Distribution:
         )
         n = F.max("total").cast("double")
         deviation = value - F.col("mean")
-        m2, m3, m4 = (F.sum(frequency * deviation**power) / n for power in (2, 3, 4))
+        square = deviation * deviation
+        m2, m3, m4 = (F.sum(frequency * square * factor) / n for factor in (1, deviation, square))
 
         def shape(formula: Column, needs: int) -> Column:
             is_constant = F.min(value) == F.max(value)

@@ -7,12 +7,12 @@ is joined back by key and never collected. On a row, ranges are the arrays ``min
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightbook.functions.numbers import minmax_inverse, minmax_scale
 from nightbook.operators.features import MODEL_FEATURES
-from nightbook.operators.series import join_keys
+from nightbook.operators.series import join_keys, whole_series
 from nightbook.schemas import HOTEL
 
 
@@ -42,7 +42,7 @@ def with_own_ranges(
     features: DataFrame, keys: Sequence[str] = HOTEL, fitted_on: Column | None = None
 ) -> DataFrame:
     """Put each series' own ranges on its rows, taken over all days or those ``fitted_on``."""
-    series = Window.partitionBy(*keys)
+    series = whole_series(keys)
 
     def counted(value: Column) -> Column:
         return value if fitted_on is None else F.when(fitted_on, value)
@@ -56,10 +56,10 @@ def with_own_ranges(
 
 
 def scaled_vector(values: Mapping[str, Column]) -> Column:
-    """Those of ``values`` that are model features, in feature order, in the row's ranges."""
+    """The model features among ``values``, in feature order and scaled by the row's ranges."""
     low, high = F.col("minimum"), F.col("maximum")
-    places = [(place, name) for place, name in enumerate(MODEL_FEATURES) if name in values]
-    return F.array([minmax_scale(values[name], low[place], high[place]) for place, name in places])
+    vector = F.array([values[name] for name in MODEL_FEATURES])
+    return F.transform(vector, lambda value, place: minmax_scale(value, low[place], high[place]))
 
 
 def minmax_transform(ranged: DataFrame) -> DataFrame:

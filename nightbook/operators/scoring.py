@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
@@ -75,31 +75,18 @@ def score_with_own_models(
     return scored.withColumn("predicted_guests", in_guests(F.col("scaled_prediction")))
 
 
-def with_baseline(samples: DataFrame, keys: Sequence[str] = HOTEL) -> DataFrame:
-    """Add ``baseline_guests``, the mean of the fitted days: the guess that a model must beat."""
-    fitted = F.when(F.col("split") == "fit", F.col("actual_guests"))
-    return samples.withColumn("baseline_guests", F.avg(fitted).over(Window.partitionBy(*keys)))
-
-
-def held_out(samples: DataFrame) -> DataFrame:
-    """The test samples."""
-    return samples.filter(F.col("split") == "test")
-
-
 def forecast_errors(scored: DataFrame, keys: Sequence[str] = HOTEL) -> DataFrame:
-    """MAE and RMSE in guests and MAPE as a fraction; also the baseline's MAE if there is one."""
+    """MAE and RMSE in guests, MAPE as a fraction, and the MAE of the baseline for comparison."""
     actual = F.col("actual_guests")
     error = F.abs(F.col("predicted_guests") - actual)
-    measures = [
+    return scored.groupBy(*keys).agg(
         F.count("*").alias("test_samples"),
         F.avg(error).alias("mae"),
         # Rounding must not push the root mean square below the mean when all errors are equal.
         F.greatest(F.sqrt(F.avg(error * error)), F.avg(error)).alias("rmse"),
         F.avg(error / F.greatest(F.abs(actual), F.lit(_SMALLEST_ACTUAL))).alias("mape"),
-    ]
-    if "baseline_guests" in scored.columns:
-        measures.append(F.avg(F.abs(F.col("baseline_guests") - actual)).alias("baseline_mae"))
-    return scored.groupBy(*keys).agg(*measures)
+        F.avg(F.abs(F.col("baseline_guests") - actual)).alias("baseline_mae"),
+    )
 
 
 def pooled_errors(errors: DataFrame) -> DataFrame:
@@ -121,5 +108,5 @@ def compare_models(samples: DataFrame, networks: Mapping[int, Lstm]) -> DataFram
         .select("*", F.explode(by_version).alias("model_version", "scaled_prediction"))
         .withColumn("predicted_guests", in_guests(F.col("scaled_prediction")))
     )
-    errors = forecast_errors(scored, ["model_version"]).drop("mape")
+    errors = forecast_errors(scored, ["model_version"]).drop("mape", "baseline_mae")
     return errors.withColumn("rank", rank_by("mae", "-model_version"))

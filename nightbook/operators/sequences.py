@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightbook.functions.numbers import exact
 from nightbook.operators.features import MODEL_FEATURES
 from nightbook.operators.scaling import minmax_transform, with_fitted_ranges, with_own_ranges
-from nightbook.operators.series import by_day
+from nightbook.operators.series import by_day, whole_series
 from nightbook.schemas import HOTEL
 
 SEQUENCE_DAYS = 15
@@ -25,9 +25,8 @@ def chronological_split(
     The first ``steps`` days of a series are only ever inputs and get null. The ``test`` share of
     the other days is rounded up, and so is the ``validation`` share of what then remains.
     """
-    days = by_day(keys)
-    whole_series = days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    number, samples = F.row_number().over(days) - steps, F.count("*").over(whole_series) - steps
+    number = F.row_number().over(by_day(keys)) - steps
+    samples = F.count("*").over(whole_series(keys)) - steps
     before_test = samples - F.ceil(samples * exact(test))
     fitted = before_test - F.ceil(before_test * exact(validation))
     role = F.when(number <= fitted, "fit").when(number <= before_test, "validation")
@@ -43,10 +42,10 @@ def sliding_sequences(
     return samples.filter(F.size("x") == steps).withColumnRenamed("stay_date", "target_date")
 
 
-def _scaled_days(features: DataFrame, keys: Sequence[str], scaler: DataFrame | None) -> DataFrame:
+def _with_ranges(features: DataFrame, keys: Sequence[str], scaler: DataFrame | None) -> DataFrame:
     if scaler is None:
-        return minmax_transform(with_own_ranges(features, keys))
-    return minmax_transform(with_fitted_ranges(features, scaler, keys))
+        return with_own_ranges(features, keys)
+    return with_fitted_ranges(features, scaler, keys)
 
 
 def training_set(
@@ -55,18 +54,27 @@ def training_set(
     scaler: DataFrame | None = None,
     steps: int = SEQUENCE_DAYS,
     test: float = 0.2,
+    only_test: bool = False,
 ) -> DataFrame:
     """The samples of every series, scaled by ``scaler`` or else by the series' own ranges.
 
-    Beside ``target_date``, ``split``, ``x`` and ``y``, a sample carries its ``actual_guests``
-    and its ranges, so that predictions can be judged without another join.
+    Beside ``target_date``, ``split``, ``x`` and ``y``, a sample carries what it takes to judge a
+    prediction without another join: its ranges, its ``actual_guests``, and ``baseline_guests``,
+    the mean of the series' fitted days. With ``only_test`` the other samples are never built.
     """
-    days = _scaled_days(features, keys, scaler)
-    days = days.withColumn("split", chronological_split(keys, steps, test))
-    actual = F.col("guests").alias("actual_guests")
-    return sliding_sequences(days, keys, steps).select(
-        *keys, "target_date", "split", "x", "y", actual, "minimum", "maximum"
+    split, guests = F.col("split"), F.col("guests")
+    baseline = F.avg(F.when(split == "fit", guests)).over(whole_series(keys))
+    days = (
+        _with_ranges(features, keys, scaler)
+        .withColumn("split", chronological_split(keys, steps, test))
+        .withColumns({"actual_guests": guests, "baseline_guests": baseline})
     )
+    if only_test:
+        feeds_a_test = F.lead(split, steps, "test").over(by_day(keys)) == "test"
+        days = days.withColumn("is_needed", feeds_a_test).filter("is_needed")
+    judged_by = ["actual_guests", "baseline_guests", "minimum", "maximum"]
+    samples = sliding_sequences(minmax_transform(days), keys, steps)
+    return samples.select(*keys, "target_date", "split", "x", "y", *judged_by)
 
 
 def latest_sequence(
@@ -79,12 +87,13 @@ def latest_sequence(
 
     A shorter series has a shorter ``x``.
     """
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc("stay_date"))
+    is_recent = F.lead("stay_date", steps).over(by_day(keys)).isNull()
     oldest_first = F.sort_array(F.collect_list(F.struct("stay_date", "scaled")))
     return (
-        _scaled_days(features, keys, scaler)
-        .withColumn("age", F.row_number().over(newest_first))
-        .filter(F.col("age") <= steps)
+        _with_ranges(features, keys, scaler)
+        .withColumn("is_recent", is_recent)
+        .filter("is_recent")
+        .transform(minmax_transform)
         .groupBy(*keys, "minimum", "maximum")
         .agg(F.max("stay_date").alias("last_date"), oldest_first["scaled"].alias("x"))
     )

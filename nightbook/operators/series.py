@@ -36,6 +36,11 @@ def by_day(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("stay_date")
 
 
+def whole_series(keys: Sequence[str]) -> WindowSpec:
+    """All rows of a series. It is ordered only so that it shares its sort with ``by_day``."""
+    return by_day(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def join_keys(keys: Sequence[str]) -> list[str]:
     """``keys`` as the columns of a join between per-series tables, which needs at least one."""
     if not keys:
@@ -73,11 +78,11 @@ def level_shift(
 
     A series that lacks either kind of day is left as it is.
     """
-    whole_series = Window.partitionBy(*keys)
+    days = whole_series(keys)
 
     def shifted(name: str) -> Column:
         base, slump = _split_at_slump(F.col(name), period)
-        lift = F.avg(base).over(whole_series) - F.avg(slump).over(whole_series)
+        lift = F.avg(base).over(days) - F.avg(slump).over(days)
         return F.coalesce(slump + lift, F.col(name))
 
     return clip_series(series, period).withColumns({name: shifted(name) for name in measures})

@@ -1,25 +1,38 @@
 """Estimates from fixed-size sketches, for tables where exact figures cost too much."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from nightbook.operators.columns import cast_columns, quoted
+from nightbook.operators.columns import quoted
 from nightbook.operators.distribution import QUARTILES
 from nightbook.operators.quality import per_column
 from nightbook.sources.scratch import checkpoint
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%; small counts are all but exact.
 _REGISTER_BITS = 14
-# A quantile's rank is off by at most 1 / accuracy of the values.
-_QUANTILE_ACCURACY = 10_000
-_MERGE_GROUPS = 64
+# At this size, a KLL sketch misplaces a quantile by less than 0.02% of the values, 99 times in 100.
+_QUANTILE_SKETCH_SIZE = 16_384
 
 
-def _merge_groups(df: DataFrame) -> GroupedData:
-    """Group whole partitions, so that no single task has to merge the sketches of all of them."""
-    return df.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group")
+def _partial_sketches(df: DataFrame, columns: Sequence[str], value: str, sketch: str) -> DataFrame:
+    """A few rows of ``all_rows`` and, per column, the count ``n`` and ``sketch`` of its values.
+
+    ``value`` and ``sketch`` are SQL in which ``{}`` stands for the column. A plain global
+    aggregate would send a sketch per file split to one task. Here the number of sketches follows
+    the size of the cluster, not of the data, and they are merged in two steps.
+    """
+    tasks = 4 * df.sparkSession.sparkContext.defaultParallelism
+    names = list(map(quoted, columns))
+    values = df.coalesce(tasks).selectExpr(
+        f"spark_partition_id() % {math.isqrt(tasks)} AS _group",
+        *[f"{value.replace('{}', name)} AS {name}" for name in names],
+    )
+    summary = f"struct(count({{}}) AS n, {sketch} AS sketch) AS {{}}"
+    summaries = [F.expr(summary.replace("{}", name)) for name in names]
+    return values.groupBy("_group").agg(F.count("*").alias("all_rows"), *summaries)
 
 
 def _distinct_estimate(sketch: str) -> str:
@@ -38,17 +51,15 @@ def approx_unique_bookings(df: DataFrame) -> DataFrame:
 
 def approx_distinct_counts(df: DataFrame) -> DataFrame:
     """Each column's exact number of values and estimated number of different ones."""
-
-    def summary(column: str) -> str:
-        # Sketches take few types and skip empty text, so they are fed with hashes.
-        hashed = f"if({column} IS NULL, NULL, xxhash64({column}))"
-        sketch = f"hll_sketch_agg({hashed}, {_REGISTER_BITS})"
-        return f"struct(count({column}) AS n, {sketch} AS sketch) AS {column}"
-
-    partial = _merge_groups(df).agg(*[F.expr(summary(quoted(name))) for name in df.columns])
-    estimate = _distinct_estimate("hll_union_agg({}.sketch)")
-    counts = per_column(partial, df.columns, value_count="nvl(sum({}.n), 0)", distinct_count=estimate)
-    return counts.drop("position")
+    # Sketches take few types and skip empty text, so they are fed with hashes.
+    hashed = "if({} IS NULL, NULL, xxhash64({}))"
+    partial = _partial_sketches(df, df.columns, hashed, f"hll_sketch_agg({{}}, {_REGISTER_BITS})")
+    return per_column(
+        partial,
+        df.columns,
+        value_count="nvl(sum({}.n), 0)",
+        distinct_count=_distinct_estimate("hll_union_agg({}.sketch)"),
+    ).drop("position")
 
 
 def approx_frequent_values(df: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
@@ -58,13 +69,21 @@ def approx_frequent_values(df: DataFrame, columns: Sequence[str], share: float =
     The sketches are sized for an error well within the margin, and the cut lies in its middle.
     """
     candidates, tracked = round(2 / share), round(30 / share)
-    top = f"approx_top_k({{}}, {candidates}, {tracked})"
-    as_text = f"cast({top} AS array<struct<value: string, row_count: bigint>>)"
+    partial = _partial_sketches(df, columns, "{}", f"approx_top_k_accumulate({{}}, {tracked})")
+
+    def leaders(name: str) -> Column:
+        merged = f"approx_top_k_combine({quoted(name)}.sketch, {tracked})"
+        top = F.expr(f"approx_top_k_estimate({merged}, {candidates})")
+        return top.cast("array<struct<value: string, row_count: bigint>>")
+
+    by_column = F.map_from_arrays(F.lit(list(columns)), F.array(*map(leaders, columns)))
+    # Grouping by a constant gives no row for an empty table, whose sketches cannot be merged.
     return (
-        per_column(df, columns, all_rows="count(*)", candidates=as_text)
-        .select("column_name", "all_rows", F.inline("candidates"))
-        .filter(F.col("row_count") >= F.col("all_rows") * (0.75 * share))
-        .dropna(subset=["value"])
+        partial.groupBy(F.lit("all"))
+        .agg(F.sum("all_rows").alias("all_rows"), by_column.alias("leaders"))
+        .select("all_rows", F.explode("leaders").alias("column_name", "values"))
+        .select("all_rows", "column_name", F.inline("values"))
+        .filter(F.col("value").isNotNull() & (F.col("row_count") >= F.col("all_rows") * 0.75 * share))
         .drop("all_rows")
     )
 
@@ -74,21 +93,23 @@ def approx_iqr_outliers(df: DataFrame, columns: Sequence[str], reach: float = 1.
 
     Takes two passes and shuffles only sketches and counts.
     """
-    levels = ", ".join(map(str, QUARTILES.values()))
-    estimate = f"percentile_approx(double({{}}), array({levels}), {_QUANTILE_ACCURACY})"
-    quartiles = per_column(df, columns, value_count="count({})", quartiles=estimate).select(
-        "column_name",
-        "value_count",
-        *[F.col("quartiles")[place].alias(name) for place, name in enumerate(QUARTILES)],
-    )
-    quartiles = checkpoint(quartiles)
-    margin = reach * (F.col("q3") - F.col("q1"))
-    outliers = (
-        cast_columns(df, dict.fromkeys(columns, "double"))
-        .unpivot([], list(map(quoted, columns)), "column_name", "value")
-        .join(F.broadcast(quartiles), "column_name")
-        .filter(~F.col("value").between(F.col("q1") - margin, F.col("q3") + margin))
-        .groupBy("column_name")
-        .agg(F.count("*").alias("outlier_count"))
+    sketch = f"kll_sketch_agg_double({{}}, {_QUANTILE_SKETCH_SIZE})"
+    levels = ", ".join(f"{p}D" for p in QUARTILES.values())
+    estimates = f"kll_sketch_get_quantile_double(kll_merge_agg_double({{}}.sketch), array({levels}))"
+    merged = per_column(
+        _partial_sketches(df, columns, "double({})", sketch),
+        columns,
+        value_count="nvl(sum({}.n), 0)",
+        estimates=f"if(sum({{}}.n) > 0, {estimates}, NULL)",
     )
-    return quartiles.join(outliers, "column_name", "left").fillna(0, ["outlier_count"])
+    named = [F.col("estimates")[place].alias(name) for place, name in enumerate(QUARTILES)]
+    quartiles = checkpoint(merged.select("column_name", "value_count", *named))
+
+    def is_outlier(row: Row) -> Column:
+        q1, q3 = F.lit(row.q1).cast("double"), F.lit(row.q3).cast("double")
+        margin = reach * (q3 - q1)
+        return ~F.col(quoted(row.column_name)).between(q1 - margin, q3 + margin)
+
+    flags = df.withColumns({row.column_name: is_outlier(row) for row in quartiles.collect()})
+    outliers = per_column(flags, columns, outlier_count="count_if({})").drop("position")
+    return quartiles.join(outliers, "column_name")

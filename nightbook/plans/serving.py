@@ -18,9 +18,9 @@ from nightbook.sources.tables import read_table
 from nightbook.sources.workspace import Workspace
 
 
-def _hotel_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+def _hotel_samples(spark: SparkSession, data_dir: str, only_test: bool = False) -> DataFrame:
     spread = spread_series(inputs.hotel_series(spark, data_dir), HOTEL)
-    return training_set(add_calendar_features(spread))
+    return training_set(add_calendar_features(spread), only_test=only_test)
 
 
 def model_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,8 +63,8 @@ def score_sequences(spark: SparkSession, data_dir: str, *, model_dir: str | None
 def forecast_errors(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """The latest model's MAE, RMSE and MAPE on each hotel's test days."""
     network = inputs.latest_network(spark, data_dir, model_dir)
-    test_samples = scoring.held_out(_hotel_samples(spark, data_dir))
-    return scoring.forecast_errors(scoring.score_sequences(test_samples, network))
+    scored = scoring.score_sequences(_hotel_samples(spark, data_dir, only_test=True), network)
+    return scoring.forecast_errors(scored).drop("baseline_mae")
 
 
 def compare_model_versions(
@@ -73,4 +73,4 @@ def compare_model_versions(
     """All stored model versions, ranked by their error on the same test days."""
     versions = inputs.model_versions(spark, data_dir, model_dir).collect()
     networks = {row.model_version: Lstm.from_row(row) for row in versions}
-    return scoring.compare_models(scoring.held_out(_hotel_samples(spark, data_dir)), networks)
+    return scoring.compare_models(_hotel_samples(spark, data_dir, only_test=True), networks)

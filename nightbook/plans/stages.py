@@ -93,9 +93,8 @@ def report_untrained(workspace: Workspace, features: DataFrame, models: DataFram
 def evaluate_hotel_models(workspace: Workspace, features: DataFrame, version: int) -> DataFrame:
     """Store and log the test errors of a saved version, using the scaler saved with it."""
     store = hotel_models(workspace)
-    samples = sequences.training_set(features, scaler=store.load_scaler(version))
-    test_samples = scoring.held_out(scoring.with_baseline(samples))
-    scored = scoring.score_with_own_models(test_samples, store.load(version))
+    samples = sequences.training_set(features, scaler=store.load_scaler(version), only_test=True)
+    scored = scoring.score_with_own_models(samples, store.load(version))
     errors = workspace.write("evaluate_forecaster", scoring.forecast_errors(scored))
     log_errors(errors, version)
     return errors

@@ -1,12 +1,12 @@
 """UTF-8 CSV files with a header, in which quotes, spaces and line breaks survive."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
-from nightbook.functions.csv_text import null_if_missing, parse_value
+from nightbook.functions.csv_text import is_present
 from nightbook.schemas import fields
 from nightbook.sources.files import Location
 from nightbook.sources.parquet import replacing_writer
@@ -17,42 +17,56 @@ _DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
 # A file whose records may span lines is read by one task, so exports are cut into modest files.
 _RECORDS_PER_FILE = 1_000_000
 
 
-def _typed(field: StructField) -> Column:
-    if isinstance(field.dataType, StringType):
-        return F.col(field.name)
-    text = null_if_missing(F.col(field.name))
-    complaint = F.lit(f"Column {field.name} must be {field.dataType.simpleString()}, found: ")
-    failure = F.when(text.isNotNull(), F.raise_error(F.concat(complaint, text)))
-    return F.coalesce(parse_value(text, field.dataType), failure).alias(field.name)
-
-
 def _reader(spark: SparkSession, uri: str) -> DataFrameReader:
     if not Location(spark, uri).exists():
         raise FileNotFoundError(f"There is no CSV input at {uri}")
     return spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST")
 
 
-def scan_csv_text(spark: SparkSession, uri: str, same_headers: bool = True) -> DataFrame:
-    """A CSV file, or a folder of them, as text columns named by the header. Empty text is null.
+def scan_csv(spark: SparkSession, uri: str, schema: StructType | None = None) -> DataFrame:
+    """Read a CSV file, or a folder of them, whose headers are the names of ``schema``.
 
-    With ``same_headers``, a file whose header differs from the others fails the job.
+    An empty field is null. Without a schema, types are inferred in an extra pass over the files.
     """
+    return _reader(spark, uri).csv(uri, schema, inferSchema=True, enforceSchema=schema is None)
+
+
+def scan_csv_text(spark: SparkSession, uri: str, names: Sequence[str] | None = None) -> DataFrame:
+    """Read CSV as text columns, named by the header or, whatever it says, by ``names``."""
     reader = _reader(spark, uri)
-    names = reader.csv(uri).columns
+    header = reader.csv(uri).columns
+    if names is not None:
+        if len(header) != len(names):
+            raise ValueError(f"{uri} has {len(header)} columns, expected {list(names)}")
+        return reader.csv(uri, StructType(fields(StringType(), *names)))
     # Spark makes up a name for an untitled column, but checks headers against the real titles.
-    titles = ["" if name == f"_c{place}" else name for place, name in enumerate(names)]
-    text = reader.csv(uri, StructType(fields(StringType(), *titles)), enforceSchema=not same_headers)
-    return text.toDF(*[name.removeprefix("\N{BYTE ORDER MARK}") for name in names])
+    titles = ["" if name == f"_c{place}" else name for place, name in enumerate(header)]
+    text = scan_csv(spark, uri, StructType(fields(StringType(), *titles)))
+    return text.toDF(*[name.removeprefix("\N{BYTE ORDER MARK}") for name in header])
+
+
+def _typed(field: StructField) -> Column:
+    text, kind = F.col(field.name), field.dataType
+    if isinstance(kind, StringType):
+        return text
+    plain = text
+    if isinstance(kind, IntegralType):
+        # Tools without nullable integers write 2 as 2.0.
+        plain = F.when(text.endswith(".0"), F.substring_index(text, ".0", 1)).otherwise(text)
+    complaint = f"Column {field.name} must be {kind.simpleString()}, found: %s"
+    value = F.coalesce(plain.try_cast(kind), F.raise_error(F.format_string(complaint, text)))
+    return F.when(is_present(text), value).alias(field.name)
 
 
 def bind_columns(text: DataFrame, schema: StructType, optional: Collection[str] = ()) -> DataFrame:
-    """Give text columns their declared types, by name.
+    """Give text columns their declared types by name, reading numbers as other tools write them.
 
     A missing column fails at once unless it is ``optional``; a value of the wrong type fails the
     job that reads it.
@@ -64,22 +78,6 @@ def bind_columns(text: DataFrame, schema: StructType, optional: Collection[str]
     return complete.select([_typed(field) for field in schema])
 
 
-def scan_csv(
-    spark: SparkSession, uri: str, schema: StructType | None = None, by_position: bool = False
-) -> DataFrame:
-    """Read CSV, binding columns to ``schema`` by header name or ``by_position``.
-
-    Without a schema, types are inferred in an extra pass over the files.
-    """
-    if schema is None:
-        return _reader(spark, uri).csv(uri, inferSchema=True)
-    text = scan_csv_text(spark, uri, same_headers=not by_position)
-    if by_position and len(text.columns) != len(schema):
-        raise ValueError(f"{uri} has {len(text.columns)} columns, expected {schema.names}")
-    return bind_columns(text.toDF(*schema.names) if by_position else text, schema)
-
-
 def export_csv(df: DataFrame, uri: str) -> None:
     """Write ``df`` as a folder of CSV files, in place of the earlier export."""
-    writer = replacing_writer(df).options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE)
-    writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(uri)
+    replacing_writer(df).options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(uri)

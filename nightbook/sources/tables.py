@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightbook import schemas
-from nightbook.sources.csv_files import bind_columns, scan_csv, scan_csv_text
+from nightbook.sources.csv_files import bind_columns, scan_csv_text
 from nightbook.sources.files import Location
 from nightbook.sources.parquet import scan_parquet
 
@@ -93,7 +93,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         raise FileNotFoundError(f"There is neither {name}.parquet nor {name}.csv in {data_dir}")
     if name == "reservations":
         return _bind_reservations(scan_csv_text(spark, csv.uri))
-    return scan_csv(spark, csv.uri, schema, by_position=name in DIMENSIONS)
+    names_by_position = schema.names if name in DIMENSIONS else None
+    return bind_columns(scan_csv_text(spark, csv.uri, names_by_position), schema)
 
 
 def read_dimensions(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

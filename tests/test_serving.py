@@ -128,9 +128,10 @@ def test_versions_are_ranked_by_their_error(spark, awkward_dir):
 def test_error_measures_pool_like_their_samples(spark):
     rows = [(1, 100, 110.0), (2, 200, 170.0)]
     scored = frame(spark, rows, "property_id int, actual_guests long, predicted_guests double")
-    expected = [(2, 20.0, math.sqrt(500), 0.125)]
-    assert_rows(scoring.forecast_errors(scored, keys=()), expected)
-    assert_rows(scoring.pooled_errors(scoring.forecast_errors(scored)), expected)
+    scored = scored.selectExpr("*", "150D AS baseline_guests")
+    expected = (2, 20.0, math.sqrt(500), 0.125)
+    assert_rows(scoring.forecast_errors(scored, keys=()), [(*expected, 50.0)])
+    assert_rows(scoring.pooled_errors(scoring.forecast_errors(scored)), [expected])
 
 
 @pytest.mark.parametrize(
