@@ -51,11 +51,12 @@ def join_keys(keys: Sequence[str]) -> list[str]:
 def spread_series(df: DataFrame, keys: Sequence[str], tasks_per_core: int = 1) -> DataFrame:
     """Deal whole series out over all cores, ahead of work that is heavy for its few bytes.
 
-    The explicit number keeps adaptive execution from merging the small partitions again.
+    The number of partitions is explicit, so that adaptive execution does not merge the small ones
+    again. It is above the session's, or Spark would skip the shuffle after one on the same keys.
     """
     spark = df.sparkSession
-    for_cores = spark.sparkContext.defaultParallelism * tasks_per_core
-    return df.repartition(max(for_cores, int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(usual + spark.sparkContext.defaultParallelism * tasks_per_core, *keys)
 
 
 def clip_series(series: DataFrame, period: Period = PANDEMIC_PERIOD) -> DataFrame:

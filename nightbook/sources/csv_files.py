@@ -80,4 +80,4 @@ def bind_columns(text: DataFrame, schema: StructType, optional: Collection[str]
 
 def export_csv(df: DataFrame, uri: str) -> None:
     """Write ``df`` as a folder of CSV files, in place of the earlier export."""
-    replacing_writer(df).options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(uri)
+    replacing_writer(df, uri).options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(uri)

@@ -2,6 +2,7 @@
 
 import posixpath
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
@@ -36,8 +37,16 @@ class Location:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The entries of this folder that match a glob pattern; none if there is no folder."""
-        entries = self._file_system.globStatus((self / pattern)._path) or ()
-        return [entry.getPath().getName() for entry in entries]
+        return [entry.getPath().getName() for entry in self._entries(pattern)]
+
+    def holds_only(self, pattern: str) -> bool:
+        """Whether this is a folder whose entries all match a glob pattern."""
+        is_folder = self._file_system.getFileStatus(self._path).isDirectory()
+        return is_folder and len(self._entries("*")) == len(self._entries(pattern))
+
+    def _entries(self, pattern: str) -> Sequence[JavaObject]:
+        matches = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return self._file_system.listStatus(self._path, matches) if self.exists() else ()
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)

@@ -7,6 +7,9 @@ from pyspark.sql.types import StructType
 
 from nightbook.sources.files import Location
 
+# Data files, partition folders, and the markers and staging folders of a write.
+_TABLE_ENTRIES = "{part-*,*=*,_*,.*.crc,.spark-staging-*}"
+
 
 def scan_parquet(spark: SparkSession, uri: str, schema: StructType | None = None) -> DataFrame:
     """Read a table. Declaring its schema saves the job that would infer it."""
@@ -19,15 +22,21 @@ def is_complete(table: Location) -> bool:
     return (table / "_SUCCESS").exists()
 
 
-def replacing_writer(df: DataFrame) -> DataFrameWriter:
-    """A writer that replaces the earlier table and marks the new one as complete."""
+def replacing_writer(df: DataFrame, uri: str) -> DataFrameWriter:
+    """A writer that replaces the earlier table at ``uri`` and marks the new one as complete.
+
+    It is refused if anything other than Spark's own output is there.
+    """
+    target = Location(df.sparkSession, uri)
+    if target.exists() and not target.holds_only(_TABLE_ENTRIES):
+        raise FileExistsError(f"{uri} is not a table written by Spark and will not be replaced")
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 
 def write_parquet(df: DataFrame, uri: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``df`` in place of the earlier table at ``uri`` and return it as read back."""
-    replacing_writer(df).parquet(uri, partitionBy=list(partition_by) or None)
+    replacing_writer(df, uri).parquet(uri, partitionBy=list(partition_by) or None)
     return scan_parquet(df.sparkSession, uri, df.schema)
 
 

@@ -12,6 +12,7 @@ from nightbook.sources.csv_files import bind_columns, export_csv, scan_csv, scan
 from nightbook.sources.files import Location
 from nightbook.sources.keyed_table import KeyedTable
 from nightbook.sources.model_store import ModelStore
+from nightbook.sources.parquet import write_parquet
 from nightbook.sources.tables import HOTEL_SYSTEM_HEADERS, read_table
 from nightbook.sources.workspace import Workspace
 from tests import awkward
@@ -80,6 +81,15 @@ def test_a_half_written_table_counts_as_missing(spark, tmp_path):
         workspace.read("numbers")
 
 
+def test_only_tables_are_ever_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for place in (tmp_path, tmp_path / "notes.txt"):
+        for write in (write_parquet, export_csv):
+            with pytest.raises(FileExistsError, match="will not be replaced"):
+                write(spark.range(3), str(place))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
     first, second = scratch.scratch_folder(spark), scratch.scratch_folder(spark)
     assert first.uri.startswith(spark.conf.get("spark.checkpoint.dir"))
