@@ -84,7 +84,8 @@ def _parser() -> argparse.ArgumentParser:
         for option in _options(job):
             if dataclasses.is_dataclass(option.default):
                 for field in dataclasses.fields(option.default):
-                    _add_option(command, field.name, field.type, getattr(option.default, field.name))
+                    default = getattr(option.default, field.name)
+                    _add_option(command, field.name, field.type, default)
             else:
                 _add_option(command, option.name, option.annotation, option.default)
         command.add_argument("--save", help="write the result to this new Parquet folder")

@@ -3,11 +3,13 @@
 from collections.abc import Iterable
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType
 
 NULL_SPELLINGS = ("NULL", "NaN", "")
 
+# Spark's CSV options for doubled quotes; no backslash or NUL character then escapes anything.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 # A quoted, bare or empty field. Possessive quantifiers keep a long one from exhausting the stack.
 ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+|)'
 ANY_RECORD = rf"^{ANY_FIELD}(?:,{ANY_FIELD})*+\z"

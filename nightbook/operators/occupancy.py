@@ -18,7 +18,9 @@ def expand_stays(bookings: DataFrame) -> DataFrame:
     return expanded.withColumn("stay_date", F.date_add(F.to_date("arrival"), F.col("night_no") - 1))
 
 
-def stay_spans(bookings: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
+def stay_spans(
+    bookings: DataFrame, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """Add each stay's ``first_day`` and its ``free_day``, the first one it no longer occupies.
 
     Stays are cut to the days from ``start`` to ``end``; those left without a day are dropped.

@@ -31,6 +31,7 @@ _FIGURES = {
     "quantiles": "minimum p5 q1 median q3 p95 maximum",
     "text": "min_length mean_length max_length blank_count",
 }
+_FINDING = ("position", "item", "figure")
 
 
 def column_kind(field: StructField) -> str:
@@ -70,7 +71,8 @@ class Profile:
             F.max(F.length(text)).alias("max_length"),
             F.sum((F.trim(text) == "").cast("long") * frequency).alias("blank_count"),
         )
-        return general.join(self._distribution.statistics.drop("value_count"), "column_name", "left")
+        numeric = self._distribution.statistics.drop("value_count")
+        return general.join(numeric, "column_name", "left")
 
     def table(self) -> DataFrame:
         """One row per column: kind, missing and distinct values, and statistics of numbers."""
@@ -103,11 +105,11 @@ class Profile:
             ),
         }
         findings = [
-            rows.toDF("column_name", "position", "item", "figure").withColumn("section", F.lit(name))
+            rows.select(F.lit(name), "*").toDF("section", "column_name", *_FINDING)
             for name, rows in sections.items()
         ]
         report = cast_columns(reduce(DataFrame.union, findings), {"figure": "double"})
-        return report.select("column_name", "section", "position", "item", "figure")
+        return report.select("column_name", "section", *_FINDING)
 
 
 def _figure_rows(columns: DataFrame, figures: dict[str, str]) -> DataFrame:

@@ -81,8 +81,12 @@ def duplicate_row_count(df: DataFrame) -> DataFrame:
     texts = [f"string({quoted(name)})" for name in df.columns]
     cells = ", ".join(f"nvl(string(octet_length({text})), '-'), {text}" for text in texts)
     copies = df.groupBy(F.expr(f"unhex(sha2(concat_ws(':', {cells}), 256)) AS digest")).count()
-    totals = copies.agg(sum_or_zero("count").alias("row_count"), F.count("*").alias("distinct_rows"))
-    return totals.withColumn("duplicate_rows", F.col("row_count") - F.col("distinct_rows"))
+    rows, different = sum_or_zero("count"), F.count("*")
+    return copies.agg(
+        rows.alias("row_count"),
+        different.alias("distinct_rows"),
+        (rows - different).alias("duplicate_rows"),
+    )
 
 
 def distinct_mapping(df: DataFrame, key: str, value: str) -> DataFrame:

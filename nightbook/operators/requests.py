@@ -68,7 +68,8 @@ def parse_sequence_requests(requests: DataFrame, column: str = "payload") -> Dat
 
 def score_requests(requests: DataFrame, network: Lstm) -> DataFrame:
     """Replace each ``payload`` with its ``outcome``, scaled ``prediction`` and JSON ``reply``."""
-    scored = parse_sequence_requests(requests).withColumn("prediction", predict(network, F.col("x")))
+    checked = parse_sequence_requests(requests)
+    scored = checked.withColumn("prediction", predict(network, F.col("x")))
     outcome = F.col("outcome")
     errors = F.map_from_arrays(F.lit(list(_ERRORS)), F.lit(list(_ERRORS.values())))
     reply = F.when(

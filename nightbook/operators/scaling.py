@@ -25,8 +25,8 @@ def minmax_fit(features: DataFrame, keys: Sequence[str] = HOTEL) -> DataFrame:
     ranges = features.groupBy(*keys).agg(
         _per_feature(F.min).alias("minimum"), _per_feature(F.max).alias("maximum")
     )
-    named = ranges.select("*", F.posexplode(F.lit(list(MODEL_FEATURES))).alias("position", "feature"))
-    return named.selectExpr(
+    each_feature = F.posexplode(F.lit(list(MODEL_FEATURES))).alias("position", "feature")
+    return ranges.select("*", each_feature).selectExpr(
         *keys, "feature", "position", "minimum[position] AS minimum", "maximum[position] AS maximum"
     )
 

@@ -1,10 +1,12 @@
 """One-day-ahead predictions and their errors."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
@@ -99,14 +101,27 @@ def pooled_errors(errors: DataFrame) -> DataFrame:
     )
 
 
-def compare_models(samples: DataFrame, networks: Mapping[int, Lstm]) -> DataFrame:
-    """Rank model versions by their error on the same samples, which are read only once."""
-    outputs = F.array([predict(network, F.col("x")) for network in networks.values()])
-    by_version = F.map_from_arrays(F.lit(list(networks)).cast("array<bigint>"), "outputs")
-    scored = (
-        samples.withColumn("outputs", outputs.cast("array<double>"))
-        .select("*", F.explode(by_version).alias("model_version", "scaled_prediction"))
-        .withColumn("predicted_guests", in_guests(F.col("scaled_prediction")))
-    )
-    errors = forecast_errors(scored, ["model_version"]).drop("mape", "baseline_mae")
-    return errors.withColumn("rank", rank_by("mae", "-model_version"))
+def _version_errors(samples: DataFrame, models: Sequence[Row]) -> DataFrame:
+    versions = F.lit([model.model_version for model in models]).cast("array<bigint>")
+    outputs = F.array([predict(Lstm.from_row(model), F.col("x")) for model in models])
+    by_version = F.explode(F.map_from_arrays(versions, "outputs")).alias("model_version", "scaled")
+    scored = samples.withColumn("outputs", outputs).select("*", by_version)
+    predicted = scored.withColumn("predicted_guests", in_guests(F.col("scaled")))
+    return forecast_errors(predicted, ["model_version"]).drop("mape", "baseline_mae")
+
+
+def compare_models(
+    samples: DataFrame, model_versions: DataFrame, versions_per_pass: int = 32
+) -> DataFrame:
+    """Rank the versions of a shared model by their error on the same samples.
+
+    One pass over the samples serves ``versions_per_pass`` versions, whose weights go to the tasks.
+    """
+    versions = [row.model_version for row in model_versions.select("model_version").collect()]
+    if not versions:
+        raise LookupError("There is no stored model version")
+    passes = []
+    for group in batched(versions, versions_per_pass):
+        models = model_versions.filter(F.col("model_version").isin(*group)).collect()
+        passes.append(_version_errors(samples, models))
+    return reduce(DataFrame.union, passes).withColumn("rank", rank_by("mae", "-model_version"))

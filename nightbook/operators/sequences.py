@@ -38,8 +38,13 @@ def sliding_sequences(
 ) -> DataFrame:
     """Keep the days with ``steps`` earlier ones, as ``x``, and their own scaled guests as ``y``."""
     history = F.collect_list("scaled").over(by_day(keys).rowsBetween(-steps, -1))
-    samples = days.withColumns({"x": history, "y": F.col("scaled")[0]})
-    return samples.filter(F.size("x") == steps).withColumnRenamed("stay_date", "target_date")
+    is_sample = F.row_number().over(by_day(keys)) > steps
+    return (
+        days.withColumns({"x": history, "y": F.col("scaled")[0], "is_sample": is_sample})
+        .filter("is_sample")
+        .drop("is_sample")
+        .withColumnRenamed("stay_date", "target_date")
+    )
 
 
 def _with_ranges(features: DataFrame, keys: Sequence[str], scaler: DataFrame | None) -> DataFrame:
@@ -58,7 +63,7 @@ def training_set(
 ) -> DataFrame:
     """The samples of every series, scaled by ``scaler`` or else by the series' own ranges.
 
-    Beside ``target_date``, ``split``, ``x`` and ``y``, a sample carries what it takes to judge a
+    Beside ``target_date``, ``split``, ``x`` and ``y``, a sample carries what it takes to assess a
     prediction without another join: its ranges, its ``actual_guests``, and ``baseline_guests``,
     the mean of the series' fitted days. With ``only_test`` the other samples are never built.
     """
@@ -72,9 +77,9 @@ def training_set(
     if only_test:
         feeds_a_test = F.lead(split, steps, "test").over(by_day(keys)) == "test"
         days = days.withColumn("is_needed", feeds_a_test).filter("is_needed")
-    judged_by = ["actual_guests", "baseline_guests", "minimum", "maximum"]
+    context = ["actual_guests", "baseline_guests", "minimum", "maximum"]
     samples = sliding_sequences(minmax_transform(days), keys, steps)
-    return samples.select(*keys, "target_date", "split", "x", "y", *judged_by)
+    return samples.select(*keys, "target_date", "split", "x", "y", *context)
 
 
 def latest_sequence(

@@ -83,7 +83,8 @@ def approx_frequent_values(df: DataFrame, columns: Sequence[str], share: float =
         .agg(F.sum("all_rows").alias("all_rows"), by_column.alias("leaders"))
         .select("all_rows", F.explode("leaders").alias("column_name", "values"))
         .select("all_rows", "column_name", F.inline("values"))
-        .filter(F.col("value").isNotNull() & (F.col("row_count") >= F.col("all_rows") * 0.75 * share))
+        .filter(F.col("row_count") >= F.col("all_rows") * 0.75 * share)
+        .dropna(subset=["value"])
         .drop("all_rows")
     )
 
@@ -94,8 +95,8 @@ def approx_iqr_outliers(df: DataFrame, columns: Sequence[str], reach: float = 1.
     Takes two passes and shuffles only sketches and counts.
     """
     sketch = f"kll_sketch_agg_double({{}}, {_QUANTILE_SKETCH_SIZE})"
-    levels = ", ".join(f"{p}D" for p in QUARTILES.values())
-    estimates = f"kll_sketch_get_quantile_double(kll_merge_agg_double({{}}.sketch), array({levels}))"
+    levels = f"array({', '.join(f'{p}D' for p in QUARTILES.values())})"
+    estimates = f"kll_sketch_get_quantile_double(kll_merge_agg_double({{}}.sketch), {levels})"
     merged = per_column(
         _partial_sketches(df, columns, "double({})", sketch),
         columns,

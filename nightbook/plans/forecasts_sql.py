@@ -4,7 +4,11 @@ from nightbook.plans.occupancy_sql import ADJUSTED_OCCUPANCY
 
 UNFORECASTABLE_HOTELS = f"""
 SELECT property_id, max(stay_date) AS last_date,
-    if(count(*) < 15, 'short_history', 'weekday_without_guests') AS obstacle
-FROM ({ADJUSTED_OCCUPANCY})
+    CASE WHEN count(stay_date) = 0 THEN 'no_history'
+        WHEN count(stay_date) < 15 THEN 'short_history'
+        WHEN count(DISTINCT isodow(stay_date)) FILTER (guests != 0) < 7
+            THEN 'weekday_without_guests' END AS obstacle
+FROM (SELECT DISTINCT property_id FROM reservations)
+LEFT JOIN ({ADJUSTED_OCCUPANCY}) USING (property_id)
 GROUP BY property_id
-HAVING count(*) < 15 OR count(DISTINCT isodow(stay_date)) FILTER (guests != 0) < 7"""
+HAVING obstacle IS NOT NULL"""

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nightbook.functions.lstm import Lstm
 from nightbook.operators import cleaning, joins, scoring, series
 from nightbook.operators.features import add_calendar_features
+from nightbook.schemas import HOTEL
 from nightbook.sources.files import Location
 from nightbook.sources.model_store import ModelStore
 from nightbook.sources.parquet import require_non_empty
@@ -16,6 +17,11 @@ def reservations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "reservations")
 
 
+def hotels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id of every hotel that has a reservation, usable or not."""
+    return reservations(spark, data_dir).select(*HOTEL).distinct()
+
+
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned bookings."""
     return cleaning.clean_bookings(reservations(spark, data_dir))

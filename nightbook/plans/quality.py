@@ -36,7 +36,7 @@ def date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_date_text(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
-    """The texts in the three booking dates that cannot be read; with ``strict``, any is an error."""
+    """The unreadable texts in the three booking dates; with ``strict``, any is an error."""
     raw = inputs.reservations(spark, data_dir)
     return quality.unreadable_dates(quality.require_readable_dates(raw) if strict else raw)
 

@@ -22,7 +22,7 @@ from nightbook.schemas import CONTINUOUS_MEASURES, HOTEL, RAW_MEASURES
 from nightbook.sources.journal import RunJournal
 from nightbook.sources.parquet import require_non_empty
 from nightbook.sources.tables import read_dimensions
-from nightbook.sources.workspace import Workspace
+from nightbook.sources.workspace import Workspace, side_by_side
 
 logger = logging.getLogger(__name__)
 
@@ -76,11 +76,11 @@ def _run_modelling(
         scaler = workspace.read("feature_scaler")
         stages.train_hotel_models(workspace, features, scaler, settings, label=journal.run_id)
     version = store.resolve()
-    models = store.load(version)
-    stages.report_untrained(workspace, features, models)
+    known = workspace.read("clean_bookings") if workspace.has("clean_bookings") else features
+    stages.report_untrained(workspace, known.select(*HOTEL).distinct(), version)
     evaluate = partial(stages.evaluate_hotel_models, workspace, features, version)
     errors = _run_once(workspace, journal, "evaluate_forecaster", evaluate)
-    return {"train_forecaster": models, "evaluate_forecaster": errors}
+    return {"train_forecaster": store.load(version), "evaluate_forecaster": errors}
 
 
 def full_run(
@@ -181,10 +181,14 @@ def exploration_run(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     workspace = Workspace(spark, output_dir)
     raw = inputs.reservations(spark, data_dir)
-    raw_measures = Distribution.of(raw, RAW_MEASURES)
+    cleaning_result = cleaning.clean_bookings_exploratory(raw)
+    raw_measures, cleaned_measures, cleaned = side_by_side(
+        spark,
+        partial(Distribution.of, raw, RAW_MEASURES),
+        partial(Distribution.of, cleaning.explored_bookings(raw), CONTINUOUS_MEASURES),
+        partial(workspace.write, "clean_bookings_exploratory", cleaning_result),
+    )
     workspace.write("box_outliers", raw_measures.outlier_values())
-    cleaned_measures = Distribution.of(cleaning.explored_bookings(raw), CONTINUOUS_MEASURES)
-    cleaned = workspace.write("clean_bookings_exploratory", cleaning.clean_bookings_exploratory(raw))
 
     standalone = [
         profiling.describe_categorical,

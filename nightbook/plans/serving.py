@@ -6,7 +6,6 @@ The model comes from the input table ``model_versions``, or from the model store
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightbook.functions.lstm import Lstm
 from nightbook.operators import requests, scoring
 from nightbook.operators.features import add_calendar_features
 from nightbook.operators.sequences import training_set
@@ -52,7 +51,9 @@ def score_requests(
     return stored.select("request_id", "outcome", "prediction")
 
 
-def score_sequences(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
+def score_sequences(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """The latest model's one-day-ahead prediction for every past day of every hotel."""
     network = inputs.latest_network(spark, data_dir, model_dir)
     scored = scoring.score_sequences(_hotel_samples(spark, data_dir), network)
@@ -60,7 +61,9 @@ def score_sequences(spark: SparkSession, data_dir: str, *, model_dir: str | None
     return scored.select(*HOTEL, "target_date", "split", *predictions)
 
 
-def forecast_errors(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
+def forecast_errors(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """The latest model's MAE, RMSE and MAPE on each hotel's test days."""
     network = inputs.latest_network(spark, data_dir, model_dir)
     scored = scoring.score_sequences(_hotel_samples(spark, data_dir, only_test=True), network)
@@ -71,6 +74,5 @@ def compare_model_versions(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None
 ) -> DataFrame:
     """All stored model versions, ranked by their error on the same test days."""
-    versions = inputs.model_versions(spark, data_dir, model_dir).collect()
-    networks = {row.model_version: Lstm.from_row(row) for row in versions}
-    return scoring.compare_models(_hotel_samples(spark, data_dir, only_test=True), networks)
+    versions = inputs.model_versions(spark, data_dir, model_dir)
+    return scoring.compare_models(_hotel_samples(spark, data_dir, only_test=True), versions)

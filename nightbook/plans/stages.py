@@ -1,7 +1,6 @@
 """Steps that store their result, shared by the single jobs and the end-to-end runs."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -9,10 +8,9 @@ from pyspark.sql import functions as F
 from nightbook.operators import cleaning, forecasting, scoring, sequences, series
 from nightbook.operators.features import add_calendar_features
 from nightbook.operators.scaling import minmax_fit
-from nightbook.operators.training import Training, train_forecaster, untrained_series
+from nightbook.operators.training import Training, train_forecaster
 from nightbook.schemas import HOTEL
 from nightbook.sources.model_store import ModelStore
-from nightbook.sources.scratch import checkpoint
 from nightbook.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -48,23 +46,18 @@ def store_scaler(workspace: Workspace, features: DataFrame) -> DataFrame:
     return workspace.write("feature_scaler", minmax_fit(features))
 
 
-def store_findings(workspace: Workspace, name: str, findings: DataFrame, what: str) -> DataFrame:
+def store_findings(workspace: Workspace, name: str, findings: DataFrame, what: str) -> None:
     """Store rows that need someone's attention, and warn if there are any."""
     written = Observation()
-    stored = workspace.write(name, findings.observe(written, F.count("*").alias("rows")))
+    workspace.write(name, findings.observe(written, F.count("*").alias("rows")))
     if count := written.get.get("rows"):
         logger.warning("%d %s, see %s", count, what, workspace.root / name)
-    return stored
 
 
-def report_blocked(
-    workspace: Workspace, seeds: DataFrame, keys: Sequence[str] = HOTEL
-) -> DataFrame:
-    """Store which series cannot be forecast, and return the seeds ready for a second reading."""
-    seeds = checkpoint(seeds)
-    blocked = forecasting.blocked_series(seeds, keys)
+def report_blocked(workspace: Workspace, seeds: DataFrame, wanted: DataFrame) -> None:
+    """Store which of the ``wanted`` series cannot be forecast."""
+    blocked = forecasting.blocked_series(seeds, wanted)
     store_findings(workspace, "not_forecast", blocked, "series cannot be forecast")
-    return seeds
 
 
 def hotel_models(workspace: Workspace) -> ModelStore:
@@ -79,14 +72,14 @@ def train_hotel_models(
     training: Training,
     label: str | None = None,
 ) -> int:
-    """Train a model per hotel, save them and their scaler as a new version and return its number."""
+    """Train a model per hotel, save them with their scaler and return the new version."""
     models = train_forecaster(sequences.training_set(features, scaler=scaler), HOTEL, training)
     return hotel_models(workspace).save(models, scaler, label=label)
 
 
-def report_untrained(workspace: Workspace, features: DataFrame, models: DataFrame) -> None:
-    """Store which hotels got no model."""
-    untrained = untrained_series(features, models)
+def report_untrained(workspace: Workspace, hotels: DataFrame, version: int) -> None:
+    """Store which of the ``hotels`` have no model in a saved version."""
+    untrained = hotels.join(hotel_models(workspace).load(version), list(HOTEL), "left_anti")
     store_findings(workspace, "not_trained", untrained, "hotels have too little history to train")
 
 

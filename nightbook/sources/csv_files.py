@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
-from nightbook.functions.csv_text import is_present
+from nightbook.functions.csv_text import DOUBLED_QUOTES, is_present
 from nightbook.schemas import fields
 from nightbook.sources.files import Location
 from nightbook.sources.parquet import replacing_writer
@@ -14,7 +14,7 @@ from nightbook.sources.parquet import replacing_writer
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
-    "escape": '"',
+    **DOUBLED_QUOTES,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",

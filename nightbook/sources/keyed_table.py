@@ -103,7 +103,8 @@ class KeyedTable:
         ]
         newest_first = Window.partitionBy(self.keys).orderBy(F.desc("change_set"))
         changes = reduce(DataFrame.union, change_sets)
-        return changes.withColumn("recency", F.row_number().over(newest_first)).filter("recency = 1")
+        numbered = changes.withColumn("recency", F.row_number().over(newest_first))
+        return numbered.filter("recency = 1")
 
     def _commit(
         self, rows: DataFrame, base: list[str], notes: dict[str, Any], is_compaction: bool = False

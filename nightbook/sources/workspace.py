@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +12,17 @@ from nightbook.sources.files import Location
 from nightbook.sources.parquet import is_complete, scan_parquet, write_parquet
 from nightbook.sources.scratch import scratch_folder
 
-_CONCURRENT_WRITES = 6
+_CONCURRENT_JOBS = 6
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """The results of independent jobs, which are run at the same time.
+
+    Reports end in stages of very few tasks; overlapping them keeps the cluster busy.
+    """
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        pending = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [future.result() for future in pending]
 
 
 class Workspace:
@@ -25,20 +37,13 @@ class Workspace:
         return write_parquet(df, (self.root / name).uri, partition_by)
 
     def write_all(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
-        """Build and store independent tables side by side.
-
-        Reports end in stages of very few tasks; overlapping them keeps the cluster busy.
-        """
+        """Build and store independent tables side by side."""
 
         def store(name: str) -> DataFrame:
             return self.write(name, builders[name]())
 
-        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-            pending = {
-                name: pool.submit(inheritable_thread_target(self.spark)(store), name)
-                for name in builders
-            }
-            return {name: write.result() for name, write in pending.items()}
+        tables = side_by_side(self.spark, *[partial(store, name) for name in builders])
+        return dict(zip(builders, tables))
 
     def has(self, name: str) -> bool:
         """Whether a table is stored; one whose write was cut short is not."""

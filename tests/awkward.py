@@ -1,7 +1,8 @@
-"""A small data folder full of awkward rows. Every name and broken value is made up for the tests."""
+"""A small data folder of awkward rows. Every name and broken value is made up for the tests."""
 
 import json
 import random
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -73,6 +74,18 @@ HOTELS = {
 }
 
 
+def mutations(text: str, pieces: Sequence[str], count: int) -> list[str]:
+    """Copies of ``text`` in which a few places are cut out or replaced with ``pieces``."""
+    rng, copies = random.Random(5), []
+    for _ in range(count):
+        copy = text
+        for _ in range(rng.randint(1, 3)):
+            place = rng.randint(0, len(copy))
+            copy = copy[:place] + rng.choice(["", *pieces]) + copy[place + rng.randint(0, 2) :]
+        copies.append(copy)
+    return copies
+
+
 def _date_text(rng: random.Random, day: date) -> str | None:
     if rng.random() < 0.06:
         return rng.choice(BAD_DATES)

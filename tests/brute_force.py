@@ -1,9 +1,13 @@
-"""Slow, literal versions of the model computations, which share no code with the library."""
+"""Slow, literal versions of the parsers and models, which share no code with the library."""
 
 import calendar
+import csv
+import json
 import math
+import re
 from collections.abc import Sequence
 from datetime import date, timedelta
+from decimal import Decimal
 from statistics import fmean
 
 import numpy as np
@@ -11,6 +15,46 @@ import numpy as np
 from tests.support import Record
 
 
+def request_outcome(payload: str) -> tuple[str, int | None, int | None]:
+    def refuse(constant: str) -> None:
+        raise ValueError(constant)
+
+    def has_depth(value: object, depth: int) -> bool:
+        if depth == 0:
+            return isinstance(value, float) and math.isfinite(value)
+        return isinstance(value, list) and all(has_depth(item, depth - 1) for item in value)
+
+    try:
+        data = json.loads(payload, parse_int=float, parse_constant=refuse)["data"]
+    except (ValueError, TypeError, KeyError):
+        data = None
+    if not has_depth(data, 3):
+        return "bad_body", None, None
+    widths = [[len(day) for day in sequence] for sequence in data]
+    return "ok" if widths == [[10] * 15] else "bad_shape", len(data), sum(map(sum, widths))
+
+
+def extract_record(line: str, types: Sequence[str]) -> list | None:
+    """The typed values of an extract line; none if the line is bad."""
+    try:
+        (cells,) = csv.reader([line], strict=True)
+    except csv.Error:
+        return None
+    values = []
+    for cell, kind in zip(cells, types):
+        if cell in ("", "NULL", "NaN"):
+            values.append(None)
+        elif kind == "string":
+            values.append(cell)
+        elif kind == "bigint" and re.fullmatch(r"-?[0-9]+(\.0)?", cell):
+            values.append(int(Decimal(cell)))
+        elif kind != "bigint" and re.fullmatch(r"-?[0-9]+(\.[0-9]{1,2})?", cell):
+            values.append(Decimal(cell))
+        else:
+            return None
+    return values if len(cells) == len(types) and values[1] is not None else None
+
+
 def lstm_output(model: Record, sequence: Sequence[Sequence[float]]) -> float:
     units = model["units"]
     input_weights = np.reshape(model["input_weights"], (-1, 4 * units))
@@ -68,12 +112,17 @@ def forecast(model: Record, series: Sequence[Record], horizon: int) -> list[Reco
         scaled = lstm_output(model, history[-15:])
         guests = float(scaled * (high[0] - low[0]) + low[0])
         adults = guests * fmean(ratios[when.weekday()])
-        day = dict(step=step, stay_date=when, guests=guests, adults=adults, children=guests - adults)
+        people = {"guests": guests, "adults": adults, "children": guests - adults}
+        day = {"step": step, "stay_date": when, **people}
         history.append([scaled, *((features(day) - low) / span)[1:]])
         result.append(day)
     return result
 
 
+def guests_and_revenue(day: Record, rate: float = 1200) -> tuple[int, float]:
+    return round(day["guests"]), round(day["guests"] * rate, 2)
+
+
 def per_hotel(rows: Sequence[Record]) -> dict[int, list[Record]]:
     hotels: dict[int, list[Record]] = {}
     for row in sorted(rows, key=lambda row: row["property_id"]):

@@ -104,7 +104,8 @@ def test_labels_round_like_python(spark):
 
 def test_sorting_puts_nulls_and_unlisted_labels_last(spark):
     df = frame(spark, [("10",), (None,), ("x",), ("2",)], "label string")
-    assert [row[0] for row in ordering.sort_rows(df, ["-label"]).collect()] == ["x", "2", "10", None]
+    descending = ordering.sort_rows(df, ["-label"])
+    assert [row[0] for row in descending.collect()] == ["x", "2", "10", None]
     listed = ordering.sort_by_category(df, "label", ["2", "10"])
     assert [row[0] for row in listed.collect()] == ["2", "10", "x", None]
 
@@ -118,9 +119,10 @@ def test_running_total_of_a_dominant_group_spans_partitions(spark):
     rng = random.Random(1)
     rows = [("hot" if n % 5 else f"g{n % 3}", n, rng.randrange(9)) for n in range(600)]
     df = frame(spark, rng.sample(rows, len(rows)), "g string, n int, w int")
-    expected = [
-        (g, n, w, sum(v for h, m, v in rows if h == g and m < n), sum(r[2] for r in rows if r[0] == g))
-        for g, n, w in sorted(rows)
-    ]
+    expected = []
+    for g, n, w in sorted(rows):
+        group = {place: weight for name, place, weight in rows if name == g}
+        before = sum(weight for place, weight in group.items() if place < n)
+        expected.append((g, n, w, before, sum(group.values())))
     with settings(spark, LIKE_A_CLUSTER):
         assert_rows(ordering.running_total(df, F.col("w"), ["n"], ["g"]), expected)

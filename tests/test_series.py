@@ -25,7 +25,8 @@ def feature_table(spark, days: int):
     guests = (F.col("id") * 7 % 11).alias("guests")
     day = F.date_add(F.lit(date(2019, 2, 13)), F.col("id").cast("int")).alias("stay_date")
     table = spark.range(days).select(F.lit(1).alias("property_id"), day, guests)
-    return features.add_calendar_features(table.selectExpr("*", "guests AS adults", "0 AS children"))
+    only_adults = table.selectExpr("*", "guests AS adults", "0 AS children")
+    return features.add_calendar_features(only_adults)
 
 
 stays = st.tuples(st.integers(0, 20), st.integers(-1, 8), st.none() | st.integers(-2, 3))
@@ -63,7 +64,8 @@ def test_another_period_moves_the_clip_and_the_slump(spark):
 def test_near_halves_count_as_halves(spark):
     values = [-2.5, -0.5 - 1e-10, 2.5 + 1e-10, 2.5 + 1e-8, 3.5 - 1e-10]
     df = frame(spark, [(value,) for value in values], "x double")
-    assert_rows(df.select(round_half_even(F.col("x"), 1e-9).alias("n")), [(-2,), (0,), (2,), (3,), (4,)])
+    whole = df.select(round_half_even(F.col("x"), 1e-9).alias("n"))
+    assert_rows(whole, [(-2,), (0,), (2,), (3,), (4,)])
 
 
 def test_interpolation_keeps_leading_nulls_and_repeats_the_last_value(spark):
@@ -107,7 +109,14 @@ def test_other_holidays_can_be_given(spark):
 
 @pytest.mark.parametrize(
     ("days", "fit", "validation", "test"),
-    [(15, 0, 0, 0), (16, 0, 0, 1), (17, 0, 1, 1), (18, 1, 1, 1), (30, 10, 2, 3), (688, 484, 54, 135)],
+    [
+        (15, 0, 0, 0),
+        (16, 0, 0, 1),
+        (17, 0, 1, 1),
+        (18, 1, 1, 1),
+        (30, 10, 2, 3),
+        (688, 484, 54, 135),
+    ],
 )
 def test_samples_are_split_in_time_order(spark, days, fit, validation, test):
     samples = sequences.training_set(feature_table(spark, days)).orderBy("target_date")

@@ -2,12 +2,12 @@ import json
 import math
 from statistics import fmean
 
-import numpy as np
 import pytest
 
 from nightbook.functions.lstm import Lstm
 from nightbook.operators import requests, scoring
-from nightbook.plans import features, features_sql, serving
+from nightbook.operators.sequences import training_set
+from nightbook.plans import features, features_sql, inputs, serving
 from tests import awkward, brute_force
 from tests.support import (
     LIKE_A_CLUSTER,
@@ -42,7 +42,8 @@ OUTCOMES = {
     ("bad_shape", 1, 140): [body(days=14), body(last_width=0)],
     ("bad_shape", 1, 150): [body("1, 2", last_width=9)],
     ("bad_body", None, None): [
-        *map(body, ["null", '"1"', '"NaN"', '""', "true", "NaN", "-Infinity", "1e999", "[1]", "{}"]),
+        *map(body, ["null", '"1"', '"NaN"', '""', "true", "[1]", "{}"]),
+        *map(body, ["NaN", "-Infinity", "1e999"]),
         *map(body, ["01", "+1", ".5", "1.", "1,", "/**/1"]),
         *[None, "", " ", "null", "7", "{}", "[]", f"[{body()}]", json.dumps(body())],
         *['{"data": null}', '{"data": [null]}', '{"data": [[null]]}', '{"data": [[1]]}'],
@@ -60,6 +61,15 @@ def test_request_outcomes(spark, expected):
         assert (row.outcome, row.sequence_count, row.number_count) == expected, row.payload
 
 
+def test_damaged_requests_are_read_like_a_strict_json_parser_would(spark):
+    sound = '{"a":[1,{"b":"c"}], "data" :[ [[1,2.5],[]] , [[-3e2]] ],"d":{"data":[[[4]]]} }'
+    pieces = [*'{}[]",:\\ \n\t\x00\x0b0-.e\'', "null", "true", "NaN", "[]", '"x"', "1,", "\ufeff"]
+    df = frame(spark, zip(awkward.mutations(sound, pieces, 20_000)), "payload string")
+    for row in records(requests.parse_sequence_requests(df)):
+        outcome = row["outcome"], row["sequence_count"], row["number_count"]
+        assert outcome == brute_force.request_outcome(row["payload"]), row["payload"]
+
+
 def test_a_batch_of_only_bad_requests_is_answered(spark):
     df = frame(spark, [(None,), ("{",)], "payload string")
     replies = requests.score_requests(df, Lstm.from_row(LATEST))
@@ -102,7 +112,8 @@ def predictions(data_dir, model, splits=("fit", "validation", "test")):
 def error_measures(rows):
     errors = [(abs(predicted - actual), abs(actual)) for *_, predicted, actual in rows]
     mape = fmean(error / max(actual, 2**-52) for error, actual in errors)
-    return len(errors), fmean(e for e, _ in errors), math.sqrt(fmean(e * e for e, _ in errors)), mape
+    rmse = math.sqrt(fmean(error**2 for error, _ in errors))
+    return len(errors), fmean(error for error, _ in errors), rmse, mape
 
 
 def test_every_past_day_is_predicted_from_true_history(spark, awkward_dir):
@@ -123,6 +134,9 @@ def test_versions_are_ranked_by_their_error(spark, awkward_dir):
     ranking = sorted(errors, key=lambda version: errors[version][1])
     expected = [(v, *errors[v][:3], ranking.index(v) + 1) for v in sorted(errors)]
     assert_rows(serving.compare_model_versions(spark, awkward_dir), expected)
+    samples = training_set(inputs.hotel_features(spark, awkward_dir), only_test=True)
+    versions = inputs.model_versions(spark, awkward_dir)
+    assert_rows(scoring.compare_models(samples, versions, versions_per_pass=2), expected)
 
 
 def test_error_measures_pool_like_their_samples(spark):

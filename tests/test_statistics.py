@@ -43,7 +43,9 @@ def examples(spark):
 
 def test_moments_of_short_and_constant_columns(examples):
     moments = by_key(examples.moment_summary(), "column_name")
-    shape = {name: (row["stddev"], row["skewness"], row["kurtosis"]) for name, row in moments.items()}
+    shape = {
+        name: (row["stddev"], row["skewness"], row["kurtosis"]) for name, row in moments.items()
+    }
     assert shape["skewed"][1:] == pytest.approx((2.043782, 4.217913))
     assert shape["constant"] == (0, 0, 0)
     assert shape["three"] == (pytest.approx(1.527525), pytest.approx(0.935220), None)
@@ -89,7 +91,8 @@ def test_statistics_per_key_match_pandas_across_partitions(spark):
 def test_correlation_is_pairwise_and_stable_far_from_zero(spark):
     rng = np.random.default_rng(1)
     a = rng.integers(0, 50, 500).astype(float)
-    table = pd.DataFrame({"a": a, "b": a + rng.integers(0, 50, 500), "steps": np.arange(500.0) // 125})
+    table = pd.DataFrame({"a": a, "b": a + rng.integers(0, 50, 500)})
+    table["steps"] = np.arange(500.0) // 125
     table["flat_beside_b"] = np.where(a < 10, a, 0.1)
     table.loc[a < 10, "b"] = np.nan
     expected = table.corr()
@@ -158,7 +161,8 @@ def test_normality_of_short_columns(examples):
 
 def test_shapiro_wilk_on_the_example_of_its_authors():
     weights_of_eleven_men = [148, 154, 158, 160, 161, 162, 166, 170, 182, 195, 236]
-    assert shapiro_wilk(np.array(weights_of_eleven_men)) == pytest.approx((0.7888, 0.0067), abs=1e-4)
+    result = shapiro_wilk(np.array(weights_of_eleven_men))
+    assert result == pytest.approx((0.7888, 0.0067), abs=1e-4)
 
 
 @pytest.mark.parametrize("size", [4, 5, 8, 12, 60, 1000])
@@ -174,7 +178,8 @@ def test_profile_report_lists_values_text_figures_and_warnings(spark):
     found = by_key(report, "column_name", "section", "position")
 
     def section(*wanted):
-        return [(found[key]["item"], found[key]["figure"]) for key in sorted(found) if key[:2] == wanted]
+        in_order = [row for key, row in sorted(found.items()) if key[:2] == wanted]
+        return [(row["item"], row["figure"]) for row in in_order]
 
     assert section("note", "frequent_values") == [("ab", 9), (" ", 1)]
     assert [figure for _, figure in section("note", "text")] == [1, 1.9, 2, 1]

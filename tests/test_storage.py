@@ -28,8 +28,11 @@ def failing(df):
 
 
 def test_awkward_text_survives_a_csv_round_trip(spark, tmp_path):
-    texts = [*awkward.TEXTS, '"', '""', '\\"', "\\", "a\rb", "a\r\nb", "\n", "#x", ",", "x" * 40_000]
-    rows = [(text, n, Decimal("-0.10"), datetime(2020, 4, 5, 2, 30)) for n, text in enumerate(texts)]
+    texts = [*awkward.TEXTS, '"', '""', '\\"', "\\", "a\rb", "a\r\nb", "\n", "#x", ","]
+    texts.append("x" * 40_000)
+    texts += awkward.mutations("ab", [*'",\\ \t\r\n\x00#\ufeff\u2028', "\r\n", '""'], 5000)
+    day = datetime(2020, 4, 5, 2, 30)
+    rows = [(text, n, Decimal("-0.10"), day) for n, text in enumerate(texts)]
     df = frame(spark, rows, "text string, n long, amount decimal(18,2), day timestamp_ntz")
     export_csv(df.limit(1), str(tmp_path / "export"))
     export_csv(df, str(tmp_path / "export"))
@@ -151,7 +154,14 @@ def table(spark, tmp_path):
 
 
 def test_keyed_table_follows_a_dictionary_through_compaction(spark, table):
-    batches = [{1: "a", 2: "b", 9: None}, {2: "c", 3: "d"}, {1: None}, {1: "e", 3: None}, {}, {2: "f"}]
+    batches = [
+        {1: "a", 2: "b", 9: None},
+        {2: "c", 3: "d"},
+        {1: None},
+        {1: "e", 3: None},
+        {},
+        {2: "f"},
+    ]
     state, history = {}, {0: []}
     for batch in batches:
         table.apply(frame(spark, [(k, v, v is None) for k, v in batch.items()], CHANGES))

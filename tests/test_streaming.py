@@ -39,7 +39,7 @@ def test_restarts_and_late_files_give_the_batch_result(spark, awkward_dir, tmp_p
     assert_same(run(), run_sql(awkward_dir, BATCH_RESULTS[name]))
 
 
-def test_a_batch_stored_just_before_a_crash_is_not_doubled(spark, awkward_dir, tmp_path, monkeypatch):
+def test_a_batch_stored_before_a_crash_is_not_doubled(spark, awkward_dir, tmp_path, monkeypatch):
     run = stream_job(spark, "stream_daily_occupancy", awkward_dir, tmp_path)
     deliver(tmp_path, awkward.reservations(), RESERVATIONS, 0, 1, 2)
     apply = KeyedTable.apply
