@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what DuckDB computes from the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from nightbook.plans import (
@@ -22,7 +24,7 @@ from nightbook.plans import (
     updates,
     updates_sql,
 )
-from tests.support import LIKE_A_CLUSTER, assert_same, run_sql, settings
+from tests.support import LIKE_A_CLUSTER, assert_same, run_sql
 
 SQL = {
     bookings.clean_bookings: bookings_sql.CLEAN_BOOKINGS,
@@ -95,26 +97,39 @@ SQL = {
 }
 NEED_BOOKINGS = (reports.executive_summary, bookings.export_bookings_csv)
 
-each_query = pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
-
 
-@each_query
-def test_realistic_tables(spark, medium_dir, query):
-    assert_same(query(spark, medium_dir), run_sql(medium_dir, SQL[query]))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, medium_dir, awkward_dir, empty_dir):
+    """Starts the selected comparisons together, because one small query leaves most cores idle."""
+    cluster = spark.newSession()
+    for name, value in LIKE_A_CLUSTER.items():
+        cluster.conf.set(name, value)
+    inputs = {
+        "realistic": (spark, medium_dir),
+        "awkward": (cluster, awkward_dir),
+        "empty": (spark, empty_dir),
+    }
 
+    def compare(query, tables):
+        session, data_dir = inputs[tables]
+        if tables == "empty" and query in NEED_BOOKINGS:
+            with pytest.raises(ValueError, match="is empty"):
+                query(session, data_dir)
+        else:
+            expected = run_sql(data_dir, SQL[query])
+            assert expected.num_rows or tables == "empty"
+            assert_same(query(session, data_dir), expected)
 
-@each_query
-def test_awkward_rows_in_many_partitions(spark, awkward_dir, query):
-    expected = run_sql(awkward_dir, SQL[query])
-    assert expected.num_rows
-    with settings(spark, LIKE_A_CLUSTER):
-        assert_same(query(spark, awkward_dir), expected)
+    selected = [test for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["query"], case["tables"]): pool.submit(compare, **case)
+        for case in (test.callspec.params for test in selected)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_empty_tables(spark, empty_dir, query):
-    if query in NEED_BOOKINGS:
-        with pytest.raises(ValueError, match="is empty"):
-            query(spark, empty_dir)
-    else:
-        assert_same(query(spark, empty_dir), run_sql(empty_dir, SQL[query]))
+@pytest.mark.parametrize("tables", ["realistic", "awkward", "empty"])
+@pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(comparisons, query, tables):
+    comparisons[query, tables].result()
