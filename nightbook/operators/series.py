@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from nightbook.cluster import cores, fixed_partitions
 from nightbook.functions.numbers import round_half_even, snap_to_zero
 from nightbook.operators.occupancy import daily_occupancy
 from nightbook.schemas import HEADCOUNTS, HOTEL
@@ -52,11 +53,10 @@ def spread_series(df: DataFrame, keys: Sequence[str], tasks_per_core: int = 1) -
     """Deal whole series out over all cores, ahead of work that is heavy for its few bytes.
 
     The number of partitions is explicit, so that adaptive execution does not merge the small ones
-    again. It is above the session's, or Spark would skip the shuffle after one on the same keys.
+    again. It differs from the session's, or Spark would skip a shuffle after one on the same keys.
     """
     spark = df.sparkSession
-    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(usual + spark.sparkContext.defaultParallelism * tasks_per_core, *keys)
+    return df.repartition(fixed_partitions(spark) + cores(spark) * tasks_per_core, *keys)
 
 
 def clip_series(series: DataFrame, period: Period = PANDEMIC_PERIOD) -> DataFrame:

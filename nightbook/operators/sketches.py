@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from nightbook.cluster import cores, fixed_partitions
 from nightbook.operators.columns import quoted
 from nightbook.operators.distribution import QUARTILES
 from nightbook.operators.quality import per_column
@@ -24,7 +25,7 @@ def _partial_sketches(df: DataFrame, columns: Sequence[str], value: str, sketch:
     aggregate would send a sketch per file split to one task. Here the number of sketches follows
     the size of the cluster, not of the data, and they are merged in two steps.
     """
-    tasks = 4 * df.sparkSession.sparkContext.defaultParallelism
+    tasks = max(4 * cores(df.sparkSession), fixed_partitions(df.sparkSession))
     names = list(map(quoted, columns))
     values = df.coalesce(tasks).selectExpr(
         f"spark_partition_id() % {math.isqrt(tasks)} AS _group",

@@ -8,6 +8,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightbook.cluster import side_by_side
 from nightbook.functions.numbers import sum_or_zero
 from nightbook.operators import cleaning, reports, sampling, series
 from nightbook.operators.distribution import Distribution
@@ -22,7 +23,7 @@ from nightbook.schemas import CONTINUOUS_MEASURES, HOTEL, RAW_MEASURES
 from nightbook.sources.journal import RunJournal
 from nightbook.sources.parquet import require_non_empty
 from nightbook.sources.tables import read_dimensions
-from nightbook.sources.workspace import Workspace, side_by_side
+from nightbook.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 

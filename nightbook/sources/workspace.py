@@ -1,29 +1,15 @@
 """The output folder of a job."""
 
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from nightbook.cluster import side_by_side
 from nightbook.sources.files import Location
 from nightbook.sources.parquet import is_complete, scan_parquet, write_parquet
 from nightbook.sources.scratch import scratch_folder
 
-_CONCURRENT_JOBS = 6
-
-
-def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
-    """The results of independent jobs, which are run at the same time.
-
-    Reports end in stages of very few tasks; overlapping them keeps the cluster busy.
-    """
-    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-        return [future.result() for future in pending]
-
 
 class Workspace:
     """Named Parquet tables under ``output_dir``, or under a scratch folder if there is none."""

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from nightbook.cluster import SHUFFLE_PARTITIONS, fixed_partitions
 from nightbook.sources.files import Location
 from nightbook.sources.keyed_table import KeyedTable
 from nightbook.sources.parquet import scan_parquet
@@ -24,9 +25,10 @@ _STATE_SETTINGS = {
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, while a query copies them."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    wanted = {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: fixed_partitions(spark)}
+    unset = [name for name in wanted if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, wanted[name])
     try:
         yield
     finally:

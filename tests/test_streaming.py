@@ -3,9 +3,13 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from nightbook.cluster import SHUFFLE_PARTITIONS, cores
 from nightbook.plans import bookings_sql, occupancy_sql, reports_sql, serving, streams
 from nightbook.schemas import RESERVATIONS, SCORING_REQUESTS
+from nightbook.sources.files import Location
 from nightbook.sources.keyed_table import KeyedTable
+from nightbook.streaming.arrivals import arriving_reservations
+from nightbook.streaming.tables import live_daily_occupancy
 from tests import awkward
 from tests.support import assert_same, run_sql, write_file
 
@@ -66,7 +70,15 @@ def test_a_request_is_answered_once_however_late_its_retry(spark, awkward_dir, t
     assert {row[:2] for row in replies.collect()} == {row[:2] for row in logged}
 
 
-def test_streams_leave_the_session_settings_alone(spark, awkward_dir, tmp_path):
-    before = spark.conf.getAll
-    stream_job(spark, "stream_daily_occupancy", awkward_dir, tmp_path)()
-    assert spark.conf.getAll == before
+def test_state_is_off_heap_and_sized_by_cores_without_changing_the_session(spark, tmp_path):
+    deliver(tmp_path, awkward.reservations(), RESERVATIONS, 0)
+    session = spark.newSession()
+    session.conf.unset(SHUFFLE_PARTITIONS)
+    before = session.conf.getAll
+    arriving = arriving_reservations(session, tmp_path / "inbox")
+    query = live_daily_occupancy(arriving, Location(session, str(tmp_path / "out"))).start()
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == cores(spark)
+    assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
+    assert session.conf.getAll == before
