@@ -30,7 +30,7 @@ def fixed_partitions(spark: SparkSession) -> int:
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """The results of independent jobs, which are run at the same time.
 
-    Reports end in stages of very few tasks; overlapping them keeps the cluster busy.
+    Overlapping stages of very few tasks keeps the cluster busy.
     """
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]

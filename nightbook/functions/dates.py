@@ -16,6 +16,7 @@ def parse_date_text(text: Column, pattern: str | None = None) -> Column:
     datetime pattern to use instead. Outer spaces are ignored.
     """
     if pattern:
+        # Read as UTC, where every time of day exists, and then stripped of the zone.
         instant = F.try_to_timestamp(F.concat(F.trim(text), F.lit(" Z")), F.lit(f"{pattern} X"))
         return F.timestamp_add("MICROSECOND", F.unix_micros(instant), midnight(date(1970, 1, 1)))
     return F.when(text.rlike(_ISO_DATE_TEXT), text.try_cast("timestamp_ntz"))

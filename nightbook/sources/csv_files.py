@@ -1,12 +1,9 @@
 """UTF-8 CSV files with a header, in which quotes, spaces and line breaks survive."""
 
-from collections.abc import Collection, Sequence
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StringType, StructType
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField, StructType
-
-from nightbook.functions.csv_text import DOUBLED_QUOTES, is_present
+from nightbook.functions.csv_text import DOUBLED_QUOTES
 from nightbook.schemas import fields
 from nightbook.sources.files import Location
 from nightbook.sources.parquet import replacing_writer
@@ -38,44 +35,18 @@ def scan_csv(spark: SparkSession, uri: str, schema: StructType | None = None) ->
     return _reader(spark, uri).csv(uri, schema, inferSchema=True, enforceSchema=schema is None)
 
 
-def scan_csv_text(spark: SparkSession, uri: str, names: Sequence[str] | None = None) -> DataFrame:
-    """Read CSV as text columns, named by the header or, whatever it says, by ``names``."""
-    reader = _reader(spark, uri)
-    header = reader.csv(uri).columns
-    if names is not None:
-        if len(header) != len(names):
-            raise ValueError(f"{uri} has {len(header)} columns, expected {list(names)}")
-        return reader.csv(uri, StructType(fields(StringType(), *names)))
-    # Spark makes up a name for an untitled column, but checks headers against the real titles.
-    titles = ["" if name == f"_c{place}" else name for place, name in enumerate(header)]
-    text = scan_csv(spark, uri, StructType(fields(StringType(), *titles)))
-    return text.toDF(*[name.removeprefix("\N{BYTE ORDER MARK}") for name in header])
-
-
-def _typed(field: StructField) -> Column:
-    text, kind = F.col(field.name), field.dataType
-    if isinstance(kind, StringType):
-        return text
-    plain = text
-    if isinstance(kind, IntegralType):
-        # Tools without nullable integers write 2 as 2.0.
-        plain = F.when(text.endswith(".0"), F.substring_index(text, ".0", 1)).otherwise(text)
-    complaint = f"Column {field.name} must be {kind.simpleString()}, found: %s"
-    value = F.coalesce(plain.try_cast(kind), F.raise_error(F.format_string(complaint, text)))
-    return F.when(is_present(text), value).alias(field.name)
+def scan_csv_text(spark: SparkSession, uri: str, same_headers: bool = True) -> DataFrame:
+    """Read CSV as text columns that are named by the header.
 
-
-def bind_columns(text: DataFrame, schema: StructType, optional: Collection[str] = ()) -> DataFrame:
-    """Give text columns their declared types by name, reading numbers as other tools write them.
-
-    A missing column fails at once unless it is ``optional``; a value of the wrong type fails the
-    job that reads it.
+    With ``same_headers``, a file whose header differs from the others fails the job.
     """
-    absent = [name for name in schema.names if name not in text.columns]
-    if required := [name for name in absent if name not in optional]:
-        raise ValueError(f"The CSV header lacks the required columns {required}")
-    complete = text.withColumns({name: F.lit(None).cast("string") for name in absent})
-    return complete.select([_typed(field) for field in schema])
+    reader = _reader(spark, uri)
+    names = reader.csv(uri).columns
+    # Spark makes up a name for an untitled column, but checks headers against the real titles.
+    titles = ["" if name == f"_c{place}" else name for place, name in enumerate(names)]
+    header = StructType(fields(StringType(), *titles))
+    text = reader.csv(uri, header, enforceSchema=not same_headers)
+    return text.toDF(*[name.removeprefix("\N{BYTE ORDER MARK}") for name in names])
 
 
 def export_csv(df: DataFrame, uri: str) -> None:

@@ -1,17 +1,20 @@
 """The input tables: ``<name>.parquet`` or ``<name>.csv``, file or folder, in one data folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightbook import schemas
-from nightbook.sources.csv_files import bind_columns, scan_csv_text
+from nightbook.cluster import side_by_side
+from nightbook.sources.binding import bind_by_name, bind_by_position
+from nightbook.sources.csv_files import scan_csv_text
 from nightbook.sources.files import Location
 from nightbook.sources.parquet import scan_parquet
 
 DIMENSIONS = ("channels", "statuses", "room_types")
 
 _SCHEMAS = {
-    "reservations": schemas.RESERVATIONS,
     "channels": schemas.CHANNELS,
     "statuses": schemas.STATUSES,
     "room_types": schemas.ROOM_TYPES,
@@ -72,31 +75,39 @@ HOTEL_SYSTEM_HEADERS = {
 }
 
 
-def _bind_reservations(text: DataFrame) -> DataFrame:
+def _scan(folder: Location, name: str) -> DataFrame:
+    parquet, csv = folder / f"{name}.parquet", folder / f"{name}.csv"
+    if parquet.exists():
+        return scan_parquet(folder.spark, parquet.uri)
+    if csv.exists():
+        return scan_csv_text(folder.spark, csv.uri, same_headers=name not in DIMENSIONS)
+    raise FileNotFoundError(f"There is neither {name}.parquet nor {name}.csv in {folder}")
+
+
+def _bind_reservations(table: DataFrame) -> DataFrame:
     """Only the columns that cleaning needs must be there."""
-    named = text.toDF(*[HOTEL_SYSTEM_HEADERS.get(title, title) for title in text.columns])
-    if named.columns != text.columns and "property_id" not in named.columns:
-        # The hotel system exports one hotel and does not say which.
-        named = named.withColumn("property_id", F.lit("1"))
+    if HOTEL_SYSTEM_HEADERS.keys() & set(table.columns):
+        table = table.toDF(*[HOTEL_SYSTEM_HEADERS.get(title, title) for title in table.columns])
+        if "property_id" not in table.columns:
+            # The hotel system exports one hotel and does not say which.
+            table = table.withColumn("property_id", F.lit(1))
     optional = set(schemas.RESERVATIONS.names) - set(schemas.CLEANING_INPUTS)
-    return bind_columns(named, schemas.RESERVATIONS, optional)
+    return bind_by_name(table, schemas.RESERVATIONS, optional)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema, from Parquet if there is both."""
-    schema = _SCHEMAS[name]
-    folder = Location(spark, str(data_dir))
-    parquet, csv = folder / f"{name}.parquet", folder / f"{name}.csv"
-    if parquet.exists():
-        return scan_parquet(spark, parquet.uri, schema)
-    if not csv.exists():
-        raise FileNotFoundError(f"There is neither {name}.parquet nor {name}.csv in {data_dir}")
+    """Read one input table in its declared shape, from Parquet if there are both formats.
+
+    The columns of a dimension bind by position, all others by name.
+    """
+    table = _scan(Location(spark, str(data_dir)), name)
     if name == "reservations":
-        return _bind_reservations(scan_csv_text(spark, csv.uri))
-    names_by_position = schema.names if name in DIMENSIONS else None
-    return bind_columns(scan_csv_text(spark, csv.uri, names_by_position), schema)
+        return _bind_reservations(table)
+    bind = bind_by_position if name in DIMENSIONS else bind_by_name
+    return bind(table, _SCHEMAS[name])
 
 
 def read_dimensions(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The channel, status and room type tables, by name."""
-    return {name: read_table(spark, data_dir, name) for name in DIMENSIONS}
+    readers = [partial(read_table, spark, data_dir, name) for name in DIMENSIONS]
+    return dict(zip(DIMENSIONS, side_by_side(spark, *readers)))

@@ -62,6 +62,7 @@ def test_request_outcomes(spark, expected):
 
 
 def test_damaged_requests_are_read_like_a_strict_json_parser_would(spark):
+    # The damage is made up for the test.
     sound = '{"a":[1,{"b":"c"}], "data" :[ [[1,2.5],[]] , [[-3e2]] ],"d":{"data":[[[4]]]} }'
     pieces = [*'{}[]",:\\ \n\t\x00\x0b0-.e\'', "null", "true", "NaN", "[]", '"x"', "1,", "\ufeff"]
     df = frame(spark, zip(awkward.mutations(sound, pieces, 20_000)), "payload string")

@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 
 from nightbook.schemas import CHANNELS, CLEANING_INPUTS, MODEL_VERSIONS
 from nightbook.sources import scratch
-from nightbook.sources.csv_files import bind_columns, export_csv, scan_csv, scan_csv_text
+from nightbook.sources.binding import bind_by_name
+from nightbook.sources.csv_files import export_csv, scan_csv, scan_csv_text
 from nightbook.sources.files import Location
 from nightbook.sources.keyed_table import KeyedTable
 from nightbook.sources.model_store import ModelStore
@@ -43,7 +44,7 @@ def test_awkward_text_survives_a_csv_round_trip(spark, tmp_path):
 def test_csv_columns_bind_by_name_or_by_position(spark, tmp_path):
     path = tmp_path / "channels.csv"
     path.write_text("\N{BYTE ORDER MARK}channel,extra,channel_id,channel_code\r\nWeb,x,2.0,\r\n")
-    assert_rows(bind_columns(scan_csv_text(spark, str(path)), CHANNELS), [(2, None, "Web")])
+    assert_rows(bind_by_name(scan_csv_text(spark, str(path)), CHANNELS), [(2, None, "Web")])
     with pytest.raises(ValueError, match="has 4 columns"):
         read_table(spark, tmp_path, "channels")
     path.write_text("channel,a,a\n2,W,Web\n")
@@ -74,6 +75,15 @@ def test_bad_csv_input_fails_clearly(spark, tmp_path):
         read_table(spark, tmp_path, "channels").collect()
 
 
+def test_parquet_input_is_bound_and_checked_like_csv(spark, tmp_path):
+    dimension = frame(spark, [(2, "W", "Web")], "id int, channel string, name string")
+    for name in ("channels", "reservations"):
+        dimension.write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert_same(read_table(spark, tmp_path, "channels"), frame(spark, [(2, "W", "Web")], CHANNELS))
+    with pytest.raises(ValueError, match="lacks the required columns"):
+        read_table(spark, tmp_path, "reservations")
+
+
 def test_a_half_written_table_counts_as_missing(spark, tmp_path):
     workspace = Workspace(spark, tmp_path)
     workspace.write("numbers", spark.range(3))
