@@ -47,7 +47,8 @@ class Distribution:
     """The sorted distinct values of numeric columns, optionally per value of ``keys``.
 
     ``rows`` holds each ``number`` with its ``frequency``, the count of values ``before`` it and
-    the ``total`` count of values. Missing values have a null ``number``.
+    the ``total`` count of values. Missing values have a null ``number``. Rows with a null key are
+    left out.
     """
 
     def __init__(self, counts: DataFrame, keys: Sequence[str] = ()):
@@ -55,7 +56,8 @@ class Distribution:
         self.group = [*keys, "column_name"]
         weight = F.when(F.col("number").isNull(), 0).otherwise(F.col("frequency"))
         numbers = counts.select(*self.group, "number", "frequency")
-        self.rows = checkpoint(running_total(numbers, weight, ["number"], self.group))
+        placed = running_total(numbers, weight, ["number"], self.group, few_groups=not keys)
+        self.rows = checkpoint(placed)
 
     @classmethod
     def of(cls, df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> Self:

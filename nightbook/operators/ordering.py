@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nightbook.cluster import fixed_partitions
 from nightbook.functions.numbers import percent
 from nightbook.sources.scratch import checkpoint
 
@@ -64,13 +65,18 @@ def preview_rows(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
 
 
 def running_total(
-    df: DataFrame, weight: Column, order: Sequence[str], groups: Sequence[str] = ()
+    df: DataFrame,
+    weight: Column,
+    order: Sequence[str],
+    groups: Sequence[str] = (),
+    few_groups: bool = False,
 ) -> DataFrame:
     """Add ``before``, the weight of a group's earlier rows, and ``total``, that of all its rows.
 
     A window would pull each group through one task. Here the sorted rows are cut into slabs
     of similar size, which are summed up separately; only one subtotal per slab meets the others.
-    ``groups`` must not be null.
+    ``groups`` must not be null. ``few_groups`` promises that their number does not grow with the
+    data, which lets the subtotals be broadcast.
     """
     slab = [*groups, "_slab"]
 
@@ -80,9 +86,11 @@ def running_total(
         return F.sum("_weight").over(so_far) - F.col("_weight")
 
     # Range bounds come from a sample, so the slabs are fixed before they are read twice.
+    # They go to tasks by number, because hashing so few keys would give some tasks several.
     rows = checkpoint(
         df.repartitionByRange(*groups, *sort_order(order))
         .withColumns({"_slab": F.spark_partition_id(), "_weight": weight})
+        .repartitionById(fixed_partitions(df.sparkSession), "_slab")
         .withColumn("_within", weight_before(slab, order))
     )
     subtotals = rows.groupBy(slab).agg(F.sum("_weight").alias("_weight"))
@@ -91,5 +99,7 @@ def running_total(
         weight_before(groups, ["_slab"]).alias("_offset"),
         F.sum("_weight").over(Window.partitionBy(*groups)).alias("total"),
     )
+    if few_groups or not groups:
+        offsets = F.broadcast(offsets)
     before = (F.col("_offset") + F.col("_within")).alias("before")
     return rows.join(offsets, slab).select(*df.columns, before, "total")
