@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from nightbook.sources.files import Location
@@ -26,8 +27,14 @@ class CommitLog:
         return sorted(int(name.removesuffix(".json")) for name in names)
 
     def latest(self) -> int:
-        """The greatest committed number; 0 before the first commit."""
-        return max(self.numbers(), default=0)
+        """The last number of a log that counts up from 1 without gaps; 0 if it is empty.
+
+        It is found by bisection, because a long-running stream leaves too many records to list.
+        """
+        beyond = 1
+        while self._record(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda n: not self._record(n).exists())
 
     def read(self, number: int) -> dict[str, Any]:
         return json.loads(self._record(number).read_text())

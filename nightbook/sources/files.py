@@ -35,6 +35,10 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def size(self) -> int:
+        """The number of bytes in this file or under this folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The entries of this folder that match a glob pattern; none if there is no folder."""
         return [entry.getPath().getName() for entry in self._entries(pattern)]

@@ -14,13 +14,17 @@ from nightbook.sources.files import Location
 
 DELETED = "is_deleted"
 
+# A snapshot is only rewritten for changes of at least this share of its size.
+_REWRITE_SHARE = 0.25
+
 
 class KeyedTable:
     """A snapshot and the sets of changed rows committed after it. Keys are never null.
 
     Applying changes writes only those rows, however large the table; reading lays them over the
-    snapshot. After ``max_change_sets`` of them the table is folded into a new snapshot. Every
-    commit is a new version, and earlier versions stay readable.
+    snapshot. When ``max_change_sets`` have piled up they are folded into one, or into a new
+    snapshot once they are a fair part of the table. Every commit is a new version, and earlier
+    versions stay readable.
     """
 
     def __init__(
@@ -56,7 +60,7 @@ class KeyedTable:
             return
         self._commit(changes.select(*self.schema.names, deleted.alias(DELETED)), folders, notes)
         if len(folders) >= self.max_change_sets:
-            self._commit(self.read(), [], notes, is_compaction=True)
+            self._compact(notes)
 
     def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The rows at ``version``, by default the latest; with ``only``, those with its keys."""
@@ -106,6 +110,15 @@ class KeyedTable:
         numbered = changes.withColumn("recency", F.row_number().over(newest_first))
         return numbered.filter("recency = 1")
 
+    def _compact(self, notes: dict[str, Any]) -> None:
+        snapshot, *change_sets = self._folders(self.version())
+        changed_bytes = sum((self._log.root / name).size() for name in change_sets)
+        if changed_bytes < _REWRITE_SHARE * (self._log.root / snapshot).size():
+            folded = self._last_changes(change_sets, None).select(*self.schema.names, DELETED)
+            self._commit(folded, [snapshot], notes, is_compaction=True)
+        else:
+            self._commit(self.read(), [], notes, is_compaction=True)
+
     def _commit(
         self, rows: DataFrame, base: list[str], notes: dict[str, Any], is_compaction: bool = False
     ) -> None:

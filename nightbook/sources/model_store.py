@@ -42,7 +42,7 @@ class ModelStore:
         label: str | None = None,
     ) -> int:
         """Store a new version, by default the next one, and return its number."""
-        version = self._log.latest() + 1 if version is None else version
+        version = max(self.versions(), default=0) + 1 if version is None else version
         self._require_new([version])
         stamped = models.select(F.localtimestamp().alias("saved_at"), "*")
         tables = {"models": models if "saved_at" in models.columns else stamped, "scaler": scaler}

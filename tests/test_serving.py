@@ -91,6 +91,17 @@ def test_requests_are_answered_by_the_greatest_version(spark, awkward_dir, tmp_p
             assert list(json.loads(row.reply)) == ["error"]
 
 
+def test_logged_requests_match_a_literal_network(spark, medium_dir):
+    versions = records(run_sql(medium_dir, "FROM model_versions ORDER BY model_version"))
+    model, expected = brute_force.as_arrays(versions[-1]), []
+    for request in records(run_sql(medium_dir, "FROM scoring_requests ORDER BY request_id")):
+        outcome, prediction = brute_force.request_outcome(request["payload"])[0], None
+        if outcome == "ok":
+            prediction = brute_force.lstm_output(model, json.loads(request["payload"])["data"][0])
+        expected.append((request["request_id"], outcome, prediction))
+    assert_rows(serving.score_requests(spark, medium_dir), expected)
+
+
 def test_latest_sequence_makes_a_good_request(spark, awkward_dir):
     latest = features.latest_sequence(spark, awkward_dir)
     expected = run_sql(awkward_dir, features_sql.LATEST_MODEL_INPUT)

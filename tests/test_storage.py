@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from nightbook.schemas import CHANNELS, CLEANING_INPUTS, MODEL_VERSIONS
 from nightbook.sources import scratch
 from nightbook.sources.binding import bind_by_name
+from nightbook.sources.commits import CommitLog
 from nightbook.sources.csv_files import export_csv, scan_csv, scan_csv_text
 from nightbook.sources.files import Location
 from nightbook.sources.keyed_table import KeyedTable
@@ -185,6 +186,26 @@ def test_keyed_table_follows_a_dictionary_through_compaction(spark, table):
     assert_rows(table.read(3, only=frame(spark, [(1,), (3,)], "k int")), [(3, "d")])
 
 
+def test_small_changes_never_rewrite_a_large_snapshot(spark, table, tmp_path):
+    table.load(spark.range(20_000).selectExpr("int(id) AS k", "md5(string(id)) AS v"))
+    loaded_bytes = Location(spark, str(tmp_path)).size()
+    for change in [(0, None, True), (1, "a", False), (1, "b", False), (2, "c", False)] * 2:
+        table.apply(frame(spark, [change], CHANGES))
+    assert table.version() > 9
+    assert Location(spark, str(tmp_path)).size() < 1.2 * loaded_bytes
+    assert_rows(table.read().filter("k < 3"), [(1, "b"), (2, "c")])
+    assert table.read().count() == 19_999
+
+
+def test_commit_log_finds_its_last_record(spark, tmp_path):
+    log = CommitLog(Location(spark, str(tmp_path)))
+    for length in range(20):
+        assert log.latest() == length
+        log.append({"n": length})
+    with pytest.raises(FileExistsError):
+        log.commit(3, {})
+
+
 def test_a_reload_changes_the_keys_that_it_removes(spark, table):
     table.load(frame(spark, [(1, "a")], CHANGES), source="first")
     table.load(frame(spark, [(2, "b")], CHANGES), source="second")
