@@ -39,6 +39,13 @@ def _count_where(condition: Column) -> Column:
     return sum_or_zero(F.when(condition, F.col("frequency")))
 
 
+def _numbers(counts: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The numeric side of ``value_counts``, with integers widened so that no range overflows."""
+    numbers = counts.select(*group, "number", "frequency")
+    is_integer = isinstance(numbers.schema["number"].dataType, IntegralType)
+    return cast_columns(numbers, {"number": DecimalType(20, 0)}) if is_integer else numbers
+
+
 def _as_doubles(df: DataFrame, *columns: str) -> DataFrame:
     return cast_columns(df, dict.fromkeys(columns, "double"))
 
@@ -55,7 +62,7 @@ class Distribution:
         self.keys = list(keys)
         self.group = [*keys, "column_name"]
         weight = F.when(F.col("number").isNull(), 0).otherwise(F.col("frequency"))
-        numbers = counts.select(*self.group, "number", "frequency")
+        numbers = _numbers(counts, self.group)
         placed = running_total(numbers, weight, ["number"], self.group, few_groups=not keys)
         self.rows = checkpoint(placed)
 
@@ -163,13 +170,13 @@ def histograms(counts: DataFrame, bins: int = 50) -> DataFrame:
     A value on an edge belongs to the bin above and the maximum to the last bin. A constant column
     has a single bin, and a column without values has none.
     """
-    values = checkpoint(counts.select("column_name", "number", "frequency").dropna())
+    values = checkpoint(_numbers(counts, ["column_name"]).dropna())
     low, span = F.col("low"), F.col("span")
     ranges = values.groupBy("column_name").agg(
         F.min("number").alias("low"), (F.max("number") - F.min("number")).alias("span")
     )
     offset = (F.col("number") - low) * bins
-    is_exact = isinstance(values.schema["number"].dataType, (IntegralType, DecimalType))
+    is_exact = isinstance(values.schema["number"].dataType, DecimalType)
     full_bins = F.call_function("div", offset, span) if is_exact else F.floor(offset / span)
     bin_no = F.when(span == 0, 1).otherwise(F.least(full_bins + 1, F.lit(bins))).cast("int")
     filled = values.join(F.broadcast(ranges), "column_name").withColumn("bin_no", bin_no)

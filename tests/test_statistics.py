@@ -75,6 +75,17 @@ def test_a_decimal_on_a_fence_or_bin_edge_is_placed_exactly(spark):
     assert_rows(filled.select("bin_no", "value_count"), [(1, 2), (21, 2), (50, 1)])
 
 
+def test_statistics_of_the_largest_values_do_not_overflow(spark):
+    most = Decimal("9999999999999999.99")
+    df = frame(spark, [(2**63 - 1, most), (-(2**63), -most)], "n long, amount decimal(18,2)")
+    for columns in (["n"], ["n", "amount"]):
+        counts = value_counts(df, columns)
+        box = by_key(Distribution(counts).box_stats(), "column_name")["n"]
+        assert (box["q1"], box["whisker_high"]) == (-(2.0**62), 2.0**63)
+        filled = histograms(counts).filter("column_name = 'n' AND value_count > 0")
+        assert_rows(filled.select("bin_no"), [(1,), (50,)])
+
+
 def test_statistics_per_key_match_pandas_across_partitions(spark):
     rng = np.random.default_rng(0)
     values = np.where(rng.random(3000) < 1 / 3, 1e9, 1e9 + rng.lognormal(3, 1, 3000).round(1))
