@@ -51,7 +51,8 @@ def load_encoder(spark: SparkSession, name: str, tokenizer_dir: str | None = Non
 def repeated_passages(spark: SparkSession, data_dir: str, window: int = 50) -> DataFrame:
     """How many words each document loses to earlier ones, and a checksum of those it keeps."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    kept = F.trim(F.regexp_replace("text", r"[\t-\r][ \t-\r]*| [ \t-\r]+", " "))
+    single_spaced = F.regexp_replace("text", r"[\t-\r][ \t-\r]*| [ \t-\r]+", " ")
+    kept = F.coalesce(F.trim(single_spaced), F.lit(""))
     return substring_dedup.remove_repeated_passages(docs, window).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256")
     )
