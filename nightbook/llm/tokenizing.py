@@ -1,10 +1,12 @@
 """Token ids from a ``tokenizers`` file, for whole corpora."""
 
-from collections.abc import Iterator
+import string
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -14,35 +16,47 @@ from nightbook.sources.files import Location
 
 # About 90 MB in each Python worker.
 _REMEMBERED_CHUNKS = 600_000
-_CHUNKS_PER_CALL = 128
+_LONGEST_REMEMBERED = 32
+# Latin and Cyrillic letters, none of which combines with its neighbours, and marks that end a word.
+_LETTERS = string.ascii_letters + "".join(
+    filter(str.isalpha, map(chr, [*range(0xC0, 0x130), *range(0x131, 0x180), *range(0x400, 0x480)]))
+)
+_WORD_ENDS = b' \n.,;:!?)"#$%&*'
 # A made-up text on which cutting into chunks must change no id.
-_PROBE = "It's  a tést, of 12 345 words .\n\n  ΟΔΟΣ <|endoftext|> x\u00a0 y \u0301z 日本 語 \t- end "
+_PROBE = (
+    f"It's  a tést, of 12 345 camelCase.words .\n\n  ΟΔΟΣ end.\nNew\nline x  y ́z "
+    f"日本 語 \t- é. {_LETTERS} {' '.join(_LETTERS)} "
+)
 
 
 class TokenEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
-    Most tokenizers never merge across the end of a word. Texts are then cut into chunks there, and
-    each distinct chunk is encoded once. A tokenizer that fails a probe of this gets whole texts.
-    The file is read once and broadcast, so executors need not reach it.
+    Most tokenizers never merge across the end of a word. Texts are then cut into chunks there, each
+    distinct chunk is encoded once, and a plain word goes straight to the tokenizer's model. A
+    tokenizer that fails a probe of this gets whole texts. The file is read once and broadcast, so
+    executors need not reach it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         definition = Location(spark, path).read_text()
-        tokenizer = _load(definition)
-        self.n_ids = max(tokenizer.get_vocab().values()) + 1
-        self.dtype = np.dtype("<u2" if self.n_ids <= 1 << 16 else "<u4")
-        in_chunks = _encode(tokenizer, _chunks(pa.array([_PROBE]))[0].to_pylist(), self.dtype)
-        whole = _encode(tokenizer, [_PROBE.encode()], self.dtype)
-        self._may_cut = b"".join(in_chunks) == whole[0]
         # A worker keeps a broadcast value between tasks, and with it what they have added to it.
         self._shared = spark.sparkContext.broadcast({"definition": definition})
+        self.n_ids = max(self.tokenizer.get_vocab().values()) + 1
+        self.dtype = np.dtype("<u2" if self.n_ids <= 1 << 16 else "<u4")
+        self._spelling = _model_spelling(self.tokenizer)
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([_PROBE, *(f"a {token} b{token}." for token in added)])
+        self._may_cut = np.array_equal(self._in_chunks(probe)[0], self._whole(probe)[0])
 
     @property
     def tokenizer(self) -> Tokenizer:
+        """The tokenizer, without any truncation or padding that its file asks for."""
         shared = self._shared.value
         if "tokenizer" not in shared:
-            shared["tokenizer"] = _load(shared["definition"])
+            shared["tokenizer"] = Tokenizer.from_str(shared["definition"])
+            shared["tokenizer"].no_truncation()
+            shared["tokenizer"].no_padding()
         return shared["tokenizer"]
 
     def encode(self, docs: DataFrame, end_id: int) -> DataFrame:
@@ -55,66 +69,84 @@ class TokenEncoder:
 
         def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in arrays.small_batches(batches, "text"):
-                ids, offsets = self._ids(batch["text"])
-                ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+                ids, offsets = (self._in_chunks if self._may_cut else self._whole)(batch["text"])
+                ids = np.insert(ids, offsets[1:], end_id)
+                offsets = offsets + np.arange(len(offsets))
                 encoded = [np.diff(offsets), arrays.binary_column(ids, offsets)]
                 names = ["doc_id", "digest", "n_tokens", "ids"]
                 yield pa.record_batch([batch["doc_id"], batch["digest"], *encoded], names)
 
-        texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("digest"), "text")
-        return texts.mapInArrow(encode_batches, "doc_id long, digest long, n_tokens long, ids binary")
+        digest = F.xxhash64("text").alias("digest")
+        return docs.select(F.col("doc_id").cast("long"), digest, "text").mapInArrow(
+            encode_batches, "doc_id long, digest long, n_tokens long, ids binary"
+        )
+
+    def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = self._packed(map(self._encode, texts.fill_null("").to_pylist()))
+        return arrays.flatten(encoded, self.dtype)
 
-    def _ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if not self._may_cut:
-            whole = texts.cast(pa.binary()).fill_null(b"").to_pylist()
-            packed = _encode(self.tokenizer, whole, self.dtype)
-            return arrays.flatten(pa.array(packed, pa.binary()), self.dtype)
+    def _in_chunks(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         chunks, first_chunks = _chunks(texts)
         coded = chunks.dictionary_encode()
-        packed = pa.array(self._recall(coded.dictionary.to_numpy(zero_copy_only=False)), pa.binary())
+        packed = pa.array(self._recall(coded.dictionary), pa.binary())
         ids, offsets = arrays.flatten(packed.take(coded.indices), self.dtype)
         return ids, offsets[first_chunks]
 
-    def _recall(self, chunks: np.ndarray) -> list[bytes]:
+    def _recall(self, chunks: pa.Array) -> np.ndarray:
+        """The packed ids of distinct chunks, from this worker's memory where possible."""
         memory = self._shared.value.setdefault("chunks", {})
-        packed = list(map(memory.get, chunks))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(new, _encode(self.tokenizer, chunks[new].tolist(), self.dtype)):
-            packed[place] = ids
+        keys = chunks.to_numpy(zero_copy_only=False)
+        packed = np.fromiter(map(memory.get, keys), object, len(keys))
+        new = np.flatnonzero(np.equal(packed, None))
+        texts = chunks.take(new).cast(pa.string())
+        are_words = pc.match_substring_regex(texts, f"^ ?[{_LETTERS}]+$")
+        tokenize, spelling = self.tokenizer.model.tokenize, self._spelling
+        packed[new] = self._packed(
+            [t.id for t in tokenize(text.translate(spelling))] if is_word else self._encode(text)
+            for text, is_word in zip(*(c.to_numpy(zero_copy_only=False) for c in (texts, are_words)))
+        ).to_numpy(zero_copy_only=False)
         if len(memory) < _REMEMBERED_CHUNKS:
-            memory.update((chunks[place], packed[place]) for place in new if len(chunks[place]) < 32)
+            short = new[pc.binary_length(texts).to_numpy() <= _LONGEST_REMEMBERED]
+            memory.update(zip(keys[short], packed[short]))
         return packed
 
+    def _encode(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _packed(self, encoded: Iterable[list[int]]) -> pa.Array:
+        lists = list(encoded)
+        ids = np.fromiter(chain.from_iterable(lists), self.dtype)
+        return arrays.binary_column(ids, arrays.offsets_of(list(map(len, lists))))
+
+
+def _model_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the letters of a word, and the space before it, are turned into ahead of the model."""
 
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+    def spelled(text: str) -> str:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        if tokenizer.pre_tokenizer is None:
+            return text
+        return "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+
+    return {ord(character): spelled(f"a{character}a")[1:-1] for character in f" {_LETTERS}"}
 
 
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each space that follows a visible character of one or two bytes."""
+    """The texts cut after words, before spaces and at line starts, and each text's first chunk.
+
+    No cut touches a run of white space from within, since its tokens depend on what follows it.
+    """
     data, offsets = arrays.flatten(texts)
-    is_visible = (data > 0x20) & (data < 0x7F)
-    is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    letter_ends = np.zeros((256, 256), bool)
+    for *lead, last in map(str.encode, _LETTERS):
+        letter_ends[lead or slice(None), last] = True
+    is_letter = letter_ends.take(np.roll(data, 1).astype(np.uint16) << 8 | data)
+    is_visible = is_letter | ((data > 0x20) & (data < 0x7F))
+    ends_word = np.isin(np.arange(256), list(_WORD_ENDS)).take(data)
+
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == 0x20) & is_visible[:-1]
+    is_cut[1:-1] = (is_letter[:-1] & ends_word[1:]) | (is_visible[:-1] & (data[1:] == 0x20))
+    is_cut[2:-1] |= is_visible[:-2] & (data[1:-1] == 0x0A) & is_visible[2:]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return arrays.binary_column(data, cuts), np.searchsorted(cuts, offsets)
-
-
-def _encode(tokenizer: Tokenizer, chunks: list[bytes], dtype: np.dtype) -> list[bytes]:
-    """The packed ids of each chunk."""
-    ids, owners = [], []
-    for first in range(0, len(chunks), _CHUNKS_PER_CALL):
-        texts = [chunk.decode(errors="replace") for chunk in chunks[first : first + _CHUNKS_PER_CALL]]
-        encoding = tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        ids.append(encoding.ids)
-        owners.append(np.array(encoding.word_ids, np.int64) + first)
-    if not chunks:
-        return []
-    offsets = arrays.offsets_of(np.bincount(np.concatenate(owners), minlength=len(chunks)))
-    packed = arrays.binary_column(np.fromiter(chain.from_iterable(ids), dtype), offsets)
-    return packed.to_numpy(zero_copy_only=False).tolist()
