@@ -2,9 +2,8 @@
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
-from nightbook.llm.arrays import binary_column, flatten, offsets_of, rows_of
+from nightbook.llm.arrays import flatten, ranges, rows_of
 
 
 class Words:
@@ -12,23 +11,33 @@ class Words:
 
     def __init__(self, texts: pa.Array):
         self.data, self.text_offsets = flatten(texts)
-        self._solid = (self.data != 0x20) & ((self.data < 0x09) | (self.data > 0x0D))
+        solid = (self.data != 0x20) & ((self.data < 0x09) | (self.data > 0x0D))
         joined = np.zeros(len(self.data) + 1, bool)
-        joined[1:-1] = self._solid[1:] & self._solid[:-1]
+        joined[1:-1] = solid[1:] & solid[:-1]
         joined[self.text_offsets] = False
-        self.first_bytes = np.flatnonzero(self._solid & ~joined[:-1])
-        self._lengths = np.flatnonzero(self._solid & ~joined[1:]) + 1 - self.first_bytes
+        self.first_bytes = np.flatnonzero(solid & ~joined[:-1])
+        self._lengths = np.flatnonzero(solid & ~joined[1:]) + 1 - self.first_bytes
         self.offsets = np.searchsorted(self.first_bytes, self.text_offsets)
         self.counts = np.diff(self.offsets)
         self.rows = rows_of(self.offsets)
         self.positions = np.arange(len(self.rows)) - self.offsets[self.rows]
 
     def hashes(self) -> np.ndarray:
-        """The hash of each word."""
-        coded = binary_column(self.data[self._solid], offsets_of(self._lengths)).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        table = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        return table[coded.indices.to_numpy()]
+        """The hash of each word: a sum over its pieces of eight bytes, each mixed with its place."""
+        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
+        eights = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
+
+        def pieces(firsts: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+            spare_bits = (8 * np.maximum(8 - bytes_left, 0)).view(np.uint64)
+            return mix(mix(eights[firsts] << spare_bits) + bytes_left.view(np.uint64))
+
+        hashes = pieces(self.first_bytes, self._lengths)
+        long = np.flatnonzero(self._lengths > 8)
+        n_further = (self._lengths[long] - 1) // 8
+        words, skipped = np.repeat(long, n_further), 8 * ranges(np.ones_like(long), n_further)
+        further = pieces(self.first_bytes[words] + skipped, self._lengths[words] - skipped)
+        np.add.at(hashes, words, further)
+        return hashes
 
     def starts_window(self, width: int) -> np.ndarray:
         """True for each word from which its text has ``width`` words to go."""
