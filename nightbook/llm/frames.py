@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from nightbook.sources.parquet import scan_parquet
@@ -31,10 +31,18 @@ def row_key() -> Column:
     )
 
 
+def reshuffled(totals: DataFrame) -> DataFrame:
+    """An aggregate, made fit to be joined back by its own key to rows that may crowd one key.
+
+    Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle.
+    """
+    return totals.hint("rebalance")
+
+
 def attach(docs: DataFrame, facts: DataFrame, key: Column | None = None) -> DataFrame:
     """``docs`` with the columns of ``facts``, which has at most one row for each ``key``."""
     name = unused_name(docs, "key")
-    facts = facts.withColumnRenamed("key", name)
+    facts = reshuffled(facts).withColumnRenamed("key", name)
     keyed = docs.drop(*facts.columns).withColumn(name, row_key() if key is None else key)
     return keyed.join(facts, name, "left").drop(name)
 
@@ -62,8 +70,12 @@ def most_frequent(counts: DataFrame, limit: int, by: Sequence[str] = ()) -> Data
         .agg(F.count("*").alias("rows"))
         .withColumn("rows", F.sum("rows").over(from_top))
         .filter(F.col("rows") <= limit)
+        .groupBy(*by)
+        .agg(F.min("count").alias("cut"))
     )
-    return counts.join(cuts, [*by, "count"], "left_semi")
+    if not by:
+        return counts.filter(F.col("count") >= cuts.scalar())
+    return counts.join(reshuffled(cuts), list(by)).filter("count >= cut").drop("cut")
 
 
 def with_total_before(df: DataFrame, order: Sequence[Column], value: str, name: str) -> DataFrame:
@@ -71,7 +83,7 @@ def with_total_before(df: DataFrame, order: Sequence[Column], value: str, name:
     slab, base = unused_name(df, "slab"), unused_name(df, "base")
     slabs = stored(df.repartitionByRange(*order).withColumn(slab, F.spark_partition_id()))
 
-    def before(window: Window) -> Column:
+    def before(window: WindowSpec) -> Column:
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return F.sum(value).over(so_far) - F.col(value)
 

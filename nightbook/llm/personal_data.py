@@ -86,6 +86,8 @@ def _trusted_instances(mentions: DataFrame, seeds: DataFrame, bootstrap: Bootstr
             .agg((F.sum("confidence") / (F.count("*") + bootstrap.doubt)).alias("confidence"))
             .filter(F.col("confidence") >= bootstrap.min_confidence)
         )
+        if patterns.isEmpty():
+            break
         reached = edges.join(patterns, "pattern").select("value", "confidence").union(seeds)
         trusted = stored(reached.groupBy("value").agg(F.max("confidence").alias("confidence")))
     return trusted

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from nightbook.llm import arrays
-from nightbook.llm.frames import attach, row_key, unused_name, with_fields
+from nightbook.llm.frames import attach, reshuffled, row_key, stored, unused_name, with_fields
 from nightbook.llm.words import Words, mix, window_hashes
 
 # Perfect difference sets, the smallest covers there are, by their period.
@@ -45,7 +45,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     Every row comes back. A null text stays null and has no words; a text shorter than a window is
     never cut. Rows with equal ids do not cut each other, nor does a text cut itself. A row without
-    an id neither loses words nor makes others lose them.
+    an id neither loses words nor makes others lose them. An empty table stays empty.
     """
     anchors = _Anchors.for_window(window)
     texts = docs.select("doc_id", "text", row_key().alias("key"))
@@ -53,7 +53,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     found = texts.join(copies, "key", "left_anti").mapInArrow(anchors.find, _OCCURRENCES)
     shared = _positions(found, F.count("*").over(_same("hash")) > 1)
-    extended = texts.join(shared, "key").mapInArrow(anchors.extend, _OCCURRENCES)
+    extended = texts.join(reshuffled(shared), "key").mapInArrow(anchors.extend, _OCCURRENCES)
     repeats = _positions(extended, F.col("doc_id") > F.min("doc_id").over(_same("hash", "check")))
 
     name = unused_name(docs, "marks")
@@ -70,9 +70,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
 def _later_copies(texts: DataFrame) -> DataFrame:
     """The keys of the rows whose whole text also has a smaller id. They need no search."""
-    ids = texts.select("key", "doc_id", F.unhex(F.sha2("text", 256)).alias("sha"))
-    firsts = ids.groupBy("sha").agg(F.min("doc_id").alias("first_id"))
-    return ids.join(firsts, "sha").filter("doc_id > first_id").select("key").distinct()
+    ids = stored(texts.select("key", "doc_id", F.unhex(F.sha2("text", 256)).alias("sha")))
+    firsts = reshuffled(ids.groupBy("sha").agg(F.min("doc_id").alias("first_id")))
+    return stored(ids.join(firsts, "sha").filter("doc_id > first_id").select("key").distinct())
 
 
 def _same(*hashes: str) -> WindowSpec:
