@@ -46,7 +46,7 @@ def find_personal_data(
     name further seeds among the candidates in a column ``value``.
 
     Every row comes back, whatever its id; a null or empty text has no spans. Instances count once
-    however often they occur, so repeated rows do not sway the patterns.
+    however often they occur, so repeated rows do not sway the patterns. An empty table stays empty.
     """
     has_clue = F.coalesce(F.col("text").rlike("[0-9@]"), F.lit(False))
     suspects = docs.filter(has_clue)
@@ -158,47 +158,51 @@ _FORMS = {
 _CONTEXT_CHARACTERS = 48
 
 
-def _matches(text: Column, kind: str, regex: str, is_valid: Callable[[Column], Column]) -> Column:
-    """The valid ones among the leftmost non-overlapping matches, with places and contexts."""
-
-    def locate(found: Column) -> Column:
-        values, gaps = found["values"], found["gaps"]
+def _mentions(text: Column) -> Column:
+    """The seeds of a text, and the candidates that touch none of them."""
+    searches = [
+        F.struct(
+            F.lit(kind).alias("kind"),
+            F.regexp_extract_all(text, F.lit(regex), 0).alias("matches"),
+            F.split(text, regex).alias("gaps"),
+        )
+        for kind, (regex, _) in _FORMS.items()
+    ]
 
-        def describe(passed: Column, place: Column) -> Column:
-            start = passed + F.length(gaps[place])
-            return F.struct(
-                start.cast("int").alias("start"),
-                (start + F.length(values[place])).cast("int").alias("end"),
-                F.lit(kind).alias("kind"),
-                values[place].alias("value"),
-                F.right(gaps[place], F.lit(_CONTEXT_CHARACTERS)).alias("before"),
-                F.left(gaps[place + 1], F.lit(_CONTEXT_CHARACTERS)).alias("after"),
-            )
+    def is_valid(match: Column) -> Column:
+        tests = [F.when(match.kind == kind, test(match.value)) for kind, (_, test) in _FORMS.items()]
+        return F.coalesce(*tests)
 
-        steps = F.transform(values, lambda value, place: F.length(gaps[place]) + F.length(value))
-        return F.transform(totals_before(steps), describe)
+    valid = F.filter(F.flatten(F.transform(F.array(*searches), _located)), is_valid)
+    return let(F.sort_array(valid), _without_overlapping_candidates)
 
-    def with_gaps(values: Column) -> Column:
-        found = F.struct(values.alias("values"), F.split(text, regex).alias("gaps"))
-        return F.when(F.size(values) > 0, let(found, locate)).otherwise(F.array())
 
-    located = let(F.regexp_extract_all(text, F.lit(regex), 0), with_gaps)
-    return F.filter(located, lambda match: is_valid(match.value))
+def _located(search: Column) -> Column:
+    """The places and contexts of a regex's matches, which follow from the gaps between them."""
+    matches, gaps, reach = search.matches, search.gaps, F.lit(_CONTEXT_CHARACTERS)
 
+    def describe(passed: Column, place: Column) -> Column:
+        start = (passed + F.length(gaps[place])).cast("int")
+        return F.struct(
+            start.alias("start"),
+            (start + F.length(matches[place])).alias("end"),
+            search.kind.alias("kind"),
+            matches[place].alias("value"),
+            F.right(gaps[place], reach).alias("before"),
+            F.left(gaps[place + 1], reach).alias("after"),
+        )
 
-def _mentions(text: Column) -> Column:
-    """The seeds of a text and the candidates that touch none of them."""
+    steps = F.transform(matches, lambda match, place: F.length(gaps[place]) + F.length(match))
+    return F.transform(totals_before(steps), describe)
 
-    def apart_from_seeds(ordered: Column) -> Column:
-        def keep(ends: Column) -> Column:
-            def is_kept(mention: Column, place: Column) -> Column:
-                after_all = F.coalesce(F.get(ends, place - 1) <= mention.start, F.lit(True))
-                before_next = F.coalesce(mention.end <= F.get(ordered, place + 1).start, F.lit(True))
-                return (mention.kind != DISCOVERED) | (after_all & before_next)
 
-            return F.filter(ordered, is_kept)
+def _without_overlapping_candidates(ordered: Column) -> Column:
+    def keep(ends: Column) -> Column:
+        def is_kept(mention: Column, place: Column) -> Column:
+            meets_earlier = F.get(ends, place - 1) > mention.start
+            meets_later = mention.end > F.get(ordered, place + 1).start
+            return (mention.kind != DISCOVERED) | ~(meets_earlier | meets_later).eqNullSafe(True)
 
-        return let(F.sort_array(ordered.end), keep)
+        return F.filter(ordered, is_kept)
 
-    found = [_matches(text, kind, *form) for kind, form in _FORMS.items()]
-    return let(F.sort_array(F.concat(*found)), apart_from_seeds)
+    return let(F.sort_array(ordered.end), keep)
