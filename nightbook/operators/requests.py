@@ -15,7 +15,7 @@ from nightbook.operators.scoring import predict
 from nightbook.operators.sequences import SEQUENCE_DAYS
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_ENVELOPE = "body struct<data: array<array<array<double>>>>, seal bigint"
+_ENVELOPE = "array<struct<data: array<array<array<double>>>>>"
 _ERRORS = {
     "bad_body": "The body must be a JSON object whose data is a 3-level list of finite numbers",
     "bad_shape": f"data must hold 1 sequence of {SEQUENCE_DAYS} x {len(MODEL_FEATURES)} numbers",
@@ -27,13 +27,18 @@ def request_payload(x: Column) -> Column:
     return F.to_json(F.struct(F.array(x).alias("data")))
 
 
+def _seal(payload: Column) -> Column:
+    """A hash of the body that a double holds exactly."""
+    return F.shiftright(F.xxhash64(payload), 11)
+
+
 def _sealed(payload: Column) -> Column:
-    """Parse a body inside an envelope that ends in the body's own hash.
+    """Parse a body as the first element of a list that ends in the body's own hash.
 
-    ``from_json`` stops after the first value and ignores any text that follows. The seal is only
-    reached, and only right, if the body is exactly one JSON value.
+    ``from_json`` stops after the first value and ignores any text that follows. The seal is the
+    second and last element only if the body is exactly one JSON value.
     """
-    text = F.concat(F.lit('{"body":'), payload, F.lit(',"seal":'), F.xxhash64(payload), F.lit("}"))
+    text = F.concat(F.lit("["), payload, F.lit(',{"data":[[['), _seal(payload), F.lit("]]]}]"))
     return F.from_json(text, _ENVELOPE, _STRICT_JSON)
 
 
@@ -44,10 +49,12 @@ def parse_sequence_requests(requests: DataFrame, column: str = "payload") -> Dat
     ``number_count`` of a readable body, and the sequence ``x`` of a good one.
     """
     payload, data, numbers = F.col(column), F.col("_data"), F.col("_numbers")
-    is_sealed = F.col("_envelope.seal") == F.xxhash64(payload)
+    parts = F.col("_envelope.data")
+    seal = F.flatten(F.flatten(F.get(parts, 1)))
+    is_sealed = (F.size(parts) == 2) & (seal == F.array(_seal(payload).cast("double")))
     decoded = (
         compute_once(requests, {"_envelope": _sealed(payload)})
-        .withColumn("_data", F.when(is_sealed, F.col("_envelope.body.data")))
+        .withColumn("_data", F.when(is_sealed, F.get(parts, 0)))
         .withColumn("_numbers", F.flatten(F.flatten(data)))
     )
     # A null at any depth makes this null, which counts as unreadable.

@@ -4,16 +4,17 @@ from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, IntegralType, StringType, StructField, StructType
 
-from nightbook.functions.csv_text import is_present
+from nightbook.functions.csv_text import field_pattern, is_present, record_pattern
 
 
 def _from_text(field: StructField) -> Column:
     text = plain = F.col(field.name)
-    if isinstance(field.dataType, IntegralType):
-        # Tools without nullable integers write 2 as 2.0.
-        plain = F.when(text.endswith(".0"), F.substring_index(text, ".0", 1)).otherwise(text)
+    if isinstance(field.dataType, (IntegralType, DecimalType)):
+        # A cast alone would round further decimals away, and refuse a count written as 2.0.
+        is_number = text.rlike(record_pattern([field_pattern(field.dataType)]))
+        plain = F.when(is_number, F.regexp_replace(text, r"\.0\z", ""))
     complaint = f"Column {field.name} must be {field.dataType.simpleString()}, found: %s"
     failure = F.raise_error(F.format_string(complaint, text))
     return F.when(is_present(text), F.coalesce(plain.try_cast(field.dataType), failure))

@@ -49,6 +49,8 @@ OUTCOMES = {
         *['{"data": null}', '{"data": [null]}', '{"data": [[null]]}', '{"data": [[1]]}'],
         *['{"data": "[[[1]]]"}', '{"data": {}}', '{"data": 1}', '{"data": [[[1]], 2]}'],
         *[body()[:-1], body() + "x", body() + "}", body() * 2, body() + ',"seal":0}'],
+        *[body() + ', "note": 1', f'null,"body":{body()}', f"{body()},{body()}", body() + "]"],
+        *[body() + ',{"data":[[[0]]]}]', f"{body()}],[{body()}", f"1,{body()}", body() + ","],
         *[body().replace("data", "DATA"), body().replace('"', "'"), body().replace('"', "")],
     ],
 }
@@ -65,7 +67,10 @@ def test_damaged_requests_are_read_like_a_strict_json_parser_would(spark):
     # The damage is made up for the test.
     sound = '{"a":[1,{"b":"c"}], "data" :[ [[1,2.5],[]] , [[-3e2]] ],"d":{"data":[[[4]]]} }'
     pieces = [*'{}[]",:\\ \n\t\x00\x0b0-.e\'', "null", "true", "NaN", "[]", '"x"', "1,", "\ufeff"]
-    df = frame(spark, zip(awkward.mutations(sound, pieces, 20_000)), "payload string")
+    members = [',"e":1', ',"data":[[[5]]]', ',{"data":[[[6]]]}', f',"body":{sound}', f",{sound}"]
+    damaged = awkward.mutations(sound, pieces + members, 20_000)
+    damaged += [text + member for text in [sound, *damaged[:500]] for member in members]
+    df = frame(spark, zip(damaged), "payload string")
     for row in records(requests.parse_sequence_requests(df)):
         outcome = row["outcome"], row["sequence_count"], row["number_count"]
         assert outcome == brute_force.request_outcome(row["payload"]), row["payload"]
