@@ -1,12 +1,11 @@
 """Estimates from fixed-size sketches, for tables where exact figures cost too much."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from nightbook.cluster import cores, fixed_partitions
+from nightbook.cluster import fixed_partitions
 from nightbook.operators.columns import quoted
 from nightbook.operators.distribution import QUARTILES
 from nightbook.operators.quality import per_column
@@ -16,19 +15,19 @@ from nightbook.sources.scratch import checkpoint
 _REGISTER_BITS = 14
 # At this size, a KLL sketch misplaces a quantile by less than 0.02% of the values, 99 times in 100.
 _QUANTILE_SKETCH_SIZE = 16_384
+_MOST_SKETCHES_IN_LAST_MERGE = 1024
 
 
 def _partial_sketches(df: DataFrame, columns: Sequence[str], value: str, sketch: str) -> DataFrame:
     """A few rows of ``all_rows`` and, per column, the count ``n`` and ``sketch`` of its values.
 
     ``value`` and ``sketch`` are SQL in which ``{}`` stands for the column. A plain global
-    aggregate would send a sketch per file split to one task. Here the number of sketches follows
-    the size of the cluster, not of the data, and they are merged in two steps.
+    aggregate would send a sketch per file split to one task. Here they are merged in two steps.
     """
-    tasks = max(4 * cores(df.sparkSession), fixed_partitions(df.sparkSession))
+    groups = min(fixed_partitions(df.sparkSession), _MOST_SKETCHES_IN_LAST_MERGE)
     names = list(map(quoted, columns))
-    values = df.coalesce(tasks).selectExpr(
-        f"spark_partition_id() % {math.isqrt(tasks)} AS _group",
+    values = df.selectExpr(
+        f"spark_partition_id() % {groups} AS _group",
         *[f"{value.replace('{}', name)} AS {name}" for name in names],
     )
     summary = f"struct(count({{}}) AS n, {sketch} AS sketch) AS {{}}"

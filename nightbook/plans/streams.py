@@ -2,7 +2,8 @@
 
 Each job goes on from where it last stopped in ``output_dir``, takes in the files that are in
 ``inbox`` and returns the table. With ``every``, such as ``"1 minute"``, it keeps running instead.
-Dimensions and models come from ``data_dir``.
+Dimensions and models come from ``data_dir``. A job that keeps state spreads it over the
+``state_partitions`` of its first start, by default Spark's number of shuffle partitions.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,11 +38,12 @@ def stream_daily_occupancy(
     *,
     files_per_batch: int | None = None,
     every: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Add arriving reservations to each hotel's daily occupancy, however late they come."""
     arriving = arriving_reservations(spark, inbox, files_per_batch)
     folder = Workspace(spark, output_dir).root / "live_daily_occupancy"
-    return tables.live_daily_occupancy(arriving, folder).run(every)
+    return tables.live_daily_occupancy(arriving, folder).run(every, state_partitions)
 
 
 def stream_channel_bookings(
@@ -52,12 +54,13 @@ def stream_channel_bookings(
     *,
     files_per_batch: int | None = None,
     every: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Add arriving reservations to the bookings and revenue per channel and day of booking."""
     arriving = arriving_reservations(spark, inbox, files_per_batch)
     folder = Workspace(spark, output_dir).root / "live_channel_bookings"
     table = tables.live_channel_bookings(arriving, read_dimensions(spark, data_dir), folder)
-    return table.run(every)
+    return table.run(every, state_partitions)
 
 
 def stream_score_requests(
@@ -69,9 +72,11 @@ def stream_score_requests(
     model_dir: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Answer each arriving prediction request once, with the model that is latest at the start."""
     arriving = arriving_requests(spark, inbox, files_per_batch)
     folder = Workspace(spark, output_dir).root / "live_replies"
     table = tables.live_replies(arriving, inputs.latest_network(spark, data_dir, model_dir), folder)
-    return table.run(every).select("request_id", "received_at", "outcome", "prediction")
+    replies = table.run(every, state_partitions)
+    return replies.select("request_id", "received_at", "outcome", "prediction")

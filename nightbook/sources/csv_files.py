@@ -21,10 +21,12 @@ _DIALECT = {
 _RECORDS_PER_FILE = 1_000_000
 
 
-def _reader(spark: SparkSession, uri: str) -> DataFrameReader:
+def _reader(spark: SparkSession, uri: str, single_line: bool = False) -> DataFrameReader:
     if not Location(spark, uri).exists():
         raise FileNotFoundError(f"There is no CSV input at {uri}")
-    return spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST")
+    # The parser counts a record's fields only if it is not told to skip the unused ones.
+    layout = {"columnPruning": False} if single_line else {"multiLine": True}
+    return spark.read.options(**_DIALECT, **layout, mode="FAILFAST")
 
 
 def scan_csv(spark: SparkSession, uri: str, schema: StructType | None = None) -> DataFrame:
@@ -35,12 +37,16 @@ def scan_csv(spark: SparkSession, uri: str, schema: StructType | None = None) ->
     return _reader(spark, uri).csv(uri, schema, inferSchema=True, enforceSchema=schema is None)
 
 
-def scan_csv_text(spark: SparkSession, uri: str, same_headers: bool = True) -> DataFrame:
+def scan_csv_text(
+    spark: SparkSession, uri: str, same_headers: bool = True, single_line: bool = False
+) -> DataFrame:
     """Read CSV as text columns that are named by the header.
 
     With ``same_headers``, a file whose header differs from the others fails the job.
+    ``single_line`` promises that no field holds a line break, which lets many tasks share a file.
+    A line with too few or too many fields fails the job.
     """
-    reader = _reader(spark, uri)
+    reader = _reader(spark, uri, single_line)
     names = reader.csv(uri).columns
     # Spark makes up a name for an untitled column, but checks headers against the real titles.
     titles = ["" if name == f"_c{place}" else name for place, name in enumerate(names)]

@@ -75,12 +75,12 @@ HOTEL_SYSTEM_HEADERS = {
 }
 
 
-def _scan(folder: Location, name: str) -> DataFrame:
+def _scan(folder: Location, name: str, single_line_csv: bool) -> DataFrame:
     parquet, csv = folder / f"{name}.parquet", folder / f"{name}.csv"
     if parquet.exists():
         return scan_parquet(folder.spark, parquet.uri)
     if csv.exists():
-        return scan_csv_text(folder.spark, csv.uri, same_headers=name not in DIMENSIONS)
+        return scan_csv_text(folder.spark, csv.uri, name not in DIMENSIONS, single_line_csv)
     raise FileNotFoundError(f"There is neither {name}.parquet nor {name}.csv in {folder}")
 
 
@@ -95,12 +95,15 @@ def _bind_reservations(table: DataFrame) -> DataFrame:
     return bind_by_name(table, schemas.RESERVATIONS, optional)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, single_line_csv: bool = False
+) -> DataFrame:
     """Read one input table in its declared shape, from Parquet if there are both formats.
 
-    The columns of a dimension bind by position, all others by name.
+    The columns of a dimension bind by position, all others by name. ``single_line_csv`` promises
+    that no CSV field holds a line break, so that a large file is read by many tasks.
     """
-    table = _scan(Location(spark, str(data_dir)), name)
+    table = _scan(Location(spark, str(data_dir)), name, single_line_csv)
     if name == "reservations":
         return _bind_reservations(table)
     bind = bind_by_position if name in DIMENSIONS else bind_by_name

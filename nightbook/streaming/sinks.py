@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from nightbook.cluster import SHUFFLE_PARTITIONS, fixed_partitions
+from nightbook.cluster import SHUFFLE_PARTITIONS
 from nightbook.sources.files import Location
 from nightbook.sources.keyed_table import KeyedTable
 from nightbook.sources.parquet import scan_parquet
@@ -23,17 +23,22 @@ _STATE_SETTINGS = {
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, while a query copies them."""
-    wanted = {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: fixed_partitions(spark)}
-    unset = [name for name in wanted if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, wanted[name])
+    wanted = {name: spark.conf.get(name, None) or value for name, value in _STATE_SETTINGS.items()}
+    if partitions is not None:
+        wanted[SHUFFLE_PARTITIONS] = partitions
+    earlier = {name: spark.conf.get(name, None) for name in wanted}
     try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 class LiveTable(ABC):
@@ -51,20 +56,23 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
 
-    def start(self, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
         """Go on from where the stream last stopped.
 
         It looks for files at an interval such as ``"1 minute"``; without one it takes in those
-        that are there now and ends.
+        that are there now and ends. The first start fixes the number of ``state_partitions`` for
+        good, by default at Spark's number of shuffle partitions, so allow for the state to grow.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer().option("checkpointLocation", (self._root / "checkpoint").uri)
-        with _state_settings(self._root.spark):
+        with _state_settings(self._root.spark, state_partitions):
             return writer.trigger(**trigger).start()
 
-    def run(self, every: str | None = None) -> DataFrame:
+    def run(self, every: str | None = None, state_partitions: int | None = None) -> DataFrame:
         """``start`` the stream, wait for it to end, and return the table."""
-        self.start(every).awaitTermination()
+        self.start(every, state_partitions).awaitTermination()
         return self.read()
 
 

@@ -76,3 +76,10 @@ def test_iqr_outliers(spark, data_dir):
         margin = 1.5 * (row["q3"] - row["q1"])
         beyond = sum(not row["q1"] - margin <= value <= row["q3"] + margin for value in values)
         assert (row["value_count"], row["outlier_count"]) == (n, beyond)
+
+
+def test_quartiles_of_far_more_values_than_a_sketch_holds(spark):
+    df = spark.range(1_000_000, numPartitions=40).selectExpr("id * 7919 % 1000000 AS x")
+    row = sketches.approx_iqr_outliers(df, ["x"]).first()
+    assert (row.q1, row.median, row.q3) == pytest.approx((250_000, 500_000, 750_000), abs=1000)
+    assert (row.value_count, row.outlier_count) == (1_000_000, 0)

@@ -3,7 +3,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from nightbook.cluster import SHUFFLE_PARTITIONS, cores
+from nightbook.cluster import SHUFFLE_PARTITIONS
 from nightbook.plans import bookings_sql, occupancy_sql, reports_sql, serving, streams
 from nightbook.schemas import RESERVATIONS, SCORING_REQUESTS
 from nightbook.sources.files import Location
@@ -70,15 +70,17 @@ def test_a_request_is_answered_once_however_late_its_retry(spark, awkward_dir, t
     assert {row[:2] for row in replies.collect()} == {row[:2] for row in logged}
 
 
-def test_state_is_off_heap_and_sized_by_cores_without_changing_the_session(spark, tmp_path):
+@pytest.mark.parametrize(("asked", "used"), [(None, 5), (3, 3)])
+def test_state_is_off_heap_and_sized_without_changing_the_session(spark, tmp_path, asked, used):
     deliver(tmp_path, awkward.reservations(), RESERVATIONS, 0)
     session = spark.newSession()
-    session.conf.unset(SHUFFLE_PARTITIONS)
+    session.conf.set(SHUFFLE_PARTITIONS, 5)
     before = session.conf.getAll
     arriving = arriving_reservations(session, tmp_path / "inbox")
-    query = live_daily_occupancy(arriving, Location(session, str(tmp_path / "out"))).start()
+    table = live_daily_occupancy(arriving, Location(session, str(tmp_path / "out")))
+    query = table.start(state_partitions=asked)
     query.awaitTermination()
     (state,) = query.lastProgress.stateOperators
-    assert state.numShufflePartitions == cores(spark)
+    assert state.numShufflePartitions == used
     assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
     assert session.conf.getAll == before
