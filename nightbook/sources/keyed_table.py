@@ -1,16 +1,18 @@
-"""A Parquet table with one row per key that takes inserts, updates and deletes."""
+"""A Parquet table whose rows are inserted, replaced and deleted by key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
-from typing import Any
+from typing import Any, Self
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from nightbook.cluster import fixed_partitions
 from nightbook.schemas import fields
 from nightbook.sources.commits import CommitLog
 from nightbook.sources.files import Location
+from nightbook.sources.scratch import checkpoint
 
 DELETED = "is_deleted"
 
@@ -25,6 +27,9 @@ class KeyedTable:
     snapshot. When ``max_change_sets`` have piled up they are folded into one, or into a new
     snapshot once they are a fair part of the table. Every commit is a new version, and earlier
     versions stay readable.
+
+    A snapshot is stored in parts by a hash of the first key, one for each shuffle partition of the
+    session that wrote it. Looking keys up reads only their parts.
     """
 
     def __init__(
@@ -35,6 +40,15 @@ class KeyedTable:
         self.max_change_sets = max_change_sets
         self._log = CommitLog(root)
 
+    @classmethod
+    def open(cls, root: Location) -> Self:
+        """A table that has been written before, with the columns and keys of its last commit."""
+        log = CommitLog(root)
+        if not (version := log.latest()):
+            raise FileNotFoundError(f"There is no keyed table in {root}")
+        record = log.read(version)
+        return cls(root, StructType.fromJson(record["schema"]), record["keys"])
+
     def version(self) -> int:
         """The number of commits so far."""
         return self._log.latest()
@@ -49,7 +63,7 @@ class KeyedTable:
         self._commit(rows.select(self.schema.names), [], notes)
 
     def apply(self, changes: DataFrame, **notes: Any) -> None:
-        """Insert or replace one row per key, or delete it where a column ``is_deleted`` is true.
+        """Insert or replace each key's rows, or delete them where ``is_deleted`` is true.
 
         Rows carry their new values and not increments, so applying them twice is harmless.
         """
@@ -62,16 +76,36 @@ class KeyedTable:
         if len(folders) >= self.max_change_sets:
             self._compact(notes)
 
+    def replace(self, keys: DataFrame, rows: DataFrame, **notes: Any) -> None:
+        """Give each of the distinct ``keys`` its ``rows``, and delete those that have none."""
+        kept = keys.join(rows.withColumn(DELETED, F.lit(False)), self.keys, "left")
+        self.apply(kept.fillna(True, [DELETED]), **notes)
+
     def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The rows at ``version``, by default the latest; with ``only``, those with its keys."""
-        folders = self._folders(self.version() if version is None else version)
-        rows = self._scan(folders[:1], only).drop(DELETED)
+        """The rows at ``version``, by default the latest.
+
+        ``only`` limits them to its keys, of which it needs at least the first. It is read more than
+        once, so it should be stored.
+        """
+        version = self.version() if version is None else version
+        folders = self._folders(version)
+        is_lookup = folders and only is not None
+        snapshot = self._snapshot_parts(version, only) if is_lookup else folders[:1]
+        rows = self._scan(snapshot, only).drop(DELETED)
         if len(folders) < 2:
             return rows
-        changes = self._last_changes(folders[1:], only)
-        untouched = rows.join(self._scan(folders[1:]), self.keys, "left_anti")
-        current = changes.filter(~F.col(DELETED)).select(self.schema.names)
-        return current.unionByName(untouched)
+        untouched = rows.join(self._scan(folders[1:], only), self.keys, "left_anti")
+        return self._surviving(folders[1:], only).unionByName(untouched)
+
+    def changed_rows(self, since: int, until: int) -> DataFrame:
+        """The rows that ``changed_keys`` have at ``until``, without reading an older snapshot."""
+        folders = []
+        for version in range(since + 1, until + 1):
+            record = self._log.read(version)
+            if not record["is_compaction"]:
+                was_reloaded = len(record["folders"]) == 1
+                folders = [*([] if was_reloaded else folders), record["folders"][-1]]
+        return self._surviving(folders, None)
 
     def changed_keys(self, since: int, until: int) -> DataFrame:
         """The keys whose rows may differ between two versions; a key can come more than once."""
@@ -93,13 +127,28 @@ class KeyedTable:
         schema = StructType(self.schema.fields + fields(BooleanType(), DELETED))
         if not folders:
             return root.spark.createDataFrame([], schema).limit(0)
-        rows = root.spark.read.schema(schema).parquet(*[(root / name).uri for name in folders])
+        reader = root.spark.read.schema(schema).option("recursiveFileLookup", True)
+        rows = reader.parquet(*[(root / name).uri for name in folders])
         if only is None:
             return rows
-        return rows.join(only, self.keys, "left_semi").select(schema.names)
+        given = [key for key in self.keys if key in only.columns]
+        return rows.join(only, given, "left_semi").select(schema.names)
+
+    def _part(self, parts: int) -> Column:
+        key = self.schema[self.keys[0]]
+        return F.pmod(F.hash(F.col(key.name).cast(key.dataType)), F.lit(parts))
+
+    def _snapshot_parts(self, version: int, only: DataFrame) -> list[str]:
+        """The folders of a version's snapshot that may hold a key of ``only``."""
+        record = self._log.read(version)
+        snapshot = record["folders"][0]
+        touched = only.select(self._part(record["parts"])).distinct().collect()
+        wanted = {f"part={part}" for (part,) in touched}
+        present = (self._log.root / snapshot).names()
+        return [f"{snapshot}/{name}" for name in sorted(wanted.intersection(present))]
 
     def _last_changes(self, folders: Sequence[str], only: DataFrame | None) -> DataFrame:
-        if len(folders) == 1:
+        if len(folders) < 2:
             return self._scan(folders, only)
         change_sets = [
             self._scan([name], only).withColumn("change_set", F.lit(number))
@@ -107,9 +156,13 @@ class KeyedTable:
         ]
         newest_first = Window.partitionBy(self.keys).orderBy(F.desc("change_set"))
         changes = reduce(DataFrame.union, change_sets)
-        numbered = changes.withColumn("recency", F.row_number().over(newest_first))
+        numbered = changes.withColumn("recency", F.rank().over(newest_first))
         return numbered.filter("recency = 1")
 
+    def _surviving(self, folders: Sequence[str], only: DataFrame | None) -> DataFrame:
+        changes = self._last_changes(folders, only)
+        return changes.filter(~F.col(DELETED).eqNullSafe(True)).select(self.schema.names)
+
     def _compact(self, notes: dict[str, Any]) -> None:
         snapshot, *change_sets = self._folders(self.version())
         changed_bytes = sum((self._log.root / name).size() for name in change_sets)
@@ -123,6 +176,41 @@ class KeyedTable:
         self, rows: DataFrame, base: list[str], notes: dict[str, Any], is_compaction: bool = False
     ) -> None:
         version, folder = self.version() + 1, self._log.new_folder()
-        rows.write.parquet((self._log.root / folder).uri)
+        uri = (self._log.root / folder).uri
+        if base:
+            parts = self._log.read(version - 1)["parts"]
+            rows.write.parquet(uri)
+        else:
+            parts = fixed_partitions(rows.sparkSession)
+            placed = rows.repartition(parts, self.keys[0]).withColumn("part", self._part(parts))
+            placed.write.parquet(uri, partitionBy="part")
+        layout = {"schema": self.schema.jsonValue(), "keys": self.keys, "parts": parts}
         record = {"folders": [*base, folder], "is_compaction": is_compaction, "notes": notes}
-        self._log.commit(version, record)
+        self._log.commit(version, layout | record)
+
+
+def follow(
+    source: KeyedTable,
+    root: Location,
+    keys: Sequence[str],
+    derive: Callable[[DataFrame], DataFrame],
+    settings: str = "",
+) -> KeyedTable:
+    """The table at ``root``, brought up to date with ``derive`` of the rows of ``source``.
+
+    ``keys`` are leading keys of the source, and what ``derive`` gives for one value of them must
+    depend on no other. Only the values that changed since the last call are derived again, unless
+    ``settings``, which describes all else that ``derive`` depends on, has changed too. Each commit
+    notes how far it has followed, so a call that was stopped can simply be repeated.
+    """
+    notes = {"source_version": source.version(), "settings": settings}
+    everything = derive(source.read())
+    table = KeyedTable(root, everything.schema, keys)
+    seen = table.notes()
+    if seen.get("settings") != settings:
+        table.load(everything, **notes)
+    elif seen != notes:
+        changed = source.changed_keys(seen["source_version"], notes["source_version"])
+        changed = checkpoint(changed.select(*keys).distinct())
+        table.replace(changed, derive(source.read(only=changed)), **notes)
+    return table

@@ -12,7 +12,7 @@ from nightbook.sources.binding import bind_by_name
 from nightbook.sources.commits import CommitLog
 from nightbook.sources.csv_files import export_csv, scan_csv, scan_csv_text
 from nightbook.sources.files import Location
-from nightbook.sources.keyed_table import KeyedTable
+from nightbook.sources.keyed_table import KeyedTable, follow
 from nightbook.sources.model_store import ModelStore
 from nightbook.sources.parquet import write_parquet
 from nightbook.sources.tables import HOTEL_SYSTEM_HEADERS, read_table
@@ -76,6 +76,29 @@ def test_bad_csv_input_fails_clearly(spark, tmp_path):
         read_table(spark, tmp_path, "channels").collect()
 
 
+@pytest.mark.parametrize(
+    ("kind", "text"), [("long", "1.05.0"), ("long", "7.0abc.0"), ("decimal(18,2)", "1.239")]
+)
+def test_junk_is_not_read_as_a_number(spark, kind, text):
+    schema = StructType.fromDDL(f"n {kind}")
+    sound = frame(spark, [("-10.0",), ("007",), ("NaN",)], "n string")
+    assert_rows(bind_by_name(sound, schema), [(-10,), (7,), (None,)])
+    with pytest.raises(SparkRuntimeException, match=f"found: {text}"):
+        bind_by_name(frame(spark, [(text,)], "n string"), schema).collect()
+
+
+def test_a_file_without_line_breaks_in_fields_is_shared_by_tasks(spark, tmp_path):
+    lines = ["a,b,c", *(f'{n},W,"Web, ""direct"""' for n in range(20_000))]
+    (tmp_path / "channels.csv").write_text("\n".join(lines))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        split = read_table(spark, tmp_path, "channels", single_line_csv=True)
+        assert split.select(F.spark_partition_id()).distinct().count() > 4
+        assert_same(split, read_table(spark, tmp_path, "channels"))
+    (tmp_path / "statuses.csv").write_text('a,b,c\n1,W,"two\n2"\n')
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
+        read_table(spark, tmp_path, "statuses", single_line_csv=True).select("status").collect()
+
+
 def test_parquet_input_is_bound_and_checked_like_csv(spark, tmp_path):
     dimension = frame(spark, [(2, "W", "Web")], "id int, channel string, name string")
     for name in ("channels", "reservations"):
@@ -197,6 +220,35 @@ def test_small_changes_never_rewrite_a_large_snapshot(spark, table, tmp_path):
     assert table.read().count() == 19_999
 
 
+def test_a_lookup_reads_only_its_part_of_the_snapshot(spark, table):
+    table.load(spark.range(1000).selectExpr("int(id) AS k", "'old' AS v"))
+    table.apply(frame(spark, [(2, "new", False), (3, None, True)], CHANGES))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        found, changed = table.read(only=frame(spark, [(1,)], "k long")), table.changed_rows(1, 2)
+        assert_rows(found, [(1, "old")])
+        assert_rows(changed, [(2, "new")])
+    reads = (table.read(), found, changed)
+    assert [sum("part=" in path for path in df.inputFiles()) for df in reads] == [8, 1, 0]
+
+
+def test_a_follower_derives_only_what_changed(spark, table, tmp_path):
+    def catch_up():
+        def letters(rows):
+            return rows.selectExpr("k", "explode(split(v, '')) AS letter")
+
+        return follow(table, Location(spark, str(tmp_path / "letters")), ["k"], letters)
+
+    table.load(frame(spark, [(1, "ab"), (2, "cd"), (3, "e")], CHANGES))
+    catch_up()
+    for changes in ([(1, "xyz", False)], [(1, "xx", False), (3, None, True)]):
+        table.apply(frame(spark, changes, CHANGES))
+        catch_up()
+    follower = catch_up()
+    assert_rows(follower.read(), [(1, "x"), (1, "x"), (2, "c"), (2, "d")])
+    assert follower.version() == 3
+    assert_rows(follower.changed_keys(1, 3).distinct(), [(1,), (3,)])
+
+
 def test_commit_log_finds_its_last_record(spark, tmp_path):
     log = CommitLog(Location(spark, str(tmp_path)))
     for length in range(20):
