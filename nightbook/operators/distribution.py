@@ -8,7 +8,8 @@ are compared in exact arithmetic, so a value on a fence or a bin edge falls on t
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 from types import MappingProxyType
 from typing import Self
 
@@ -19,7 +20,7 @@ from pyspark.sql.types import DecimalType, IntegralType
 from nightbook.functions.numbers import exact, percent, snap_to_zero, sum_or_zero
 from nightbook.operators.columns import cast_columns
 from nightbook.operators.frequencies import value_counts
-from nightbook.operators.ordering import running_total
+from nightbook.operators.ordering import Slabs
 from nightbook.sources.scratch import checkpoint
 
 QUARTILES = MappingProxyType({"q1": 0.25, "median": 0.5, "q3": 0.75})
@@ -35,6 +36,13 @@ def _quantile(p: float) -> Column:
     return low + (high - low) * (exact(p) * (F.max("total") - 1) % 1)
 
 
+def _holds_quantile(p: float) -> Column:
+    """Whether a slab reaches to within one place of position ``p * (n - 1)``."""
+    share, parts = Fraction(str(p)).as_integer_ratio()
+    first, beyond = F.col("slab_start"), F.col("slab_start") + F.col("slab_weight")
+    return ((F.col("total") - 1) * share).between((first - 1) * parts, beyond * parts)
+
+
 def _count_where(condition: Column) -> Column:
     return sum_or_zero(F.when(condition, F.col("frequency")))
 
@@ -53,9 +61,7 @@ def _as_doubles(df: DataFrame, *columns: str) -> DataFrame:
 class Distribution:
     """The sorted distinct values of numeric columns, optionally per value of ``keys``.
 
-    ``rows`` holds each ``number`` with its ``frequency``, the count of values ``before`` it and
-    the ``total`` count of values. Missing values have a null ``number``. Rows with a null key are
-    left out.
+    Missing values have a null ``number``. Rows with a null key are left out.
     """
 
     def __init__(self, counts: DataFrame, keys: Sequence[str] = ()):
@@ -63,26 +69,28 @@ class Distribution:
         self.group = [*keys, "column_name"]
         weight = F.when(F.col("number").isNull(), 0).otherwise(F.col("frequency"))
         numbers = _numbers(counts, self.group)
-        placed = running_total(numbers, weight, ["number"], self.group, few_groups=not keys)
-        self.rows = checkpoint(placed)
+        self._slabs = Slabs(numbers, weight, ["number"], self.group, few_groups=not keys)
 
     @classmethod
     def of(cls, df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> Self:
         """Read ``df`` once and keep the distribution of its ``columns``."""
         return cls(value_counts(df, columns, keys), keys)
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        """Each ``number`` and ``frequency``, the values ``before`` it and their ``total``."""
+        return self._slabs.placed()
+
     def quantiles(self, levels: Mapping[str, float] = QUARTILES) -> DataFrame:
         """Exact, linearly interpolated quantiles, one column per name in ``levels``."""
         wanted = [_quantile(p).cast("double").alias(name) for name, p in levels.items()]
-        return self.rows.groupBy(self.group).agg(*wanted)
+        return self._placed_around(levels).groupBy(self.group).agg(*wanted)
 
     @cached_property
     def statistics(self) -> DataFrame:
         """Counts, extremes, quartiles, and the mean and higher moments corrected for bias."""
         value, frequency = F.col("number"), F.col("frequency")
-        centres = self.rows.groupBy(self.group).agg(
-            F.try_divide(F.sum(value.cast("double") * frequency), F.max("total")).alias("mean")
-        )
+        rows = self._placed_around(QUARTILES, value_sum=value.cast("double") * frequency)
         n = F.max("total").cast("double")
         deviation = value - F.col("mean")
         square = deviation * deviation
@@ -94,7 +102,7 @@ class Distribution:
 
         skewness = m3 / m2**1.5 * F.sqrt(n * (n - 1)) / (n - 2)
         kurtosis = ((n + 1) * (m4 / m2**2 - 3) + 6) * (n - 1) / ((n - 2) * (n - 3))
-        grouped = self._beside(centres).groupBy(self.group)
+        grouped = rows.withColumn("mean", F.try_divide("value_sum", "total")).groupBy(self.group)
         return grouped.agg(
             F.max("total").alias("value_count"),
             percent(_count_where(value.isNull()), F.sum(frequency)).alias("null_pct"),
@@ -150,18 +158,23 @@ class Distribution:
             percent(outliers, F.sum("frequency")).alias("outlier_pct"),
         )
 
+    def _placed_around(self, levels: Mapping[str, float], **sums: Column) -> DataFrame:
+        """All values, of which only those in the slabs that hold these quantiles are sorted."""
+        return self._slabs.placed(reduce(or_, map(_holds_quantile, levels.values())), **sums)
+
     def _beside(self, summary: DataFrame) -> DataFrame:
         """The rows with their group's summary. Without keys that is one row per column."""
-        return self.rows.join(summary if self.keys else F.broadcast(summary), self.group)
+        return self._slabs.rows.join(summary if self.keys else F.broadcast(summary), self.group)
 
     def _fenced(self, reach: float) -> DataFrame:
         """The rows with fences ``reach`` interquartile ranges out, and the ``side`` they pass."""
         quartiles = [_quantile(p).alias(name) for name, p in QUARTILES.items()]
         margin = exact(reach) * (F.col("q3") - F.col("q1"))
         fences = {"lower_fence": F.col("q1") - margin, "upper_fence": F.col("q3") + margin}
-        summary = self.rows.groupBy(self.group).agg(*quartiles).withColumns(fences)
+        summary = self._placed_around(QUARTILES).groupBy(self.group).agg(*quartiles)
         is_low, is_high = F.expr("number < lower_fence"), F.expr("number > upper_fence")
-        return self._beside(summary).withColumn("side", F.when(is_low, "low").when(is_high, "high"))
+        side = F.when(is_low, "low").when(is_high, "high")
+        return self._beside(summary.withColumns(fences)).withColumn("side", side)
 
 
 def histograms(counts: DataFrame, bins: int = 50) -> DataFrame:

@@ -64,42 +64,69 @@ def preview_rows(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
     )
 
 
-def running_total(
-    df: DataFrame,
-    weight: Column,
-    order: Sequence[str],
-    groups: Sequence[str] = (),
-    few_groups: bool = False,
-) -> DataFrame:
-    """Add ``before``, the weight of a group's earlier rows, and ``total``, that of all its rows.
+class Slabs:
+    """A table cut into stretches of its sort order, from which running totals follow.
 
-    A window would pull each group through one task. Here the sorted rows are cut into slabs
-    of similar size, which are summed up separately; only one subtotal per slab meets the others.
-    ``groups`` must not be null. ``few_groups`` promises that their number does not grow with the
-    data, which lets the subtotals be broadcast.
+    A window would pull each group through one task. Here only one subtotal per slab meets the
+    others, and a slab is sorted only if the places of its rows are needed. ``groups`` must not be
+    null. ``few_groups`` promises that their number does not grow with the data, which lets the
+    subtotals be broadcast.
     """
-    slab = [*groups, "_slab"]
-
-    def weight_before(partition: Sequence[str], by: Sequence[str]) -> Column:
-        rows = Window.partitionBy(*partition).orderBy(sort_order(by))
-        so_far = rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.sum("_weight").over(so_far) - F.col("_weight")
-
-    # Range bounds come from a sample, so the slabs are fixed before they are read twice.
-    # They go to tasks by number, because hashing so few keys would give some tasks several.
-    rows = checkpoint(
-        df.repartitionByRange(*groups, *sort_order(order))
-        .withColumns({"_slab": F.spark_partition_id(), "_weight": weight})
-        .repartitionById(fixed_partitions(df.sparkSession), "_slab")
-        .withColumn("_within", weight_before(slab, order))
-    )
-    subtotals = rows.groupBy(slab).agg(F.sum("_weight").alias("_weight"))
-    offsets = subtotals.select(
-        *slab,
-        weight_before(groups, ["_slab"]).alias("_offset"),
-        F.sum("_weight").over(Window.partitionBy(*groups)).alias("total"),
-    )
-    if few_groups or not groups:
-        offsets = F.broadcast(offsets)
-    before = (F.col("_offset") + F.col("_within")).alias("before")
-    return rows.join(offsets, slab).select(*df.columns, before, "total")
+
+    def __init__(
+        self,
+        df: DataFrame,
+        weight: Column,
+        order: Sequence[str],
+        groups: Sequence[str] = (),
+        few_groups: bool = False,
+    ):
+        self._order, self._groups, self._slab = order, groups, [*groups, "_slab"]
+        self._few_groups = few_groups or not groups
+        # Range bounds come from a sample, so the slabs are fixed before they are read twice.
+        ranged = df.repartitionByRange(*groups, *sort_order(order))
+        marks = {"_slab": F.spark_partition_id(), "_weight": weight}
+        self._rows = checkpoint(ranged.withColumns(marks))
+        self.rows = self._rows.select(df.columns)
+
+    def placed(self, needed: Column | None = None, **sums: Column) -> DataFrame:
+        """The rows with ``before``, the weight of their group's earlier rows, and its ``total``.
+
+        ``needed`` picks slabs by ``slab_start``, ``slab_weight`` and ``total``; ``before`` is null
+        in the others. Each of ``sums`` is added up over the group too.
+        """
+        whole = Window.partitionBy(*self._groups)
+        sums = {"total": F.col("_weight"), **sums}
+        subtotals = self._rows.groupBy(self._slab).agg(
+            F.sum("_weight").alias("slab_weight"), *[F.sum(v).alias(n) for n, v in sums.items()]
+        )
+        subtotals = subtotals.select(
+            *self._slab,
+            "slab_weight",
+            _sum_before("slab_weight", self._groups, ["_slab"]).alias("slab_start"),
+            *[F.sum(name).over(whole).alias(name) for name in sums],
+        )
+        if self._few_groups:
+            subtotals = F.broadcast(subtotals)
+        rows = self._rows.join(subtotals, self._slab)
+        chosen = rows if needed is None else rows.filter(needed)
+        # Slabs go to tasks by number, because hashing so few keys would give some tasks several.
+        placed = chosen.repartitionById(fixed_partitions(rows.sparkSession), "_slab").withColumn(
+            "before", F.col("slab_start") + _sum_before("_weight", self._slab, self._order)
+        )
+        if needed is not None:
+            placed = placed.unionByName(rows.filter(~needed), allowMissingColumns=True)
+        return placed.select(*self.rows.columns, "before", *sums)
+
+
+def _sum_before(column: str, partition: Sequence[str], by: Sequence[str]) -> Column:
+    rows = Window.partitionBy(*partition).orderBy(sort_order(by))
+    so_far = rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(column).over(so_far) - F.col(column)
+
+
+def running_total(
+    df: DataFrame, weight: Column, order: Sequence[str], groups: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``before``, the weight of a group's earlier rows, and ``total``, that of all its rows."""
+    return Slabs(df, weight, order, groups).placed()
