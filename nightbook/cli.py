@@ -65,7 +65,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default:
     elif typing.get_origin(kind) is typing.Literal:
         reading = {"choices": typing.get_args(kind)}
     elif typing.get_origin(kind) is Sequence:
-        reading = {"nargs": "*"}
+        reading = {"nargs": "*", "type": typing.get_args(kind)[0]}
     else:
         reading = {"type": date.fromisoformat if kind is date else kind}
     flag = f"--{name.replace('_', '-')}"

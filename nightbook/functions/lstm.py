@@ -121,6 +121,19 @@ class Lstm:
         return np.concatenate([d_gates.ravel(), inputs[-1, self.features :] @ error])
 
 
+def predict_each(parameters: np.ndarray, units: int, x: np.ndarray) -> np.ndarray:
+    """The output of each of many networks, one per row of ``parameters``, for its own sequence."""
+    gate_weights = parameters[:, : -units - 1].reshape(len(x), -1, 4 * units)
+    hidden = cell = np.zeros((len(x), units))
+    for day in x.transpose(1, 0, 2):
+        inputs = np.column_stack([day, hidden, np.ones(len(x))])
+        sums = (inputs[:, None] @ gate_weights).reshape(len(x), 4, units).transpose(1, 0, 2)
+        write, keep, show = np.tanh(sums[[0, 1, 3]] / 2) / 2 + 0.5
+        cell = keep * cell + write * np.tanh(sums[2])
+        hidden = show * np.tanh(cell)
+    return (hidden * parameters[:, -units - 1 : -1]).sum(axis=1) + parameters[:, -1]
+
+
 class Adam:
     """Mini-batch training that updates a network in place."""
 

@@ -4,45 +4,81 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightbook.functions.dates import midnight
+from nightbook.schemas import BOOKING_DATES, BOOKING_MONTH, FACETS
 
 
-def filter_date_range(
-    df: DataFrame, column: str, start: date | None = None, end: date | None = None
-) -> DataFrame:
-    """Keep the rows dated from the midnight of ``start`` to that of ``end``, both included.
+def in_date_range(column: str, start: date | None = None, end: date | None = None) -> Column:
+    """Whether a row is dated from the midnight of ``start`` to that of ``end``, both included.
 
     Either bound may be left open. Rows without a date never pass.
     """
     moment = F.col(column)
     condition = moment.isNotNull() if start is None else moment >= midnight(start)
-    return df.filter(condition if end is None else condition & (moment <= midnight(end)))
+    return condition if end is None else condition & (moment <= midnight(end))
 
 
-def filter_facets(df: DataFrame, selections: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Keep the rows that match every selection. An empty one admits all non-null values."""
+def filter_date_range(
+    df: DataFrame, column: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """Keep the rows ``in_date_range``. A table stored by booking month skips the other months."""
+    if column == "booked_on" and BOOKING_MONTH in df.columns:
+        first_month = (start or date.min).replace(day=1)
+        df = df.filter(F.col(BOOKING_MONTH).between(str(first_month), str(end or date.max)))
+    return df.filter(in_date_range(column, start, end))
+
+
+def has_facets(selections: Mapping[str, Sequence[str]]) -> Column:
+    """Whether a row matches every selection. An empty one admits all non-null values."""
+    condition = F.lit(True)
     for name, values in selections.items():
-        df = df.filter(F.col(name).isin(list(values)) if values else F.col(name).isNotNull())
-    return df
+        condition &= F.col(name).isin(list(values)) if values else F.col(name).isNotNull()
+    return condition
+
+
+def filter_facets(df: DataFrame, selections: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Keep the rows for which ``has_facets`` holds."""
+    return df.filter(has_facets(selections))
 
 
 @dataclass(frozen=True)
 class Selection:
-    """A range of booking dates and a choice of labels. The default selects every labelled row."""
+    """A range of dates and a choice of labels. The default selects every dated, labelled row."""
 
     start: date | None = None
     end: date | None = None
     channels: Sequence[str] = ()
     statuses: Sequence[str] = ()
     room_types: Sequence[str] = ()
+    date_column: str = "booked_on"
+
+    def __post_init__(self) -> None:
+        if self.date_column not in BOOKING_DATES:
+            raise ValueError(
+                f"The date column must be one of {BOOKING_DATES}, not {self.date_column!r}"
+            )
+
+    @property
+    def _facets(self) -> dict[str, Sequence[str]]:
+        return dict(zip(FACETS, (self.channels, self.statuses, self.room_types)))
+
+    def condition(self) -> Column:
+        """Whether an enriched booking is selected."""
+        return in_date_range(self.date_column, self.start, self.end) & has_facets(self._facets)
 
     def apply(self, enriched: DataFrame) -> DataFrame:
         """The enriched bookings that are selected."""
-        facets = {"channel": self.channels, "status": self.statuses, "room_type": self.room_types}
-        return filter_facets(filter_date_range(enriched, "booked_on", self.start, self.end), facets)
+        dated = filter_date_range(enriched, self.date_column, self.start, self.end)
+        return filter_facets(dated, self._facets)
+
+    def narrow(self, enriched: DataFrame) -> DataFrame:
+        """Like ``apply``, except that a row may lack a date or label where nothing is chosen."""
+        if self.start or self.end:
+            enriched = filter_date_range(enriched, self.date_column, self.start, self.end)
+        return filter_facets(enriched, {name: v for name, v in self._facets.items() if v})
 
 
 NO_FILTER = Selection()

@@ -7,8 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from nightbook.functions.numbers import sum_or_zero
-from nightbook.operators.columns import quoted
+from nightbook.operators.columns import quoted, select_by_kind
 from nightbook.operators.ordering import sort_order
+from nightbook.schemas import TEXT_COLUMNS
+
+# How many of the categorical columns get a list of their most frequent values.
+LISTED_CATEGORIES = 12
+
+
+def category_columns(raw: DataFrame) -> list[str]:
+    """The id columns of raw reservations, followed by their text columns."""
+    return [*select_by_kind(raw, suffix="_id").columns, *TEXT_COLUMNS]
 
 
 def value_counts(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:

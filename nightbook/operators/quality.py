@@ -1,7 +1,8 @@
 """Structure and consistency checks. Each reads its table once, however many columns it covers."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,32 +12,43 @@ from nightbook.functions.numbers import sum_or_zero
 from nightbook.operators.columns import quoted
 from nightbook.operators.frequencies import value_counts
 from nightbook.operators.ordering import running_total, sort_rows, top_k
-from nightbook.schemas import BOOKING_DATES
+from nightbook.schemas import BOOKING_DATES, DATE_COLUMNS
 from nightbook.sources.scratch import checkpoint
 
+_PRESENCE = {"row_count": "count(*)", "non_null_count": "count({})"}
+_RANGE = {"value_count": "count({})", "earliest": "min({})", "latest": "max({})"}
+_BREACHES = {"row_count": "count_if({})"}
+
 
 def per_column(df: DataFrame, columns: Sequence[str], **aggregates: str) -> DataFrame:
     """Run the same SQL aggregates on many columns at once; ``{}`` stands for the column.
 
     Gives one row per column: ``column_name``, its ``position`` from 1 and the aggregates.
     """
+    return _unfold(df.selectExpr(_figures(columns, aggregates)), columns)
+
+
+def _figures(columns: Iterable[str], aggregates: Mapping[str, str]) -> str:
+    """SQL for an array with one struct of aggregates per column."""
 
     def figures(column: str) -> str:
         parts = (f"{sql.replace('{}', quoted(column))} AS {as_}" for as_, sql in aggregates.items())
         return f"struct({', '.join(parts)})"
 
-    wide = df.selectExpr(f"array({', '.join(map(figures, columns))}) AS figures")
-    return wide.select(F.posexplode("figures").alias("place", "figure")).select(
+    return f"array({', '.join(map(figures, columns))}) AS figures"
+
+
+def _unfold(wide: DataFrame, columns: Iterable[str], figures: str = "figures") -> DataFrame:
+    return wide.select(F.posexplode(figures).alias("place", "figure")).select(
         F.lit(list(columns))[F.col("place")].alias("column_name"),
         (F.col("place") + 1).alias("position"),
         "figure.*",
     )
 
 
-def schema_summary(df: DataFrame) -> DataFrame:
-    """Each column's place and type, and how many of its values are present and missing."""
+def _with_types(presence: DataFrame, df: DataFrame) -> DataFrame:
     types = F.lit([data_type for _, data_type in df.dtypes])
-    return per_column(df, df.columns, row_count="count(*)", non_null_count="count({})").select(
+    return presence.select(
         "column_name",
         "position",
         F.element_at(types, F.col("position")).alias("data_type"),
@@ -46,6 +58,15 @@ def schema_summary(df: DataFrame) -> DataFrame:
     )
 
 
+def _by_rule(breaches: DataFrame) -> DataFrame:
+    return breaches.select(F.col("column_name").alias("rule"), "row_count")
+
+
+def schema_summary(df: DataFrame) -> DataFrame:
+    """Each column's place and type, and how many of its values are present and missing."""
+    return _with_types(per_column(df, df.columns, **_PRESENCE), df)
+
+
 def null_counts(df: DataFrame) -> DataFrame:
     """The number of nulls in each column."""
     return schema_summary(df).select("column_name", "null_count")
@@ -62,8 +83,7 @@ def completeness(df: DataFrame) -> DataFrame:
 
 def date_ranges(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The number of values and the extremes of each timestamp column."""
-    ranges = per_column(df, columns, value_count="count({})", earliest="min({})", latest="max({})")
-    return ranges.drop("position")
+    return per_column(df, columns, **_RANGE).drop("position")
 
 
 def negative_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -89,27 +109,32 @@ def duplicate_row_count(df: DataFrame) -> DataFrame:
     )
 
 
-def distinct_mapping(df: DataFrame, key: str, value: str) -> DataFrame:
-    """Every pairing of two columns, nulls included, numbered in sort order."""
-    numbered = running_total(df.select(key, value).distinct(), F.lit(1), [key, value])
-    return numbered.select((F.col("before") + 1).cast("int").alias("position"), key, value)
+class Pairings:
+    """How many rows hold each pairing of two columns, and the checks that follow from it."""
 
+    def __init__(self, df: DataFrame, key: str, value: str):
+        self._pair = [key, value]
+        self._counts = df.groupBy(key, value).agg(F.count("*").alias("row_count"))
 
-def _pair_counts(df: DataFrame, key: str, value: str) -> DataFrame:
-    complete = df.filter(F.col(key).isNotNull() & F.col(value).isNotNull())
-    return complete.groupBy(key, value).agg(F.count("*").alias("row_count"))
+    def stored(self) -> Self:
+        """Count now, ahead of several checks."""
+        self._counts = checkpoint(self._counts)
+        return self
 
+    def distinct_mapping(self) -> DataFrame:
+        """Every pairing, nulls included, numbered in sort order."""
+        numbered = running_total(self._counts.select(self._pair), F.lit(1), self._pair)
+        return numbered.select((F.col("before") + 1).cast("int").alias("position"), *self._pair)
 
-def dependency_violations(df: DataFrame, key: str, value: str) -> DataFrame:
-    """The keys that go with more than one value, and the rows behind each pairing."""
-    pairs = checkpoint(_pair_counts(df, key, value))
-    ambiguous = pairs.groupBy(key).agg(F.count("*").alias("value_count")).filter("value_count > 1")
-    return pairs.join(ambiguous, key)
+    def dependency_violations(self, count_name: str = "value_count") -> DataFrame:
+        """The keys that go with more than one value, and the rows behind each pairing."""
+        pairs, key = self._counts.dropna(), self._pair[0]
+        values = pairs.groupBy(key).agg(F.count("*").alias(count_name))
+        return pairs.join(values.filter(F.col(count_name) > 1), key)
 
-
-def top_pairs(df: DataFrame, key: str, value: str, k: int = 10) -> DataFrame:
-    """The ``k`` most frequent pairings of two columns."""
-    return top_k(_pair_counts(df, key, value), ["-row_count", key, value], k)
+    def top_pairs(self, k: int = 10) -> DataFrame:
+        """The ``k`` most frequent pairings without a null."""
+        return top_k(self._counts.dropna(), ["-row_count", *self._pair], k)
 
 
 def booking_rules() -> dict[str, Column]:
@@ -125,8 +150,22 @@ def booking_rules() -> dict[str, Column]:
 
 def rule_violations(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """The number of rows for which each rule's condition is true; unknown is not a breach."""
-    counts = per_column(df.withColumns(dict(rules)), list(rules), row_count="count_if({})")
-    return counts.select(F.col("column_name").alias("rule"), "row_count")
+    return _by_rule(per_column(df.withColumns(dict(rules)), list(rules), **_BREACHES))
+
+
+def structure_checks(raw: DataFrame) -> dict[str, DataFrame]:
+    """``schema_summary``, ``date_ranges`` and ``rule_violations`` of reservations from one scan."""
+    rules = booking_rules()
+    dates = {f"parsed_{name}": parse_date_text(F.col(name)) for name in DATE_COLUMNS}
+    wide = raw.withColumns(rules | dates).selectExpr(
+        _figures(raw.columns, _PRESENCE), _figures(dates, _RANGE), _figures(rules, _BREACHES)
+    )
+    wide = checkpoint(wide.toDF("presence", "ranges", "breaches"))
+    return {
+        "schema_summary": _with_types(_unfold(wide, raw.columns, "presence"), raw),
+        "date_ranges": _unfold(wide, DATE_COLUMNS, "ranges").drop("position"),
+        "rule_violations": _by_rule(_unfold(wide, rules, "breaches")),
+    }
 
 
 def unreadable_dates(df: DataFrame, columns: Sequence[str] = BOOKING_DATES) -> DataFrame:

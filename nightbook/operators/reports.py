@@ -2,9 +2,11 @@
 
 Each report aggregates before it shuffles, so a dominant channel or hotel costs nothing extra.
 Ranks and shares are taken afterwards, over one row per label. Rows without a label are left out.
+The breakdowns also take ``subtotals`` in place of bookings, so that many can share one scan.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
@@ -13,17 +15,51 @@ from pyspark.sql import functions as F
 from nightbook.functions import labels
 from nightbook.functions.numbers import percent, round_half_even, sum_or_zero
 from nightbook.operators.joins import CANCELLED, map_codes
-from nightbook.operators.ordering import keep_top_groups, rank_by, share_of_total, top_k
-from nightbook.schemas import BOOKING_DATES, FACETS, HOTEL
+from nightbook.operators.ordering import (
+    keep_top_groups,
+    rank_by,
+    share_of_total,
+    sort_by_category,
+    top_k,
+)
+from nightbook.schemas import BOOKING_DATES, FACETS, HOTEL, MONEY_TOTAL
 from nightbook.sources.scratch import checkpoint
 
 # The country codes whose names are known.
 COUNTRIES = MappingProxyType({0: "Sin definir", 38: "Canadá", 157: "México", 232: "Estados Unidos"})
+_AVERAGED = ("nights", "guests")
+
+
+def _measures(df: DataFrame) -> dict[str, Column]:
+    """What one booking adds to the sums that the breakdowns are made of, as far as ``df`` tells."""
+    measures = {"row_count": F.lit(1)}
+    for name in df.columns:
+        if name == "booking_id":
+            measures["bookings"] = F.isnotnull(name).cast("int")
+        elif name in ("amount", "adults", "children"):
+            measures[name] = F.col(name)
+        elif name in _AVERAGED:
+            measures[f"total_{name}"] = F.col(name)
+            measures[f"known_{name}"] = F.isnotnull(name).cast("int")
+    return measures
+
+
+def subtotals(df: DataFrame, *by: str) -> DataFrame:
+    """Bookings summed up for the breakdowns that group by no other columns than these."""
+    return df.groupBy(*by).agg(*[F.sum(value).alias(name) for name, value in _measures(df).items()])
+
+
+def _summable(df: DataFrame) -> DataFrame:
+    return df if "row_count" in df.columns else df.withColumns(_measures(df))
+
+
+def _mean(name: str) -> Column:
+    return F.try_divide(F.sum(f"total_{name}"), F.sum(f"known_{name}")).alias(f"avg_{name}")
 
 
 def booking_count() -> Column:
     """The number of rows that have a booking id; a repeated id counts each time."""
-    return F.count("booking_id").alias("bookings")
+    return F.sum("bookings").alias("bookings")
 
 
 def unique_bookings() -> Column:
@@ -33,7 +69,7 @@ def unique_bookings() -> Column:
 
 def total_revenue() -> Column:
     """The sum of amounts, cancelled bookings included."""
-    return sum_or_zero("amount").alias("revenue")
+    return sum_or_zero("amount").cast(MONEY_TOTAL).alias("revenue")
 
 
 def booking_averages() -> list[Column]:
@@ -56,7 +92,7 @@ def cancellation_rate(label: str = CANCELLED) -> Column:
 def _by(df: DataFrame, *columns: str) -> GroupedData:
     for name in columns:
         df = df.filter(F.col(name).isNotNull())
-    return df.groupBy(*columns)
+    return _summable(df).groupBy(*columns)
 
 
 def executive_summary(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -103,12 +139,7 @@ def revenue_by(df: DataFrame, label: str) -> DataFrame:
 
 def channel_summary(df: DataFrame) -> DataFrame:
     """Bookings, share, revenue, mean stay and mean party per channel, ranked both ways."""
-    totals = _by(df, "channel").agg(
-        booking_count(),
-        total_revenue(),
-        F.avg("nights").alias("avg_nights"),
-        F.avg("guests").alias("avg_guests"),
-    )
+    totals = _by(df, "channel").agg(booking_count(), total_revenue(), *map(_mean, _AVERAGED))
     return totals.select(
         "channel",
         "bookings",
@@ -135,7 +166,7 @@ def channel_labels(summary: DataFrame) -> DataFrame:
 
 def top_channel_trend(df: DataFrame, k: int = 5) -> DataFrame:
     """Bookings over time for the ``k`` busiest channels; undated bookings help to choose them."""
-    labelled = df.filter(F.col("channel").isNotNull())
+    labelled = _summable(df).filter(F.col("channel").isNotNull())
     trend = checkpoint(labelled.groupBy("channel", "booked_on").agg(booking_count()))
     return keep_top_groups(trend, "channel", F.sum("bookings"), k).dropna(subset=["booked_on"])
 
@@ -148,18 +179,19 @@ def channel_bookings_by_day(df: DataFrame) -> DataFrame:
 
 def nights_by_room_type(df: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` room types with the longest mean stay."""
-    stays = _by(df, "room_type").agg(F.avg("nights").alias("avg_nights"))
+    stays = _by(df, "room_type").agg(_mean("nights"))
     return top_k(stays, ["-avg_nights", "room_type"], k)
 
 
 def stay_length_histogram(df: DataFrame, longest: int = 10) -> DataFrame:
     """Rows per number of nights, with all stays above ``longest`` in the next bucket."""
-    counts = df.groupBy(F.least("nights", F.lit(longest + 1)).alias("nights")).count()
-    return counts.select(
+    by_length = _summable(df).groupBy(F.least("nights", F.lit(longest + 1)).alias("nights"))
+    buckets = by_length.agg(F.sum("row_count").alias("row_count")).select(
         F.col("nights").cast("string").alias("bucket"),
         rank_by("nights").alias("position"),
-        F.col("count").alias("row_count"),
+        "row_count",
     )
+    return sort_by_category(buckets, "bucket", [str(n) for n in range(longest + 2)])
 
 
 def guest_composition(df: DataFrame) -> DataFrame:
@@ -171,7 +203,7 @@ def guest_composition(df: DataFrame) -> DataFrame:
 
 def bookings_by_country(df: DataFrame, countries: Mapping[int, str] = COUNTRIES) -> DataFrame:
     """Bookings per known country of origin, and their share among those countries."""
-    named = map_codes(df, "country_id", countries, "country")
+    named = map_codes(_summable(df), "country_id", countries, "country")
     counts = named.groupBy("country_id", "country").agg(booking_count())
     return counts.withColumn("share_pct", share_of_total("bookings"))
 
@@ -195,3 +227,21 @@ def date_bounds(df: DataFrame, columns: Sequence[str] = BOOKING_DATES) -> DataFr
         for scope, names in scopes.items()
     ]
     return df.agg(F.array(*bounds).alias("bounds")).select(F.inline("bounds"))
+
+
+# The reports of the executive page, which show a selection, and those that describe all bookings.
+EXECUTIVE_REPORTS = {
+    "executive_summary": executive_summary,
+    "bookings_by_date": bookings_by_date,
+    "nights_by_room_type": nights_by_room_type,
+    "revenue_by_room_type": partial(revenue_by, label="room_type"),
+    "stay_length_histogram": stay_length_histogram,
+    "guest_composition": guest_composition,
+    "bookings_by_country": bookings_by_country,
+}
+OVERALL_REPORTS = {
+    "channel_summary": channel_summary,
+    "top_channel_trend": top_channel_trend,
+    "facet_values": facet_values,
+    "date_bounds": date_bounds,
+}

@@ -7,7 +7,7 @@ is joined back by key and never collected. On a row, ranges are the arrays ``min
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from nightbook.functions.numbers import minmax_inverse, minmax_scale
@@ -39,10 +39,16 @@ def with_fitted_ranges(df: DataFrame, scaler: DataFrame, keys: Sequence[str] = H
 
 
 def with_own_ranges(
-    features: DataFrame, keys: Sequence[str] = HOTEL, fitted_on: Column | None = None
+    features: DataFrame,
+    keys: Sequence[str] = HOTEL,
+    fitted_on: Column | None = None,
+    days: WindowSpec | None = None,
 ) -> DataFrame:
-    """Put each series' own ranges on its rows, taken over all days or those ``fitted_on``."""
-    series = whole_series(keys)
+    """Put each series' own ranges on its rows, taken over all days or those ``fitted_on``.
+
+    ``days`` narrows what each row sees of its series.
+    """
+    series = days or whole_series(keys)
 
     def counted(value: Column) -> Column:
         return value if fitted_on is None else F.when(fitted_on, value)
@@ -55,7 +61,7 @@ def with_own_ranges(
     )
 
 
-def scaled_vector(values: Mapping[str, Column]) -> Column:
+def scaled_vector(values: Mapping[str, Column] | Column) -> Column:
     """The model features among ``values``, in feature order and scaled by the row's ranges."""
     low, high = F.col("minimum"), F.col("maximum")
     vector = F.array([values[name] for name in MODEL_FEATURES])

@@ -20,12 +20,20 @@ from nightbook.schemas import HOTEL, MODEL_FIELDS, WEIGHT_LISTS, fields
 _SMALLEST_ACTUAL = 2.0**-52
 
 
+def _require_shared(model_versions: DataFrame, versions: Sequence[int]) -> None:
+    if set(HOTEL) & set(model_versions.columns) or len(set(versions)) < len(versions):
+        raise ValueError(
+            "This job needs one shared model per version; forecast_run uses those of single hotels"
+        )
+    if not versions:
+        raise LookupError("There is no stored model version")
+
+
 def latest_network(model_versions: DataFrame) -> Lstm:
     """The shared model with the greatest ``model_version``: a single row, small enough to ship."""
-    row = model_versions.orderBy(F.desc("model_version")).first()
-    if row is None:
-        raise LookupError("There is no stored model version")
-    return Lstm.from_row(row)
+    rows = model_versions.orderBy(F.desc("model_version")).take(2)
+    _require_shared(model_versions, [row.model_version for row in rows])
+    return Lstm.from_row(rows[0])
 
 
 def model_weights(models: DataFrame, keys: Sequence[str] = ("model_version",)) -> DataFrame:
@@ -118,8 +126,7 @@ def compare_models(
     One pass over the samples serves ``versions_per_pass`` versions, whose weights go to the tasks.
     """
     versions = [row.model_version for row in model_versions.select("model_version").collect()]
-    if not versions:
-        raise LookupError("There is no stored model version")
+    _require_shared(model_versions, versions)
     passes = []
     for group in batched(versions, versions_per_pass):
         models = model_versions.filter(F.col("model_version").isin(*group)).collect()

@@ -1,6 +1,8 @@
 """Cutting gap-free feature series into the fixed-length inputs of a model."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +14,21 @@ from nightbook.operators.series import by_day, whole_series
 from nightbook.schemas import HOTEL
 
 SEQUENCE_DAYS = 15
+TEST_SHARE = 0.2
+
+
+def require_valid_split(steps: int, test: float) -> None:
+    """Fail unless sequences of ``steps`` days can be cut and that share of them held out."""
+    if not isinstance(steps, int) or steps < 1:
+        raise ValueError(f"The sequence length must be 1 or more whole days, not {steps}")
+    if not 0 < test < 1:
+        raise ValueError(f"The test share must be strictly between 0 and 1, not {test}")
 
 
 def chronological_split(
     keys: Sequence[str] = HOTEL,
     steps: int = SEQUENCE_DAYS,
-    test: float = 0.2,
+    test: float = TEST_SHARE,
     validation: float = 0.1,
 ) -> Column:
     """Each day's role as a target: ``fit``, then ``validation``, then ``test``, in time order.
@@ -25,6 +36,7 @@ def chronological_split(
     The first ``steps`` days of a series are only ever inputs and get null. The ``test`` share of
     the other days is rounded up, and so is the ``validation`` share of what then remains.
     """
+    require_valid_split(steps, test)
     number = F.row_number().over(by_day(keys)) - steps
     samples = F.count("*").over(whole_series(keys)) - steps
     before_test = samples - F.ceil(samples * exact(test))
@@ -58,20 +70,23 @@ def training_set(
     keys: Sequence[str] = HOTEL,
     scaler: DataFrame | None = None,
     steps: int = SEQUENCE_DAYS,
-    test: float = 0.2,
+    test: float = TEST_SHARE,
     only_test: bool = False,
+    split_steps: int | None = None,
 ) -> DataFrame:
     """The samples of every series, scaled by ``scaler`` or else by the series' own ranges.
 
     Beside ``target_date``, ``split``, ``x`` and ``y``, a sample carries what it takes to assess a
     prediction without another join: its ranges, its ``actual_guests``, and ``baseline_guests``,
     the mean of the series' fitted days. With ``only_test`` the other samples are never built.
+    ``split_steps`` holds out the days that this longer sequence length would, and fits all others.
     """
+    role = F.coalesce(chronological_split(keys, split_steps or steps, test), F.lit("fit"))
     split, guests = F.col("split"), F.col("guests")
     baseline = F.avg(F.when(split == "fit", guests)).over(whole_series(keys))
     days = (
         _with_ranges(features, keys, scaler)
-        .withColumn("split", chronological_split(keys, steps, test))
+        .withColumn("split", F.when(F.row_number().over(by_day(keys)) > steps, role))
         .withColumns({"actual_guests": guests, "baseline_guests": baseline})
     )
     if only_test:
@@ -82,6 +97,25 @@ def training_set(
     return samples.select(*keys, "target_date", "split", "x", "y", *context)
 
 
+@dataclass(frozen=True)
+class Sampling:
+    """How many days a model looks back, and which share of each series is held out to test it."""
+
+    sequence_length: int = SEQUENCE_DAYS
+    test_share: float = TEST_SHARE
+
+    def __post_init__(self) -> None:
+        require_valid_split(self.sequence_length, self.test_share)
+
+    def apply(self, features: DataFrame, keys: Sequence[str] = HOTEL, **options: Any) -> DataFrame:
+        """The ``training_set`` with these settings."""
+        settings = {"steps": self.sequence_length, "test": self.test_share}
+        return training_set(features, keys, **settings, **options)
+
+
+DEFAULT_SAMPLING = Sampling()
+
+
 def latest_sequence(
     features: DataFrame,
     keys: Sequence[str] = HOTEL,
@@ -104,11 +138,16 @@ def latest_sequence(
     )
 
 
-def holdout_scaled_features(features: DataFrame, keys: Sequence[str] = HOTEL) -> DataFrame:
+def holdout_scaled_features(
+    features: DataFrame,
+    keys: Sequence[str] = HOTEL,
+    steps: int = SEQUENCE_DAYS,
+    test: float = TEST_SHARE,
+) -> DataFrame:
     """The features of the test days, scaled with ranges that have not seen those days."""
     is_test = F.col("is_test")
     scaled = (
-        features.withColumn("is_test", chronological_split(keys).eqNullSafe("test"))
+        features.withColumn("is_test", chronological_split(keys, steps, test).eqNullSafe("test"))
         .transform(with_own_ranges, keys, fitted_on=~is_test)
         .filter(is_test)
         .transform(minmax_transform)

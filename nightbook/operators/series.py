@@ -22,11 +22,15 @@ _RESIDUE = 1e-9
 
 @dataclass(frozen=True)
 class Period:
-    """The days to model, both ends included. Those from ``slump_start`` on are the slump."""
+    """The days to model, both ends included.
+
+    Days of the slump are lifted to the level of those before it. Days after it stay as they are.
+    """
 
     start: date = date(2019, 2, 13)
     slump_start: date = date(2020, 4, 1)
     end: date = date(2020, 12, 31)
+    slump_end: date = date(2020, 12, 31)
 
 
 PANDEMIC_PERIOD = Period()
@@ -65,8 +69,9 @@ def clip_series(series: DataFrame, period: Period = PANDEMIC_PERIOD) -> DataFram
 
 
 def _split_at_slump(value: Column, period: Period) -> tuple[Column, Column]:
-    in_slump = F.col("stay_date") >= period.slump_start
-    return F.when(~in_slump, value), F.when(in_slump, value)
+    day = F.col("stay_date")
+    in_slump = day.between(period.slump_start, period.slump_end)
+    return F.when(day < period.slump_start, value), F.when(in_slump, value)
 
 
 def level_shift(
@@ -157,20 +162,27 @@ def round_and_reconcile(series: DataFrame) -> DataFrame:
     return series.withColumns(whole).withColumn("children", F.col("guests") - F.col("adults"))
 
 
-def adjusted_occupancy(
-    bookings: DataFrame, keys: Sequence[str] = HOTEL, period: Period = PANDEMIC_PERIOD
+def adjust_series(
+    days: DataFrame, keys: Sequence[str] = HOTEL, period: Period = PANDEMIC_PERIOD
 ) -> DataFrame:
-    """Gap-free daily headcounts with the slump lifted; one series of all rows without ``keys``."""
+    """Daily occupancy clipped to ``period``, with the slump lifted and the gaps filled."""
     measures = ["guests", "adults"]
     return (
-        daily_occupancy(bookings, keys, measures, period.start, period.end)
-        .transform(level_shift, measures, keys, period)
+        level_shift(days, measures, keys, period)
         .transform(fill_gaps, measures, keys)
         .transform(round_and_reconcile)
         .select(*keys, "stay_date", *HEADCOUNTS)
     )
 
 
+def adjusted_occupancy(
+    bookings: DataFrame, keys: Sequence[str] = HOTEL, period: Period = PANDEMIC_PERIOD
+) -> DataFrame:
+    """Gap-free daily headcounts with the slump lifted; one series of all rows without ``keys``."""
+    days = daily_occupancy(bookings, keys, ["guests", "adults"], period.start, period.end)
+    return adjust_series(days, keys, period)
+
+
 def exploratory_occupancy(
     bookings: DataFrame, keys: Sequence[str] = HOTEL, period: Period = PANDEMIC_PERIOD
 ) -> DataFrame:

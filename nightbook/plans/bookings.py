@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from nightbook.operators import cleaning, quality
-from nightbook.operators.filters import filter_date_range
+from nightbook.operators.filters import Selection
 from nightbook.plans import inputs, stages
-from nightbook.schemas import BOOKING_DATES
+from nightbook.schemas import BOOKING_MONTH
 from nightbook.sources.csv_files import export_csv, scan_csv
 from nightbook.sources.workspace import Workspace
 
@@ -37,7 +37,8 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_bookings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the cleaned bookings with their channel, status and room type labels."""
-    return Workspace(spark, output_dir).write("enrich_bookings", inputs.enriched(spark, data_dir))
+    stored = stages.store_enriched(Workspace(spark, output_dir), inputs.enriched(spark, data_dir))
+    return stored.drop(BOOKING_MONTH)
 
 
 def export_bookings_csv(
@@ -50,9 +51,8 @@ def export_bookings_csv(
     end: date = date(2019, 12, 31),
 ) -> DataFrame:
     """Export the labelled bookings between two midnights as CSV, and return them as read back."""
-    if date_column not in BOOKING_DATES:
-        raise ValueError(f"The date column must be one of {BOOKING_DATES}, not {date_column!r}")
+    selection = Selection(start, end, date_column=date_column)
     enriched = inputs.enriched(spark, data_dir, required=True)
     folder = (Workspace(spark, output_dir).root / "bookings_export").uri
-    export_csv(filter_date_range(enriched, date_column, start, end), folder)
+    export_csv(selection.narrow(enriched), folder)
     return scan_csv(spark, folder, enriched.schema)

@@ -78,14 +78,20 @@ SELECT property_id,
 FROM ({_repaired(_WITH_FILLED_FLAG)})
 GROUP BY ALL"""
 
-ENRICHED_BOOKINGS = f"""
+
+def enriched(bookings: str) -> str:
+    """Cleaned bookings with the columns of their channel, status and room type."""
+    return f"""
 SELECT b.*, channel_code, channel, status_code, status,
     room_type_code, room_type, capacity, room_class
-FROM ({CLEAN_BOOKINGS}) b
+FROM ({bookings}) b
 LEFT JOIN channels c ON b.channel_id IS NOT DISTINCT FROM c.channel_id
 LEFT JOIN statuses s ON b.status_id IS NOT DISTINCT FROM s.status_id
 LEFT JOIN room_types r ON b.room_type_id IS NOT DISTINCT FROM r.room_type_id"""
 
+
+ENRICHED_BOOKINGS = enriched(CLEAN_BOOKINGS)
+
 _LABELS = "channel_code channel status_code status room_type_code room_type room_class".split()
 
 EXPORTED_BOOKINGS = f"""

@@ -7,60 +7,99 @@ from nightbook.operators import features, sequences
 from nightbook.operators.features import DEFAULT_HORIZON
 from nightbook.operators.occupancy import stay_spans
 from nightbook.operators.requests import request_payload
-from nightbook.operators.series import PANDEMIC_PERIOD
+from nightbook.operators.sequences import DEFAULT_SAMPLING, Sampling
+from nightbook.operators.series import PANDEMIC_PERIOD, Period
 from nightbook.plans import inputs, stages
 from nightbook.schemas import HOTEL
 from nightbook.sources.workspace import Workspace
 
 
 def occupancy_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    period: Period = PANDEMIC_PERIOD,
 ) -> DataFrame:
     """Store each hotel's adjusted series with its calendar, cyclic and holiday features."""
-    return stages.store_features(Workspace(spark, output_dir), inputs.hotel_series(spark, data_dir))
+    series = inputs.hotel_series(spark, data_dir, period)
+    return stages.store_features(Workspace(spark, output_dir), series)
 
 
-def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def holiday_calendar(
+    spark: SparkSession, data_dir: str, *, period: Period = PANDEMIC_PERIOD
+) -> DataFrame:
     """The public holidays in the years of the adjusted series and in the year after."""
     # The series begin and end where the stays do, so they need not be built for this.
-    stays = stay_spans(inputs.cleaned(spark, data_dir), PANDEMIC_PERIOD.start, PANDEMIC_PERIOD.end)
+    stays = stay_spans(inputs.cleaned(spark, data_dir), period.start, period.end)
     return features.holiday_calendar(stays, F.col("first_day"), F.date_sub("free_day", 1))
 
 
-def feature_scaler(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feature_scaler(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    period: Period = PANDEMIC_PERIOD,
+) -> DataFrame:
     """Fit and store each hotel's range for the ten model features."""
-    return stages.store_scaler(Workspace(spark, output_dir), inputs.hotel_features(spark, data_dir))
+    days = inputs.hotel_features(spark, data_dir, period)
+    return stages.store_scaler(Workspace(spark, output_dir), days)
 
 
-def training_set(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def training_set(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    period: Period = PANDEMIC_PERIOD,
+    sampling: Sampling = DEFAULT_SAMPLING,
+) -> DataFrame:
     """Scaled 15-day sequences with a next-day target; stores the features and their scaler."""
     workspace = Workspace(spark, output_dir)
-    stored = stages.store_features(workspace, inputs.hotel_series(spark, data_dir))
-    samples = sequences.training_set(stored, scaler=stages.store_scaler(workspace, stored))
+    stored = stages.store_features(workspace, inputs.hotel_series(spark, data_dir, period))
+    samples = sampling.apply(stored, scaler=stages.store_scaler(workspace, stored))
     return samples.select(*HOTEL, "target_date", "split", "x", "y")
 
 
-def holdout_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_scaled_features(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = PANDEMIC_PERIOD,
+    sampling: Sampling = DEFAULT_SAMPLING,
+) -> DataFrame:
     """The test days scaled with ranges fitted on earlier days only, as new data would be."""
-    return sequences.holdout_scaled_features(inputs.hotel_features(spark, data_dir))
+    days = inputs.hotel_features(spark, data_dir, period)
+    return sequences.holdout_scaled_features(
+        days, HOTEL, sampling.sequence_length, sampling.test_share
+    )
 
 
-def weekday_adult_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_adult_share(
+    spark: SparkSession, data_dir: str, *, period: Period = PANDEMIC_PERIOD
+) -> DataFrame:
     """Each hotel's mean share of adults per weekday, by which forecasts are split."""
-    return features.weekday_adult_share(inputs.hotel_series(spark, data_dir))
+    return features.weekday_adult_share(inputs.hotel_series(spark, data_dir, period))
 
 
 def forecast_calendar(
-    spark: SparkSession, data_dir: str, *, horizon: int = DEFAULT_HORIZON
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    horizon: int = DEFAULT_HORIZON,
+    period: Period = PANDEMIC_PERIOD,
 ) -> DataFrame:
     """Each hotel's feature table, extended by the days to be forecast."""
-    days = features.extend_calendar(inputs.hotel_series(spark, data_dir), horizon=horizon)
+    days = features.extend_calendar(inputs.hotel_series(spark, data_dir, period), horizon=horizon)
     return features.add_calendar_features(days)
 
 
-def latest_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_sequence(
+    spark: SparkSession, data_dir: str, *, period: Period = PANDEMIC_PERIOD
+) -> DataFrame:
     """Each hotel's latest full model input, and the JSON request that carries it."""
-    latest = sequences.latest_sequence(inputs.hotel_features(spark, data_dir))
+    latest = sequences.latest_sequence(inputs.hotel_features(spark, data_dir, period))
     return latest.filter(F.size("x") == sequences.SEQUENCE_DAYS).select(
         *HOTEL, "last_date", "x", request_payload(F.col("x")).alias("payload")
     )

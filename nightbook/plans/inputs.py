@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nightbook.functions.lstm import Lstm
 from nightbook.operators import cleaning, joins, scoring, series
 from nightbook.operators.features import add_calendar_features
+from nightbook.operators.series import PANDEMIC_PERIOD, Period
 from nightbook.schemas import HOTEL
 from nightbook.sources.files import Location
 from nightbook.sources.model_store import ModelStore
@@ -41,14 +42,16 @@ def enriched(spark: SparkSession, data_dir: str, required: bool = False) -> Data
     return joins.enrich_bookings(bookings, **read_dimensions(spark, data_dir))
 
 
-def hotel_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotel_series(spark: SparkSession, data_dir: str, period: Period = PANDEMIC_PERIOD) -> DataFrame:
     """Each hotel's adjusted daily series."""
-    return series.adjusted_occupancy(cleaned(spark, data_dir))
+    return series.adjusted_occupancy(cleaned(spark, data_dir), HOTEL, period)
 
 
-def hotel_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotel_features(
+    spark: SparkSession, data_dir: str, period: Period = PANDEMIC_PERIOD
+) -> DataFrame:
     """Each hotel's adjusted daily series with its calendar features."""
-    return add_calendar_features(hotel_series(spark, data_dir))
+    return add_calendar_features(hotel_series(spark, data_dir, period))
 
 
 def model_versions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

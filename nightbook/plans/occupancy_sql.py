@@ -4,7 +4,8 @@ from nightbook.plans.bookings_sql import CLEAN_BOOKINGS, CLEAN_BOOKINGS_EXPLORAT
 from nightbook.schemas import HEADCOUNTS
 
 _IN_PERIOD = "stay_date BETWEEN DATE '2019-02-13' AND DATE '2020-12-31'"
-_IN_SLUMP = "stay_date >= DATE '2020-04-01'"
+_BEFORE_SLUMP = "stay_date < DATE '2020-04-01'"
+_IN_SLUMP = "stay_date BETWEEN DATE '2020-04-01' AND DATE '2020-12-31'"
 
 
 def _nights(bookings: str) -> str:
@@ -21,7 +22,7 @@ def daily(bookings: str, keys: str = "property_id") -> str:
 
 
 def _shifted(name: str, keys: str) -> str:
-    base = f"avg({name}) FILTER (NOT {_IN_SLUMP}) OVER (PARTITION BY {keys})"
+    base = f"avg({name}) FILTER ({_BEFORE_SLUMP}) OVER (PARTITION BY {keys})"
     slump = f"avg({name}) FILTER ({_IN_SLUMP}) OVER (PARTITION BY {keys})"
     return f"{name} + if({_IN_SLUMP}, coalesce({base} - {slump}, 0), 0)"
 
@@ -48,11 +49,12 @@ def _whole(name: str) -> str:
     return f"if({is_half}, 2 * round({name} / 2), round({name}))::BIGINT"
 
 
-def _adjusted(bookings: str, keys: str) -> str:
+def adjusted(bookings: str, keys: str, in_period: str = _IN_PERIOD) -> str:
+    """The lifted, gap-free series of cleaned bookings, over the days that are ``in_period``."""
     observed = f"""
     SELECT {keys}, stay_date,
         {_shifted("guests", keys)} AS guests, {_shifted("adults", keys)} AS adults
-    FROM ({daily(bookings, keys)}) WHERE {_IN_PERIOD}"""
+    FROM ({daily(bookings, keys)}) WHERE {in_period}"""
     return f"""
 SELECT *, guests - adults AS children
 FROM (
@@ -88,12 +90,12 @@ GROUP BY ALL"""
 
 INTERPOLATED_OCCUPANCY = _gap_free(DAILY_OCCUPANCY, "property_id", *HEADCOUNTS)
 
-ADJUSTED_OCCUPANCY = _adjusted(CLEAN_BOOKINGS, "property_id")
+ADJUSTED_OCCUPANCY = adjusted(CLEAN_BOOKINGS, "property_id")
 
 ADJUSTED_OCCUPANCY_TOTAL = f"""
-SELECT * EXCLUDE (everything) FROM ({_adjusted(CLEAN_BOOKINGS, "everything")})"""
+SELECT * EXCLUDE (everything) FROM ({adjusted(CLEAN_BOOKINGS, "everything")})"""
 
-ADJUSTED_OCCUPANCY_BY_CHANNEL = _adjusted(
+ADJUSTED_OCCUPANCY_BY_CHANNEL = adjusted(
     f"SELECT * FROM ({CLEAN_BOOKINGS}) WHERE channel_id IS NOT NULL", "property_id, channel_id"
 )
 
@@ -103,10 +105,10 @@ EXPLORATORY_OCCUPANCY_TOTAL = f"SELECT * EXCLUDE (everything) FROM ({_explorator
 
 LEVEL_SHIFT_REPORT = f"""
 SELECT property_id, measure,
-    (count(*) FILTER (NOT {_IN_SLUMP}))::INT AS base_days,
+    (count(*) FILTER ({_BEFORE_SLUMP}))::INT AS base_days,
     (count(*) FILTER ({_IN_SLUMP}))::INT AS target_days,
     (max(stay_date) - min(stay_date) + 1 - count(*))::INT AS missing_days,
-    sum(value) FILTER (NOT {_IN_SLUMP}) / base_days AS base_mean,
+    sum(value) FILTER ({_BEFORE_SLUMP}) / base_days AS base_mean,
     sum(value) FILTER ({_IN_SLUMP}) / target_days AS target_mean,
     coalesce(base_mean - target_mean, 0) AS shift
 FROM ({DAILY_OCCUPANCY}) UNPIVOT (value FOR measure IN (guests, adults, children))

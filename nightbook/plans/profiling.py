@@ -3,20 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nightbook.operators import cleaning, correlation, frequencies, sampling, sketches
-from nightbook.operators.columns import select_by_kind
 from nightbook.operators.distribution import Distribution, histograms
+from nightbook.operators.frequencies import LISTED_CATEGORIES, category_columns
 from nightbook.operators.profiling import Profile
 from nightbook.plans import inputs
-from nightbook.schemas import BOOKING_MEASURES, CONTINUOUS_MEASURES, RAW_MEASURES, TEXT_COLUMNS
+from nightbook.schemas import BOOKING_MEASURES, CONTINUOUS_MEASURES, RAW_MEASURES
 from nightbook.sources.workspace import Workspace
 
-# How many of the categorical columns get a list of their most frequent values.
-_LISTED_CATEGORIES = 12
-
-
-def _categories(raw: DataFrame) -> list[str]:
-    return [*select_by_kind(raw, suffix="_id").columns, *TEXT_COLUMNS]
-
 
 def _raw_measures(spark: SparkSession, data_dir: str) -> Distribution:
     return Distribution.of(inputs.reservations(spark, data_dir), RAW_MEASURES)
@@ -38,13 +31,13 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, distinct count and most frequent value of every raw id and text column."""
     raw = inputs.reservations(spark, data_dir)
-    return frequencies.describe_categorical(frequencies.value_counts(raw, _categories(raw)))
+    return frequencies.describe_categorical(frequencies.value_counts(raw, category_columns(raw)))
 
 
 def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most frequent values, null included, of the leading categorical columns."""
     raw = inputs.reservations(spark, data_dir)
-    counts = frequencies.value_counts(raw, _categories(raw)[:_LISTED_CATEGORIES])
+    counts = frequencies.value_counts(raw, category_columns(raw)[:LISTED_CATEGORIES])
     return frequencies.top_values(counts)
 
 
@@ -111,7 +104,7 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that hold about 1% of the rows or more in the leading categorical columns."""
     raw = inputs.reservations(spark, data_dir)
-    return sketches.approx_frequent_values(raw, _categories(raw)[:_LISTED_CATEGORIES])
+    return sketches.approx_frequent_values(raw, category_columns(raw)[:LISTED_CATEGORIES])
 
 
 def approx_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from nightbook.operators import cleaning, ordering, quality
 from nightbook.operators.columns import select_columns
 from nightbook.plans import inputs
-from nightbook.schemas import BOOKING_DATES, BOOKING_MEASURES, DATE_COLUMNS, with_twins
+from nightbook.schemas import (
+    BOOKING_DATES,
+    BOOKING_MEASURES,
+    CHANNEL_PAIR,
+    DATE_COLUMNS,
+    with_twins,
+)
 from nightbook.sources.tables import read_dimensions
 
-_CHANNEL_PAIR = ("channel_id", "channel_name")
+
+def _channel_pairs(spark: SparkSession, data_dir: str) -> quality.Pairings:
+    return quality.Pairings(inputs.reservations(spark, data_dir), *CHANNEL_PAIR)
 
 
 def schema_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,18 +56,17 @@ def duplicate_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_name_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pairing of channel id and channel name in the raw rows."""
-    return quality.distinct_mapping(inputs.reservations(spark, data_dir), *_CHANNEL_PAIR)
+    return _channel_pairs(spark, data_dir).distinct_mapping()
 
 
 def channel_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channel ids that carry more than one name, with the rows behind each name."""
-    conflicts = quality.dependency_violations(inputs.reservations(spark, data_dir), *_CHANNEL_PAIR)
-    return conflicts.withColumnRenamed("value_count", "name_count")
+    return _channel_pairs(spark, data_dir).stored().dependency_violations("name_count")
 
 
 def top_channel_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent pairings of channel id and channel name."""
-    return quality.top_pairs(inputs.reservations(spark, data_dir), *_CHANNEL_PAIR)
+    return _channel_pairs(spark, data_dir).top_pairs()
 
 
 def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,10 @@ from nightbook.operators import reports, sketches
 from nightbook.operators.filters import NO_FILTER, Selection
 from nightbook.operators.joins import CANCELLED
 from nightbook.plans import inputs
+from nightbook.schemas import BOOKING_MONTH
+from nightbook.sources.csv_files import export_csv, scan_csv
+from nightbook.sources.parquet import require_non_empty, scan_parquet
+from nightbook.sources.workspace import Workspace
 
 # Completed and cancelled sales of the three main channels in the nine months before the slump.
 MAIN_CHANNELS_BEFORE_SLUMP = Selection(
@@ -127,3 +131,30 @@ def facet_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The limits to offer in the date filters."""
     return reports.date_bounds(inputs.cleaned(spark, data_dir))
+
+
+def serve_reports(
+    spark: SparkSession,
+    enriched_dir: str,
+    report: str,
+    output_dir: str | None = None,
+    *,
+    selection: Selection = NO_FILTER,
+) -> DataFrame:
+    """Write one dashboard report, or the CSV export, from the stored enriched bookings alone.
+
+    ``report`` is the name of the job that gives the same from raw tables. A range of booking dates
+    reads only its months. The result goes under that name and is returned as read back.
+    """
+    offered = [*reports.EXECUTIVE_REPORTS, *reports.OVERALL_REPORTS, "export_bookings_csv"]
+    if report not in offered:
+        raise ValueError(f"The report must be one of {offered}, not {report!r}")
+    enriched = require_non_empty(scan_parquet(spark, str(enriched_dir)), "enriched bookings")
+    workspace = Workspace(spark, output_dir)
+    if build := reports.EXECUTIVE_REPORTS.get(report):
+        return workspace.write(report, build(selection.apply(enriched)))
+    rows = selection.narrow(enriched).drop(BOOKING_MONTH)
+    if build := reports.OVERALL_REPORTS.get(report):
+        return workspace.write(report, build(rows))
+    export_csv(rows, (workspace.root / report).uri)
+    return scan_csv(spark, (workspace.root / report).uri, rows.schema)

@@ -10,19 +10,33 @@ from pyspark.sql import functions as F
 
 from nightbook.cluster import side_by_side
 from nightbook.functions.numbers import sum_or_zero
-from nightbook.operators import cleaning, reports, sampling, series
+from nightbook.operators import cleaning, frequencies, quality, reports, series
+from nightbook.operators.columns import select_columns
+from nightbook.operators.correlation import correlation_matrix
 from nightbook.operators.distribution import Distribution
 from nightbook.operators.filters import NO_FILTER, Selection
 from nightbook.operators.joins import enrich_bookings
 from nightbook.operators.profiling import Profile
 from nightbook.operators.quality import require_readable_dates, row_counts
+from nightbook.operators.sampling import normality_test
+from nightbook.operators.sequences import DEFAULT_SAMPLING, Sampling
 from nightbook.operators.series import PANDEMIC_PERIOD, Period
 from nightbook.operators.training import DEFAULT_TRAINING, Training
-from nightbook.plans import inputs, profiling, quality, stages
-from nightbook.schemas import CONTINUOUS_MEASURES, HOTEL, RAW_MEASURES
+from nightbook.plans import inputs, stages
+from nightbook.schemas import (
+    BOOKING_COLUMNS,
+    BOOKING_MEASURES,
+    CHANNEL_PAIR,
+    CONTINUOUS_MEASURES,
+    FACETS,
+    HOTEL,
+    RAW_MEASURES,
+    with_twins,
+)
 from nightbook.sources.journal import RunJournal
 from nightbook.sources.parquet import require_non_empty
-from nightbook.sources.tables import read_dimensions
+from nightbook.sources.scratch import checkpoint
+from nightbook.sources.tables import read_dimensions, read_table
 from nightbook.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -32,17 +46,17 @@ Step = Callable[[dict[str, DataFrame]], DataFrame]
 
 
 def _data_steps(
-    workspace: Workspace, data_dir: str, period: Period, strict_dates: bool
+    workspace: Workspace, data_dir: str, period: Period, strict_dates: bool, single_line_csv: bool
 ) -> dict[str, Step]:
     """The steps of data preparation, in order. Missing inputs fail here, before any write."""
-    raw = inputs.reservations(workspace.spark, data_dir)
+    raw = read_table(workspace.spark, data_dir, "reservations", single_line_csv)
     dimensions = read_dimensions(workspace.spark, data_dir)
     return {
         "clean_bookings": lambda _: stages.store_cleaned(
             workspace, require_readable_dates(raw) if strict_dates else raw
         ),
-        "enrich_bookings": lambda done: workspace.write(
-            "enrich_bookings", enrich_bookings(done["clean_bookings"], **dimensions)
+        "enrich_bookings": lambda done: stages.store_enriched(
+            workspace, enrich_bookings(done["clean_bookings"], **dimensions)
         ),
         "adjusted_occupancy": lambda done: workspace.write(
             "adjusted_occupancy", series.adjusted_occupancy(done["clean_bookings"], HOTEL, period)
@@ -68,18 +82,18 @@ def _run_once(
 
 
 def _run_modelling(
-    workspace: Workspace, journal: RunJournal, settings: Training
+    workspace: Workspace, journal: RunJournal, sampling: Sampling, settings: Training
 ) -> dict[str, DataFrame]:
     features, store = workspace.read("occupancy_features"), stages.hotel_models(workspace)
     # A version is labelled with its run, so saving it also marks the training as finished.
     if not store.versions() or store.label() != journal.run_id:
         logger.info("Running stage train_forecaster")
         scaler = workspace.read("feature_scaler")
-        stages.train_hotel_models(workspace, features, scaler, settings, label=journal.run_id)
+        stages.train_hotel_models(workspace, features, scaler, sampling, settings, journal.run_id)
     version = store.resolve()
     known = workspace.read("clean_bookings") if workspace.has("clean_bookings") else features
     stages.report_untrained(workspace, known.select(*HOTEL).distinct(), version)
-    evaluate = partial(stages.evaluate_hotel_models, workspace, features, version)
+    evaluate = partial(stages.evaluate_hotel_models, workspace, features, sampling, version)
     errors = _run_once(workspace, journal, "evaluate_forecaster", evaluate)
     return {"train_forecaster": store.load(version), "evaluate_forecaster": errors}
 
@@ -91,7 +105,9 @@ def full_run(
     *,
     part: Literal["all", "data", "modelling"] = "all",
     strict_dates: bool = False,
+    single_line_csv: bool = False,
     period: Period = PANDEMIC_PERIOD,
+    sampling: Sampling = DEFAULT_SAMPLING,
     settings: Training = DEFAULT_TRAINING,
 ) -> DataFrame:
     """From raw reservations to stored tables, a new model version and its test errors.
@@ -103,14 +119,15 @@ def full_run(
     if part not in ("all", "data", "modelling"):
         raise ValueError(f"The part must be 'all', 'data' or 'modelling', not {part!r}")
     workspace = Workspace(spark, output_dir)
-    arguments = (str(data_dir), part, strict_dates, period, settings)
+    arguments = (str(data_dir), part, strict_dates, period, sampling, settings)
     journal = RunJournal(workspace.root / "journal", repr(arguments))
     done: dict[str, DataFrame] = {}
     if part != "modelling":
-        for name, step in _data_steps(workspace, data_dir, period, strict_dates).items():
+        steps = _data_steps(workspace, data_dir, period, strict_dates, single_line_csv)
+        for name, step in steps.items():
             done[name] = _run_once(workspace, journal, name, partial(step, done))
     if part != "data":
-        done |= _run_modelling(workspace, journal, settings)
+        done |= _run_modelling(workspace, journal, sampling, settings)
     journal.close()
     return row_counts(done, "stage")
 
@@ -121,14 +138,17 @@ def prepare_data_run(
     output_dir: str | None = None,
     *,
     strict_dates: bool = False,
+    single_line_csv: bool = False,
     period: Period = PANDEMIC_PERIOD,
 ) -> DataFrame:
     """From the four raw extracts to the cleaned, enriched, daily and feature tables and the scaler.
 
-    Returns the stored rows and guests per table and hotel, for reconciliation.
+    ``single_line_csv`` promises that no field of the reservations holds a line break, which lets
+    many tasks read one large file. Returns the stored rows and guests per table and hotel.
     """
     done: dict[str, DataFrame] = {}
-    steps = _data_steps(Workspace(spark, output_dir), data_dir, period, strict_dates)
+    workspace = Workspace(spark, output_dir)
+    steps = _data_steps(workspace, data_dir, period, strict_dates, single_line_csv)
     for name, step in steps.items():
         done[name] = step(done)
     with_guests = [
@@ -151,68 +171,89 @@ def dashboard_run(
     """Store every table behind the executive and channel pages, and return their row counts.
 
     All reports read one stored state of the enriched bookings, which is rebuilt first unless
-    ``reuse_enriched`` is set. ``selection`` applies to the executive page.
+    ``reuse_enriched`` is set. ``selection`` applies to the executive page. Nine of the eleven
+    reports are derived from two sets of subtotals, so the bookings are scanned four times.
     """
     workspace = Workspace(spark, output_dir)
     if reuse_enriched:
         enriched = workspace.read("enrich_bookings")
     else:
-        enriched = workspace.write("enrich_bookings", inputs.enriched(spark, data_dir))
-    selected = selection.apply(require_non_empty(enriched, "enriched bookings"))
-    pages = {
-        "executive_summary": partial(reports.executive_summary, selected),
-        "bookings_by_date": partial(reports.bookings_by_date, selected),
-        "nights_by_room_type": partial(reports.nights_by_room_type, selected),
-        "revenue_by_room_type": partial(reports.revenue_by, selected, "room_type"),
-        "stay_length_histogram": partial(reports.stay_length_histogram, selected),
-        "guest_composition": partial(reports.guest_composition, selected),
-        "bookings_by_country": partial(reports.bookings_by_country, selected),
-        "channel_summary": partial(reports.channel_summary, enriched),
-        "top_channel_trend": partial(reports.top_channel_trend, enriched),
-        "facet_values": partial(reports.facet_values, enriched),
-        "date_bounds": partial(reports.date_bounds, enriched),
+        enriched = stages.store_enriched(workspace, inputs.enriched(spark, data_dir))
+    marked = enriched.withColumn("is_selected", selection.condition())
+
+    def summed(*by: str) -> DataFrame:
+        return checkpoint(reports.subtotals(marked, "is_selected", *by))
+
+    by_date, by_label = side_by_side(
+        spark,
+        partial(summed, "channel", "booked_on"),
+        partial(summed, *FACETS, "nights", "country_id"),
+    )
+    require_non_empty(by_date, "enriched bookings")
+    sources = {
+        **dict.fromkeys(reports.EXECUTIVE_REPORTS, by_label.filter("is_selected")),
+        "executive_summary": selection.apply(enriched),
+        "bookings_by_date": by_date.filter("is_selected"),
+        "channel_summary": by_date,
+        "top_channel_trend": by_date,
+        "facet_values": by_label,
+        "date_bounds": enriched,
     }
+    builders = reports.EXECUTIVE_REPORTS | reports.OVERALL_REPORTS
+    pages = {name: partial(build, sources[name]) for name, build in builders.items()}
     return row_counts(workspace.write_all(pages), "report")
 
 
+def _repaired_measures(raw: DataFrame) -> DataFrame:
+    """The analyst's repairs. Of the columns that are not measured, only their nulls are kept."""
+    repaired = cleaning.repair_for_exploration(raw)
+    others = [name for name in repaired.columns if name not in BOOKING_COLUMNS + RAW_MEASURES]
+    return repaired.withColumns({name: F.when(F.isnotnull(name), True) for name in others})
+
+
 def exploration_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile and check a raw extract, clean it, profile it again and build its daily series.
 
-    Every result is stored, and no finding stops the run. Returns the row count of each result.
+    Every result is stored, and no finding stops the run. The twenty results share seven scans of
+    the extract. Returns the row count of each result.
     """
     workspace = Workspace(spark, output_dir)
     raw = inputs.reservations(spark, data_dir)
-    cleaning_result = cleaning.clean_bookings_exploratory(raw)
-    raw_measures, cleaned_measures, cleaned = side_by_side(
+    categories = frequencies.category_columns(raw)
+    raw_measures, category_counts, pairs, checks, repaired = side_by_side(
         spark,
         partial(Distribution.of, raw, RAW_MEASURES),
-        partial(Distribution.of, cleaning.explored_bookings(raw), CONTINUOUS_MEASURES),
-        partial(workspace.write, "clean_bookings_exploratory", cleaning_result),
+        lambda: checkpoint(frequencies.value_counts(raw, categories)),
+        lambda: quality.Pairings(raw, *CHANNEL_PAIR).stored(),
+        partial(quality.structure_checks, raw),
+        lambda: Workspace(spark).write("repaired", _repaired_measures(raw)),
     )
-    workspace.write("box_outliers", raw_measures.outlier_values())
-
-    standalone = [
-        profiling.describe_categorical,
-        profiling.correlation_matrix,
-        profiling.top_values,
-        quality.duplicate_row_count,
-        quality.completeness,
-        quality.schema_summary,
-        quality.date_ranges,
-        quality.channel_name_mapping,
-        quality.channel_name_conflicts,
-        quality.top_channel_pairs,
-        quality.rule_violations,
-        quality.negative_counts,
-    ]
+    explored = cleaning.clamp_negative(repaired)
+    cleaned_measures, cleaned, _ = side_by_side(
+        spark,
+        partial(Distribution.of, explored, CONTINUOUS_MEASURES),
+        partial(workspace.write, "clean_bookings_exploratory", select_columns(explored)),
+        lambda: workspace.write("box_outliers", raw_measures.outlier_values()),
+    )
+    signed = with_twins(*BOOKING_MEASURES)
+    is_listed = F.col("column_name").isin(categories[: frequencies.LISTED_CATEGORIES])
     results = {
         "profile_table": lambda: Profile(cleaned).table(),
-        **{query.__name__: partial(query, spark, data_dir) for query in standalone},
+        "correlation_matrix": partial(correlation_matrix, raw, RAW_MEASURES),
+        "duplicate_row_count": partial(quality.duplicate_row_count, raw),
+        **{name: partial(checks.get, name) for name in checks},
+        "describe_categorical": partial(frequencies.describe_categorical, category_counts),
+        "top_values": partial(frequencies.top_values, category_counts.filter(is_listed)),
+        "channel_name_mapping": pairs.distinct_mapping,
+        "channel_name_conflicts": partial(pairs.dependency_violations, "name_count"),
+        "top_channel_pairs": pairs.top_pairs,
         "describe_numeric": raw_measures.describe_numeric,
         "box_stats": raw_measures.box_stats,
+        "negative_counts": partial(quality.negative_counts, repaired, signed),
+        "completeness": partial(quality.completeness, explored),
         "moment_summary": cleaned_measures.moment_summary,
         "iqr_outliers": cleaned_measures.iqr_outliers,
-        "normality_test": partial(sampling.normality_test, cleaned_measures),
+        "normality_test": partial(normality_test, cleaned_measures),
         "exploratory_occupancy": partial(series.exploratory_occupancy, cleaned),
     }
     stored = workspace.write_all(results)

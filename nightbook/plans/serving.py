@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from nightbook.operators import requests, scoring
 from nightbook.operators.features import add_calendar_features
-from nightbook.operators.sequences import training_set
-from nightbook.operators.series import spread_series
+from nightbook.operators.sequences import TEST_SHARE, training_set
+from nightbook.operators.series import PANDEMIC_PERIOD, Period, spread_series
 from nightbook.plans import inputs
 from nightbook.schemas import HOTEL
 from nightbook.sources.model_store import ModelStore
@@ -17,9 +17,11 @@ from nightbook.sources.tables import read_table
 from nightbook.sources.workspace import Workspace
 
 
-def _hotel_samples(spark: SparkSession, data_dir: str, only_test: bool = False) -> DataFrame:
-    spread = spread_series(inputs.hotel_series(spark, data_dir), HOTEL)
-    return training_set(add_calendar_features(spread), only_test=only_test)
+def _hotel_samples(
+    spark: SparkSession, data_dir: str, period: Period, test_share: float, only_test: bool = False
+) -> DataFrame:
+    spread = spread_series(inputs.hotel_series(spark, data_dir, period), HOTEL)
+    return training_set(add_calendar_features(spread), test=test_share, only_test=only_test)
 
 
 def model_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,27 +54,43 @@ def score_requests(
 
 
 def score_sequences(
-    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    period: Period = PANDEMIC_PERIOD,
+    test_share: float = TEST_SHARE,
 ) -> DataFrame:
     """The latest model's one-day-ahead prediction for every past day of every hotel."""
     network = inputs.latest_network(spark, data_dir, model_dir)
-    scored = scoring.score_sequences(_hotel_samples(spark, data_dir), network)
+    scored = scoring.score_sequences(_hotel_samples(spark, data_dir, period, test_share), network)
     predictions = ["scaled_prediction", "predicted_guests", "actual_guests"]
     return scored.select(*HOTEL, "target_date", "split", *predictions)
 
 
 def forecast_errors(
-    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    period: Period = PANDEMIC_PERIOD,
+    test_share: float = TEST_SHARE,
 ) -> DataFrame:
     """The latest model's MAE, RMSE and MAPE on each hotel's test days."""
     network = inputs.latest_network(spark, data_dir, model_dir)
-    scored = scoring.score_sequences(_hotel_samples(spark, data_dir, only_test=True), network)
-    return scoring.forecast_errors(scored).drop("baseline_mae")
+    samples = _hotel_samples(spark, data_dir, period, test_share, only_test=True)
+    return scoring.forecast_errors(scoring.score_sequences(samples, network)).drop("baseline_mae")
 
 
 def compare_model_versions(
-    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    period: Period = PANDEMIC_PERIOD,
+    test_share: float = TEST_SHARE,
 ) -> DataFrame:
     """All stored model versions, ranked by their error on the same test days."""
     versions = inputs.model_versions(spark, data_dir, model_dir)
-    return scoring.compare_models(_hotel_samples(spark, data_dir, only_test=True), versions)
+    samples = _hotel_samples(spark, data_dir, period, test_share, only_test=True)
+    return scoring.compare_models(samples, versions)

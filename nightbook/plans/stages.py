@@ -5,12 +5,15 @@ import logging
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from nightbook.operators import cleaning, forecasting, scoring, sequences, series
+from nightbook.operators import cleaning, forecasting, scoring, series
 from nightbook.operators.features import add_calendar_features
 from nightbook.operators.scaling import minmax_fit
+from nightbook.operators.sequences import Sampling
+from nightbook.operators.series import Period
 from nightbook.operators.training import Training, train_forecaster
-from nightbook.schemas import HOTEL
+from nightbook.schemas import BOOKING_MONTH, HOTEL
 from nightbook.sources.model_store import ModelStore
+from nightbook.sources.scratch import checkpoint
 from nightbook.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -29,14 +32,21 @@ def store_cleaned(workspace: Workspace, raw: DataFrame) -> DataFrame:
     return stored
 
 
+def store_enriched(workspace: Workspace, enriched: DataFrame) -> DataFrame:
+    """Store the labelled bookings by month of booking, so that a date range reads only its own."""
+    dated = enriched.withColumn(BOOKING_MONTH, F.trunc(F.to_date("booked_on"), "month"))
+    by_month = dated.hint("rebalance", BOOKING_MONTH)
+    return workspace.write("enrich_bookings", by_month, [BOOKING_MONTH])
+
+
 def store_features(workspace: Workspace, hotel_series: DataFrame) -> DataFrame:
     """Store the hotels' series with their calendar features, unscaled."""
     return workspace.write("occupancy_features", add_calendar_features(hotel_series))
 
 
-def store_total_features(workspace: Workspace, bookings: DataFrame) -> DataFrame:
+def store_total_features(workspace: Workspace, bookings: DataFrame, period: Period) -> DataFrame:
     """Store the features of the one series of all hotels, under the key ``ALL_HOTELS``."""
-    total = series.adjusted_occupancy(bookings, keys=())
+    total = series.adjusted_occupancy(bookings, (), period)
     keyed = total.select(F.lit("all_hotels").alias(*ALL_HOTELS), "*")
     return workspace.write("total_features", add_calendar_features(keyed))
 
@@ -54,6 +64,17 @@ def store_findings(workspace: Workspace, name: str, findings: DataFrame, what: s
         logger.warning("%d %s, see %s", count, what, workspace.root / name)
 
 
+def add_findings(workspace: Workspace, name: str, findings: DataFrame, what: str) -> None:
+    """Like ``store_findings``, but keep those of earlier runs and add only new rows."""
+    if not workspace.has(name):
+        store_findings(workspace, name, findings, what)
+        return
+    new = checkpoint(findings.subtract(workspace.read(name)))
+    if count := new.count():
+        new.write.parquet((workspace.root / name).uri, mode="append")
+        logger.warning("%d more %s, see %s", count, what, workspace.root / name)
+
+
 def report_blocked(workspace: Workspace, seeds: DataFrame, wanted: DataFrame) -> None:
     """Store which of the ``wanted`` series cannot be forecast."""
     blocked = forecasting.blocked_series(seeds, wanted)
@@ -69,11 +90,12 @@ def train_hotel_models(
     workspace: Workspace,
     features: DataFrame,
     scaler: DataFrame,
+    sampling: Sampling,
     training: Training,
     label: str | None = None,
 ) -> int:
     """Train a model per hotel, save them with their scaler and return the new version."""
-    models = train_forecaster(sequences.training_set(features, scaler=scaler), HOTEL, training)
+    models = train_forecaster(sampling.apply(features, scaler=scaler), HOTEL, training)
     return hotel_models(workspace).save(models, scaler, label=label)
 
 
@@ -83,16 +105,40 @@ def report_untrained(workspace: Workspace, hotels: DataFrame, version: int) -> N
     store_findings(workspace, "not_trained", untrained, "hotels have too little history to train")
 
 
-def evaluate_hotel_models(workspace: Workspace, features: DataFrame, version: int) -> DataFrame:
+def evaluate_hotel_models(
+    workspace: Workspace, features: DataFrame, sampling: Sampling, version: int
+) -> DataFrame:
     """Store and log the test errors of a saved version, using the scaler saved with it."""
     store = hotel_models(workspace)
-    samples = sequences.training_set(features, scaler=store.load_scaler(version), only_test=True)
+    samples = sampling.apply(features, scaler=store.load_scaler(version), only_test=True)
     scored = scoring.score_with_own_models(samples, store.load(version))
     errors = workspace.write("evaluate_forecaster", scoring.forecast_errors(scored))
     log_errors(errors, version)
     return errors
 
 
+def known_hotels(workspace: Workspace) -> DataFrame:
+    """The hotels that have stored features, and those that the last training had to leave out."""
+    hotels = workspace.read("occupancy_features").select(*HOTEL)
+    if workspace.has("not_trained"):
+        hotels = hotels.union(workspace.read("not_trained"))
+    return hotels.distinct()
+
+
+def forecast_with_hotel_models(
+    workspace: Workspace, version: int | None, horizon: int
+) -> DataFrame:
+    """Forecast from the stored features with a saved version, and report who cannot be forecast."""
+    store = hotel_models(workspace)
+    version = store.resolve(version)
+    models, features = store.load(version), workspace.read("occupancy_features")
+    longest = models.agg(F.max("sequence_length")).first()[0] or 1
+    seeds = forecasting.forecast_seeds(features, HOTEL, store.load_scaler(version), longest)
+    seeds = checkpoint(forecasting.with_own_models(seeds, models))
+    report_blocked(workspace, seeds, known_hotels(workspace))
+    return forecasting.recursive_forecast(seeds, horizon=horizon)
+
+
 def log_errors(errors: DataFrame, version: int) -> None:
     """Log a model version's errors over all of its test samples."""
     pooled = scoring.pooled_errors(errors).first()

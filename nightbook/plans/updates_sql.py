@@ -1,7 +1,7 @@
 """Loading and merging later extracts, restated in DuckDB SQL as a full recomputation."""
 
-from nightbook.plans.bookings_sql import cleaned, with_parsed
-from nightbook.plans.occupancy_sql import daily
+from nightbook.plans.bookings_sql import cleaned, enriched, with_parsed
+from nightbook.plans.occupancy_sql import adjusted, daily
 from nightbook.schemas import CLEANING_INPUTS, EXTRACT_RECORD
 
 _FIELD = '("(?:[^"]|"")*"|[^",][^,]*|)'
@@ -58,7 +58,15 @@ QUALIFY row_number() OVER (
 
 MERGED_BOOKINGS = _winners(_ALL_VERSIONS)
 
-MERGED_OCCUPANCY = daily(cleaned(f"({MERGED_BOOKINGS})"))
+_MERGED_AND_CLEANED = cleaned(f"({MERGED_BOOKINGS})")
+
+MERGED_ENRICHED_BOOKINGS = enriched(_MERGED_AND_CLEANED)
+
+MERGED_OCCUPANCY = daily(_MERGED_AND_CLEANED)
+
+MERGED_ADJUSTED_OCCUPANCY = adjusted(
+    _MERGED_AND_CLEANED, "property_id", "stay_date BETWEEN DATE '2019-02-13' AND DATE '2021-02-28'"
+)
 
 OCCUPANCY_CHANGES = f"""
 SELECT property_id, stay_date,

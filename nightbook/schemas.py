@@ -64,7 +64,10 @@ PERSONAL_COLUMNS = ("guest_email", "guest_name")
 BOOKING_MEASURES = (*HEADCOUNTS, "nights", "rooms", "amount")
 RAW_MEASURES = with_twins(*BOOKING_MEASURES, "guest_slots")
 CONTINUOUS_MEASURES = with_twins(*HEADCOUNTS, "nights", "amount")
+CHANNEL_PAIR = ("channel_id", "channel_name")
 FACETS = ("channel", "status", "room_type")
+# The first day of the month of ``booked_on``, by which enriched bookings are stored.
+BOOKING_MONTH = "booking_month"
 
 _BOOKING_FIELDS = [
     *fields(LongType(), "booking_id", "property_id"),
@@ -134,6 +137,8 @@ MODEL_FIELDS = (
     + fields(ArrayType(DoubleType()), *WEIGHT_LISTS)
     + fields(DoubleType(), "output_bias")
 )
+# A model of one series also says how many days it looks back.
+SERIES_MODEL_FIELDS = MODEL_FIELDS + fields(IntegerType(), "sequence_length")
 MODEL_VERSIONS = StructType(
     fields(LongType(), "model_version") + fields(TimestampNTZType(), "saved_at") + MODEL_FIELDS
 )

@@ -37,6 +37,9 @@ def replacing_writer(df: DataFrame, uri: str) -> DataFrameWriter:
 def write_parquet(df: DataFrame, uri: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``df`` in place of the earlier table at ``uri`` and return it as read back."""
     replacing_writer(df, uri).parquet(uri, partitionBy=list(partition_by) or None)
+    if partition_by and Location(df.sparkSession, uri).holds_only("[_.]*"):
+        # Without rows there is no partition, and so no file from which to learn the columns.
+        replacing_writer(df.limit(0), uri).parquet(uri)
     return scan_parquet(df.sparkSession, uri, df.schema)
 
 

@@ -100,7 +100,8 @@ def forecast(model: Record, series: Sequence[Record], horizon: int) -> list[Reco
     for day in days:
         if day["guests"]:
             ratios.setdefault(day["stay_date"].weekday(), []).append(day["adults"] / day["guests"])
-    if len(days) < 15 or len(ratios) < 7:
+    steps = model.get("sequence_length", 15)
+    if len(days) < steps or len(ratios) < 7:
         return []
 
     table = np.array([features(day) for day in days], dtype=float)
@@ -109,7 +110,7 @@ def forecast(model: Record, series: Sequence[Record], horizon: int) -> list[Reco
     history, result = list((table - low) / span), []
     for step in range(1, horizon + 1):
         when = days[-1]["stay_date"] + timedelta(days=step)
-        scaled = lstm_output(model, history[-15:])
+        scaled = lstm_output(model, history[-steps:])
         guests = float(scaled * (high[0] - low[0]) + low[0])
         adults = guests * fmean(ratios[when.weekday()])
         people = {"guests": guests, "adults": adults, "children": guests - adults}

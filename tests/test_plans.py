@@ -1,13 +1,25 @@
 """The physical plans keep the properties that let them scale."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nightbook.operators import joins, series
 from nightbook.operators.filters import Selection
-from nightbook.plans import features, inputs, occupancy, profiling, quality, reports, serving
+from nightbook.plans import (
+    features,
+    inputs,
+    occupancy,
+    profiling,
+    quality,
+    reports,
+    runs,
+    serving,
+    stages,
+)
 from nightbook.sources.workspace import Workspace
 from tests.support import settings
 
@@ -89,6 +101,32 @@ def test_requests_are_parsed_once_and_not_shuffled(spark, small_dir):
 
 
 def test_a_selection_reaches_the_scan_of_the_stored_table(spark, small_dir):
-    stored = Workspace(spark).write("enriched", inputs.enriched(spark, small_dir))
-    selected = Selection(channels=["MAYORISTA"]).apply(stored)
-    assert re.search(r"PushedFilters: .*EqualTo\(channel,MAYORISTA\)", plan_of(selected))
+    stored = stages.store_enriched(Workspace(spark), inputs.enriched(spark, small_dir))
+    plan = plan_of(Selection(date(2019, 10, 15), date(2020, 1, 5), ["MAYORISTA"]).apply(stored))
+    assert re.search(r"PushedFilters: .*EqualTo\(channel,MAYORISTA\)", plan)
+    assert re.search(r"PartitionFilters: \[[^]]*>= 2019-10-01[^]]*<= 2020-01-05", plan)
+
+
+def test_sketches_keep_the_splits_of_their_scan(spark, small_dir):
+    assert "Coalesce" not in plan_of(profiling.approx_distinct_counts(spark, small_dir))
+
+
+@pytest.mark.parametrize(
+    ("run", "module", "reader", "most"),
+    [
+        (runs.dashboard_run, stages, "store_enriched", 4),
+        (runs.exploration_run, inputs, "reservations", 7),
+    ],
+)
+def test_runs_share_their_scans(spark, small_dir, monkeypatch, run, module, reader, most):
+    read, rows_read, sizes = getattr(module, reader), spark.sparkContext.accumulator(0), []
+    tally = F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()
+
+    def counted(*arguments):
+        table = read(*arguments)
+        sizes.append(table.count())
+        return table.filter(tally())
+
+    monkeypatch.setattr(module, reader, counted)
+    run(spark, small_dir)
+    assert sizes[0] <= rows_read.value <= most * sizes[0]

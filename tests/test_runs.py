@@ -1,11 +1,22 @@
 from datetime import date
+from functools import partial
 
 import pytest
 
 from nightbook import cli
 from nightbook.operators.filters import Selection
+from nightbook.operators.reports import EXECUTIVE_REPORTS, OVERALL_REPORTS
 from nightbook.operators.training import Training
-from nightbook.plans import bookings_sql, features_sql, reports, reports_sql, runs, runs_sql, stages
+from nightbook.plans import (
+    bookings,
+    bookings_sql,
+    features_sql,
+    reports,
+    reports_sql,
+    runs,
+    runs_sql,
+    stages,
+)
 from nightbook.sources.csv_files import export_csv
 from nightbook.sources.tables import DIMENSIONS, read_table
 from nightbook.sources.workspace import Workspace
@@ -107,7 +118,25 @@ def test_dashboard_stores_every_report_and_takes_a_selection(spark, awkward_dir,
     assert_same(stored.read("facet_values"), run_sql(awkward_dir, reports_sql.FACET_VALUES))
 
 
-def test_dashboard_needs_bookings(spark, empty_dir):
+def test_single_reports_and_the_export_come_from_the_stored_table(spark, awkward_dir, tmp_path):
+    bookings.enrich_bookings(spark, awkward_dir, tmp_path)
+    serve = partial(reports.serve_reports, spark, tmp_path / "enrich_bookings")
+    for name in EXECUTIVE_REPORTS | OVERALL_REPORTS:
+        assert_same(serve(name), run_sql(awkward_dir, getattr(reports_sql, name.upper())))
+    summary = serve("executive_summary", selection=reports.MAIN_CHANNELS_BEFORE_SLUMP)
+    assert_same(summary, run_sql(awkward_dir, reports_sql.EXECUTIVE_SUMMARY_FILTERED))
+    arrivals = Selection(date(2019, 7, 1), date(2019, 12, 31), date_column="arrival")
+    export = serve("export_bookings_csv", tmp_path / "out", selection=arrivals)
+    assert_same(export, run_sql(awkward_dir, bookings_sql.EXPORTED_BOOKINGS))
+    assert [path.name for path in (tmp_path / "out").iterdir()] == ["export_bookings_csv"]
+    with pytest.raises(ValueError, match="The report must be one of"):
+        serve("enrich_bookings")
+
+
+def test_dashboard_and_single_reports_need_bookings(spark, empty_dir, tmp_path):
+    bookings.enrich_bookings(spark, empty_dir, tmp_path)
+    with pytest.raises(ValueError, match="is empty"):
+        reports.serve_reports(spark, tmp_path / "enrich_bookings", "facet_values")
     with pytest.raises(ValueError, match="is empty"):
         runs.dashboard_run(spark, empty_dir)
 
