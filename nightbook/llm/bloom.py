@@ -32,12 +32,16 @@ class BlockedBloomFilter:
 
     def split(self, df: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
         """The rows whose key may have been added, and the others. Neither is shuffled."""
-        hashed, block, lanes = (unused_name(df, stem) for stem in ("hash", "block", "lanes"))
-        probed = df.withColumn(hashed, F.xxhash64(key)).withColumn(block, self._block(F.col(hashed)))
-        probed = probed.join(F.broadcast(self._blocks.toDF(block, lanes)), block, "left")
-        are_set = [F.col(lanes)[n].bitwiseAND(bit) != 0 for n, bit in enumerate(_bits(F.col(hashed)))]
-        is_possible = F.coalesce(reduce(operator.and_, are_set), F.lit(False))
-        return tuple(probed.filter(side).drop(hashed, block, lanes) for side in (is_possible, ~is_possible))
+        hashed, block, lanes = added = [unused_name(df, n) for n in ("hash", "block", "lanes")]
+        probed = (
+            df.withColumn(hashed, F.xxhash64(key))
+            .withColumn(block, self._block(F.col(hashed)))
+            .join(F.broadcast(self._blocks.toDF(block, lanes)), block, "left")
+        )
+        bits = enumerate(_bits(F.col(hashed)))
+        are_set = reduce(operator.and_, [F.col(lanes)[n].bitwiseAND(bit) != 0 for n, bit in bits])
+        is_possible = F.coalesce(are_set, F.lit(False))
+        return probed.filter(is_possible).drop(*added), probed.filter(~is_possible).drop(*added)
 
     def _block(self, hashed: Column) -> Column:
         return F.pmod(F.xxhash64(hashed), F.lit(self.n_blocks))

@@ -14,8 +14,8 @@ from nightbook.llm.frames import attach, stored, unused_name, with_fields
 class Contamination:
     """What counts as a quotation, and how much of it contaminates a document.
 
-    A phrase is any ``window`` consecutive words of an item, or all of a shorter item. With ``slop``,
-    each word of a phrase may be that far from where its rarest word puts it.
+    A phrase is any ``window`` consecutive words of an item, or all of a shorter item. With
+    ``slop``, each word of a phrase may be that far from where its rarest word puts it.
     """
 
     window: int = 13
@@ -38,10 +38,11 @@ def find_contamination(
 
     Null and empty texts have no words and match nothing. Each row is judged on its own text,
     whatever its id. Repeated items count once; an item without an id contaminates, but is not
-    among the ``item_ids``.
+    among the ``item_ids``. An empty benchmark contaminates nothing, and no rows give no rows.
     """
     name = unused_name(docs, "candidates")
-    suspects = attach(docs, _candidates(docs, benchmark, rule, index, name), phrase_index.document_number())
+    candidates = _candidates(docs, benchmark, rule, index).toDF("key", name)
+    suspects = attach(docs, candidates, phrase_index.document_number())
     return with_fields(suspects, _findings(F.col(name), rule)).drop(name)
 
 
@@ -55,12 +56,12 @@ def drop_contaminated(
 
 
 def _candidates(
-    docs: DataFrame, benchmark: DataFrame, rule: Contamination, index: DataFrame | None, name: str
+    docs: DataFrame, benchmark: DataFrame, rule: Contamination, index: DataFrame | None
 ) -> DataFrame:
     """For each document ``key``, an array of the phrases that may start somewhere in it."""
     items = benchmark.select("item_id", phrase_index.words_of(F.col("text")).alias("words"))
     firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - rule.window + 1, F.lit(1)))
-    windows = let(F.col("words"), lambda words: F.transform(firsts, lambda n: F.slice(words, n, rule.window)))
+    windows = F.transform(firsts, lambda first: F.slice("words", first, rule.window))
     quotes = items.select("item_id", F.explode(windows).alias("words")).filter(F.size("words") > 0)
     quotes = stored(quotes.distinct().withColumn("phrase", F.xxhash64("words")))
     phrases = quotes.select("phrase", "words").distinct()
@@ -70,7 +71,7 @@ def _candidates(
     starts = phrase_index.candidate_starts(index, phrases, rule.slop).distinct()
     candidate = F.struct("start", "words", "item_id")
     by_document = starts.join(quotes, "phrase").groupBy(F.col("document").alias("key"))
-    return by_document.agg(F.collect_list(candidate).alias(name))
+    return by_document.agg(F.collect_list(candidate))
 
 
 def _findings(candidates: Column, rule: Contamination) -> Column:
@@ -94,7 +95,8 @@ def _findings(candidates: Column, rule: Contamination) -> Column:
 def _summary(matches: Column, n_words: Column, rule: Contamination) -> Column:
     def cover(so_far: Column, match: Column) -> Column:
         end = F.greatest(so_far.end, F.least(match.start + match.length, n_words))
-        return F.struct((so_far.n + end - F.greatest(so_far.end, match.start)).alias("n"), end.alias("end"))
+        added = end - F.greatest(so_far.end, match.start)
+        return F.struct((so_far.n + added).alias("n"), end.alias("end"))
 
     def describe(n_hit: Column) -> Column:
         return F.struct(

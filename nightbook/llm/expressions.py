@@ -45,7 +45,7 @@ def totals_before(numbers: Column) -> Column:
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """``text`` with ``[KIND]`` in place of each span; overlapping ones go as one, named by the first.
+    """``text`` with ``[KIND]`` in place of each span; the first of overlapping ones names them.
 
     ``spans`` holds structs of ``kind``, ``start`` and ``end`` in code points, ordered by start.
     """

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from nightbook.sources.parquet import scan_parquet
 from nightbook.sources.scratch import scratch_folder
 
+KEY_FIELD = "key struct<doc_id: long, digest: long>"
+
 
 def stored(df: DataFrame) -> DataFrame:
     """Compute ``df`` now, as a table in the shared scratch folder that outlives any executor."""

@@ -138,7 +138,9 @@ def packed_pieces(
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
-def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, every: int = 50) -> DataFrame:
+def nearest_embeddings(
+    spark: SparkSession, data_dir: str, k: int = 5, every: int = 50
+) -> DataFrame:
     """The ``k`` best other rows by quantised inner product, for the ids divisible by ``every``."""
     embeddings = read_table(spark, data_dir, "embeddings")
     vectors = embeddings.select("vec_id", top_k.quantize(F.col("embedding")).alias("vector"))
@@ -150,7 +152,8 @@ def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     def as_text(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        labels = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(labels, ",")
 
     return found.select(
         "doc_id",

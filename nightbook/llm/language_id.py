@@ -68,7 +68,7 @@ def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
     Only ``text`` is read, and every row is judged on its own. All languages are equally likely
     beforehand, and a tie goes to the first by name. A text that is null or has no letter is ``und``
-    with score 0 and null bits, as is every text if no language was learned.
+    with score 0 and null bits, as is every text if no language was learned. No rows give no rows.
     """
     return with_fields(docs, _judgement(docs.sparkSession, models))
 

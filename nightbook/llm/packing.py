@@ -20,6 +20,10 @@ from nightbook.llm import arrays
 from nightbook.llm.frames import stored, with_total_before
 from nightbook.llm.tokenizing import TokenEncoder
 
+_PLANNED = "run long, row long, start long, length long, sequence long, offset long"
+_PIECES = """doc_id long, start long, length long, ids binary, doc_tokens long,
+    sequence_id long, offset long"""
+
 
 @dataclass(frozen=True)
 class Packing:
@@ -47,7 +51,8 @@ def pack_documents(
     order gives the documents in ascending id order, however the input is partitioned.
 
     A null or empty text is just the end id. Every row is packed, repeated ones too; rows with equal
-    ids are ordered by a hash of their text, and those without an id come last.
+    ids are ordered by a hash of their text, and those without an id come last. Other columns are
+    ignored, and an empty table has no pieces.
     """
     tokens = stored(encoder.encode(docs, end_id).withColumn("row", F.monotonically_increasing_id()))
     order = [F.asc_nulls_last("doc_id"), F.col("digest"), F.col("row")]
@@ -61,22 +66,22 @@ def pack_documents(
         outlines.join(places.select("row", "n_tokens", "place"), "row")
         .withColumn("run", F.expr(f"place div {packing.run_tokens:d}"))
         .groupBy("run")
-        .applyInArrow(plan, "run long, row long, start long, length long, sequence long, offset long")
+        .applyInArrow(plan, _PLANNED)
     )
     per_run = pieces.groupBy("run").agg((F.max("sequence") + 1).alias("n_sequences"))
-    numbered = pieces.join(with_total_before(per_run, [F.col("run")], "n_sequences", "first"), "run")
+    firsts = with_total_before(per_run, [F.col("run")], "n_sequences", "first")
+    numbered = pieces.join(firsts, "run")
     piece = F.struct("start", "length", F.expr("first + sequence AS sequence_id"), "offset")
     by_document = numbered.groupBy("row").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_cut(batch, encoder.dtype) for batch in arrays.small_batches(batches, "ids"))
 
-    schema = "doc_id long, start long, length long, ids binary, doc_tokens long"
-    return tokens.join(by_document, "row").mapInArrow(cut, f"{schema}, sequence_id long, offset long")
+    return tokens.join(by_document, "row").mapInArrow(cut, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, length: int, pad_id: int) -> DataFrame:
-    """``sequence_id``, ``n_tokens``, the ``offsets`` of its pieces, and ``ids`` padded to ``length``.
+    """``sequence_id``, ``n_tokens``, its pieces' ``offsets`` and ``ids`` padded to ``length``.
 
     A sequence whose length is a power of two needs no padding to be batched, and gets none.
     """

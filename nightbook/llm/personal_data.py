@@ -7,7 +7,6 @@ their own shape. Confidence then flows back and forth over that graph, in the ma
 trusted pattern. Everything here is a built-in Spark expression.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -69,7 +68,7 @@ def find_personal_data(
 def redact_personal_data(
     docs: DataFrame, known: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()
 ) -> DataFrame:
-    """``docs`` with ``[EMAIL]``, ``[PHONE]`` and so on in place of ``find_personal_data``'s spans."""
+    """``docs`` with labels such as ``[EMAIL]`` in place of ``find_personal_data``'s spans."""
     name = unused_name(docs, "spans")
     found = find_personal_data(docs, known, bootstrap, name)
     return found.withColumn("text", redact(F.col("text"), F.col(name))).drop(name)
@@ -170,8 +169,8 @@ def _mentions(text: Column) -> Column:
     ]
 
     def is_valid(match: Column) -> Column:
-        tests = [F.when(match.kind == kind, test(match.value)) for kind, (_, test) in _FORMS.items()]
-        return F.coalesce(*tests)
+        tests = {kind: test(match.value) for kind, (_, test) in _FORMS.items()}
+        return F.coalesce(*[F.when(match.kind == kind, passes) for kind, passes in tests.items()])
 
     valid = F.filter(F.flatten(F.transform(F.array(*searches), _located)), is_valid)
     return let(F.sort_array(valid), _without_overlapping_candidates)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightbook.llm.expressions import ascii_lower
-from nightbook.llm.frames import row_key, stored
+from nightbook.llm.frames import reshuffled, row_key, stored
 
 # Anything but ASCII controls, spaces, punctuation and capitals.
 _WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
@@ -22,7 +22,7 @@ def words_of(text: Column) -> Column:
 
 
 def document_number() -> Column:
-    """What postings call a document. A clash can only add candidates, which the text then refutes."""
+    """What postings call a document. A clash only adds candidates, which the text refutes."""
     return F.xxhash64(row_key())
 
 
@@ -39,7 +39,9 @@ def positional_index(docs: DataFrame, phrases: DataFrame | None = None) -> DataF
     return postings.join(_lookup(_terms(phrases).select("term").distinct()), "term", "left_semi")
 
 
-def candidate_starts(index: DataFrame, phrases: DataFrame, slop: int = 0, probes: int = 3) -> DataFrame:
+def candidate_starts(
+    index: DataFrame, phrases: DataFrame, slop: int = 0, probes: int = 3
+) -> DataFrame:
     """``document``, ``start`` and ``phrase`` wherever a phrase's rarest terms line up.
 
     ``phrases`` has a unique ``phrase`` and its ``words``. Subtracting a term's offset in the phrase
@@ -47,7 +49,8 @@ def candidate_starts(index: DataFrame, phrases: DataFrame, slop: int = 0, probes
     intersected, to within ``slop`` words of the very rarest.
     """
     terms = _terms(phrases)
-    frequencies = index.join(_lookup(terms.select("term").distinct()), "term").groupBy("term").count()
+    vocabulary = _lookup(terms.select("term").distinct())
+    frequencies = reshuffled(index.join(vocabulary, "term").groupBy("term").count())
     rarity = F.struct(F.coalesce("count", F.lit(0)), "term", "offset")
     rarest = F.slice(F.sort_array(F.collect_list(rarity)), 1, probes).alias("rarest")
     plans = _lookup(terms.join(frequencies, "term", "left").groupBy("phrase").agg(rarest))
@@ -62,14 +65,14 @@ def candidate_starts(index: DataFrame, phrases: DataFrame, slop: int = 0, probes
         wanted = _lookup(plans.select(probe(number).term.alias("term")).distinct())
         postings = index.join(wanted, "term", "left_semi").withColumnRenamed("document", "holder")
         expected, position = F.col("start") + probe(number).offset, F.col("position")
-        is_near = position.between(expected - slop, expected + slop) if slop else position == expected
+        is_near = F.abs(position - expected) <= slop if slop else position == expected
         is_same = (F.col("holder") == F.col("document")) & (F.col("term") == probe(number).term)
         starts = starts.join(postings, is_same & is_near, "left_semi")
     return starts.select("document", "start", "phrase")
 
 
 def distance(words: Column, start: Column, phrase: Column, slop: int) -> Column:
-    """How far a word of ``phrase`` is at most from its place after ``start``; null beyond ``slop``."""
+    """How far any word of ``phrase`` is from its place after ``start``; null beyond ``slop``."""
     shifts = F.lit(sorted(range(-slop, slop + 1), key=abs))
 
     def displacement(word: Column, offset: Column) -> Column:

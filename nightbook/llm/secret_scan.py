@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from nightbook.llm import arrays
 from nightbook.llm.bloom import BlockedBloomFilter
-from nightbook.llm.frames import attach, row_key, stored
+from nightbook.llm.frames import KEY_FIELD, attach, row_key, stored
 from nightbook.llm.trigrams import search_index, trigram_index, trigram_query
 
 
@@ -57,7 +57,7 @@ def scan_secrets(
     ``docs``; otherwise one is made for these rules.
 
     Every row comes back with the spans of its own text, whatever its id and however often it is
-    repeated. A null or empty text has none.
+    repeated. A null or empty text has none, and an empty table stays empty.
     """
     queries = {number: trigram_query(rule.pattern) for number, rule in enumerate(rules)}
     unindexed = [number for number, query in queries.items() if not query]
@@ -96,4 +96,4 @@ def _verify(work: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
                 names = ["key", "rule", "start", "end"]
                 yield pa.record_batch([batch["key"].take(rows), *spans], names)
 
-    return work.mapInArrow(verify, "key struct<doc_id:long,digest:long>, rule int, start int, end int")
+    return work.mapInArrow(verify, f"{KEY_FIELD}, rule int, start int, end int")

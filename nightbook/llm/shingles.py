@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from nightbook.cluster import fixed_partitions
 from nightbook.llm import arrays
-from nightbook.llm.frames import most_frequent, row_key, stored
+from nightbook.llm.frames import KEY_FIELD, most_frequent, row_key, stored
 from nightbook.llm.words import Words, mix, window_hashes
 
 # A shingle is common if this many sets of one batch hold it. The most common ones are broadcast, so
@@ -41,7 +41,7 @@ class ShingleSets(NamedTuple):
 def shingle_sets(docs: DataFrame, width: int) -> ShingleSets:
     """The sets of ``width`` consecutive words, ASCII lower-cased; a shorter text is one shingle."""
     texts = docs.select(row_key().alias("key"), "text")
-    schema = "key struct<doc_id:long,digest:long>, set_id long, size long, common array<long>"
+    schema = f"{KEY_FIELD}, set_id long, size long, common array<long>"
     rows = stored(texts.mapInArrow(lambda batches: _describe(batches, width), schema))
 
     counts = rows.select(F.explode("common").alias("shingle")).groupBy("shingle").count()
@@ -81,8 +81,8 @@ def _sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     shingles, rows = shingles[is_new], rows[is_new]
     set_ids = np.zeros(len(texts), np.int64)
     np.add.at(set_ids, rows, shingles)
-    is_first = _is_first(set_ids)[rows]
-    return set_ids, np.bincount(rows, minlength=len(texts)), shingles[is_first], set_ids[rows[is_first]]
+    sizes, is_first = np.bincount(rows, minlength=len(texts)), _is_first(set_ids)[rows]
+    return set_ids, sizes, shingles[is_first], set_ids[rows[is_first]]
 
 
 def _is_first(values: np.ndarray) -> np.ndarray:
@@ -102,10 +102,13 @@ def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
         is_common = _is_in(shingles, ordered[gap:][ordered[gap:] == ordered[:-gap]])
         rows = np.repeat(np.arange(len(batch)), sizes * _is_first(set_ids))
         common = arrays.list_column(shingles[is_common], rows[is_common], len(batch))
-        yield pa.record_batch({"key": batch["key"], "set_id": set_ids, "size": sizes, "common": common})
+        columns = {"key": batch["key"], "set_id": set_ids, "size": sizes, "common": common}
+        yield pa.record_batch(columns)
 
 
-def _deal(shingles: np.ndarray, set_ids: np.ndarray, common: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+def _deal(
+    shingles: np.ndarray, set_ids: np.ndarray, common: np.ndarray, n_buckets: int
+) -> pa.RecordBatch:
     """One row per bucket. The stable sort keeps equal set ids together, where they compress."""
     buckets = (shingles ^ np.where(_is_in(shingles, common), set_ids, 0)) % n_buckets
     order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
@@ -119,7 +122,9 @@ def _deal(shingles: np.ndarray, set_ids: np.ndarray, common: np.ndarray, n_bucke
     return pa.record_batch(columns)
 
 
-def _tokens(shingles: np.ndarray, set_ids: np.ndarray, common: np.ndarray, counts: np.ndarray) -> pa.Table:
+def _tokens(
+    shingles: np.ndarray, set_ids: np.ndarray, common: np.ndarray, counts: np.ndarray
+) -> pa.Table:
     """The tokens of a bucket. A common shingle, whose holders lie elsewhere too, is its own."""
     ordered = np.sort(shingles)
     is_shared = _is_in(shingles, np.concatenate([ordered[~arrays.run_heads(ordered)], common]))

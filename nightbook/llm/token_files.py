@@ -32,7 +32,8 @@ def write_token_files(docs: DataFrame, encoder: TokenEncoder, uri: str, end_id:
     """Encode each text, append ``end_id`` and write a new token folder in ascending id order.
 
     A null or empty text is just the end id. Every row is written, repeated ones too; rows with
-    equal ids are ordered by a hash of their text, and those without an id come last.
+    equal ids are ordered by a hash of their text, and those without an id come last. Other columns
+    are ignored, and an empty table gives a folder without rows.
     """
     folder = Location(docs.sparkSession, uri)
     if folder.names():
@@ -65,7 +66,7 @@ def write_token_files(docs: DataFrame, encoder: TokenEncoder, uri: str, end_id:
 
 
 def read_token_files(spark: SparkSession, uri: str) -> DataFrame:
-    """``doc_id``, ``start`` in the whole stream, ``n_tokens`` and ``ids`` as little-endian uint32."""
+    """``doc_id``, ``start`` in the stream, ``n_tokens`` and ``ids`` as little-endian uint32."""
     folder = Location(spark, uri)
     manifest = _table(folder, "manifest").select("shard", "first_token")
     by_rank = _ids_by_rank(folder)

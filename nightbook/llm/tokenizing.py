@@ -24,7 +24,7 @@ _LETTERS = string.ascii_letters + "".join(
 _WORD_ENDS = b' \n.,;:!?)"#$%&*'
 # A made-up text on which cutting into chunks must change no id.
 _PROBE = (
-    f"It's  a tést, of 12 345 camelCase.words .\n\n  ΟΔΟΣ end.\nNew\nline x  y ́z "
+    f"It's  a tést, of 12 345 camelCase.words .\n\n  ΟΔΟΣ end.\nNew\nline x\u00a0 y \u0301z "
     f"日本 語 \t- é. {_LETTERS} {' '.join(_LETTERS)} "
 )
 
@@ -100,10 +100,11 @@ class TokenEncoder:
         new = np.flatnonzero(np.equal(packed, None))
         texts = chunks.take(new).cast(pa.string())
         are_words = pc.match_substring_regex(texts, f"^ ?[{_LETTERS}]+$")
+        pairs = zip(*(column.to_numpy(zero_copy_only=False) for column in (texts, are_words)))
         tokenize, spelling = self.tokenizer.model.tokenize, self._spelling
         packed[new] = self._packed(
             [t.id for t in tokenize(text.translate(spelling))] if is_word else self._encode(text)
-            for text, is_word in zip(*(c.to_numpy(zero_copy_only=False) for c in (texts, are_words)))
+            for text, is_word in pairs
         ).to_numpy(zero_copy_only=False)
         if len(memory) < _REMEMBERED_CHUNKS:
             short = new[pc.binary_length(texts).to_numpy() <= _LONGEST_REMEMBERED]

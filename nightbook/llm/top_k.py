@@ -39,14 +39,19 @@ def quantize(vector: Column, scale: int = 256) -> Column:
 
 
 def top_inner_products(
-    queries: DataFrame, vectors: DataFrame, k: int, exclude_own_id: bool = True, tiling: Tiling = Tiling()
+    queries: DataFrame,
+    vectors: DataFrame,
+    k: int,
+    exclude_own_id: bool = True,
+    tiling: Tiling = Tiling(),
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best vectors.
 
     Both tables have a ``vec_id`` and a ``vector`` of integers. Ties go to the smaller id, and a
     query with fewer candidates gets them all. A row whose id, vector or any component is null takes
     no part; a shorter vector is filled up with zeros. Each repeated row counts, as a query and as a
-    candidate. Vectors so long that a score could reach 2**61 are refused.
+    candidate. Other columns are ignored, and either table being empty gives no rows. Vectors so
+    long that a score could reach 2**61 are refused.
     """
     if k < 1:
         raise ValueError("k is at least 1")
@@ -60,14 +65,16 @@ def top_inner_products(
     score = partial(_scores, exclude_own_id, np.float64 if bits <= 53 else np.int64)
 
     # A query's k-th score is the `needed`-th highest among those in [low, low + 2**bits).
-    queries = queries.withColumns({"low": F.lit(-(1 << bits - 1)).cast("long"), "needed": F.lit(k).cast("long")})
+    lowest = F.lit(-(1 << bits - 1)).cast("long")
+    queries = queries.withColumns({"low": lowest, "needed": F.lit(k).cast("long")})
     while bits:
         shift = max(bits - tiling.bits_per_pass, 0)
         count = partial(_histograms, score, shift, 1 << bits - shift)
         histograms = grid.apply(queries, count, "row long, bin long, count long")
         queries, bits = stored(_narrow(queries, histograms, shift)), shift
 
-    best = grid.apply(queries, partial(_at_least_low, score), "row long, query_id long, vec_id long, score long")
+    schema = "row long, query_id long, vec_id long, score long"
+    best = grid.apply(queries, partial(_at_least_low, score), schema)
     rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
 
@@ -80,7 +87,9 @@ class _Grid:
     query_blocks: int
     vector_blocks: int
 
-    def apply(self, queries: DataFrame, work: Callable[..., Iterator[dict]], schema: str) -> DataFrame:
+    def apply(
+        self, queries: DataFrame, work: Callable[..., Iterator[dict]], schema: str
+    ) -> DataFrame:
         """Run ``work`` on the queries and the vectors of every tile."""
 
         def own(blocks: int) -> Column:
@@ -95,8 +104,9 @@ class _Grid:
             parts = [pa.record_batch(part) for part in work(asking, offered.sort_by("vec_id"))]
             return pa.Table.from_batches(parts, pa.schema(dict.fromkeys(names, pa.int64())))
 
-        left = queries.select("*", own(self.query_blocks).alias("i"), every(self.vector_blocks).alias("j"))
-        right = self.vectors.select("vec_id", "vector", every(self.query_blocks).alias("i"), own(self.vector_blocks).alias("j"))
+        rows, columns = self.query_blocks, self.vector_blocks
+        left = queries.select("*", own(rows).alias("i"), every(columns).alias("j"))
+        right = self.vectors.select("*", every(rows).alias("i"), own(columns).alias("j"))
         return left.groupBy("i", "j").cogroup(right.groupBy("i", "j")).applyInArrow(on_tile, schema)
 
 
@@ -153,7 +163,9 @@ def _scores(
         yield part, heights
 
 
-def _histograms(score: Callable, shift: int, n_bins: int, queries: pa.Table, vectors: pa.Table) -> Iterator[dict]:
+def _histograms(
+    score: Callable, shift: int, n_bins: int, queries: pa.Table, vectors: pa.Table
+) -> Iterator[dict]:
     """A tile's counts per bin, down to the bin in which the tile alone has enough scores."""
     for part, heights in score(queries, vectors):
         cells = np.clip(heights >> shift, -1, n_bins) + np.arange(len(part))[:, None] * (n_bins + 2)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightbook.llm import arrays
-from nightbook.llm.frames import row_key
+from nightbook.llm.frames import KEY_FIELD, row_key
 
 # Every match has at least one trigram of each clause. Without clauses, any text may match.
 Query = frozenset[frozenset[int]]
@@ -27,7 +27,7 @@ _ZERO_WIDTH = (nodes.AT, nodes.ASSERT, nodes.ASSERT_NOT)
 
 
 def trigram_query(pattern: str) -> Query:
-    """What the trigrams of a text must satisfy for ``pattern`` to match in it under ``re.ASCII``."""
+    """What a text's trigrams must satisfy for ``pattern`` to match in it under ``re.ASCII``."""
     return frozenset(_clauses(_parser.parse(pattern, re.ASCII)))
 
 
@@ -51,11 +51,11 @@ def trigram_index(docs: DataFrame, only: Collection[int] | None = None) -> DataF
             yield pa.record_batch(columns, ["trigram", "key"])
 
     texts = docs.select(row_key().alias("key"), "text")
-    return texts.mapInArrow(postings, "trigram int, key struct<doc_id:long,digest:long>")
+    return texts.mapInArrow(postings, f"trigram int, {KEY_FIELD}")
 
 
 def search_index(index: DataFrame, queries: Mapping[int, Query]) -> DataFrame:
-    """The ``key`` and ``query`` number of each document that is in a posting list of every clause."""
+    """The ``key`` and ``query`` number of each document with a trigram of every clause."""
     terms = [
         (trigram, number, place, len(query))
         for number, query in queries.items()
@@ -64,8 +64,8 @@ def search_index(index: DataFrame, queries: Mapping[int, Query]) -> DataFrame:
     ]
     schema = "trigram int, query int, clause int, n_clauses int"
     hits = index.join(F.broadcast(index.sparkSession.createDataFrame(terms, schema)), "trigram")
-    met = hits.groupBy("key", "query", "n_clauses").agg(F.size(F.collect_set("clause")).alias("met"))
-    return met.filter("met = n_clauses").select("key", "query")
+    met = hits.groupBy("key", "query", "n_clauses").agg(F.collect_set("clause").alias("met"))
+    return met.filter("size(met) = n_clauses").select("key", "query")
 
 
 def _spellings(sequence: list) -> set[bytes] | None:

@@ -1,4 +1,4 @@
-"""Judging URLs by host and path rules and by a block list of any size, with built-in expressions."""
+"""Judging URLs by host and path rules and a block list of any size, in built-in expressions."""
 
 from collections.abc import Sequence
 from typing import Literal, NamedTuple
@@ -45,14 +45,15 @@ def canonical_url(url: Column) -> Column:
 def judge_urls(
     pages: DataFrame, block_list: DataFrame, rules: Sequence[Rule] = (), bits_per_key: int = 16
 ) -> DataFrame:
-    """Add ``host``, ``path``, ``canonical_url``, ``listed``, ``rule`` and ``verdict`` for each ``url``.
+    """Add ``host``, ``path``, ``canonical_url``, ``listed``, ``rule`` and ``verdict`` to pages.
 
-    The longest fitting rule decides, and of equally long ones the first. Without one, a page is
-    blocked if its canonical URL is that of a ``url`` in ``block_list``. A Bloom filter of the list
-    clears most pages where they lie; only possible hits are shuffled to the exact join.
+    Both tables have a ``url``. The longest fitting rule decides, and of equally long ones the
+    first. Without one, a page is blocked if its canonical URL is in ``block_list``. A Bloom filter
+    of the list clears most pages where they lie; only possible hits are shuffled to the exact join.
 
     Every row comes back, repeated ones too. A URL that is null or has no ``://`` has an empty host
     and path, is not listed and is allowed. Such entries and repeats in the list have no effect.
+    Either table may be empty.
     """
     url, canonical = F.col("url"), F.col("canonical_url")
     entries = block_list.select(canonical_url(url).alias("canonical_url"))
@@ -63,7 +64,8 @@ def judge_urls(
         canonical_url(url).alias("canonical_url"),
     )
     parsed = with_fields(pages.drop("listed"), parts)
-    possible, cleared = BlockedBloomFilter(entries, canonical, bits_per_key).split(parsed, canonical)
+    bloom = BlockedBloomFilter(entries, canonical, bits_per_key)
+    possible, cleared = bloom.split(parsed, canonical)
     checked = possible.join(entries.hint("shuffle_hash"), "canonical_url", "left")
     judged = cleared.unionByName(checked, allowMissingColumns=True)
 
@@ -77,12 +79,12 @@ def _part(url: Column, number: int) -> Column:
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:
-    host, path = F.col("host"), F.col("path")
+    host, path, schema = F.col("host"), F.col("path"), "struct<rule: string, verdict: string>"
     fitting = [
         F.when(
             ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(F.lit(rule.host + rule.path), F.lit(rule.verdict)).cast(schema),
         )
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     ]
-    return F.coalesce(*fitting, F.lit(None).cast("struct<rule:string,verdict:string>"))
+    return F.coalesce(*fitting, F.lit(None).cast(schema))

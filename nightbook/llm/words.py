@@ -23,7 +23,7 @@ class Words:
         self.positions = np.arange(len(self.rows)) - self.offsets[self.rows]
 
     def hashes(self) -> np.ndarray:
-        """The hash of each word: a sum over its pieces of eight bytes, each mixed with its place."""
+        """The hash of each word: a sum over its eight-byte pieces, each mixed with its place."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
         eights = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
 
