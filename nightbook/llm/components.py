@@ -1,33 +1,34 @@
 """Connected components by local contraction (Łącki, Mirrokni and Włodarczyk)."""
 
-from itertools import count
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightbook.llm.frames import stored
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``node`` of the links between ``a`` and ``b``, with a ``root`` that its component shares.
+def connected_components(links: DataFrame, links_per_task: int = 100_000) -> DataFrame:
+    """Each ``node`` of the links between ``a`` and ``b``, and its component's ``root`` node.
 
-    The root is one of the component's nodes. In each step every node takes the name of its first
-    neighbour in a fresh pseudo-random order, and equally named nodes become one. That needs a
-    logarithmic number of steps even on a chain, and only aggregates and joins even around a hub.
+    In each step every node takes the name of its first neighbour in a fresh pseudo-random order,
+    and equally named nodes become one. That shrinks even a chain geometrically, and needs only
+    aggregates and joins even around a hub. The last few steps would cost more in scheduling than
+    in work, so a union-find takes their place once at most ``links_per_task`` links are left.
     """
     links = stored(links.select("a", "b").filter("a <> b"))
     steps = []
-    for seed in count():
-        if links.isEmpty():
-            break
-        ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in "ab"]
-        offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("first"))
-        names = stored(offers.groupBy("node").agg(F.min("first")["name"].alias("root")))
+    while links.count() > links_per_task:
+        seed = F.lit(len(steps))
+        ends = [F.struct(F.xxhash64(seed, end), F.col(end).alias("node")) for end in "ab"]
+        offers = links.select(F.explode(F.array("a", "b")), F.least(*ends)).toDF("node", "first")
+        names = stored(offers.groupBy("node").agg(F.min("first").node.alias("root")))
         steps.append(names)
         renamed = rename(rename(links, "a", names), "b", names).filter("a <> b")
         ordered = renamed.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         links = stored(ordered.distinct())
-    roots = steps.pop() if steps else links.toDF("node", "root")
+    roots = links.coalesce(1).mapInArrow(_union_find, "node long, root long")
     for names in reversed(steps):
         roots = rename(names, "root", roots)
     return roots
@@ -37,3 +38,18 @@ def rename(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     """Replace each value of ``column`` that is a node of ``roots`` by its root."""
     joined = df.join(roots.select("node", "root").toDF(column, "new_name"), column, "left")
     return joined.withColumn(column, F.coalesce("new_name", column)).select(df.columns)
+
+
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parents = {}
+
+    def root(node: int) -> int:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = node = parents[parent]
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            parents[root(a)] = root(b)
+    if nodes := list(parents):
+        yield pa.record_batch({"node": nodes, "root": list(map(root, nodes))})

@@ -11,6 +11,7 @@ that is not connected yet, so no link that could change a component is missed.
 
 from fractions import Fraction
 from itertools import count
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,11 @@ from pyspark.sql import functions as F
 from nightbook.llm import arrays
 from nightbook.llm.components import connected_components, rename
 from nightbook.llm.expressions import totals_before
-from nightbook.llm.frames import row_key, stored, unused_name
+from nightbook.llm.frames import reshuffled, row_key, stored, unused_name
 from nightbook.llm.shingles import ShingleSets, shingle_sets
 
-# Hubs are tried again while the exhaustive join would make more pairs than this for each posting.
-_PAIRS_PER_POSTING = 4
+# Hubs are tried again while the exhaustive join would test more pairs than this for each posting.
+_PAIRS_PER_POSTING = 32
 # The exhaustive join splits a token's postings into blocks of about this many.
 _BLOCK = 512
 
@@ -39,10 +40,11 @@ def similar_documents(docs: DataFrame, threshold: float = 0.75, width: int = 5)
     shingle. Shingles and sets are compared through 64-bit hashes.
 
     A text that is null or has no word is linked with nothing. Rows that share an id are separate
-    documents. A row without an id links like any other; a component without any id gets null.
+    documents. A row without an id links like any other; a component without any id gets null. An
+    empty table gives no rows, and other columns are ignored.
     """
     rows = _components(docs, threshold, width)
-    firsts = rows.groupBy("component").agg(F.min("key.doc_id").alias("component_id"))
+    firsts = reshuffled(rows.groupBy("component").agg(F.min("key.doc_id").alias("component_id")))
     n_shingles = F.col("size").alias("n_shingles")
     return rows.join(firsts, "component").select("key.doc_id", n_shingles, "component_id")
 
@@ -64,8 +66,8 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int =
 
 def _components(docs: DataFrame, threshold: float, width: int) -> DataFrame:
     """The ``key``, ``size`` and an arbitrary ``component`` label of every row."""
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold is above 0 and at most 1")
+    if not 0 < threshold <= 1 or width < 1:
+        raise ValueError("The threshold is above 0 and at most 1, and the width at least 1")
     sets = shingle_sets(docs, width)
     labels = _PrefixJoin(sets, Fraction(threshold).limit_denominator(10_000)).components()
     own = F.when(F.col("size") > 0, F.col("set_id")).otherwise(F.xxhash64("key"))
@@ -79,22 +81,24 @@ class _PrefixJoin:
     def __init__(self, sets: ShingleSets, threshold: Fraction):
         self.threshold = threshold
         self.sets = stored(self._with_prefixes(sets))
-        self.members = self.sets.select("set_id", "group", F.col("set_id").alias("component"))
+        self.members = self.sets.drop("token", "weight").withColumn("component", F.col("set_id"))
 
     def components(self) -> DataFrame:
         """The ``component`` of each of those sets, by ``set_id``."""
-        postings, previous = self._open_postings(), None
+        # The set that shares most of itself is the likeliest original of its crowd.
+        self._connect(self._hub_pairs(self._postings("group"), merit=F.col("coverage")))
+        previous = inf
         for attempt in count():
+            postings = self._open_postings()
             pairs = F.sum(F.when(F.col("is_minor"), F.col("n_postings").cast("double")))
             n_postings, n_pairs = postings.agg(F.count("*"), pairs).first()
             if not n_postings:
                 break
-            is_stuck = previous is not None and n_pairs > previous / 2
-            if is_stuck or n_pairs <= _PAIRS_PER_POSTING * n_postings:
+            if n_pairs <= _PAIRS_PER_POSTING * n_postings or n_pairs > previous / 2:
                 self._connect(self._remaining_pairs(postings))
                 break
-            self._connect(self._hub_pairs(postings, attempt))
-            postings, previous = self._open_postings(), n_pairs
+            self._connect(self._hub_pairs(postings, merit=F.xxhash64(F.lit(attempt), "leader")))
+            previous = n_pairs
         return self.members.select("set_id", "component")
 
     def _with_prefixes(self, sets: ShingleSets) -> DataFrame:
@@ -103,6 +107,9 @@ class _PrefixJoin:
         def is_enough(weight: Column) -> Column:
             return weight * self.threshold.denominator >= F.col("size") * self.threshold.numerator
 
+        def entry(token: Column, before: Column) -> Column:
+            return F.struct(token.alias("token"), (F.col("shared") - before).alias("rest"))
+
         tokens = (
             sets.tokens.repartition("set_id")
             .groupBy("set_id", "rarity", "token")
@@ -114,81 +121,86 @@ class _PrefixJoin:
             )
         )
         sizes = sets.rows.groupBy("set_id").agg(F.max("size").alias("size"))
-        hopeful = tokens.join(sizes, "set_id").filter(is_enough(F.col("shared")))
-        entries = F.zip_with(
-            "tokens.token",
-            totals_before(F.col("tokens.weight")),
-            lambda token, before: F.struct(token.alias("token"), (F.col("shared") - before).alias("rest")),
-        )
+        entries = F.zip_with("tokens.token", totals_before(F.col("tokens.weight")), entry)
         return (
-            hopeful.withColumn("tokens", F.sort_array("tokens"))
-            .withColumn("prefix", F.filter(entries, lambda entry: is_enough(entry.rest)))
+            tokens.join(sizes, "set_id")
+            .filter(is_enough(F.col("shared")))
+            .withColumn("tokens", F.sort_array("tokens"))
+            .withColumn("prefix", F.filter(entries, lambda token: is_enough(token.rest)))
             .withColumn("group", F.xxhash64("size", "prefix"))
             .select("set_id", "group", "size", "prefix", "tokens.token", "tokens.weight")
         )
 
+    def _postings(self, *by: str) -> DataFrame:
+        """The prefix tokens of the members that agree in ``by``, listed once under one leader."""
+        first = F.min(F.struct(F.col("set_id").alias("leader"), "component", "size", "prefix"))
+        leaders = self.members.groupBy(*by).agg(first.alias("first")).select("group", "first.*")
+        coverage = (F.col("prefix")[0].rest / F.col("size")).alias("coverage")
+        return leaders.select("*", coverage, F.inline("prefix")).drop("prefix")
+
     def _open_postings(self) -> DataFrame:
-        """The prefix tokens of each group, in each component that it has members in.
+        """The postings of each group in each of its components, for tokens that span several.
 
-        Only tokens that span several components are left. ``is_minor`` marks the postings outside
-        the component that has most of the token's.
+        ``is_minor`` marks those outside the component that has most of the token's postings.
         """
-        groups = self.sets.select("set_id", "size", "prefix").withColumnRenamed("set_id", "leader")
-        leaders = self.members.groupBy("group", "component").agg(F.min("set_id").alias("leader"))
-        coverage = (F.col("prefix")[0].rest / F.col("size")).alias("coverage")
-        postings = leaders.join(groups, "leader").select(*leaders.columns, "size", coverage, F.inline("prefix"))
-        postings = stored(postings)
+        postings = self._postings("group", "component")
+        largest = F.max(F.struct("count", "component")).alias("major")
         tokens = (
             postings.groupBy("token", "component")
             .count()
             .groupBy("token")
-            .agg(F.sum("count").alias("n_postings"), F.max(F.struct("count", "component")).alias("major"))
+            .agg(F.sum("count").alias("n_postings"), largest)
             .filter("major.count < n_postings")
         )
         is_minor = F.col("component") != F.col("major.component")
-        return stored(postings.join(tokens, "token").withColumn("is_minor", is_minor).drop("major"))
-
-    def _hub_pairs(self, postings: DataFrame, attempt: int) -> DataFrame:
-        """Each member against the best hub of its group's tokens and that of the rarest one.
+        counted = postings.join(reshuffled(tokens), "token")
+        return stored(counted.withColumn("is_minor", is_minor).drop("major"))
 
-        At first a token's hub is the set that shares most of itself, and later one at random.
-        """
-        merit = F.xxhash64(F.lit(attempt), "leader") if attempt else F.col("coverage")
+    def _hub_pairs(self, postings: DataFrame, merit: Column) -> DataFrame:
+        """Each member against the best hub of its group's tokens, and that of the rarest one."""
         hub = F.struct(merit.alias("merit"), "leader", "component", "size", "rest")
-        hubs = postings.groupBy("token").agg(F.max(hub).alias("other"))
-        chosen = F.array(F.max("other").leader, F.max(F.struct("rest", "other.leader")).leader)
-        pairs = (
+        hubs = reshuffled(postings.groupBy("token").agg(F.max(hub).alias("other")))
+        chosen = [F.max("other"), F.max(F.struct("rest", "other")).other]
+        ends = [F.struct(h.leader.alias("b"), h.component.alias("component_b")) for h in chosen]
+        by_group = (
             postings.join(hubs, "token")
             .filter(self._may_link())
-            .groupBy("group", "component")
-            .agg(F.array_distinct(chosen).alias("hubs"))
+            .groupBy("group")
+            .agg(F.array_distinct(F.array(*ends)).alias("hubs"))
         )
-        expanded = pairs.join(self.members, ["group", "component"])
-        return expanded.select(F.col("set_id").alias("a"), F.explode("hubs").alias("b"))
+        expanded = self._side("a").join(reshuffled(by_group).toDF("group_a", "hubs"), "group_a")
+        pairs = expanded.select("a", "component_a", F.inline("hubs"))
+        return pairs.filter("component_a <> component_b")
 
     def _remaining_pairs(self, postings: DataFrame) -> DataFrame:
         """All members of the groups that pass the filter and lie in different components."""
         n_blocks = F.ceil(F.col("n_postings") / _BLOCK)
-        minors = postings.filter("is_minor").withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+        every_block = F.explode(F.sequence(F.lit(0), n_blocks - 1))
+        minors = postings.filter("is_minor").withColumn("block", every_block)
         others = postings.select(
             "token",
             F.pmod("leader", n_blocks).alias("block"),
             F.struct("group", "component", "size", "rest", "is_minor").alias("other"),
         )
-        once = ~F.col("other.is_minor") | (F.col("component") < F.col("other.component"))
-        groups = minors.join(others, ["token", "block"]).filter(once & self._may_link())
-        groups = groups.select("group", "component", "other.group", "other.component")
-        groups = groups.toDF("group_a", "component_a", "group_b", "component_b").distinct()
+        is_apart = ~F.col("other.is_minor") | (F.col("component") < F.col("other.component"))
+        pairs = (
+            minors.join(others, ["token", "block"])
+            .filter(is_apart & self._may_link())
+            .select("group", "component", "other.group", "other.component")
+            .toDF("group_a", "component_a", "group_b", "component_b")
+            .distinct()
+        )
         for side in "ab":
-            names = [f"group_{side}", f"component_{side}"]
-            groups = groups.join(self.members.toDF(side, *names), names)
-        return groups.select("a", "b")
+            pairs = pairs.join(self._side(side), [f"group_{side}", f"component_{side}"])
+        return pairs
+
+    def _side(self, name: str) -> DataFrame:
+        columns = self.members.select("set_id", "group", "component")
+        return columns.toDF(name, f"group_{name}", f"component_{name}")
 
     def _may_link(self) -> Column:
         """Sets overlap by no more than either has left from the first token that they share."""
-        most = F.least("rest", "other.rest")
-        is_apart = F.col("component") != F.col("other.component")
-        return is_apart & self._is_similar(most, F.col("size") + F.col("other.size"))
+        return self._is_similar(F.least("rest", "other.rest"), F.col("size") + F.col("other.size"))
 
     def _is_similar(self, overlap: Column, sizes: Column) -> Column:
         return overlap * self.threshold.denominator >= (sizes - overlap) * self.threshold.numerator
@@ -199,7 +211,8 @@ class _PrefixJoin:
         both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
         overlap = F.arrow_udf(_overlap, "long")("x.token", "x.weight", "y.token")
         links = both.filter(self._is_similar(overlap, F.col("x.size") + F.col("y.size")))
-        self.members = stored(rename(self.members, "component", connected_components(links)))
+        roots = connected_components(links.select("component_a", "component_b").toDF("a", "b"))
+        self.members = stored(rename(self.members, "component", roots))
 
 
 def _overlap(tokens: pa.Array, weights: pa.Array, other_tokens: pa.Array) -> pa.Array:
