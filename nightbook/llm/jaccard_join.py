@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightbook.llm import arrays
+from nightbook.llm.bloom import BlockedBloomFilter
 from nightbook.llm.components import connected_components, rename
 from nightbook.llm.expressions import totals_before
 from nightbook.llm.frames import reshuffled, row_key, stored, unused_name
@@ -52,16 +53,24 @@ def similar_documents(docs: DataFrame, threshold: float = 0.75, width: int = 5)
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
     """One row of each component of ``similar_documents``: that with the smallest id, nulls last.
 
-    A hash of the content decides between rows with the same id, and a repeated row stays once.
+    A hash of the content decides between rows with the same id, and a repeated row stays once. A
+    Bloom filter lets most rows that are alone in their component pass without being shuffled.
     """
-    first = F.min(F.struct(F.isnull("key.doc_id"), "key")).key
+    rows = _components(docs, threshold, width)
+    first = F.min(F.struct(F.isnull("key.doc_id"), "key")).key.alias("first")
+    crowds = rows.groupBy("component").agg(first, F.count("*").alias("n")).filter("n > 1")
+    rivals = stored(rows.join(reshuffled(crowds), "component").select("key", "first"))
+    contested, alone = BlockedBloomFilter(rivals, F.col("key")).split(docs, row_key())
+
     key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
-    kept = _components(docs, threshold, width).groupBy("component").agg(first.alias(key))
     content = F.xxhash64(F.struct("*").cast("string"))
-    numbered = docs.withColumns({key: row_key(), copy: content}).withColumn(
-        copy, F.row_number().over(Window.partitionBy(key).orderBy(copy))
+    winners = (
+        contested.withColumns({key: row_key(), copy: content})
+        .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(copy)))
+        .filter(F.col(copy) == 1)
+        .join(rivals.filter("key <> first").select(F.col("key").alias(key)), key, "left_anti")
     )
-    return numbered.filter(F.col(copy) == 1).join(kept, key, "left_semi").drop(key, copy)
+    return alone.union(winners.drop(key, copy))
 
 
 def _components(docs: DataFrame, threshold: float, width: int) -> DataFrame:
