@@ -37,8 +37,9 @@ def reshuffled(totals: DataFrame) -> DataFrame:
     """An aggregate, made fit to be joined back by its own key to rows that may crowd one key.
 
     Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle.
+    A generator hides that the aggregate is already partitioned, so that it gets one of its own.
     """
-    return totals.hint("rebalance")
+    return totals.select(F.inline(F.array(F.struct("*"))))
 
 
 def attach(docs: DataFrame, facts: DataFrame, key: Column | None = None) -> DataFrame:

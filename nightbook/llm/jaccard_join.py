@@ -27,7 +27,7 @@ from nightbook.llm.frames import reshuffled, row_key, stored, unused_name
 from nightbook.llm.shingles import ShingleSets, shingle_sets
 
 # Hubs are tried again while the exhaustive join would test more pairs than this for each posting.
-_PAIRS_PER_POSTING = 32
+_PAIRS_PER_POSTING = 256
 # The exhaustive join splits a token's postings into blocks of about this many.
 _BLOCK = 512
 
@@ -89,13 +89,13 @@ class _PrefixJoin:
 
     def __init__(self, sets: ShingleSets, threshold: Fraction):
         self.threshold = threshold
-        self.sets = stored(self._with_prefixes(sets))
-        self.members = self.sets.drop("token", "weight").withColumn("component", F.col("set_id"))
+        self.sets = stored(self._with_prefixes(sets)).withColumn("component", F.col("set_id"))
 
     def components(self) -> DataFrame:
         """The ``component`` of each of those sets, by ``set_id``."""
         # The set that shares most of itself is the likeliest original of its crowd.
-        self._connect(self._hub_pairs(self._postings("group"), merit=F.col("coverage")))
+        groups = _postings(self._leaders("group"))
+        self._connect(self._hub_pairs(groups, _postings(self.sets), merit=F.col("coverage")))
         previous = inf
         for attempt in count():
             postings = self._open_postings()
@@ -106,9 +106,10 @@ class _PrefixJoin:
             if n_pairs <= _PAIRS_PER_POSTING * n_postings or n_pairs > previous / 2:
                 self._connect(self._remaining_pairs(postings))
                 break
-            self._connect(self._hub_pairs(postings, merit=F.xxhash64(F.lit(attempt), "leader")))
+            luck = F.xxhash64(F.lit(attempt), "set_id")
+            self._connect(self._hub_pairs(postings, postings, merit=luck))
             previous = n_pairs
-        return self.members.select("set_id", "component")
+        return self.sets.select("set_id", "component")
 
     def _with_prefixes(self, sets: ShingleSets) -> DataFrame:
         """A prefix holds the tokens whose ``rest``, the weight from them on, could make a link."""
@@ -140,45 +141,47 @@ class _PrefixJoin:
             .select("set_id", "group", "size", "prefix", "tokens.token", "tokens.weight")
         )
 
-    def _postings(self, *by: str) -> DataFrame:
-        """The prefix tokens of the members that agree in ``by``, listed once under one leader."""
-        first = F.min(F.struct(F.col("set_id").alias("leader"), "component", "size", "prefix"))
-        leaders = self.members.groupBy(*by).agg(first.alias("first")).select("group", "first.*")
-        coverage = (F.col("prefix")[0].rest / F.col("size")).alias("coverage")
-        return leaders.select("*", coverage, F.inline("prefix")).drop("prefix")
+    def _leaders(self, *by: str) -> DataFrame:
+        """One set to stand for all that agree in ``by``."""
+        first = F.min(F.struct("set_id", "component", "size", "prefix"))
+        return self.sets.groupBy(*by).agg(first.alias("first")).select("group", "first.*")
 
     def _open_postings(self) -> DataFrame:
-        """The postings of each group in each of its components, for tokens that span several.
+        """The postings of each group in each of its components that could still make a new link.
 
-        ``is_minor`` marks those outside the component that has most of the token's postings.
+        Their token spans several components, and they have enough left to link with its smallest
+        set. ``is_minor`` marks those outside the component that has most of the token's sets.
         """
-        postings = self._postings("group", "component")
         largest = F.max(F.struct("count", "component")).alias("major")
         tokens = (
-            postings.groupBy("token", "component")
-            .count()
+            _postings(self.sets)
+            .groupBy("token", "component")
+            .agg(F.count("*").alias("count"), F.min("size").alias("size"))
             .groupBy("token")
-            .agg(F.sum("count").alias("n_postings"), largest)
+            .agg(F.sum("count").alias("n_postings"), F.min("size").alias("smallest"), largest)
             .filter("major.count < n_postings")
         )
-        is_minor = F.col("component") != F.col("major.component")
-        counted = postings.join(reshuffled(tokens), "token")
-        return stored(counted.withColumn("is_minor", is_minor).drop("major"))
+        return stored(
+            _postings(self._leaders("group", "component"))
+            .join(reshuffled(tokens), "token")
+            .filter(self._is_similar(F.col("rest"), F.col("size") + F.col("smallest")))
+            .withColumn("is_minor", F.col("component") != F.col("major.component"))
+            .drop("major", "smallest")
+        )
 
-    def _hub_pairs(self, postings: DataFrame, merit: Column) -> DataFrame:
+    def _hub_pairs(self, groups: DataFrame, offered: DataFrame, merit: Column) -> DataFrame:
         """Each member against the best hub of its group's tokens, and that of the rarest one."""
-        hub = F.struct(merit.alias("merit"), "leader", "component", "size", "rest")
-        hubs = reshuffled(postings.groupBy("token").agg(F.max(hub).alias("other")))
-        chosen = [F.max("other"), F.max(F.struct("rest", "other")).other]
-        ends = [F.struct(h.leader.alias("b"), h.component.alias("component_b")) for h in chosen]
+        hub = F.struct(merit.alias("merit"), "set_id", "size", "rest")
+        hubs = reshuffled(offered.groupBy("token").agg(F.max(hub).alias("other")))
+        chosen = F.array(F.max("other").set_id, F.max(F.struct("rest", "other")).other.set_id)
         by_group = (
-            postings.join(hubs, "token")
+            groups.join(hubs, "token")
             .filter(self._may_link())
-            .groupBy("group")
-            .agg(F.array_distinct(F.array(*ends)).alias("hubs"))
+            .groupBy(F.col("group").alias("group_a"))
+            .agg(F.array_distinct(chosen).alias("hubs"))
+            .select("group_a", F.explode("hubs").alias("set_b"))
         )
-        expanded = self._side("a").join(reshuffled(by_group).toDF("group_a", "hubs"), "group_a")
-        pairs = expanded.select("a", "component_a", F.inline("hubs"))
+        pairs = by_group.join(self._side("a"), "group_a").join(self._side("b"), "set_b")
         return pairs.filter("component_a <> component_b")
 
     def _remaining_pairs(self, postings: DataFrame) -> DataFrame:
@@ -188,7 +191,7 @@ class _PrefixJoin:
         minors = postings.filter("is_minor").withColumn("block", every_block)
         others = postings.select(
             "token",
-            F.pmod("leader", n_blocks).alias("block"),
+            F.pmod("set_id", n_blocks).alias("block"),
             F.struct("group", "component", "size", "rest", "is_minor").alias("other"),
         )
         is_apart = ~F.col("other.is_minor") | (F.col("component") < F.col("other.component"))
@@ -204,8 +207,8 @@ class _PrefixJoin:
         return pairs
 
     def _side(self, name: str) -> DataFrame:
-        columns = self.members.select("set_id", "group", "component")
-        return columns.toDF(name, f"group_{name}", f"component_{name}")
+        sets = self.sets.select("set_id", "group", "component", F.struct("size", "token", "weight"))
+        return sets.toDF(f"set_{name}", f"group_{name}", f"component_{name}", name)
 
     def _may_link(self) -> Column:
         """Sets overlap by no more than either has left from the first token that they share."""
@@ -216,12 +219,16 @@ class _PrefixJoin:
 
     def _connect(self, pairs: DataFrame) -> None:
         """Verify pairs of sets and merge the components of those that are linked."""
-        sets = self.sets.select("set_id", F.struct("size", "token", "weight"))
-        both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-        overlap = F.arrow_udf(_overlap, "long")("x.token", "x.weight", "y.token")
-        links = both.filter(self._is_similar(overlap, F.col("x.size") + F.col("y.size")))
+        overlap = F.arrow_udf(_overlap, "long")("a.token", "a.weight", "b.token")
+        links = pairs.filter(self._is_similar(overlap, F.col("a.size") + F.col("b.size")))
         roots = connected_components(links.select("component_a", "component_b").toDF("a", "b"))
-        self.members = stored(rename(self.members, "component", roots))
+        self.sets = stored(rename(self.sets, "component", roots))
+
+
+def _postings(sets: DataFrame) -> DataFrame:
+    """One row for each prefix token. ``coverage`` is how much of its set any other set has."""
+    coverage = (F.col("prefix")[0].rest / F.col("size")).alias("coverage")
+    return sets.select("set_id", "group", "component", "size", coverage, F.inline("prefix"))
 
 
 def _overlap(tokens: pa.Array, weights: pa.Array, other_tokens: pa.Array) -> pa.Array:
