@@ -6,8 +6,9 @@ padding of a sequence is linear in the places of its two cuts, the best earlier
 of a sliding window, which a monotone queue yields in constant time.
 """
 
+from bisect import bisect_right
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -96,20 +97,26 @@ def assemble_sequences(pieces: DataFrame, length: int, pad_id: int) -> DataFrame
     )
 
 
-def choose_cuts(places: list[int], penalties: list[int], length: int) -> list[int]:
-    """The cheapest way from place 0 to the last of the ascending ``places``, as the cuts it makes.
+def choose_cuts(kinds: Sequence[tuple[int, list[int]]], end: int, length: int) -> list[int]:
+    """The cheapest way from place 0 to ``end``, as the places where it cuts.
 
-    A step covers at most ``length`` and costs what it leaves of that, plus the penalty of its end.
+    Each kind of cut is a penalty and its ascending places. A step covers at most ``length`` and
+    costs what it leaves of that, plus the penalty of the cut that ends it.
     """
     # Each entry is a cut: its cost so far plus its place, its place, and the cut before it.
     queue = deque([(0, 0, None)])
-    for place, penalty in zip(places, penalties):
-        while place - queue[0][1] > length:
-            queue.popleft()
-        cut = (queue[0][0] + length + penalty, place, queue[0])
-        while queue and queue[-1][0] >= cut[0]:
-            queue.pop()
-        queue.append(cut)
+    while (done := queue[-1][1]) < end:
+        best = queue.popleft()
+        # The new cuts in reach of the best cost the same within a kind, so only the last matters.
+        reached = [
+            (places[n - 1], best[0] + length + penalty)
+            for penalty, places in kinds
+            if (n := bisect_right(places, best[1] + length)) and places[n - 1] > done
+        ]
+        for place, cost in sorted(reached):
+            while queue and queue[-1][0] >= cost:
+                queue.pop()
+            queue.append((cost, place, best))
     cuts, cut = [], queue[-1]
     while cut:
         cuts.append(cut[1])
@@ -149,17 +156,18 @@ def _plan_run(run: pa.Table, packing: Packing) -> pa.Table:
     """The pieces of consecutive documents, with sequences numbered from 0."""
     documents = arrays.offsets_of(run["n_tokens"].to_numpy())
     ends, offsets = arrays.list_values(run["sentence_ends"].combine_chunks())
-    penalties = np.full(documents[-1] + 1, -1, np.int32)
-    penalties[documents[arrays.rows_of(offsets)] + ends] = packing.sentence_penalty
-    penalties[documents] = 0
-    boundaries = np.flatnonzero(penalties >= 0)
+    sentences = documents[arrays.rows_of(offsets)] + ends
+    boundaries = np.sort(np.concatenate([documents, sentences]))
     gaps = np.diff(boundaries)
     overlong = gaps > min(packing.longest_sentence, packing.length)
     inside = arrays.ranges(boundaries[:-1][overlong] + 1, gaps[overlong] - 1)
-    penalties[inside] = packing.truncation_penalty
+    kinds = [
+        (0, documents.tolist()),
+        (packing.sentence_penalty, sentences.tolist()),
+        (packing.truncation_penalty, inside.tolist()),
+    ]
 
-    places = np.flatnonzero(penalties >= 0)[1:]
-    cuts = np.array(choose_cuts(places.tolist(), penalties[places].tolist(), packing.length))
+    cuts = np.array(choose_cuts(kinds, int(documents[-1]), packing.length))
     edges = np.union1d(cuts, documents)
     starts = edges[:-1]
     rows = np.searchsorted(documents, starts, side="right") - 1

@@ -1,8 +1,10 @@
 """Token ids from a ``tokenizers`` file, for whole corpora."""
 
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from functools import partial
 from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -82,8 +84,21 @@ class TokenEncoder:
         )
 
     def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = self._packed(map(self._encode, texts.fill_null("").to_pylist()))
-        return arrays.flatten(encoded, self.dtype)
+        encode = partial(self.tokenizer.encode, add_special_tokens=False)
+        lists = [encode(text or "").ids for text in texts.to_numpy(zero_copy_only=False)]
+        ids = np.fromiter(chain.from_iterable(lists), self.dtype)
+        return ids, arrays.offsets_of(list(map(len, lists)))
+
+    def _plain_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        codes = np.frombuffer(bytes(arrays.flatten(words)[0]).decode().encode("utf-16-le"), "<u2")
+        letters, offsets = arrays.flatten(self._spelling.take(codes))
+        offsets = offsets[arrays.offsets_of(pc.utf8_length(words).to_numpy())]
+        spelled = arrays.binary_column(letters, offsets).cast(pa.string())
+        tokenize, id_of, ids, ends = self.tokenizer.model.tokenize, attrgetter("id"), [], [0]
+        for word in spelled.to_numpy(zero_copy_only=False):
+            ids += map(id_of, tokenize(word))
+            ends.append(len(ids))
+        return np.array(ids, self.dtype), np.array(ends)
 
     def _in_chunks(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         chunks, first_chunks = _chunks(texts)
@@ -99,29 +114,19 @@ class TokenEncoder:
         packed = np.fromiter(map(memory.get, keys), object, len(keys))
         new = np.flatnonzero(np.equal(packed, None))
         texts = chunks.take(new).cast(pa.string())
-        are_words = pc.match_substring_regex(texts, f"^ ?[{_LETTERS}]+$")
-        pairs = zip(*(column.to_numpy(zero_copy_only=False) for column in (texts, are_words)))
-        tokenize, spelling = self.tokenizer.model.tokenize, self._spelling
-        packed[new] = self._packed(
-            [t.id for t in tokenize(text.translate(spelling))] if is_word else self._encode(text)
-            for text, is_word in pairs
-        ).to_numpy(zero_copy_only=False)
+        is_word = pc.match_substring_regex(texts, f"^ ?[{_LETTERS}]+$")
+        is_word = is_word.to_numpy(zero_copy_only=False)
+        for encode, chosen in ((self._plain_words, is_word), (self._whole, ~is_word)):
+            encoded = arrays.binary_column(*encode(texts.filter(chosen)))
+            packed[new[chosen]] = encoded.to_numpy(zero_copy_only=False)
         if len(memory) < _REMEMBERED_CHUNKS:
             short = new[pc.binary_length(texts).to_numpy() <= _LONGEST_REMEMBERED]
             memory.update(zip(keys[short], packed[short]))
         return packed
 
-    def _encode(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _packed(self, encoded: Iterable[list[int]]) -> pa.Array:
-        lists = list(encoded)
-        ids = np.fromiter(chain.from_iterable(lists), self.dtype)
-        return arrays.binary_column(ids, arrays.offsets_of(list(map(len, lists))))
-
 
-def _model_spelling(tokenizer: Tokenizer) -> dict[int, str]:
-    """What the letters of a word, and the space before it, are turned into ahead of the model."""
+def _model_spelling(tokenizer: Tokenizer) -> pa.Array:
+    """By code point: what a word's letters, and the space before it, become ahead of the model."""
 
     def spelled(text: str) -> str:
         text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
@@ -129,7 +134,7 @@ def _model_spelling(tokenizer: Tokenizer) -> dict[int, str]:
             return text
         return "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
 
-    return {ord(character): spelled(f"a{character}a")[1:-1] for character in f" {_LETTERS}"}
+    return pa.array([spelled(f"a{chr(code)}a")[1:-1] for code in range(ord(max(_LETTERS)) + 1)])
 
 
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

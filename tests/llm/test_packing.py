@@ -49,7 +49,8 @@ def test_the_monotone_queue_finds_the_optimum(steps):
     for end in places:
         costs = [cost + 10 - (end - start) for start, cost in best.items() if end - start <= 10]
         best[end] = min(costs) + penalty[end]
-    cuts = choose_cuts(places, list(penalty.values()), 10)
+    kinds = [(cost, [place for place in places if penalty[place] == cost]) for cost in (0, 2, 30)]
+    cuts = choose_cuts(kinds, places[-1], 10)
     assert cuts[0] == 0 and cuts[-1] == places[-1] and max(np.diff(cuts)) <= 10
     assert sum(10 - (b - a) + penalty[b] for a, b in pairwise(cuts)) == best[places[-1]]
 
