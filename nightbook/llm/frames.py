@@ -63,18 +63,19 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
 
 
 def most_frequent(counts: DataFrame, limit: int, by: Sequence[str] = ()) -> DataFrame:
-    """At most ``limit`` rows with the highest ``count`` per group; equal counts go or stay as one.
+    """At most ``limit`` rows with the highest ``count`` per group.
 
-    The cut is found on the distinct counts, of which n occurrences have fewer than sqrt(2n).
+    The cut is found on a histogram with eight bins for each doubling, which has at most 504 rows
+    per group. The rows of a bin go or stay together.
     """
-    from_top = Window.partitionBy(*by).orderBy(F.desc("count"))
+    from_top = Window.partitionBy(*by).orderBy(F.desc("cut"))
     cuts = (
-        counts.groupBy(*by, "count")
-        .agg(F.count("*").alias("rows"))
+        counts.groupBy(*by, F.floor(8 * F.log2("count")))
+        .agg(F.count("*").alias("rows"), F.min("count").alias("cut"))
         .withColumn("rows", F.sum("rows").over(from_top))
         .filter(F.col("rows") <= limit)
         .groupBy(*by)
-        .agg(F.min("count").alias("cut"))
+        .agg(F.min("cut").alias("cut"))
     )
     if not by:
         return counts.filter(F.col("count") >= cuts.scalar())
