@@ -47,6 +47,24 @@ def _count_where(condition: Column) -> Column:
     return sum_or_zero(F.when(condition, F.col("frequency")))
 
 
+def _shape() -> list[Column]:
+    """Deviation, skewness and kurtosis, from the summed powers ``m2`` to ``m4`` about the mean."""
+    n = F.col("value_count").cast("double")
+    m2, m3, m4 = (F.col(name) / n for name in ("m2", "m3", "m4"))
+    is_constant = F.col("minimum") == F.col("maximum")
+
+    def defined(formula: Column, needs: int) -> Column:
+        return F.when(n >= needs, F.when(is_constant, 0.0).otherwise(formula))
+
+    skewness = m3 / m2**1.5 * F.sqrt(n * (n - 1)) / (n - 2)
+    kurtosis = ((n + 1) * (m4 / m2**2 - 3) + 6) * (n - 1) / ((n - 2) * (n - 3))
+    return [
+        defined(F.sqrt(m2 * n / (n - 1)), needs=2).alias("stddev"),
+        snap_to_zero(defined(skewness, needs=3)).alias("skewness"),
+        snap_to_zero(defined(kurtosis, needs=4)).alias("kurtosis"),
+    ]
+
+
 def _numbers(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     """The numeric side of ``value_counts``, with integers widened so that no range overflows."""
     numbers = counts.select(*group, "number", "frequency")
@@ -91,31 +109,24 @@ class Distribution:
         """Counts, extremes, quartiles, and the mean and higher moments corrected for bias."""
         value, frequency = F.col("number"), F.col("frequency")
         rows = self._placed_around(QUARTILES, value_sum=value.cast("double") * frequency)
-        n = F.max("total").cast("double")
-        deviation = value - F.col("mean")
+        mean, deviation = F.try_divide("value_sum", "total"), F.col("deviation")
         square = deviation * deviation
-        m2, m3, m4 = (F.sum(frequency * square * factor) / n for factor in (1, deviation, square))
-
-        def shape(formula: Column, needs: int) -> Column:
-            is_constant = F.min(value) == F.max(value)
-            return F.when(n >= needs, F.when(is_constant, 0.0).otherwise(formula))
-
-        skewness = m3 / m2**1.5 * F.sqrt(n * (n - 1)) / (n - 2)
-        kurtosis = ((n + 1) * (m4 / m2**2 - 3) + 6) * (n - 1) / ((n - 2) * (n - 3))
-        grouped = rows.withColumn("mean", F.try_divide("value_sum", "total")).groupBy(self.group)
-        return grouped.agg(
+        powers = {"m2": square, "m3": square * deviation, "m4": square * square}
+        grouped = rows.withColumns({"mean": mean, "deviation": value - mean}).groupBy(self.group)
+        sums = grouped.agg(
             F.max("total").alias("value_count"),
             percent(_count_where(value.isNull()), F.sum(frequency)).alias("null_pct"),
             _count_where(value == 0).alias("zero_count"),
             _count_where(value < 0).alias("negative_count"),
             snap_to_zero(F.max("mean")).alias("mean"),
-            shape(F.sqrt(m2 * n / (n - 1)), needs=2).alias("stddev"),
-            snap_to_zero(shape(skewness, needs=3)).alias("skewness"),
-            snap_to_zero(shape(kurtosis, needs=4)).alias("kurtosis"),
-            F.min(value).cast("double").alias("minimum"),
-            *[_quantile(p).cast("double").alias(name) for name, p in QUARTILES.items()],
-            F.max(value).cast("double").alias("maximum"),
+            *[F.sum(frequency * power).alias(name) for name, power in powers.items()],
+            F.min(value).alias("minimum"),
+            *[_quantile(p).alias(name) for name, p in QUARTILES.items()],
+            F.max(value).alias("maximum"),
         )
+        counts = ["value_count", "null_pct", "zero_count", "negative_count"]
+        places = [F.col(name).cast("double") for name in ("minimum", *QUARTILES, "maximum")]
+        return sums.select(*self.group, *counts, "mean", *_shape(), *places)
 
     def describe_numeric(self) -> DataFrame:
         """Count, mean, sample deviation, extremes and quartiles."""

@@ -83,8 +83,10 @@ class Slabs:
     ):
         self._order, self._groups, self._slab = order, groups, [*groups, "_slab"]
         self._few_groups = few_groups or not groups
+        # Without an explicit number, adaptive execution merges slabs, and more has to be sorted.
+        self._n_slabs = fixed_partitions(df.sparkSession)
+        ranged = df.repartitionByRange(self._n_slabs, *groups, *sort_order(order))
         # Range bounds come from a sample, so the slabs are fixed before they are read twice.
-        ranged = df.repartitionByRange(*groups, *sort_order(order))
         marks = {"_slab": F.spark_partition_id(), "_weight": weight}
         self._rows = checkpoint(ranged.withColumns(marks))
         self.rows = self._rows.select(df.columns)
@@ -111,7 +113,7 @@ class Slabs:
         rows = self._rows.join(subtotals, self._slab)
         chosen = rows if needed is None else rows.filter(needed)
         # Slabs go to tasks by number, because hashing so few keys would give some tasks several.
-        placed = chosen.repartitionById(fixed_partitions(rows.sparkSession), "_slab").withColumn(
+        placed = chosen.repartitionById(self._n_slabs, "_slab").withColumn(
             "before", F.col("slab_start") + _sum_before("_weight", self._slab, self._order)
         )
         if needed is not None:
