@@ -12,6 +12,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nightbook.functions.calendar import Holidays
 from nightbook.plans import (
     bookings,
     features,
@@ -41,6 +42,7 @@ _MODULES = (
     updates,
     streams,
 )
+_TEXT_READERS = {date: date.fromisoformat, Holidays: Holidays.parse}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -67,7 +69,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default:
     elif typing.get_origin(kind) is Sequence:
         reading = {"nargs": "*", "type": typing.get_args(kind)[0]}
     else:
-        reading = {"type": date.fromisoformat if kind is date else kind}
+        reading = {"type": _TEXT_READERS.get(kind, kind)}
     flag = f"--{name.replace('_', '-')}"
     if default is inspect.Parameter.empty:
         parser.add_argument(flag, required=True, **reading)

@@ -1,9 +1,11 @@
 """Calendar parts, cyclic encodings and public holidays of a date column."""
 
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +21,25 @@ class Holidays:
     month_and_nth_monday: Sequence[tuple[int, int]] = ()
     extra_dates: Sequence[date] = ()
 
+    @classmethod
+    def parse(cls, text: str) -> Self:
+        """Read a list such as ``12-25,02-mon1,2020-04-10``: yearly, n-th Monday and one-off."""
+        yearly, mondays, dates = [], [], []
+        for rule in text.replace(",", " ").split():
+            if monday := re.fullmatch(r"(0[1-9]|1[0-2])-mon([1-5])", rule):
+                mondays.append((int(monday[1]), int(monday[2])))
+            elif re.fullmatch(r"\d\d-\d\d", rule):
+                in_leap_year = date.fromisoformat(f"2000-{rule}")
+                yearly.append((in_leap_year.month, in_leap_year.day))
+            else:
+                dates.append(date.fromisoformat(rule))
+        return cls(tuple(yearly), tuple(mondays), tuple(dates))
+
+    def __str__(self) -> str:
+        yearly = [f"{month:02}-{day:02}" for month, day in self.month_and_day]
+        mondays = [f"{month:02}-mon{nth}" for month, nth in self.month_and_nth_monday]
+        return ",".join([*yearly, *mondays, *map(str, self.extra_dates)])
+
 
 # Mexico's seven yearly statutory holidays.
 MEXICAN_HOLIDAYS = Holidays(

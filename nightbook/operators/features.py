@@ -39,8 +39,18 @@ def require_valid_horizon(horizon: int) -> None:
 
 
 def add_calendar_features(series: DataFrame, holidays: Holidays = MEXICAN_HOLIDAYS) -> DataFrame:
-    """Add the calendar parts, cyclic encodings and holiday flag of ``stay_date``."""
-    return series.withColumns(calendar_columns(F.col("stay_date"), holidays))
+    """Add the calendar parts, cyclic encodings and holiday flag of ``stay_date``.
+
+    The flag carries its rules as column metadata, which Parquet keeps.
+    """
+    features = series.withColumns(calendar_columns(F.col("stay_date"), holidays))
+    return features.withMetadata("is_holiday", {"holidays": str(holidays)})
+
+
+def holidays_of(features: DataFrame) -> Holidays:
+    """The holidays that a feature table was built with, which its forecast has to continue."""
+    rules = features.schema["is_holiday"].metadata.get("holidays")
+    return MEXICAN_HOLIDAYS if rules is None else Holidays.parse(rules)
 
 
 def holiday_calendar(

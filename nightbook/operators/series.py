@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from nightbook.cluster import cores, fixed_partitions
+from nightbook.functions.calendar import MEXICAN_HOLIDAYS, Holidays
 from nightbook.functions.numbers import round_half_even, snap_to_zero
 from nightbook.operators.occupancy import daily_occupancy
 from nightbook.schemas import HEADCOUNTS, HOTEL
@@ -22,7 +23,7 @@ _RESIDUE = 1e-9
 
 @dataclass(frozen=True)
 class Period:
-    """The days to model, both ends included.
+    """The days to model, both ends included, and the holidays among and after them.
 
     Days of the slump are lifted to the level of those before it. Days after it stay as they are.
     """
@@ -31,6 +32,7 @@ class Period:
     slump_start: date = date(2020, 4, 1)
     end: date = date(2020, 12, 31)
     slump_end: date = date(2020, 12, 31)
+    holidays: Holidays = MEXICAN_HOLIDAYS
 
 
 PANDEMIC_PERIOD = Period()

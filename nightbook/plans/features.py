@@ -22,8 +22,8 @@ def occupancy_features(
     period: Period = PANDEMIC_PERIOD,
 ) -> DataFrame:
     """Store each hotel's adjusted series with its calendar, cyclic and holiday features."""
-    series = inputs.hotel_series(spark, data_dir, period)
-    return stages.store_features(Workspace(spark, output_dir), series)
+    days = inputs.hotel_features(spark, data_dir, period)
+    return stages.store_features(Workspace(spark, output_dir), days)
 
 
 def holiday_calendar(
@@ -32,7 +32,8 @@ def holiday_calendar(
     """The public holidays in the years of the adjusted series and in the year after."""
     # The series begin and end where the stays do, so they need not be built for this.
     stays = stay_spans(inputs.cleaned(spark, data_dir), period.start, period.end)
-    return features.holiday_calendar(stays, F.col("first_day"), F.date_sub("free_day", 1))
+    last_day = F.date_sub("free_day", 1)
+    return features.holiday_calendar(stays, F.col("first_day"), last_day, period.holidays)
 
 
 def feature_scaler(
@@ -57,7 +58,7 @@ def training_set(
 ) -> DataFrame:
     """Scaled 15-day sequences with a next-day target; stores the features and their scaler."""
     workspace = Workspace(spark, output_dir)
-    stored = stages.store_features(workspace, inputs.hotel_series(spark, data_dir, period))
+    stored = stages.store_features(workspace, inputs.hotel_features(spark, data_dir, period))
     samples = sampling.apply(stored, scaler=stages.store_scaler(workspace, stored))
     return samples.select(*HOTEL, "target_date", "split", "x", "y")
 
@@ -92,7 +93,7 @@ def forecast_calendar(
 ) -> DataFrame:
     """Each hotel's feature table, extended by the days to be forecast."""
     days = features.extend_calendar(inputs.hotel_series(spark, data_dir, period), horizon=horizon)
-    return features.add_calendar_features(days)
+    return features.add_calendar_features(days, period.holidays)
 
 
 def latest_sequence(

@@ -51,7 +51,7 @@ def hotel_features(
     spark: SparkSession, data_dir: str, period: Period = PANDEMIC_PERIOD
 ) -> DataFrame:
     """Each hotel's adjusted daily series with its calendar features."""
-    return add_calendar_features(hotel_series(spark, data_dir, period))
+    return add_calendar_features(hotel_series(spark, data_dir, period), period.holidays)
 
 
 def model_versions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

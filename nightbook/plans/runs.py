@@ -14,6 +14,7 @@ from nightbook.operators import cleaning, frequencies, quality, reports, series
 from nightbook.operators.columns import select_columns
 from nightbook.operators.correlation import correlation_matrix
 from nightbook.operators.distribution import Distribution
+from nightbook.operators.features import add_calendar_features
 from nightbook.operators.filters import NO_FILTER, Selection
 from nightbook.operators.joins import enrich_bookings
 from nightbook.operators.profiling import Profile
@@ -62,7 +63,7 @@ def _data_steps(
             "adjusted_occupancy", series.adjusted_occupancy(done["clean_bookings"], HOTEL, period)
         ),
         "occupancy_features": lambda done: stages.store_features(
-            workspace, done["adjusted_occupancy"]
+            workspace, add_calendar_features(done["adjusted_occupancy"], period.holidays)
         ),
         "feature_scaler": lambda done: stages.store_scaler(workspace, done["occupancy_features"]),
     }

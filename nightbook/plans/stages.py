@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from nightbook.operators import cleaning, forecasting, scoring, series
-from nightbook.operators.features import add_calendar_features
+from nightbook.operators.features import add_calendar_features, holidays_of
 from nightbook.operators.scaling import minmax_fit
 from nightbook.operators.sequences import Sampling
 from nightbook.operators.series import Period
@@ -39,16 +39,16 @@ def store_enriched(workspace: Workspace, enriched: DataFrame) -> DataFrame:
     return workspace.write("enrich_bookings", by_month, [BOOKING_MONTH])
 
 
-def store_features(workspace: Workspace, hotel_series: DataFrame) -> DataFrame:
+def store_features(workspace: Workspace, features: DataFrame) -> DataFrame:
     """Store the hotels' series with their calendar features, unscaled."""
-    return workspace.write("occupancy_features", add_calendar_features(hotel_series))
+    return workspace.write("occupancy_features", features)
 
 
 def store_total_features(workspace: Workspace, bookings: DataFrame, period: Period) -> DataFrame:
     """Store the features of the one series of all hotels, under the key ``ALL_HOTELS``."""
     total = series.adjusted_occupancy(bookings, (), period)
     keyed = total.select(F.lit("all_hotels").alias(*ALL_HOTELS), "*")
-    return workspace.write("total_features", add_calendar_features(keyed))
+    return workspace.write("total_features", add_calendar_features(keyed, period.holidays))
 
 
 def store_scaler(workspace: Workspace, features: DataFrame) -> DataFrame:
@@ -136,7 +136,7 @@ def forecast_with_hotel_models(
     seeds = forecasting.forecast_seeds(features, HOTEL, store.load_scaler(version), longest)
     seeds = checkpoint(forecasting.with_own_models(seeds, models))
     report_blocked(workspace, seeds, known_hotels(workspace))
-    return forecasting.recursive_forecast(seeds, horizon=horizon)
+    return forecasting.recursive_forecast(seeds, horizon=horizon, holidays=holidays_of(features))
 
 
 def log_errors(errors: DataFrame, version: int) -> None:
