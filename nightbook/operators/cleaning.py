@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from nightbook.functions.dates import parse_date_text, whole_days_between
 from nightbook.operators.columns import compute_once, drop_personal_columns, select_columns
-from nightbook.schemas import BOOKING_DATES, CLEANING_INPUTS, HOTEL, RECORD_DATES
+from nightbook.schemas import BOOKING_DATES, CLEANING_INPUTS, DATE_COLUMNS, HOTEL, RECORD_DATES
 
 COMPLETED_STAY = 9
 FALLBACKS = MappingProxyType({"adults": "alt_adults", "children": "alt_children"})
@@ -30,6 +30,19 @@ def parse_timestamps(
     return df.withColumns({name: parse(name) for name in columns})
 
 
+def standardize_dates(raw: DataFrame, pattern: str) -> DataFrame:
+    """Respell the date text that fits a Spark datetime ``pattern`` as ``YYYY-MM-DD HH:MM:SS``.
+
+    Other text stays as it came, so that it is later read, counted or refused as usual.
+    """
+
+    def respell(name: str) -> Column:
+        spelled = parse_date_text(F.col(name), pattern).cast("string")
+        return F.coalesce(F.substring_index(spelled, ".", 1), name)
+
+    return raw.withColumns({name: respell(name) for name in DATE_COLUMNS if name in raw.columns})
+
+
 def fill_from_fallback(df: DataFrame, fallbacks: Mapping[str, str] = FALLBACKS) -> DataFrame:
     """Where a column is null, take the value of its fallback column. Zeros stay."""
     return df.withColumns({name: F.coalesce(name, other) for name, other in fallbacks.items()})

@@ -13,13 +13,18 @@ from nightbook.sources.workspace import Workspace
 
 
 def clean_bookings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict_dates: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    date_pattern: str | None = None,
+    strict_dates: bool = False,
 ) -> DataFrame:
     """Store typed, consistent bookings and log how many date texts could not be read.
 
     With ``strict_dates``, unreadable text stops the job before anything is written.
     """
-    raw = inputs.reservations(spark, data_dir)
+    raw = inputs.reservations(spark, data_dir, date_pattern)
     if strict_dates:
         quality.require_readable_dates(raw)
     return stages.store_cleaned(Workspace(spark, output_dir), raw)

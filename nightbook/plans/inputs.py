@@ -13,9 +13,15 @@ from nightbook.sources.parquet import require_non_empty
 from nightbook.sources.tables import read_dimensions, read_table
 
 
-def reservations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw reservations."""
-    return read_table(spark, data_dir, "reservations")
+def reservations(
+    spark: SparkSession,
+    data_dir: str,
+    date_pattern: str | None = None,
+    single_line_csv: bool = False,
+) -> DataFrame:
+    """The raw reservations, with the dates that fit ``date_pattern`` in the standard spelling."""
+    raw = read_table(spark, data_dir, "reservations", single_line_csv)
+    return cleaning.standardize_dates(raw, date_pattern) if date_pattern else raw
 
 
 def hotels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,9 +43,11 @@ def date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.date_ranges(parsed, DATE_COLUMNS)
 
 
-def validate_date_text(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
+def validate_date_text(
+    spark: SparkSession, data_dir: str, *, date_pattern: str | None = None, strict: bool = False
+) -> DataFrame:
     """The unreadable texts in the three booking dates; with ``strict``, any is an error."""
-    raw = inputs.reservations(spark, data_dir)
+    raw = inputs.reservations(spark, data_dir, date_pattern)
     return quality.unreadable_dates(quality.require_readable_dates(raw) if strict else raw)
 
 

@@ -37,7 +37,7 @@ from nightbook.schemas import (
 from nightbook.sources.journal import RunJournal
 from nightbook.sources.parquet import require_non_empty
 from nightbook.sources.scratch import checkpoint
-from nightbook.sources.tables import read_dimensions, read_table
+from nightbook.sources.tables import read_dimensions
 from nightbook.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -47,10 +47,9 @@ Step = Callable[[dict[str, DataFrame]], DataFrame]
 
 
 def _data_steps(
-    workspace: Workspace, data_dir: str, period: Period, strict_dates: bool, single_line_csv: bool
+    workspace: Workspace, raw: DataFrame, data_dir: str, period: Period, strict_dates: bool
 ) -> dict[str, Step]:
     """The steps of data preparation, in order. Missing inputs fail here, before any write."""
-    raw = read_table(workspace.spark, data_dir, "reservations", single_line_csv)
     dimensions = read_dimensions(workspace.spark, data_dir)
     return {
         "clean_bookings": lambda _: stages.store_cleaned(
@@ -105,6 +104,7 @@ def full_run(
     output_dir: str | None = None,
     *,
     part: Literal["all", "data", "modelling"] = "all",
+    date_pattern: str | None = None,
     strict_dates: bool = False,
     single_line_csv: bool = False,
     period: Period = PANDEMIC_PERIOD,
@@ -120,11 +120,12 @@ def full_run(
     if part not in ("all", "data", "modelling"):
         raise ValueError(f"The part must be 'all', 'data' or 'modelling', not {part!r}")
     workspace = Workspace(spark, output_dir)
-    arguments = (str(data_dir), part, strict_dates, period, sampling, settings)
+    arguments = (str(data_dir), part, date_pattern, strict_dates, period, sampling, settings)
     journal = RunJournal(workspace.root / "journal", repr(arguments))
     done: dict[str, DataFrame] = {}
     if part != "modelling":
-        steps = _data_steps(workspace, data_dir, period, strict_dates, single_line_csv)
+        raw = inputs.reservations(spark, data_dir, date_pattern, single_line_csv)
+        steps = _data_steps(workspace, raw, data_dir, period, strict_dates)
         for name, step in steps.items():
             done[name] = _run_once(workspace, journal, name, partial(step, done))
     if part != "data":
@@ -138,6 +139,7 @@ def prepare_data_run(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    date_pattern: str | None = None,
     strict_dates: bool = False,
     single_line_csv: bool = False,
     period: Period = PANDEMIC_PERIOD,
@@ -149,7 +151,8 @@ def prepare_data_run(
     """
     done: dict[str, DataFrame] = {}
     workspace = Workspace(spark, output_dir)
-    steps = _data_steps(workspace, data_dir, period, strict_dates, single_line_csv)
+    raw = inputs.reservations(spark, data_dir, date_pattern, single_line_csv)
+    steps = _data_steps(workspace, raw, data_dir, period, strict_dates)
     for name, step in steps.items():
         done[name] = step(done)
     with_guests = [
@@ -212,14 +215,20 @@ def _repaired_measures(raw: DataFrame) -> DataFrame:
     return repaired.withColumns({name: F.when(F.isnotnull(name), True) for name in others})
 
 
-def exploration_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def exploration_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    date_pattern: str | None = None,
+) -> DataFrame:
     """Profile and check a raw extract, clean it, profile it again and build its daily series.
 
     Every result is stored, and no finding stops the run. The twenty results share seven scans of
     the extract. Returns the row count of each result.
     """
     workspace = Workspace(spark, output_dir)
-    raw = inputs.reservations(spark, data_dir)
+    raw = inputs.reservations(spark, data_dir, date_pattern)
     categories = frequencies.category_columns(raw)
     raw_measures, category_counts, pairs, checks, repaired = side_by_side(
         spark,
