@@ -6,7 +6,7 @@ import inspect
 import logging
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import Any
 
@@ -44,8 +44,10 @@ _MODULES = (
 )
 _TEXT_READERS = {date: date.fromisoformat, Holidays: Holidays.parse}
 
+Job = Callable[..., DataFrame]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def jobs() -> dict[str, Job]:
     """Every job, by name."""
     return {
         name: job
@@ -55,7 +57,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _options(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+def _options(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[1:]
 
 
@@ -77,10 +79,10 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default:
         parser.add_argument(flag, default=default, help="default: %(default)s", **reading)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="nightbook", description="Run a reservation job.")
+def _parser(program: str, offered: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run a job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         summary = job.__doc__.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=job.__doc__)
         for option in _options(job):
@@ -101,15 +103,20 @@ def _value(option: inspect.Parameter, given: dict[str, Any]) -> Any:
     return dataclasses.replace(option.default, **fields)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def run(program: str, offered: Mapping[str, Job], arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and save its result or show the first rows."""
-    given = vars(_parser().parse_args(arguments))
+    given = vars(_parser(program, offered).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("nightbook").setLevel(logging.INFO)
-    job = jobs()[given["job"]]
-    spark = SparkSession.builder.appName(f"nightbook {given['job']}").getOrCreate()
+    job = offered[given["job"]]
+    spark = SparkSession.builder.appName(f"{program} {given['job']}").getOrCreate()
     result = job(spark, **{option.name: _value(option, given) for option in _options(job)})
     if given["save"]:
         result.write.parquet(given["save"])
     else:
         result.show(50, truncate=40)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one of the reservation jobs."""
+    run("nightbook", jobs(), arguments)
