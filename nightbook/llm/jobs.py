@@ -106,6 +106,11 @@ def url_verdicts(pages: DataFrame, block_list: DataFrame) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "listed")
 
 
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block each row of ``pages``, given the URLs of ``block_list``."""
+    return url_verdicts(*(read_table(spark, data_dir, name) for name in ("pages", "block_list")))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str, threshold: float = 0.75) -> DataFrame:
     """Each document's number of shingles, and the smallest id among its near copies."""
     return jaccard_join.similar_documents(read_table(spark, data_dir, "documents"), threshold)
