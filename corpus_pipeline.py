@@ -15,9 +15,11 @@ from nightbook.sources.workspace import Workspace
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those in none of them.
 
-    Null and empty texts and those without a letter go. A missing ``lang`` is no reason to go.
+    Null and empty texts go, as do those without a letter and those that every model codes in more
+    bits than their bytes take as they are. A missing ``lang`` is no reason to go.
     """
-    return language_id.keep_identified(docs, language_id.train_language_models(docs))
+    models, limit = language_id.train_language_models(docs), language_id.RAW_BITS_PER_BYTE
+    return language_id.keep_identified(docs, models, max_bits_per_byte=limit)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ length is a plain sum, and the language that codes it in the fewest bits wins.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ from nightbook.llm import arrays
 from nightbook.llm.frames import most_frequent, stored, with_fields
 
 UNDETERMINED = "und"
+# What a byte costs without any model.
+RAW_BITS_PER_BYTE = 8
 _LETTER = r"\p{L}"
 
 # The context before a text's first byte. No UTF-8 text holds this byte.
@@ -73,15 +76,20 @@ def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
     return with_fields(docs, _judgement(docs.sparkSession, models))
 
 
-def keep_identified(docs: DataFrame, models: LanguageModels, min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, models: LanguageModels, min_score: float = 0.5, max_bits_per_byte: float = inf
+) -> DataFrame:
     """The rows with a letter whose language is at least that likely, unchanged.
 
+    The score only ranks the learned languages, so a text in none of them can still score 1. Its
+    code length gives it away: ``max_bits_per_byte`` drops what even the best model codes poorly.
     If no language was learned there is nothing to judge by, and every row with a letter stays.
     """
     if not models.trees:
         return docs.filter(F.col("text").rlike(_LETTER))
-    score = _judgement(docs.sparkSession, models).score
-    return docs.filter((score > 0) & (score >= min_score))
+    judged = _judgement(docs.sparkSession, models)
+    fits = judged.bits <= F.octet_length("text") * float(max_bits_per_byte)
+    return docs.filter(fits & (judged.score >= min_score))
 
 
 def code_lengths(tree: Tree, grams: np.ndarray) -> np.ndarray:

@@ -1,9 +1,14 @@
 # The address in this file is made up for the tests.
+import base64
+import random
+
 import numpy as np
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from nightbook.llm.jobs import read_table
 from tests.llm import corpus
 from tests.support import records
 
@@ -37,6 +42,16 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tokenizer_dir, tmp_
         assert tokenizer.decode(ids[:-1].tolist()) == text
 
 
+def test_unknown_languages_go_and_unlabelled_known_ones_stay(spark, medium_dir):
+    known = read_table(spark, medium_dir, "documents").filter(F.col("text").rlike(r"\p{L}"))
+    half_labelled = known.withColumn("lang", F.when(F.col("doc_id") % 2 == 0, F.col("lang")))
+    noise = base64.b64encode(random.Random(0).randbytes(300)).decode()
+    strangers = [(-1, "Это совсем другой язык"), (-2, "これは全く別の言語です"), (-3, noise)]
+    docs = half_labelled.unionByName(corpus.documents(spark, strangers), allowMissingColumns=True)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, medium_dir)
+    assert corpus.bag(kept, "doc_id") == corpus.bag(known, "doc_id")
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tokenizer_dir, tmp_path):
     folder = corpus.data_folder(tmp_path, documents=(DOCUMENTS, []), benchmark=(BENCHMARK, []))
     assert not records(corpus_pipeline.run(spark, folder))
