@@ -9,6 +9,7 @@ from nightbook.sources.parquet import scan_parquet
 from nightbook.sources.scratch import scratch_folder
 
 KEY_FIELD = "key struct<doc_id: long, digest: long>"
+_MAX_BROADCAST_ROWS = 500_000
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -18,6 +19,12 @@ def stored(df: DataFrame) -> DataFrame:
     return scan_parquet(df.sparkSession, uri, df.schema)
 
 
+def lookup_table(df: DataFrame) -> DataFrame:
+    """A stored table of short rows: broadcast if they are few, else joined through a shuffle."""
+    table = stored(df)
+    return F.broadcast(table) if table.count() <= _MAX_BROADCAST_ROWS else table
+
+
 def unused_name(df: DataFrame, stem: str) -> str:
     """A name for a working column that no column of ``df`` has, in any case."""
     taken = {name.lower() for name in df.columns}
@@ -62,24 +69,20 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     return wide.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def most_frequent(counts: DataFrame, limit: int, by: Sequence[str] = ()) -> DataFrame:
-    """At most ``limit`` rows with the highest ``count`` per group.
+def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` rows with the highest ``count``.
 
-    The cut is found on a histogram with eight bins for each doubling, which has at most 504 rows
-    per group. The rows of a bin go or stay together.
+    The cut is found on a histogram with eight bins for each doubling, which has at most 504 rows.
+    The rows of a bin go or stay together.
     """
-    from_top = Window.partitionBy(*by).orderBy(F.desc("cut"))
-    cuts = (
-        counts.groupBy(*by, F.floor(8 * F.log2("count")))
+    cut = (
+        counts.groupBy(F.floor(8 * F.log2("count")))
         .agg(F.count("*").alias("rows"), F.min("count").alias("cut"))
-        .withColumn("rows", F.sum("rows").over(from_top))
+        .withColumn("rows", F.sum("rows").over(Window.orderBy(F.desc("cut"))))
         .filter(F.col("rows") <= limit)
-        .groupBy(*by)
-        .agg(F.min("cut").alias("cut"))
+        .agg(F.min("cut"))
     )
-    if not by:
-        return counts.filter(F.col("count") >= cuts.scalar())
-    return counts.join(reshuffled(cuts), list(by)).filter("count >= cut").drop("cut")
+    return counts.filter(F.col("count") >= cut.scalar())
 
 
 def with_total_before(df: DataFrame, order: Sequence[Column], value: str, name: str) -> DataFrame:

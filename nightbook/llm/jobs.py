@@ -58,14 +58,19 @@ def repeated_passages(spark: SparkSession, data_dir: str, window: int = 50) -> D
     )
 
 
-def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_languages(
+    spark: SparkSession, data_dir: str, texts_per_language: int = language_id.TEXTS_PER_LANGUAGE
+) -> DataFrame:
     """Every document's language, from models that have not seen the third marked ``held_out``.
 
-    A row without an id is in neither part: it is not learned from and not marked.
+    Of the other rows, each language learns from ``texts_per_language`` texts, or from all if that
+    is 0. A row without an id is in neither part: it is not learned from and not marked.
     """
     docs = read_table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    models = language_id.train_language_models(docs.filter(~held_out))
+    models = language_id.train_language_models(
+        docs.filter(~held_out), texts_per_language=texts_per_language
+    )
     return language_id.identify_language(docs.select("doc_id", "text"), models).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score"
     )

@@ -9,18 +9,20 @@ length is a plain sum, and the language that codes it in the fewest bits wins.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from math import inf
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightbook.llm import arrays
-from nightbook.llm.frames import most_frequent, stored, with_fields
+from nightbook.llm.frames import lookup_table, stored, with_fields
 
 UNDETERMINED = "und"
+TEXTS_PER_LANGUAGE = 20_000
 # What a byte costs without any model.
 RAW_BITS_PER_BYTE = 8
 _LETTER = r"\p{L}"
@@ -40,30 +42,33 @@ class LanguageModels:
 
 
 def train_language_models(
-    docs: DataFrame, order: int = 3, max_grams: int = 1_000_000
+    docs: DataFrame, order: int = 3, texts_per_language: int | None = TEXTS_PER_LANGUAGE
 ) -> LanguageModels:
-    """Count which bytes follow which contexts in all lower-cased texts that have a ``lang``.
+    """Count which bytes follow which contexts in the lower-cased texts that have a ``lang``.
 
-    The languages share ``max_grams`` pairs of context and byte evenly, which bounds the size of the
-    models; the rarest pairs beyond that are coded through shorter contexts. Rows with a null
-    ``lang`` or no text teach nothing, and repeated rows count again.
+    Each language learns from its ``texts_per_language`` different texts with the smallest hashes,
+    which bounds the models however large the corpus is; ``None`` or 0 learns from all. Those texts
+    are read whole, and everything seen in them is kept. Rows with a null ``lang`` or no text teach
+    nothing, and the copies of a text count again.
     """
     if not 0 <= order <= 6:
         raise ValueError("Contexts have 0 to 6 bytes")
-    labelled = docs.filter(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), "text")
+    labelled = docs.select(F.col("lang").cast("string"), "text").dropna().filter("text <> ''")
+    if texts_per_language:
+        labelled = _sample(labelled, texts_per_language)
     counted = labelled.mapInArrow(partial(_count, order), "lang string, gram long, count long")
     longest = counted.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     suffixes = [F.col("gram").bitwiseAND(_mask(depth + 1)) for depth in range(order + 1)]
-    counts = stored(
+    counts = (
         longest.select("lang", "count", F.posexplode(F.array(*suffixes)).alias("depth", "gram"))
         .groupBy("lang", "depth", "gram")
         .agg(F.sum("count").alias("count"))
+        .toArrow()
+        .sort_by([("lang", "ascending"), ("gram", "ascending")])
     )
-    share = max_grams // max(counts.select("lang").distinct().count(), 1)
-    kept = most_frequent(counts, share, by=["lang"]).toArrow().sort_by("gram")
-    languages = sorted(kept["lang"].unique().to_pylist())
-    trees = {name: _tree(kept.filter(pc.field("lang") == name), order) for name in languages}
-    return LanguageModels(order, trees)
+    languages, sizes = pc.value_counts(counts["lang"]).flatten()
+    parts = zip(languages.to_pylist(), pairwise(arrays.offsets_of(sizes.to_numpy())))
+    return LanguageModels(order, {name: _tree(counts[a:b], order) for name, (a, b) in parts})
 
 
 def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -71,7 +76,8 @@ def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
     Only ``text`` is read, and every row is judged on its own. All languages are equally likely
     beforehand, and a tie goes to the first by name. A text that is null or has no letter is ``und``
-    with score 0 and null bits, as is every text if no language was learned. No rows give no rows.
+    with score 0 and null bits, as is every text if no language was learned. A very long text is
+    coded whole, in linear time and about 40 bytes of memory per byte. No rows give no rows.
     """
     return with_fields(docs, _judgement(docs.sparkSession, models))
 
@@ -107,6 +113,25 @@ def code_lengths(tree: Tree, grams: np.ndarray) -> np.ndarray:
     return bits
 
 
+def _sample(labelled: DataFrame, size: int) -> DataFrame:
+    """The rows whose text is among the first ``size`` of its language by hash. No text is moved.
+
+    Hashes are uniform, so only the lowest part of their range has to be ranked.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64("text"), 1)
+    draws = stored(labelled.select("lang", draw.alias("draw")).distinct())
+    last_draws = (
+        draws.join(lookup_table(draws.groupBy("lang").count()), "lang")
+        .filter(F.col("draw") / 2.0**63 * F.col("count") <= 2 * size + 64)
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+        .filter(F.col("place") <= size)
+        .groupBy("lang")
+        .agg(F.max("draw").alias("last_draw"))
+    )
+    chosen = labelled.join(lookup_table(last_draws), "lang").filter(draw <= F.col("last_draw"))
+    return chosen.drop("last_draw")
+
+
 def _judgement(spark: SparkSession, models: LanguageModels) -> Column:
     order, trees = models.order, spark.sparkContext.broadcast(models.trees)
 

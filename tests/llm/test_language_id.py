@@ -1,9 +1,12 @@
 import math
+import random
+import string
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from nightbook.llm import jobs, language_id
 from tests.llm import corpus
@@ -66,16 +69,45 @@ def test_code_lengths_equal_those_of_a_literal_coder(spark, models):
         assert row["score"] == pytest.approx(1 / (1 + 2 ** -abs(bits["de"] - bits["en"])))
 
 
-@pytest.mark.parametrize("max_grams", [0, 90, 10_000])
-def test_probabilities_add_up_to_one_however_the_trees_are_pruned(spark, max_grams):
-    pruned = language_id.train_language_models(frame(spark, LABELLED, SCHEMA), 3, max_grams)
-    assert sum(len(level["grams"]) for tree in pruned.trees.values() for level in tree) <= max_grams
-    for tree in pruned.trees.values():
+def test_probabilities_add_up_to_one(models):
+    for tree in models.trees.values():
         for context in (b" th", b"sch", b"xye", b"\xff\xff\xff", b"###"):
             grams = (int.from_bytes(context) << 8) + np.arange(256)
             assert np.exp2(-language_id.code_lengths(tree, grams)).sum() == pytest.approx(1)
 
 
+def test_many_languages_keep_every_gram_that_they_have_seen(spark):
+    rng = random.Random(0)
+    texts = {f"l{n}": "".join(rng.choices(string.ascii_lowercase, k=9000)) for n in range(100)}
+    docs = frame(spark, [(0, text, name) for name, text in texts.items()], SCHEMA)
+    large = language_id.train_language_models(docs)
+    assert sum(len(level["grams"]) for tree in large.trees.values() for level in tree) > 1_500_000
+    excerpts = docs.withColumn("text", F.concat(F.substring("text", 500, 200), F.lit("new")))
+    for row in records(language_id.identify_language(excerpts, large)):
+        assert row["lang_pred"] == row["lang"]
+        assert row["bits"] == pytest.approx(literal_bits([texts[row["lang"]]], row["text"], 3))
+
+
+@pytest.mark.parametrize("limit", [1, 7, None])
+def test_each_language_learns_from_its_first_texts_by_hash(spark, limit):
+    sizes = {"large": 600, "small": 3}
+    rows = [
+        (n, " ".join(corpus.prose(n % 400, 6)), name) for name in sizes for n in range(sizes[name])
+    ]
+    docs = frame(spark, rows, SCHEMA).repartition(3)
+    bounded = language_id.train_language_models(docs, texts_per_language=limit)
+    draws = {text: draw % 2**64 for text, draw in docs.select("text", F.xxhash64("text")).collect()}
+    for name, tree in bounded.trees.items():
+        own = [text for _, text, lang in rows if lang == name]
+        chosen = sorted(set(own), key=draws.get)[:limit]
+        alone = language_id.LanguageModels(3, {name: tree})
+        probe = corpus.documents(spark, [(1, own[0])])
+        [row] = records(language_id.identify_language(probe, alone))
+        expected = literal_bits([text for text in own if text in chosen], own[0], 3)
+        assert row["bits"] == pytest.approx(expected)
+    assert list(bounded.trees) == list(sizes)
+
+
 def test_a_long_text_is_judged_as_a_whole(spark, models):
     text = "the other thing " * 50_000 + "die braune Sache " * 150_000
     [row] = records(language_id.identify_language(corpus.documents(spark, [(1, text)]), models))
