@@ -46,6 +46,11 @@ def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return places
 
 
+def is_in(values: np.ndarray, listed: np.ndarray) -> np.ndarray:
+    """Like ``numpy.isin``, through a hash table."""
+    return pc.is_in(values, pa.array(listed)).to_numpy(zero_copy_only=False)
+
+
 def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive rows of a string or binary column that hold about ``size`` bytes."""
     starts = offsets_of(pc.binary_length(column).fill_null(0).to_numpy())[:-1]
@@ -53,9 +58,26 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(low, high) for low, high in pairwise([*cuts, len(column)]))
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+def small_batches(
+    batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that are bounded by the bytes in ``column``."""
-    return (batch[rows] for batch in batches for rows in slices(batch[column]))
+    return (batch[rows] for batch in batches for rows in slices(batch[column], size))
+
+
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str, column: str, size: int
+) -> Iterator[pa.RecordBatch]:
+    """Like ``small_batches``, but consecutive rows with the same integer ``key`` stay together."""
+    held = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*held, batch])
+        firsts = np.flatnonzero(run_heads(rows[key].to_numpy()))
+        starts = offsets_of(pc.binary_length(rows[column]).to_numpy())[firsts]
+        cuts = firsts[run_heads(starts // size)].tolist()
+        yield from (rows[low:high] for low, high in pairwise(cuts))
+        held = [rows[cuts[-1] :]]
+    yield from held
 
 
 def flatten(column: pa.Array, dtype: np.dtype = np.uint8) -> tuple[np.ndarray, np.ndarray]:
@@ -73,6 +95,20 @@ def binary_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def cut_out(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """A binary column of ranges of ``data``, which may overlap."""
+    view, bounds = memoryview(data), zip(starts.tolist(), (starts + lengths).tolist())
+    return pa.array([view[low:high] for low, high in bounds], pa.binary())
+
+
+def packed_runs(name: str, keys: np.ndarray, values: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One row for each run of equal ``keys``, with its part of each array as a binary value."""
+    firsts = np.flatnonzero(run_heads(keys))
+    offsets = np.append(firsts, len(keys))
+    packed = {column: binary_column(array, offsets) for column, array in values.items()}
+    return pa.record_batch({name: keys[firsts], **packed})
+
+
 def list_column(values: pa.Array | np.ndarray, rows: np.ndarray, n_rows: int) -> pa.Array:
     """One list for each of ``n_rows`` rows, from values that are ordered by their ``rows``."""
     offsets = offsets_of(np.bincount(rows, minlength=n_rows))

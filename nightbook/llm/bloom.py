@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightbook.llm.frames import stored, unused_name
+from nightbook.llm.frames import attach, row_key, stored, unused_name
 
 _LANES = 8
 _BLOCK_BITS = 64 * _LANES
@@ -47,6 +47,14 @@ class BlockedBloomFilter:
         return F.pmod(F.xxhash64(hashed), F.lit(self.n_blocks))
 
 
+def attach_sparse(docs: DataFrame, facts: DataFrame, key: Column | None = None) -> DataFrame:
+    """Like ``attach``, for ``facts`` that few rows have: hardly any other row is shuffled."""
+    facts, key = stored(facts), row_key() if key is None else key
+    possible, cleared = BlockedBloomFilter(facts, F.col("key")).split(docs, key)
+    blanks = {field.name: F.lit(None).cast(field.dataType) for field in facts.drop("key").schema}
+    return attach(possible, facts, key).union(cleared.drop(*blanks).withColumns(blanks))
+
+
 def _bits(hashed: Column) -> list[Column]:
     """One bit for each lane, from six bits of the hash each."""
     places = [F.shiftright(hashed, 6 * lane).bitwiseAND(63).cast("int") for lane in range(_LANES)]
