@@ -16,6 +16,10 @@ JOBS = (
     jobs.benchmark_overlap,
     jobs.packed_pieces,
     jobs.nearest_embeddings,
+    jobs.infilled_documents,
+    jobs.conversation_prefixes,
+    jobs.repeated_bytes,
+    jobs.maximal_repeats,
 )
 
 

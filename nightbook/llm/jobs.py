@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from nightbook.llm import (
     decontamination,
+    fill_in_middle,
     jaccard_join,
     language_id,
     packing,
     personal_data,
+    prefix_trie,
     secret_scan,
     substring_dedup,
+    suffix_dedup,
     token_files,
     top_k,
     url_filter,
@@ -157,6 +160,57 @@ def nearest_embeddings(
     return top_k.top_inner_products(vectors.filter(F.col("vec_id") % every == 0), vectors, k)
 
 
+def infilled_documents(
+    spark: SparkSession,
+    data_dir: str,
+    infilling: fill_in_middle.Infilling = fill_in_middle.Infilling(),
+) -> DataFrame:
+    """How each document is rearranged to fill in its middle, with checksums there and back."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text").fillna({"text": ""})
+    original = fill_in_middle.restored(F.col("text"), F.col("form"), infilling)
+    return fill_in_middle.fill_in_middle(docs, infilling).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(original, 256).alias("restored_sha256"),
+    )
+
+
+def trie_report(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """Every node of the conversations' prefix trie, named by its smallest member and its depth."""
+    nodes = prefix_trie.build_prefix_trie(turns, conv_ids).with_end_digests()
+    return nodes.select("conv_id", "depth", "parent_conv_id", *prefix_trie.TOTALS, "ends_sha256")
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which first turns the ``conversations`` share, and what caching them would save."""
+    return trie_report(read_table(spark, data_dir, "conversations"))
+
+
+def repeated_bytes(
+    spark: SparkSession, data_dir: str, repeats: suffix_dedup.Repeats = suffix_dedup.Repeats()
+) -> DataFrame:
+    """How many bytes each document loses to earlier ones, and a checksum of those it keeps."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return suffix_dedup.remove_repeated_bytes(docs, repeats).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def maximal_repeats(
+    spark: SparkSession, data_dir: str, repeats: suffix_dedup.Repeats = suffix_dedup.Repeats()
+) -> DataFrame:
+    """The byte strings that documents share, each with all the places where it starts."""
+    return suffix_dedup.repeat_groups(read_table(spark, data_dir, "documents"), repeats)
+
+
 def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))

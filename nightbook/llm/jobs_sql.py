@@ -87,3 +87,58 @@ FROM (
     FROM vectors q JOIN vectors v ON q.vec_id != v.vec_id
     WHERE q.vec_id % 50 = 0)
 QUALIFY rank <= 5"""
+
+INFILLED_DOCUMENTS = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+        regexp_extract_all(whole, '[^\n]*\n|[^\n]+') AS lines, len(lines) AS n,
+        [('0x' || substr(sha256('7:' || doc_id), 1 + 8 * i, 8))::BIGINT FOR i IN range(4)] AS draws
+    FROM documents),
+parts AS (
+    SELECT doc_id, whole, n, list_sort([draws[1] % (n + 1), draws[2] % (n + 1)]) AS cuts,
+        coalesce(array_to_string(lines[1:cuts[1]], ''), '') AS head,
+        coalesce(array_to_string(lines[cuts[1] + 1:cuts[2]], ''), '') AS middle,
+        coalesce(array_to_string(lines[cuts[2] + 1:], ''), '') AS tail,
+        CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') THEN 'plain'
+            WHEN draws[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn)
+SELECT doc_id, n, form,
+    if(form = 'plain', NULL, length(head)) AS prefix_chars,
+    if(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+        WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle
+        ELSE whole END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM parts"""
+
+# The trie of a table "dialogues" of conv_id and its list of turns, each a role and a text.
+TRIE_OF_DIALOGUES = """
+WITH members AS (
+    SELECT conv_id, depth, turns[1:depth] AS path, depth = len(turns) AS is_whole
+    FROM (SELECT *, unnest(range(len(turns) + 1)) AS depth FROM dialogues)),
+nodes AS (
+    SELECT path, depth, min(conv_id) AS conv_id, count(*) AS n_convs,
+        string_agg(conv_id::VARCHAR, ',' ORDER BY conv_id) FILTER (is_whole) AS ends
+    FROM members GROUP BY path, depth),
+edges AS (
+    SELECT child.path, parent.path AS parent_path, parent.conv_id AS parent_conv_id
+    FROM nodes child JOIN nodes parent
+        ON child.depth > 0 AND parent.path = child.path[1:child.depth - 1]),
+fanouts AS (SELECT parent_path AS path, count(*) AS n_children FROM edges GROUP BY parent_path),
+subtrees AS (
+    SELECT below[1:top] AS path, count(*) FILTER (n_children IS NULL) AS n_leaves,
+        coalesce(sum((n_convs - 1) * length(below[-1].text)), 0)::BIGINT AS saved_tokens
+    FROM (
+        SELECT path AS below, n_convs, n_children, unnest(range(depth + 1)) AS top
+        FROM nodes LEFT JOIN fanouts USING (path))
+    GROUP BY ALL)
+SELECT conv_id, depth, parent_conv_id, n_convs, coalesce(n_children, 0) AS n_children, n_leaves,
+    saved_tokens, sha256(coalesce(ends, '')) AS ends_sha256
+FROM nodes JOIN subtrees USING (path) LEFT JOIN edges USING (path) LEFT JOIN fanouts USING (path)"""
+
+DIALOGUES = """
+SELECT conv_id, list(said ORDER BY turn NULLS FIRST, said) AS turns
+FROM (SELECT *, {role: coalesce(role, ''), text: coalesce(text, '')} AS said FROM conversations)
+GROUP BY conv_id"""
+
+CONVERSATION_PREFIXES = f"WITH dialogues AS ({DIALOGUES}) FROM ({TRIE_OF_DIALOGUES})"

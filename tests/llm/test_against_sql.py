@@ -10,6 +10,8 @@ SQL = {
     jobs.near_duplicate_groups: jobs_sql.NEAR_DUPLICATE_GROUPS,
     jobs.benchmark_overlap: jobs_sql.BENCHMARK_OVERLAP,
     jobs.nearest_embeddings: jobs_sql.NEAREST_EMBEDDINGS,
+    jobs.infilled_documents: jobs_sql.INFILLED_DOCUMENTS,
+    jobs.conversation_prefixes: jobs_sql.CONVERSATION_PREFIXES,
 }
 
 
