@@ -118,6 +118,20 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     assert_rows(got, tuples(wanted))
 
 
+def shuffled_rows(df: DataFrame) -> int:
+    """How many rows all shuffles of ``df`` write when it is computed."""
+    df.collect()
+    total, pending = 0, [df._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        name, children = node.nodeName(), node.children()
+        total += node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        pending += [children.apply(n) for n in range(children.size())]
+        pending += [node.executedPlan()] if name == "AdaptiveSparkPlan" else []
+        pending += [node.plan()] if name.endswith("QueryStage") else []
+    return total
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
     """Change session settings for the duration of a test."""
