@@ -1,26 +1,36 @@
-"""Finding the documents that quote benchmark items, through a positional inverted index."""
+"""Finding the documents that quote benchmark items, through a positional inverted index.
 
-from dataclasses import dataclass
+Phrases are searched once, however many items share them, and meet their items only after they have
+been found. Texts without a match are read but never shuffled.
+"""
+
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightbook.llm import phrase_index
-from nightbook.llm.expressions import let
-from nightbook.llm.frames import attach, stored, unused_name, with_fields
+from nightbook.llm.bloom import attach_sparse
+from nightbook.llm.frames import lookup_table, stored, unused_name
 
 
 @dataclass(frozen=True)
 class Contamination:
     """What counts as a quotation, and how much of it contaminates a document.
 
-    A phrase is any ``window`` consecutive words of an item, or all of a shorter item. With
-    ``slop``, each word of a phrase may be that far from where its rarest word puts it.
+    A phrase is any ``window`` consecutive words of an item, or all of a shorter item. In a near
+    match, each word after the first may be up to ``slop`` places from its own, which survives
+    inserted and swapped words. Near matches are reported, and contaminate only with ``count_near``.
     """
 
     window: int = 13
-    slop: int = 0
+    slop: int = 2
     min_percent: int = 5
+    count_near: bool = False
+
+    def __post_init__(self) -> None:
+        if self.window < 1 or self.slop < 0:
+            raise ValueError("A window has at least one word, and the slop is not negative")
 
 
 def find_contamination(
@@ -29,83 +39,91 @@ def find_contamination(
     rule: Contamination = Contamination(),
     index: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``n_words``, ``matches``, ``n_hit``, ``item_ids`` and ``contaminated`` to every row.
+    """Add every row's ``matches`` with the benchmark, their figures and if it is ``contaminated``.
 
     ``benchmark`` has ``item_id`` and ``text``. A match has the ``start`` and ``length`` of a phrase
-    in words, and its ``distance``, which is 0 for the exact phrase. ``n_hit`` counts the words
-    inside any match. ``index`` may be a stored ``positional_index`` of ``docs``. Its candidates are
-    checked against the words themselves, so no hash decides a result.
+    in words, and its ``distance``, which is 0 for the exact phrase. Of the text's ``n_words``,
+    ``n_hit`` lie in an exact match, with the items ``item_ids``. ``n_near`` and ``near_item_ids``
+    say the same of all matches. ``index`` may be a stored ``positional_index`` of ``docs``.
 
     Null and empty texts have no words and match nothing. Each row is judged on its own text,
-    whatever its id. Repeated items count once; an item without an id contaminates, but is not
-    among the ``item_ids``. An empty benchmark contaminates nothing, and no rows give no rows.
+    whatever its id. A very long text is searched whole, in memory that grows with its words but not
+    with the items that they match. Repeated items count once; an item without an id contaminates,
+    but is not among the ids. An empty benchmark contaminates nothing, and no rows give no rows.
     """
-    name = unused_name(docs, "candidates")
-    candidates = _candidates(docs, benchmark, rule, index).toDF("key", name)
-    suspects = attach(docs, candidates, phrase_index.document_number())
-    return with_fields(suspects, _findings(F.col(name), rule)).drop(name)
+    quotes = _quotes(benchmark, rule.window)
+    found = stored(_search(docs, quotes, rule, index))
+    exact_item = F.when(F.col("distance") == 0, F.col("item_id"))
+    items = (
+        stored(found.groupBy("key", "phrase").agg(F.min("distance").alias("distance")))
+        .join(quotes.drop("words"), "phrase")
+        .groupBy("key")
+        .agg(
+            F.sort_array(F.collect_set(exact_item)).alias("item_ids"),
+            F.sort_array(F.collect_set("item_id")).alias("near_item_ids"),
+        )
+    )
+    lists = {name: F.coalesce(name, F.array()) for name in ("matches", "item_ids", "near_item_ids")}
+    counts = {name: F.coalesce(name, F.lit(0)) for name in ("n_hit", "n_near")}
+    n_counted = F.col("n_near" if rule.count_near else "n_hit")
+    return (
+        attach_sparse(docs, _coverage(found).join(items, "key"))
+        .withColumns({"n_words": phrase_index.word_count(F.col("text")), **lists, **counts})
+        .withColumn("contaminated", _is_enough(n_counted, F.col("n_words"), rule))
+    )
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: Contamination = Contamination()
 ) -> DataFrame:
     """The rows of ``docs`` that ``find_contamination`` does not find contaminated, unchanged."""
-    packed = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit(0)).alias("row"))
-    clean = find_contamination(packed, benchmark, rule).filter("NOT contaminated")
-    return clean.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    counted, name = rule if rule.count_near else replace(rule, slop=0), unused_name(docs, "n_hit")
+    found = _search(docs, _quotes(benchmark, rule.window), counted, None)
+    hits = attach_sparse(docs, _coverage(found).select("key", F.col("n_near").alias(name)))
+    n_hit, n_words = F.coalesce(name, F.lit(0)), phrase_index.word_count(F.col("text"))
+    return hits.filter(~_is_enough(n_hit, n_words, rule)).drop(name)
 
 
-def _candidates(
-    docs: DataFrame, benchmark: DataFrame, rule: Contamination, index: DataFrame | None
-) -> DataFrame:
-    """For each document ``key``, an array of the phrases that may start somewhere in it."""
+def _quotes(benchmark: DataFrame, window: int) -> DataFrame:
+    """Each ``item_id`` with the ``words`` of each of its phrases, and a hash as ``phrase``."""
     items = benchmark.select("item_id", phrase_index.words_of(F.col("text")).alias("words"))
-    firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - rule.window + 1, F.lit(1)))
-    windows = F.transform(firsts, lambda first: F.slice("words", first, rule.window))
+    firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
+    windows = F.transform(firsts, lambda first: F.slice("words", first, window))
     quotes = items.select("item_id", F.explode(windows).alias("words")).filter(F.size("words") > 0)
-    quotes = stored(quotes.distinct().withColumn("phrase", F.xxhash64("words")))
-    phrases = quotes.select("phrase", "words").distinct()
+    return stored(quotes.distinct().withColumn("phrase", F.xxhash64("words")))
+
 
+def _search(
+    docs: DataFrame, quotes: DataFrame, rule: Contamination, index: DataFrame | None
+) -> DataFrame:
+    phrases = lookup_table(quotes.select("phrase", "words").distinct())
     if index is None:
         index = stored(phrase_index.positional_index(docs, phrases))
-    starts = phrase_index.candidate_starts(index, phrases, rule.slop).distinct()
-    candidate = F.struct("start", "words", "item_id")
-    by_document = starts.join(quotes, "phrase").groupBy(F.col("document").alias("key"))
-    return by_document.agg(F.collect_list(candidate))
+    return phrase_index.find_phrases(docs, index, phrases, rule.window, rule.slop)
 
 
-def _findings(candidates: Column, rule: Contamination) -> Column:
-    def judge(words: Column) -> Column:
-        def measure(candidate: Column) -> Column:
-            distance = phrase_index.distance(words, candidate.start, candidate.words, rule.slop)
-            return F.struct(
-                candidate.start.alias("start"),
-                F.size(candidate.words).alias("length"),
-                distance.alias("distance"),
-                candidate.item_id.alias("item_id"),
-            )
+def _coverage(found: DataFrame) -> DataFrame:
+    """Each ``key`` with its closest match of every place and length, and the words they cover."""
 
-        measured = F.transform(F.coalesce(candidates, F.array()), measure)
-        matches = F.sort_array(F.filter(measured, lambda match: match.distance.isNotNull()))
-        return let(matches, lambda found: _summary(found, F.size(words).cast("long"), rule))
-
-    return let(phrase_index.words_of(F.col("text")), judge)
-
-
-def _summary(matches: Column, n_words: Column, rule: Contamination) -> Column:
     def cover(so_far: Column, match: Column) -> Column:
-        end = F.greatest(so_far.end, F.least(match.start + match.length, n_words))
+        end = F.greatest(so_far.end, F.least(match.start + match.length, "n_words"))
         added = end - F.greatest(so_far.end, match.start)
         return F.struct((so_far.n + added).alias("n"), end.alias("end"))
 
-    def describe(n_hit: Column) -> Column:
-        return F.struct(
-            n_words.alias("n_words"),
-            matches.alias("matches"),
-            n_hit.alias("n_hit"),
-            F.sort_array(F.array_distinct(F.array_compact(matches.item_id))).alias("item_ids"),
-            ((n_hit > 0) & (100 * n_hit >= rule.min_percent * n_words)).alias("contaminated"),
-        )
+    def n_covered(matches: Column) -> Column:
+        return F.aggregate(matches, F.expr("named_struct('n', 0L, 'end', 0L)"), cover).n
+
+    closest = found.groupBy("key", "n_words", "start", "length").agg(F.min("distance").alias("d"))
+    match = F.struct("start", "length", F.col("d").alias("distance"))
+    in_order = F.sort_array(F.collect_list(match)).alias("matches")
+    return (
+        closest.groupBy("key", "n_words")
+        .agg(in_order)
+        .withColumn("n_hit", n_covered(F.filter("matches", lambda match: match.distance == 0)))
+        .withColumn("n_near", n_covered(F.col("matches")))
+        .drop("n_words")
+    )
+
 
-    nothing = F.expr("named_struct('n', 0L, 'end', 0L)")
-    return let(F.aggregate(matches, nothing, cover).n, describe)
+def _is_enough(n_hit: Column, n_words: Column, rule: Contamination) -> Column:
+    return (n_hit > 0) & (100 * n_hit >= rule.min_percent * n_words)

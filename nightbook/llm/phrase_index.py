@@ -7,13 +7,14 @@ common, ends up in one task. A search reads only the lists of each phrase's rare
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightbook.llm.bloom import BlockedBloomFilter
 from nightbook.llm.expressions import ascii_lower
-from nightbook.llm.frames import reshuffled, row_key, stored
+from nightbook.llm.frames import lookup_table, reshuffled, row_key, stored
 
-# Anything but ASCII controls, spaces, punctuation and capitals.
-_WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
-# Phrase terms are broadcast up to this many, and joined through a shuffle beyond.
-_MAX_BROADCAST_ROWS = 500_000
+# Anything but ASCII controls, spaces and punctuation.
+_WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
+# Candidates meet the words that decide them in blocks of this many starts.
+_BLOCK = 256
 
 
 def words_of(text: Column) -> Column:
@@ -21,6 +22,11 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(ascii_lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
 
 
+def word_count(text: Column) -> Column:
+    """The number of ``words_of`` a text."""
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(_WORD)).cast("long")
+
+
 def document_number() -> Column:
     """What postings call a document. A clash only adds candidates, which the text refutes."""
     return F.xxhash64(row_key())
@@ -36,57 +42,97 @@ def positional_index(docs: DataFrame, phrases: DataFrame | None = None) -> DataF
     postings = postings.select(F.xxhash64("word").alias("term"), "document", "position")
     if phrases is None:
         return postings
-    return postings.join(_lookup(_terms(phrases).select("term").distinct()), "term", "left_semi")
+    vocabulary = lookup_table(_terms(phrases).select("term").distinct())
+    return postings.join(vocabulary, "term", "left_semi")
 
 
-def candidate_starts(
-    index: DataFrame, phrases: DataFrame, slop: int = 0, probes: int = 3
+def find_phrases(
+    docs: DataFrame, index: DataFrame, phrases: DataFrame, longest: int, slop: int = 0
+) -> DataFrame:
+    """Each match: its text's ``key`` and ``n_words``, its ``start``, ``length`` and ``distance``.
+
+    ``phrases`` has a unique ``phrase``, which a match keeps, and up to ``longest`` of ``words``. A
+    phrase matches where its first word stands if each other word is within ``slop`` places of its
+    own. The distance is that of the furthest, and 0 for the exact phrase. Each candidate of the
+    index is checked once, against one block of the words themselves, so no row grows with a text.
+    """
+    starts = stored(_candidate_starts(index, phrases, slop).distinct())
+    suspects, _ = BlockedBloomFilter(starts, F.col("document")).split(docs, document_number())
+    first_word = F.greatest(F.col("block") * _BLOCK - slop, F.lit(0))
+    around = F.slice("text", first_word + 1, _BLOCK + longest + 2 * slop)
+    blocks = (
+        suspects.select(row_key(), document_number(), words_of(F.col("text")))
+        .toDF("key", "document", "text")
+        .withColumn("block", F.explode(F.sequence(F.lit(0), _bin(F.size("text"), _BLOCK))))
+        .select("key", "document", "block", around.alias("around"), F.size("text").alias("n_words"))
+    )
+    distance = _distance(F.col("around"), F.col("start") - first_word, F.col("words"), slop)
+    return (
+        starts.join(phrases, "phrase")
+        .withColumn("block", _bin(F.col("start"), _BLOCK))
+        .join(blocks, ["document", "block"])
+        .withColumn("distance", F.explode(F.array(distance)))
+        .filter(F.col("distance") <= slop)
+        .select("key", "n_words", "start", F.size("words").alias("length"), "distance", "phrase")
+    )
+
+
+def _candidate_starts(
+    index: DataFrame, phrases: DataFrame, slop: int, probes: int = 3
 ) -> DataFrame:
     """``document``, ``start`` and ``phrase`` wherever a phrase's rarest terms line up.
 
-    ``phrases`` has a unique ``phrase`` and its ``words``. Subtracting a term's offset in the phrase
-    from its positions gives possible starts, and those of the ``probes`` rarest terms are
-    intersected, to within ``slop`` words of the very rarest.
+    Subtracting a term's offset in the phrase from its positions gives possible starts, and those of
+    the ``probes`` rarest terms are intersected. Two terms may disagree by twice the slop, so the
+    lists are joined on bins of positions, and a posting near a bin's edge is in the next one too.
     """
     terms = _terms(phrases)
-    vocabulary = _lookup(terms.select("term").distinct())
+    vocabulary = lookup_table(terms.select("term").distinct())
     frequencies = reshuffled(index.join(vocabulary, "term").groupBy("term").count())
     rarity = F.struct(F.coalesce("count", F.lit(0)), "term", "offset")
     rarest = F.slice(F.sort_array(F.collect_list(rarity)), 1, probes).alias("rarest")
-    plans = _lookup(terms.join(frequencies, "term", "left").groupBy("phrase").agg(rarest))
+    plans = lookup_table(terms.join(frequencies, "term", "left").groupBy("phrase").agg(rarest))
 
     def probe(number: int) -> Column:
         return F.col("rarest")[F.least(F.lit(number), F.size("rarest") - 1)]
 
+    position, reach, width = F.col("position"), 2 * slop, 32 * slop + 1
+    bins = F.sequence(_bin(position - reach, width), _bin(position + reach, width))
     starts = index.join(plans, F.col("term") == probe(0).term).select(
-        "document", (F.col("position") - probe(0).offset).alias("start"), "phrase", "rarest"
+        "document", (position - probe(0).offset).alias("start"), "phrase", "rarest"
     )
     for number in range(1, probes):
-        wanted = _lookup(plans.select(probe(number).term.alias("term")).distinct())
-        postings = index.join(wanted, "term", "left_semi").withColumnRenamed("document", "holder")
-        expected, position = F.col("start") + probe(number).offset, F.col("position")
-        is_near = F.abs(position - expected) <= slop if slop else position == expected
-        is_same = (F.col("holder") == F.col("document")) & (F.col("term") == probe(number).term)
-        starts = starts.join(postings, is_same & is_near, "left_semi")
-    return starts.select("document", "start", "phrase")
-
-
-def distance(words: Column, start: Column, phrase: Column, slop: int) -> Column:
-    """How far any word of ``phrase`` is from its place after ``start``; null beyond ``slop``."""
-    shifts = F.lit(sorted(range(-slop, slop + 1), key=abs))
+        wanted = lookup_table(plans.select(probe(number).term.alias("term")).distinct())
+        postings = index.join(wanted, "term", "left_semi").select(
+            F.col("document").alias("holder"), "term", "position", F.explode(bins).alias("bin")
+        )
+        expected = F.col("start") + probe(number).offset
+        lines_up = [
+            F.col("holder") == F.col("document"),
+            F.col("term") == probe(number).term,
+            F.col("bin") == _bin(expected, width),
+            F.abs(position - expected) <= reach,
+        ]
+        starts = starts.join(postings, lines_up, "left_semi")
+    nearby = F.explode(F.sequence(F.col("start") - slop, F.col("start") + slop))
+    return starts.select("document", nearby.alias("start"), "phrase").filter("start >= 0")
+
+
+def _bin(place: Column, width: int) -> Column:
+    return F.floor(place / width).cast("int")
+
+
+def _distance(words: Column, start: Column, phrase: Column, slop: int) -> Column:
+    """How far the words of a phrase are from their places; null unless the first is in its own."""
+    shifts = sorted(range(-slop, slop + 1), key=abs)
 
     def displacement(word: Column, offset: Column) -> Column:
-        fitting = F.filter(shifts, lambda shift: F.get(words, start + offset + shift) == word)
-        return F.coalesce(F.abs(F.get(fitting, 0)), F.lit(slop + 1))
+        fitting = [F.when(F.get(words, start + offset + n) == word, abs(n)) for n in shifts]
+        return F.coalesce(*fitting, F.lit(slop + 1))
 
-    return F.nullif(F.array_max(F.transform(phrase, displacement)), F.lit(slop + 1))
+    return F.when(F.get(words, start) == phrase[0], F.array_max(F.transform(phrase, displacement)))
 
 
 def _terms(phrases: DataFrame) -> DataFrame:
     words = phrases.select("phrase", F.posexplode("words").alias("offset", "word"))
     return words.select("phrase", "offset", F.xxhash64("word").alias("term"))
-
-
-def _lookup(table: DataFrame) -> DataFrame:
-    table = stored(table)
-    return F.broadcast(table) if table.count() <= _MAX_BROADCAST_ROWS else table

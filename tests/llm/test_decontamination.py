@@ -1,13 +1,13 @@
 import hashlib
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
 from nightbook.llm import jobs, phrase_index
 from nightbook.llm.decontamination import Contamination, drop_contaminated, find_contamination
 from tests.llm import corpus
-from tests.support import by_key, frame, records
+from tests.support import by_key, frame, records, shuffled_rows
 
 BENCHMARK = "item_id long, text string"
 
@@ -16,19 +16,27 @@ def words_of(text):
     return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
 
 
-def brute_force(text, items, window):
-    phrases = {}
+def phrases_of(items, window):
+    """By first word: each phrase and the ids of its items."""
+    phrases = defaultdict(lambda: defaultdict(set))
     for item_id, item in items:
         words = words_of(item)
         for n in range(max(len(words) - window + 1, 1) if words else 0):
-            phrases.setdefault(tuple(words[n : n + window]), set()).add(item_id)
-    words, hit, found = words_of(text), set(), set()
-    for length in set(map(len, phrases)):
-        for start in range(len(words) - length + 1):
-            if item_ids := phrases.get(tuple(words[start : start + length])):
-                hit.update(range(start, start + length))
+            phrases[words[n]][tuple(words[n : n + window])].add(item_id)
+    return phrases
+
+
+def brute_force(words, phrases, slop):
+    """The places, the number of words and the items of all matches within the slop."""
+    places, hit, found = set(), set(), set()
+    for start, first in enumerate(words):
+        for phrase, item_ids in phrases[first].items():
+            numbered = enumerate(phrase, start)
+            if all(word in words[max(n - slop, 0) : n + slop + 1] for n, word in numbered):
+                places.add((start, len(phrase)))
+                hit.update(range(start, min(start + len(phrase), len(words))))
                 found |= item_ids
-    return len(words), len(hit), sorted(found - {None}), bool(hit) and 20 * len(hit) >= len(words)
+    return places, len(hit), sorted(found - {None})
 
 
 def assert_like_brute_force(spark, rows, items, window):
@@ -36,9 +44,16 @@ def assert_like_brute_force(spark, rows, items, window):
     found = records(find_contamination(docs, frame(spark, items, BENCHMARK), Contamination(window)))
     assert corpus.bag(found, "doc_id", "text") == Counter(rows)
     corpus.assert_extras_survive(found)
+    phrases = phrases_of(items, window)
     for row in found:
-        figures = (row["n_words"], row["n_hit"], row["item_ids"], row["contaminated"])
-        assert figures == brute_force(row["text"], items, window)
+        words = words_of(row["text"])
+        by_slop = [brute_force(words, phrases, slop) for slop in range(3)]
+        for slop, (places, *_) in enumerate(by_slop):
+            within = [match for match in row["matches"] if match["distance"] <= slop]
+            assert [(match["start"], match["length"]) for match in within] == sorted(places)
+        assert (row["n_words"], row["n_hit"], row["item_ids"]) == (len(words), *by_slop[0][1:])
+        assert (row["n_near"], row["near_item_ids"]) == by_slop[2][1:]
+        assert row["contaminated"] == (0 < 20 * row["n_hit"] >= len(words))
 
 
 def test_quotations_and_odd_rows_match_brute_force(spark):
@@ -49,6 +64,8 @@ def test_quotations_and_odd_rows_match_brute_force(spark):
     texts += [item[:13] + corpus.prose(3, n) for n in (247, 248)]
     texts += [corpus.prose(4, 50_000) + item[-13:], ["ha"] * 500, ["éa", "日本語"]]
     texts += [item[:n] + ["x"] + item[n + 1 : 13] for n in range(13)]
+    for extra in range(1, 4):
+        texts += [corpus.prose(5, n) + item[:6] + ["x"] * extra + item[6:13] for n in (255, 256)]
     rows = [(n, " ".join(words)) for n, words in enumerate(texts)]
     rows += [(n, "_".join(item).upper()) for n in (1, 1, None)] + corpus.ODD_ROWS
     assert_like_brute_force(spark, rows, items, 13)
@@ -60,6 +77,19 @@ def test_texts_without_rare_words_match_brute_force(spark):
     assert_like_brute_force(spark, rows, items, 6)
 
 
+def test_a_leaked_copy_of_a_templated_benchmark(spark):
+    instruction = " ".join(corpus.prose(1, 20))
+    items = [(n, f"{instruction} q{n} a{n}") for n in range(900)]
+    assert_like_brute_force(spark, [(1, "\n".join(text for _, text in items))], items, 13)
+
+
+def test_near_matches_contaminate_only_if_they_count(spark):
+    docs = corpus.documents(spark, enumerate(["a b c d e", "a b x c d e", "a b"]))
+    benchmark = frame(spark, [(1, "a b c d e")], BENCHMARK)
+    kept = drop_contaminated(docs, benchmark, Contamination(count_near=True))
+    assert corpus.bag(kept, "doc_id") == {(2,): 1}
+
+
 def test_proximity_matches_from_a_full_index(spark):
     texts = ["a b c d e", "a b x c d e", "a c b d e", "a b x x x c d e", "a b c d", "b c d e a"]
     docs = corpus.documents(spark, enumerate(texts))
@@ -71,20 +101,23 @@ def test_proximity_matches_from_a_full_index(spark):
     assert distances == [[0], [1], [1], [], [], []]
 
 
-def test_clean_rows_stay_unchanged(spark):
-    extra = [*corpus.CLASHING, "contaminated", "n_words"]
-    docs = corpus.documents(spark, [(1, "What is the answer?"), *corpus.ODD_ROWS], extra)
+def test_clean_rows_stay_unchanged_and_are_not_shuffled(spark, tmp_path):
+    extra, clean = [*corpus.CLASHING, "contaminated", "n_hit"], [(2, "what is not the answer")]
+    rows = [(1, "What is the answer?"), *clean, *corpus.ODD_ROWS]
+    corpus.documents(spark, rows, extra).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
     kept = drop_contaminated(docs, frame(spark, [(1, "what is the answer")], BENCHMARK))
     assert kept.columns == docs.columns
-    assert corpus.bag(kept) == Counter((*row, *extra) for row in corpus.ODD_ROWS)
+    assert corpus.bag(kept) == Counter((*row, *extra) for row in clean + corpus.ODD_ROWS)
+    assert 0 < shuffled_rows(kept) < 5
 
 
 def test_the_job_sorts_item_ids_as_text(spark, tmp_path):
     corpus.data_folder(tmp_path, benchmark=(BENCHMARK, [(9, "a b"), (10, "b c")]))
     folder = corpus.corpus_folder(tmp_path, [(1, "a b c d"), (2, None)])
     assert set(corpus.bag(jobs.benchmark_overlap(spark, folder))) == {
-        (1, 4, 3, 2, hashlib.sha256(b"10,9").hexdigest(), True),
-        (2, 0, 0, 0, hashlib.sha256().hexdigest(), False),
+        (1, 4, 3, 2, hashlib.sha256(b"10,9").hexdigest(), True, 3, 2, 0),
+        (2, 0, 0, 0, hashlib.sha256().hexdigest(), False, 0, 0, None),
     }
 
 
