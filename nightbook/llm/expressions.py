@@ -2,6 +2,7 @@
 
 import string
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,13 +45,32 @@ def totals_before(numbers: Column) -> Column:
     return let(let(numbers, in_blocks), scan_blocks)
 
 
-def redact(text: Column, spans: Column) -> Column:
-    """``text`` with ``[KIND]`` in place of each span; the first of overlapping ones names them.
+def regex_search(text: Column, regex: str, **fields: Column) -> Column:
+    """A struct of a regex's ``matches``, none of them empty, the ``gaps`` around them, and more."""
+    found = {"matches": F.regexp_extract_all(text, F.lit(regex), 0), "gaps": F.split(text, regex)}
+    return F.struct(*[column.alias(name) for name, column in (found | fields).items()])
 
-    ``spans`` holds structs of ``kind``, ``start`` and ``end`` in code points, ordered by start.
+
+def match_starts(search: Column) -> Column:
+    """The code point at which each match of a ``regex_search`` starts."""
+    matches, gaps = search.matches, search.gaps
+    steps = F.transform(matches, lambda match, place: F.length(gaps[place]) + F.length(match))
+    return F.transform(
+        totals_before(steps), lambda passed, place: (passed + F.length(gaps[place])).cast("int")
+    )
+
+
+def redact(text: Column, *span_lists: Column) -> Column:
+    """``text`` with ``[KIND]`` in place of each span, a struct of ``kind``, ``start`` and ``end``.
+
+    Places count code points. Overlapping spans become one, named after the first and longest.
     """
 
-    def rewrite(characters: Column) -> Column:
+    def comparable(span: Column) -> Column:
+        fields = {"start": span.start, "shortness": -span.end, "end": span.end, "kind": span.kind}
+        return F.struct(*[field.alias(name) for name, field in fields.items()])
+
+    def rewrite(spans: Column, characters: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             return F.array_join(F.slice(characters, start + 1, end - start), "")
 
@@ -64,4 +84,9 @@ def redact(text: Column, spans: Column) -> Column:
         head = F.array_join(F.zip_with(spans, ends_before, lead_up), "")
         return F.concat(head, between(F.array_max(ends), F.size(characters)))
 
-    return F.when(F.size(spans) > 0, let(F.split(text, ""), rewrite)).otherwise(text)
+    def unless_clean(spans: Column) -> Column:
+        rewritten = let(F.split(text, ""), partial(rewrite, spans))
+        return F.when(F.size(spans) > 0, rewritten).otherwise(text)
+
+    together = F.concat(*[F.transform(spans, comparable) for spans in span_lists])
+    return let(F.sort_array(together), unless_clean)

@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightbook.llm.expressions import let, redact, totals_before
-from nightbook.llm.frames import attach, row_key, stored, unused_name
+from nightbook.llm.expressions import let, match_starts, redact, regex_search
+from nightbook.llm.frames import attach, lookup_table, row_key, stored, unused_name
 
 SEED_KINDS = ("email", "ip", "card", "phone")
 DISCOVERED = "identifier"
@@ -23,13 +23,22 @@ DISCOVERED = "identifier"
 class Bootstrap:
     """How far to trust the pattern graph.
 
-    A pattern's confidence is the sum of that of its distinct instances, divided by their number
-    plus ``doubt``. It is trusted from ``min_confidence``, which by default takes twelve seeds.
+    A pattern's support is the summed confidence of its distinct instances. Against it stand a fixed
+    ``doubt``, ``harmless_weight`` for each instance that is known not to be personal, and only
+    ``unknown_weight`` for each that is still open, since those are what it is there to find. Its
+    confidence is the share of the support in all that, and it is trusted from ``min_confidence``.
+    By default that takes twelve seeds, and two more for every five unknown instances.
+
+    A context that is filled by over ``max_words_per_instance`` different ordinary words for each of
+    its instances, as "the _" is, announces nothing and is no pattern.
     """
 
     iterations: int = 3
     min_confidence: float = 0.8
     doubt: float = 3.0
+    unknown_weight: float = 0.1
+    harmless_weight: float = 2.0
+    max_words_per_instance: float = 5.0
 
 
 def find_personal_data(
@@ -42,19 +51,22 @@ def find_personal_data(
 
     Places count code points and exclude the end. Seeds have confidence 1, and those of different
     kinds may overlap. Discoveries have the kind ``identifier`` and overlap nothing. ``known`` may
-    name further seeds among the candidates in a column ``value``.
+    name further seeds among the candidates in a column ``value``; those that have ``is_harmless``
+    set are counter-examples instead, as dates, amounts and versions are anyway.
 
     Every row comes back, whatever its id; a null or empty text has no spans. Instances count once
-    however often they occur, so repeated rows do not sway the patterns. An empty table stays empty.
+    however often they occur, so repeated rows do not sway the patterns. A very long text is
+    searched whole, in linear time and memory. An empty table stays empty.
     """
     has_clue = F.coalesce(F.col("text").rlike("[0-9@]"), F.lit(False))
     suspects = docs.filter(has_clue)
-    mentions = stored(suspects.select(row_key().alias("key"), F.inline(_mentions(F.col("text")))))
+    # Beside the generator, the key would hash the whole text again for every mention.
+    keyed = suspects.select(row_key().alias("key"), "text")
+    mentions = stored(keyed.select("key", F.inline(_mentions(F.col("text")))))
 
     is_seed = F.col("kind") != DISCOVERED
-    seeds = mentions.filter(is_seed).select("value")
-    seeds = seeds if known is None else seeds.union(known.select("value"))
-    trusted = _trusted_instances(mentions, seeds, bootstrap)
+    edges = _telling_edges(mentions, docs, bootstrap)
+    trusted = _trusted_instances(edges, _examples(mentions, known), bootstrap)
     certain = mentions.filter(is_seed).withColumn("confidence", F.lit(1.0))
     found = certain.unionByName(mentions.filter(~is_seed).join(trusted, "value"))
 
@@ -66,50 +78,113 @@ def find_personal_data(
 
 
 def redact_personal_data(
-    docs: DataFrame, known: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()
+    docs: DataFrame,
+    known: DataFrame | None = None,
+    bootstrap: Bootstrap = Bootstrap(),
+    also: Column | None = None,
 ) -> DataFrame:
-    """``docs`` with labels such as ``[EMAIL]`` in place of ``find_personal_data``'s spans."""
+    """``docs`` with labels such as ``[EMAIL]`` in place of ``find_personal_data``'s spans.
+
+    ``also`` may give further spans of ``text``. They go in the same step, so that neither label
+    breaks up the other's match and leaves a part of it behind.
+    """
     name = unused_name(docs, "spans")
+    spans = [F.col(name)] if also is None else [F.col(name), also]
     found = find_personal_data(docs, known, bootstrap, name)
-    return found.withColumn("text", redact(F.col("text"), F.col(name))).drop(name)
+    return found.withColumn("text", redact(F.col("text"), *spans)).drop(name)
 
 
-def _trusted_instances(mentions: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+def _examples(mentions: DataFrame, known: DataFrame | None) -> DataFrame:
+    """Each ``value`` that is settled beforehand, and whether it ``is_harmless``. Seeds prevail."""
+    is_candidate = F.col("kind") == DISCOVERED
+    settled = mentions.filter(~is_candidate | F.col("value").rlike(_HARMLESS))
+    examples = settled.select("value", is_candidate.alias("is_harmless"))
+    if known is not None:
+        examples = examples.unionByName(known, allowMissingColumns=True)
+    is_harmless = F.bool_and(F.col("is_harmless").eqNullSafe(True)).alias("is_harmless")
+    return stored(examples.groupBy("value").agg(is_harmless))
+
+
+def _trusted_instances(edges: DataFrame, examples: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """Each ``value`` that is a seed or has a trusted pattern, with its ``confidence``."""
-    edges = stored(mentions.select("value", F.explode(_patterns()).alias("pattern")).distinct())
-    trusted = seeds = stored(seeds.distinct().withColumn("confidence", F.lit(1.0)))
+    edges = stored(edges.join(examples, "value", "left"))
+    trusted = seeds = examples.filter("NOT is_harmless").selectExpr("value", "1D AS confidence")
+    support, n_harmless = F.sum("confidence"), F.count_if("is_harmless")
+    unknown = bootstrap.unknown_weight * (F.count("*") - n_harmless - support)
+    against = bootstrap.doubt + bootstrap.harmless_weight * n_harmless + unknown
     for _ in range(bootstrap.iterations):
         patterns = stored(
             edges.join(trusted, "value", "left")
             .groupBy("pattern")
-            .agg((F.sum("confidence") / (F.count("*") + bootstrap.doubt)).alias("confidence"))
+            .agg((support / (support + against)).alias("confidence"))
             .filter(F.col("confidence") >= bootstrap.min_confidence)
         )
         if patterns.isEmpty():
             break
-        reached = edges.join(patterns, "pattern").select("value", "confidence").union(seeds)
-        trusted = stored(reached.groupBy("value").agg(F.max("confidence").alias("confidence")))
+        reached = edges.filter("is_harmless IS NULL").join(patterns, "pattern").groupBy("value")
+        trusted = stored(reached.agg(F.max("confidence").alias("confidence")).union(seeds))
     return trusted
 
 
+def _telling_edges(mentions: DataFrame, docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """Each ``value`` with each ``pattern`` that has instances enough, and few ordinary words."""
+    edges = stored(mentions.select("value", F.explode(_patterns()).alias("pattern")).distinct())
+    at_best = F.col("count") / (F.col("count") + bootstrap.doubt)
+    sizes = stored(edges.groupBy("pattern").count().filter(at_best >= bootstrap.min_confidence))
+    contexts = sizes.filter(F.col("pattern").contains(" _")).select("pattern")
+    if not contexts.isEmpty():
+        is_loose = F.col("n_words") > bootstrap.max_words_per_instance * F.col("count")
+        counted = sizes.join(_ordinary_words(docs, contexts), "pattern", "left")
+        sizes = stored(counted.filter(~is_loose.eqNullSafe(True)))
+    return edges.join(sizes, "pattern", "left_semi")
+
+
+def _ordinary_words(docs: DataFrame, contexts: DataFrame) -> DataFrame:
+    """For each ``pattern``, about how many different words fill its gap in the whole corpus.
+
+    Each task sends one small sketch per pattern, however common its words are.
+    """
+    cue = F.regexp_extract("pattern", r"(\S+) _", 1).alias("last")
+    tokens = F.regexp_extract_all(F.lower("text"), F.lit(_WORD_OR_TOKEN), 0).alias("tokens")
+    shifted = {
+        "first": F.array_prepend("tokens", None),
+        "last": F.col("tokens"),
+        "word": F.slice("tokens", 2, F.size("tokens")),
+        "following": F.slice("tokens", 3, F.size("tokens")),
+    }
+    return (
+        docs.select(tokens)
+        .select(F.inline(F.arrays_zip(*shifted.values())).alias(*shifted))
+        .join(lookup_table(contexts.select(cue).distinct()), "last", "left_semi")
+        .select("word", F.explode(_contexts("first", "last", "following")).alias("pattern"))
+        .join(lookup_table(contexts), "pattern", "left_semi")
+        .groupBy("pattern")
+        .agg(F.approx_count_distinct(F.regexp_substr("word", F.lit(_PLAIN))).alias("n_words"))
+    )
+
+
+def _contexts(first: Column | str, last: Column | str, following: Column | str) -> Column:
+    """The one and the two words before a gap, and the words on both its sides."""
+    return F.array(
+        F.concat(last, F.lit(" _")),
+        F.concat(first, F.lit(" "), last, F.lit(" _")),
+        F.concat(last, F.lit(" _ "), following),
+    )
+
+
 def _patterns() -> Column:
-    """The one and the two words before a mention, the words on both sides, and its shape."""
+    """The contexts of a mention, and its shape."""
 
     def words(column: str, regex: str) -> Column:
         return F.nullif(F.regexp_extract(F.lower(column), regex, 1), F.lit(""))
 
     word, gap = r"\p{L}++", r"[^\p{L}\p{N}\n]++"
+    first = words("before", rf"({word}){gap}{word}(?:{gap})?\z")
     last = words("before", rf"({word})(?:{gap})?\z")
-    last_two = F.regexp_replace(words("before", rf"({word}{gap}{word})(?:{gap})?\z"), gap, " ")
     following = words("after", rf"\A(?:{gap})?({word})")
     shape = F.regexp_replace(F.regexp_replace("value", "[A-Za-z]+", "a"), "[0-9]", "9")
-    patterns = [
-        F.concat(last, F.lit(" _")),
-        F.concat(last_two, F.lit(" _")),
-        F.concat(last, F.lit(" _ "), following),
-        F.concat(F.lit("="), shape),
-    ]
-    return F.array_compact(F.array(*patterns))
+    patterns = F.array_append(_contexts(first, last, following), F.concat(F.lit("="), shape))
+    return F.array_compact(patterns)
 
 
 def _digits(value: Column) -> Column:
@@ -155,18 +230,24 @@ _FORMS = {
     DISCOVERED: (_TOKEN, _is_candidate),
 }
 _CONTEXT_CHARACTERS = 48
+# Candidates that are no personal data: dates, spans of years, amounts, measures and versions.
+_YEAR = "(?:19|20)[0-9]{2}"
+_HARMLESS_FORMS = (
+    rf"{_YEAR}[./-]?[01][0-9][./-]?[0-3][0-9]",
+    rf"[0-3]?[0-9][./-][0-3]?[0-9][./-](?:{_YEAR}|[0-9]{{2}})",
+    rf"{_YEAR}[/-](?:{_YEAR}|[0-9]{{2}})",
+    r"[0-9]+\.[0-9]+|[0-9]{1,3}0{3,}",
+    "[0-9]{1,5}[a-z]{1,3}",
+    r"[vV]?[0-9]{1,2}\.[0-9]{1,3}\.[0-9]+",
+)
+_HARMLESS = rf"\A(?:{'|'.join(_HARMLESS_FORMS)})\z"
+_WORD_OR_TOKEN = r"[\p{L}\p{N}]++(?:[._%+/@-][\p{L}\p{N}]++)*+"
+_PLAIN = r"\A\p{L}++\z"
 
 
 def _mentions(text: Column) -> Column:
     """The seeds of a text, and the candidates that touch none of them."""
-    searches = [
-        F.struct(
-            F.lit(kind).alias("kind"),
-            F.regexp_extract_all(text, F.lit(regex), 0).alias("matches"),
-            F.split(text, regex).alias("gaps"),
-        )
-        for kind, (regex, _) in _FORMS.items()
-    ]
+    searches = [regex_search(text, regex, kind=F.lit(kind)) for kind, (regex, _) in _FORMS.items()]
 
     def is_valid(match: Column) -> Column:
         tests = {kind: test(match.value) for kind, (_, test) in _FORMS.items()}
@@ -177,11 +258,10 @@ def _mentions(text: Column) -> Column:
 
 
 def _located(search: Column) -> Column:
-    """The places and contexts of a regex's matches, which follow from the gaps between them."""
+    """The places and contexts of a regex's matches."""
     matches, gaps, reach = search.matches, search.gaps, F.lit(_CONTEXT_CHARACTERS)
 
-    def describe(passed: Column, place: Column) -> Column:
-        start = (passed + F.length(gaps[place])).cast("int")
+    def describe(start: Column, place: Column) -> Column:
         return F.struct(
             start.alias("start"),
             (start + F.length(matches[place])).alias("end"),
@@ -191,8 +271,7 @@ def _located(search: Column) -> Column:
             F.left(gaps[place + 1], reach).alias("after"),
         )
 
-    steps = F.transform(matches, lambda match, place: F.length(gaps[place]) + F.length(match))
-    return F.transform(totals_before(steps), describe)
+    return F.transform(match_starts(search), describe)
 
 
 def _without_overlapping_candidates(ordered: Column) -> Column:

@@ -2,8 +2,9 @@
 import hashlib
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from nightbook.llm import jobs
@@ -70,20 +71,84 @@ def test_seeds_equal_the_plain_regexes(spark):
 def test_patterns_lead_from_seeds_to_new_identifiers_and_on_to_new_contexts(spark):
     names = corpus.prose(1, 220, 10**6)
     texts = [f"Please contact: {name}@example.org" for name in names[:200]]
-    texts += [f"Please contact: KX-{7000 + n}" for n in range(30)]
+    texts += [f"Please contact: KX-{7000 + n}" for n in range(60)]
     texts += ["badge ZQ-1234 expired", "contact us", "Released in 1999 as build 20240101"]
     texts += ["Please contact: v2"] + [f"{name} costs 1234.50" for name in names[200:]]
     texts += ["invoice x@example.org"] * 50 + ["invoice 555123"]
     docs = corpus.documents(spark, enumerate(texts))
-    near = {f"KX-{7000 + n}" for n in range(30)}
-    assert discoveries(find_personal_data(docs, None, Bootstrap(1, 0.7))) == near
-    assert discoveries(find_personal_data(docs, None, Bootstrap(2, 0.7))) == near | {"ZQ-1234"}
+    near = {f"KX-{7000 + n}" for n in range(60)}
+    assert discoveries(find_personal_data(docs, None, Bootstrap(iterations=1))) == near
+    assert discoveries(find_personal_data(docs)) == near | {"ZQ-1234"}
+
+
+def literal_bootstrap(mentions, seeds, harmless, rule):
+    """Confidences from a list of the two words before each value, the value and the word after."""
+    instances = defaultdict(set)
+    for first, last, value, following in mentions:
+        shape = re.sub("[0-9]", "9", re.sub("[A-Za-z]+", "a", value))
+        for pattern in (f"{last} _", f"{first} {last} _", f"{last} _ {following}", f"={shape}"):
+            instances[pattern].add(value)
+    trusted = dict.fromkeys(seeds, 1)
+    for _ in range(rule.iterations):
+        reached = dict.fromkeys(seeds, 1)
+        for values in instances.values():
+            support = sum(trusted.get(value, 0) for value in values)
+            against = rule.doubt + rule.harmless_weight * len(values & harmless)
+            against += sum(rule.unknown_weight * (1 - trusted.get(v, 0)) for v in values - harmless)
+            if (confidence := support / (support + against)) >= rule.min_confidence:
+                reached |= {v: max(reached.get(v, 0), confidence) for v in values - harmless}
+        trusted = reached
+    return trusted
+
+
+def test_confidences_equal_those_of_a_literal_bootstrap(spark):
+    rng = random.Random(0)
+    seeds = [f"u{n}@example.org" for n in range(400)]
+    dates = [f"{year}-03-01" for year in range(1950, 2000)]
+    members, badges, strays = (
+        [form.format(n) for n in range(1111, 1191)] for form in ("KX-{}", "{}/B7", "ZZ_{}")
+    )
+    fillers = {
+        "contact": seeds + members[:50] + dates[:3],
+        "member": members + badges[:45],
+        "since": seeds[:40] + dates + strays,
+        "part": seeds[:20] + strays,
+    }
+    mentions = [
+        (rng.choice(["our", "the"]), cue, value, rng.choice(corpus.prose(0, 30)))
+        for cue, values in fillers.items()
+        for value in values
+    ]
+    mentions += [("a", "box", value, "b") for value in badges]
+    found = records(find_personal_data(corpus.documents(spark, enumerate(map(" ".join, mentions)))))
+    confidences = {
+        row["text"][span["start"] : span["end"]]: span["confidence"]
+        for row in found
+        for span in row["spans"]
+    }
+    assert confidences == pytest.approx(literal_bootstrap(mentions, seeds, set(dates), Bootstrap()))
+    assert confidences.keys() == {*seeds, *members, *badges}
+
+
+def test_a_context_that_mostly_holds_ordinary_words_is_no_pattern(spark):
+    words = corpus.prose(1, 2000, 10**6)
+    texts = [f"{cue} u{n}@example.org" for cue in ("the", "login") for n in range(60)]
+    texts += [f"The {word}." for word in words] + [f"login {word}" for word in words[:50]]
+    docs = corpus.documents(spark, enumerate([*texts, "the ISO-9001", "login AB1234"]))
+    assert discoveries(find_personal_data(docs)) == {"AB1234"}
+
+
+def test_known_identifiers_are_seeds_or_counter_examples(spark):
+    docs = corpus.documents(spark, [(n, f"patient MR/{n:06} was seen") for n in range(40)])
+    examples = [(f"MR/{n:06}", n == 0 or None) for n in range(30)]
+    known = frame(spark, examples, "value string, is_harmless boolean")
+    assert discoveries(find_personal_data(docs, known)) == {f"MR/{n:06}" for n in range(1, 40)}
 
 
-def test_known_identifiers_are_seeds_too(spark):
-    docs = corpus.documents(spark, [(n, f"patient MR/{n:06} was seen") for n in range(33)])
-    known = frame(spark, [(f"MR/{n:06}",) for n in range(30)], "value string")
-    assert len(discoveries(find_personal_data(docs, known))) == 33
+def test_a_very_long_list_of_numbers(spark):
+    text = "\n".join(map(str, range(3_000_001, 3_130_001)))
+    [row] = records(redact_personal_data(corpus.documents(spark, [(1, f"{text} é a@b.cd")])))
+    assert row["text"] == f"{text} é [EMAIL]"
 
 
 def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
