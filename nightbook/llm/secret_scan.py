@@ -1,22 +1,24 @@
 """Finding credentials in texts, with each rule's regex run only where a trigram index allows it."""
 
 import re
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Sequence
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightbook.llm import arrays
-from nightbook.llm.bloom import BlockedBloomFilter
-from nightbook.llm.frames import KEY_FIELD, attach, row_key, stored
+from nightbook.llm.bloom import attach_sparse
+from nightbook.llm.expressions import match_starts, regex_search
+from nightbook.llm.frames import unused_name, with_fields
 from nightbook.llm.trigrams import search_index, trigram_index, trigram_query
 
 
 class SecretRule(NamedTuple):
-    """A Python regex, read under ``re.ASCII``. A match counts if ``group`` is long enough."""
+    r"""A regex whose matches are never empty. A match counts if ``group`` is long enough.
+
+    Python reads it under ``re.ASCII`` to derive its trigrams and Java runs it, so it keeps to the
+    syntax that both share. Java's ``\b`` knows all letters; ``(?<!\w)`` is the ASCII form.
+    """
 
     kind: str
     pattern: str
@@ -35,12 +37,13 @@ BASE_RULES = (
     SecretRule("hex", "[0-9a-f]{32,}"),
 )
 # The published formats of common keys and tokens.
+_KEY_LABEL = "[A-Z ]{0,24}PRIVATE KEY-----"
 FORMAT_RULES = (
-    SecretRule("private_key", "-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----"),
-    SecretRule("github", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
-    SecretRule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
-    SecretRule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),
-    SecretRule("google", r"\bAIza[\w-]{35}"),
+    SecretRule("private_key", rf"-----BEGIN {_KEY_LABEL}(?:[\w\s+/=]++-----END {_KEY_LABEL})?"),
+    SecretRule("github", r"(?<!\w)gh[pousr]_[A-Za-z0-9]{36,}"),
+    SecretRule("slack", r"(?<!\w)xox[abprs]-[A-Za-z0-9-]{10,}"),
+    SecretRule("stripe", r"(?<!\w)[rs]k_live_[A-Za-z0-9]{16,}"),
+    SecretRule("google", r"(?<!\w)AIza[\w-]{35}"),
     SecretRule("jwt", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     SecretRule("url_password", r"://[^\s/:@]+:[^\s/@]{3,}@"),
 )
@@ -54,46 +57,49 @@ def scan_secrets(
 
     A span is a rule's whole leftmost non-overlapping match, in code points without its end. Rules
     that have no mandatory trigram read every text. ``index`` may be a stored ``trigram_index`` of
-    ``docs``; otherwise one is made for these rules.
+    ``docs``; otherwise one is made for these rules. Only the index's candidates are shuffled.
 
     Every row comes back with the spans of its own text, whatever its id and however often it is
-    repeated. A null or empty text has none, and an empty table stays empty.
+    repeated. A null or empty text has none, and a very long one is searched whole, in memory that
+    is linear in its length. An empty table stays empty.
     """
     queries = {number: trigram_query(rule.pattern) for number, rule in enumerate(rules)}
-    unindexed = [number for number, query in queries.items() if not query]
-    texts = docs.select(row_key().alias("key"), "text")
     if index is None:
         index = trigram_index(docs, {t for query in queries.values() for c in query for t in c})
-    hits = search_index(index, queries)
-    candidates = stored(hits.groupBy("key").agg(F.collect_set("query").alias("rules")))
-    possible, _ = BlockedBloomFilter(candidates, F.col("key")).split(texts, F.col("key"))
-
-    work = [possible.join(candidates, "key")]
-    work += [texts.withColumn("rules", F.lit(unindexed))] if unindexed else []
-    found = _verify(reduce(DataFrame.unionByName, work), rules)
-    kind = F.lit([rule.kind for rule in rules]).cast("array<string>")[F.col("rule")]
-    entry = F.struct("start", "rule", F.struct(kind.alias("kind"), "start", "end").alias("span"))
-    spans = found.groupBy("key").agg(F.sort_array(F.collect_set(entry)).span.alias("spans"))
-    return attach(docs, spans).withColumn("spans", F.coalesce("spans", F.array()))
-
-
-def _verify(work: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
-    """The matches in each ``text`` of the rules whose numbers are in its ``rules``."""
-    tests = [(re.compile(rule.pattern, re.ASCII), rule.group, rule.min_length) for rule in rules]
-
-    def matches(text: str, numbers: list[int]) -> Iterator[tuple[int, int, int]]:
-        for number in numbers:
-            regex, group, min_length = tests[number]
-            for match in regex.finditer(text):
-                if len(match[group] or "") >= min_length:
-                    yield number, *match.span()
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.small_batches(batches, "text"):
-            jobs = zip(batch["text"].fill_null("").to_pylist(), batch["rules"].to_pylist())
-            if found := [(row, *span) for row, job in enumerate(jobs) for span in matches(*job)]:
-                rows, *spans = (pa.array(column, pa.int32()) for column in zip(*found))
-                names = ["key", "rule", "start", "end"]
-                yield pa.record_batch([batch["key"].take(rows), *spans], names)
-
-    return work.mapInArrow(verify, f"{KEY_FIELD}, rule int, start int, end int")
+    name = unused_name(docs, "rules")
+    candidates = search_index(index, queries).groupBy("key").agg(F.collect_set("query").alias(name))
+    may_match = [F.array_contains(name, n) if q else F.lit(True) for n, q in queries.items()]
+    spans = _verified(F.col("text"), rules, may_match).alias("spans")
+    return with_fields(attach_sparse(docs, candidates), F.struct(spans)).drop(name)
+
+
+def secrets_in(text: Column, rules: Sequence[SecretRule] = RULES) -> Column:
+    """The same spans as a built-in expression, for a single pass that has no use for an index."""
+    return _verified(text, rules, [F.lit(True)] * len(rules))
+
+
+def _verified(text: Column, rules: Sequence[SecretRule], may_match: Sequence[Column]) -> Column:
+    if not rules or any(re.fullmatch(rule.pattern, "") for rule in rules):
+        raise ValueError("There must be a rule, and none may match the empty text")
+
+    def search(number: int, rule: SecretRule) -> Column:
+        groups = F.regexp_extract_all(text, F.lit(rule.pattern), rule.group)
+        counts = F.transform(groups, lambda group: F.length(group) >= rule.min_length)
+        found = regex_search(text, rule.pattern, rule=F.lit(number), counts=counts)
+        return F.when(may_match[number].eqNullSafe(True) & text.rlike(rule.pattern), found)
+
+    def located(found: Column) -> Column:
+        def entry(start: Column, place: Column) -> Column:
+            end = start + F.length(found.matches[place])
+            fields = start.alias("start"), found.rule.alias("rule"), end.alias("end")
+            return F.when(found.counts[place], F.struct(*fields))
+
+        return F.transform(match_starts(found), entry)
+
+    def span(entry: Column) -> Column:
+        kind = F.lit([rule.kind for rule in rules])[entry.rule]
+        return F.struct(kind.alias("kind"), entry.start.alias("start"), entry.end.alias("end"))
+
+    searches = F.array_compact(F.array(*map(search, range(len(rules)), rules)))
+    entries = F.array_compact(F.flatten(F.transform(searches, located)))
+    return F.transform(F.sort_array(entries), span)

@@ -6,9 +6,10 @@ from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from nightbook.llm import jobs
-from nightbook.llm.secret_scan import RULES, SecretRule, scan_secrets
+from nightbook.llm.secret_scan import RULES, SecretRule, scan_secrets, secrets_in
 from nightbook.llm.trigrams import search_index, trigram_index, trigram_query
 from tests.llm import corpus
 from tests.support import by_key, records
@@ -77,10 +78,13 @@ def test_the_indexed_scan_equals_a_full_scan(spark):
     parts = [*SECRETS.values(), *" =:'\"\né🙂", "token", "PASSWD", "ſecret", "short", "AKIA", "0a"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(8))) for _ in range(500)]
     texts += ["é " * 1_500_000 + "secret=12345678", "tok", "en=12345678"]
+    texts += [f"{SECRETS['private_key']}\nxx+/\nxx==\n-----END EC PRIVATE KEY-----."]
+    texts += ["é token=12345678 " * 40_000]
     rows = [*enumerate(texts), *corpus.ODD_ROWS, *[(n, "token=12345678") for n in (1, 1, None)]]
-    found = records(scan_secrets(corpus.documents(spark, rows, [*corpus.CLASHING, "spans"])))
+    scanned = scan_secrets(corpus.documents(spark, rows, [*corpus.CLASHING, "spans"]))
+    found = records(scanned.withColumn("direct", secrets_in(F.col("text"))))
     assert corpus.bag(found, "doc_id", "text") == Counter(rows)
-    assert all(row["spans"] == full_scan(row["text"]) for row in found)
+    assert all(row["spans"] == row["direct"] == full_scan(row["text"]) for row in found)
     assert {span["kind"] for row in found for span in row["spans"]} == set(SECRETS)
     corpus.assert_extras_survive(found)
 
