@@ -1,41 +1,53 @@
 """Exact top-k inner product search by histogram selection.
 
-Queries and vectors are cut into blocks, and each pair of blocks is a tile that one task scores as
-a matrix product. Scores never leave their tile. The tiles report histograms instead, whose sums
-narrow down each query's k-th highest score pass by pass until it is known exactly. A last pass
-takes what lies above it and fills up with the smallest ids that equal it.
+The vectors stay where they are stored, and the queries are broadcast to them in bounded blocks.
+Each task scores its vectors tile by tile as a matrix product, and no score leaves its tile. The
+tiles report histograms instead, whose sums narrow down each query's k-th highest score pass by pass
+until it is known exactly. A last pass takes what lies above it and fills up with the smallest ids
+that equal it.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from nightbook.llm import arrays
-from nightbook.llm.frames import stored
+from nightbook.llm.frames import stored, with_total_before
+from nightbook.sources.parquet import scan_parquet
+from nightbook.sources.scratch import scratch_folder
 
-# How many scores a task holds at a time.
-_SCORES_AT_ONCE = 1 << 21
+# How many scores a task holds at a time, and how many components a block of queries has at most.
+_SCORES_AT_ONCE = 1 << 20
+_BLOCK_COMPONENTS = 1 << 22
+# A score beyond these counts as equal to them.
+_LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 
 
 @dataclass(frozen=True)
 class Tiling:
-    """The usual size of a tile, and how many bits of the k-th score one pass finds."""
+    """The greatest size of a tile, and how many bits of the k-th score one pass finds."""
 
-    queries: int = 4096
+    queries: int = 16_384
     vectors: int = 8192
     bits_per_pass: int = 10
 
 
 def quantize(vector: Column, scale: int = 256) -> Column:
-    """``floor(scale * x)`` of each component; null unless they are all finite numbers."""
-    is_finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    return F.when(is_finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
+    """``floor(scale * x)`` of each component, as doubles; null unless they are all finite."""
+
+    def floor(x: Column) -> Column:
+        return F.when(F.rint(x) > x, F.rint(x) - 1).otherwise(F.rint(x))
+
+    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
+    is_finite = F.forall(scaled, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    return F.when(is_finite, F.transform(scaled, floor))
 
 
 def top_inner_products(
@@ -47,144 +59,187 @@ def top_inner_products(
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best vectors.
 
-    Both tables have a ``vec_id`` and a ``vector`` of integers. Ties go to the smaller id, and a
-    query with fewer candidates gets them all. A row whose id, vector or any component is null takes
-    no part; a shorter vector is filled up with zeros. Each repeated row counts, as a query and as a
-    candidate. Other columns are ignored, and either table being empty gives no rows. Vectors so
-    long that a score could reach 2**61 are refused.
+    Both tables have a ``vec_id`` and a ``vector`` of whole numbers. Ties go to the smaller id, and
+    a query with fewer candidates gets them all. A row whose id, vector or any component is null
+    takes no part; a shorter vector is filled up with zeros. Each repeated row counts, as a query
+    and as a candidate. Other columns are ignored, and either table being empty gives no rows.
+    Components may be of any size; the search fails only if a score to be returned exceeds a long.
     """
-    if k < 1:
-        raise ValueError("k is at least 1")
-    queries, n_queries, query_norm = _usable(queries)
-    vectors, n_vectors, vector_norm = _usable(vectors)
-    # By Cauchy and Schwarz, no score is further from 0 than the product of the greatest norms.
-    bits = ceil(query_norm * vector_norm * 1.001).bit_length() + 1
-    if bits > 62:
-        raise OverflowError("The inner products of these vectors may not fit 62 bits")
-    grid = _Grid(vectors, n_queries // tiling.queries + 1, n_vectors // tiling.vectors + 1)
-    score = partial(_scores, exclude_own_id, np.float64 if bits <= 53 else np.int64)
-
-    # A query's k-th score is the `needed`-th highest among those in [low, low + 2**bits).
-    lowest = F.lit(-(1 << bits - 1)).cast("long")
-    queries = queries.withColumns({"low": lowest, "needed": F.lit(k).cast("long")})
-    while bits:
-        shift = max(bits - tiling.bits_per_pass, 0)
-        count = partial(_histograms, score, shift, 1 << bits - shift)
-        histograms = grid.apply(queries, count, "row long, bin long, count long")
-        queries, bits = stored(_narrow(queries, histograms, shift)), shift
-
-    schema = "row long, query_id long, vec_id long, score long"
-    best = grid.apply(queries, partial(_at_least_low, score), schema)
-    rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
-    return best.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
+    if k < 1 or tiling.bits_per_pass < 1:
+        raise ValueError("k and the bits per pass are at least 1")
+    spark, vectors = vectors.sparkSession, _usable(vectors)
+    uri = (scratch_folder(spark) / "best").uri
+    for block in _blocks(_usable(queries), tiling.queries):
+        shared = spark.sparkContext.broadcast(block.select("vec_id", "vector").toArrow())
+        best = _Search(shared, exclude_own_id, tiling).best(vectors, k)
+        best.write.parquet(uri, mode="append")
+        shared.destroy()
+    found = scan_parquet(spark, uri, best.schema)
+    if beyond := found.filter(F.col("score").isin(_LOWEST, _HIGHEST)).first():
+        raise OverflowError(f"The score of {beyond.query_id} and {beyond.vec_id} exceeds a long")
+    return found
 
 
 @dataclass(frozen=True)
-class _Grid:
-    """Rows fall into blocks by a hash of their row number, so no id or vector can crowd one."""
+class _Search:
+    """The passes for one block of queries.
 
-    vectors: DataFrame
-    query_blocks: int
-    vector_blocks: int
+    They work on targets: a ``query``'s k-th score is the ``needed``-th highest of those from
+    ``low`` to ``high``.
+    """
 
-    def apply(
-        self, queries: DataFrame, work: Callable[..., Iterator[dict]], schema: str
+    block: Broadcast
+    exclude_own_id: bool
+    tiling: Tiling
+
+    def best(self, vectors: DataFrame, k: int) -> DataFrame:
+        numbers = np.arange(len(self.block.value))
+        bounds = {"low": _LOWEST, "high": _HIGHEST, "needed": k}
+        columns = {name: np.full(len(numbers), value) for name, value in bounds.items()}
+        targets = pa.table({"query": numbers, **columns})
+        located, count = [targets[:0]], partial(_histograms, self.tiling.bits_per_pass)
+        while len(targets):
+            schema = "query long, needed long, bin long, count long, low long, high long"
+            targets = _narrow(self._each_tile(vectors, targets, count, schema)).toArrow()
+            is_known = targets["low"].to_numpy() == targets["high"].to_numpy()
+            located.append(targets.filter(is_known))
+            targets = targets.filter(~is_known)
+
+        targets = pa.concat_tables(located, promote_options="default")
+        schema = "query long, query_id long, vec_id long, score long"
+        rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
+        best = self._each_tile(vectors, targets, _at_least_low, schema)
+        return best.select("query_id", rank.alias("rank"), "vec_id", "score").filter(f"rank <= {k}")
+
+    def _each_tile(
+        self, vectors: DataFrame, targets: pa.Table, work: Callable[..., dict], schema: str
     ) -> DataFrame:
-        """Run ``work`` on the queries and the vectors of every tile."""
-
-        def own(blocks: int) -> Column:
-            return F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int")
-
-        def every(blocks: int) -> Column:
-            return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+        """Run ``work`` on some targets, ascending ids, their scores and which of those count."""
+
+        def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            queries, size = self.block.value.take(targets["query"]), self.tiling.vectors
+            asking = _matrix(queries["vector"])
+            named = targets.append_column("id", queries["vec_id"])
+            for tile in (b.slice(n, size) for b in batches for n in range(0, len(b), size)):
+                tile = pa.table(tile).sort_by("vec_id")
+                offered, ids = _matrix(tile["vector"]), tile["vec_id"].to_numpy()
+                step = _SCORES_AT_ONCE // max(len(tile), 1 << self.tiling.bits_per_pass) + 1
+                for first in range(0, len(named), step):
+                    rows = named[first : first + step]
+                    part = {name: rows[name].to_numpy()[:, None] for name in rows.column_names}
+                    scores = _scores(asking[first : first + step], offered)
+                    counts = scores >= part["low"]
+                    if self.exclude_own_id:
+                        counts &= part["id"] != ids
+                    yield pa.record_batch(work(part, ids, scores, counts))
+
+        return vectors.mapInArrow(on_partition, schema)
+
+
+def _usable(table: DataFrame) -> DataFrame:
+    """The rows that take part."""
+    is_integral = isinstance(table.schema["vector"].dataType.elementType, IntegralType)
+    vector = F.col("vector").cast("array<long>" if is_integral else "array<double>")
+    is_whole = F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
+    return stored(table.select(F.col("vec_id").cast("long"), vector).filter(is_whole))
 
-        names = [field.split()[0] for field in schema.split(",")]
 
-        def on_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
-            parts = [pa.record_batch(part) for part in work(asking, offered.sort_by("vec_id"))]
-            return pa.Table.from_batches(parts, pa.schema(dict.fromkeys(names, pa.int64())))
+def _blocks(queries: DataFrame, limit: int) -> list[DataFrame]:
+    """The queries in parts that are small enough to broadcast."""
+    n_queries, width = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
+    size = max(min(limit, _BLOCK_COMPONENTS // (width or 1)), 1)
+    if n_queries <= size:
+        return [queries]
+    rows = queries.withColumns({"row": F.monotonically_increasing_id(), "one": F.lit(1)})
+    placed = stored(with_total_before(rows, [F.col("row")], "one", "place"))
+    return [placed.filter(placed.place.between(n, n + size - 1)) for n in range(0, n_queries, size)]
 
-        rows, columns = self.query_blocks, self.vector_blocks
-        left = queries.select("*", own(rows).alias("i"), every(columns).alias("j"))
-        right = self.vectors.select("*", every(rows).alias("i"), own(columns).alias("j"))
-        return left.groupBy("i", "j").cogroup(right.groupBy("i", "j")).applyInArrow(on_tile, schema)
 
+def _narrow(histograms: DataFrame) -> DataFrame:
+    """Move each query to the scores in the bin that holds its k-th, or its last if it has fewer.
 
-def _usable(table: DataFrame) -> tuple[DataFrame, int, float]:
-    """The rows that take part with a unique ``row`` each, their number and their greatest norm."""
-    typed = table.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    is_whole = F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
-    rows = stored(typed.withColumn("row", F.monotonically_increasing_id())).filter(is_whole)
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
-    return rows, *rows.agg(F.count("*"), F.coalesce(F.max(norm), F.lit(0.0))).first()
-
-
-def _narrow(queries: DataFrame, histograms: DataFrame, shift: int) -> DataFrame:
-    """Move each query to the bin that holds its k-th score, or its last one if it has fewer."""
-    from_top = Window.partitionBy("row").orderBy(F.desc("bin"))
-    bins = histograms.groupBy("row", "bin").agg(F.sum("count").alias("count"))
-    bins = bins.withColumn("above", F.sum("count").over(from_top) - F.col("count"))
-    chosen = (
-        bins.join(queries.select("row", "needed"), "row")
-        .filter("above < needed")
-        .groupBy("row")
-        .agg(F.min("bin").alias("bin"), F.max("above").alias("above"))
+    If all of them are needed, the k-th score is the lowest.
+    """
+    from_top = Window.partitionBy("query").orderBy(F.desc("bin"))
+    totals = F.sum("count").alias("count"), F.min("low").alias("low"), F.max("high").alias("high")
+    high = F.when(F.col("count") > F.col("needed"), F.col("high")).otherwise(F.col("low"))
+    return (
+        histograms.groupBy("query", "needed", "bin")
+        .agg(*totals)
+        .withColumn("needed", F.col("needed") - F.sum("count").over(from_top) + F.col("count"))
+        .filter("needed > 0")
+        .groupBy("query")
+        .agg(F.min(F.struct("low", high.alias("high"), "needed")).alias("target"))
+        .select("query", "target.*")
     )
-    moved = {"low": F.col("low") + F.shiftleft("bin", shift), "needed": F.expr("needed - above")}
-    return queries.join(chosen, "row").withColumns(moved).drop("bin", "above")
 
 
-def _matrix(vectors: pa.ChunkedArray, dtype: type) -> np.ndarray:
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     values, offsets = arrays.list_values(vectors.combine_chunks())
     lengths = np.diff(offsets)
-    matrix = np.zeros((len(lengths), lengths.max(initial=0)), dtype)
+    matrix = np.zeros((len(lengths), lengths.max(initial=0)), values.dtype)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
     return matrix
 
 
-def _scores(
-    exclude_own_id: bool, dtype: type, queries: pa.Table, vectors: pa.Table
-) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """A few queries at a time, with each score's height above the query's ``low``.
+def _scores(asking: np.ndarray, offered: np.ndarray) -> np.ndarray:
+    """All inner products, each in the fastest arithmetic that is exact for it.
 
-    An excluded candidate is at -1. Doubles are exact for integers of up to 53 bits, and faster.
+    By Cauchy and Schwarz, no partial sum is further from 0 than the product of the two norms.
     """
-    if not len(vectors):
-        return
-    offered, step = _matrix(vectors["vector"], dtype), _SCORES_AT_ONCE // len(vectors) + 1
-    for first in range(0, len(queries), step):
-        part = queries[first : first + step]
-        asking = _matrix(part["vector"], dtype)
-        width = min(asking.shape[1], offered.shape[1])
-        heights = (asking[:, :width] @ offered[:, :width].T).astype(np.int64)
-        heights -= part["low"].to_numpy()[:, None]
-        if exclude_own_id:
-            heights[part["vec_id"].to_numpy()[:, None] == vectors["vec_id"].to_numpy()] = -1
-        yield part, heights
+    width = min(asking.shape[1], offered.shape[1])
+    asking, offered = asking[:, :width], offered[:, :width]
+    ours, theirs = asking.astype(np.float64, copy=False), offered.astype(np.float64, copy=False)
+    tiers = [(2.0**52, partial(np.asarray, dtype=np.int64)), (2.0**62, np.frompyfunc(int, 1, 1))]
+    # Whatever overflows here is computed again in the next tier.
+    with np.errstate(over="ignore", invalid="ignore"):
+        scores = (ours @ theirs.T).astype(np.int64)
+        our_norms, their_norms = np.linalg.norm(ours, axis=1), np.linalg.norm(theirs, axis=1)
+        for reach, exactly in tiers:
+            for row in np.flatnonzero(our_norms * their_norms.max() >= reach):
+                columns = our_norms[row] * their_norms >= reach
+                exact = exactly(offered[columns]) @ exactly(asking[row])
+                scores[row, columns] = exact.clip(_LOWEST, _HIGHEST)
+    return scores
 
 
 def _histograms(
-    score: Callable, shift: int, n_bins: int, queries: pa.Table, vectors: pa.Table
-) -> Iterator[dict]:
-    """A tile's counts per bin, down to the bin in which the tile alone has enough scores."""
-    for part, heights in score(queries, vectors):
-        cells = np.clip(heights >> shift, -1, n_bins) + np.arange(len(part))[:, None] * (n_bins + 2)
-        counts = np.bincount(cells.ravel() + 1, minlength=len(part) * (n_bins + 2))
-        counts = counts.reshape(len(part), -1)[:, 1:-1]
-        above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
-        rows, bins = np.nonzero((counts > 0) & (above < part["needed"].to_numpy()[:, None]))
-        yield {"row": part["row"].to_numpy()[rows], "bin": bins, "count": counts[rows, bins]}
-
-
-def _at_least_low(score: Callable, queries: pa.Table, vectors: pa.Table) -> Iterator[dict]:
+    bits: int, targets: dict, ids: np.ndarray, scores: np.ndarray, counts: np.ndarray
+) -> dict:
+    """A tile's bins with their extreme scores, down to that in which the tile alone has enough."""
+    low, high, needed = targets["low"], targets["high"], targets["needed"]
+    widths = (high - low).view(np.uint64).ravel().tolist()
+    shifts = np.array([[max(width.bit_length() - bits, 0)] for width in widths], np.uint64)
+    # The first bin of each query takes the scores that do not count.
+    n_bins = (1 << bits) + 1
+    cells = ((scores - low).view(np.uint64) >> shifts).view(np.int64) + 1
+    cells = (cells * (counts & (scores <= high)) + n_bins * np.arange(len(low))[:, None]).ravel()
+    sizes = np.bincount(cells, minlength=len(low) * n_bins).reshape(-1, n_bins)
+    lowest, highest = np.full(sizes.size, _HIGHEST), np.full(sizes.size, _LOWEST)
+    np.minimum.at(lowest, cells, scores.ravel())
+    np.maximum.at(highest, cells, scores.ravel())
+
+    sizes[:, 0] = 0
+    above = sizes.sum(axis=1, keepdims=True) - sizes.cumsum(axis=1)
+    kept = np.flatnonzero((sizes > 0) & (above < needed))
+    return {
+        "query": targets["query"][kept // n_bins, 0],
+        "needed": needed[kept // n_bins, 0],
+        "bin": kept % n_bins,
+        "count": sizes.ravel()[kept],
+        "low": lowest[kept],
+        "high": highest[kept],
+    }
+
+
+def _at_least_low(targets: dict, ids: np.ndarray, scores: np.ndarray, counts: np.ndarray) -> dict:
     """A tile's scores above the k-th, and as many equal to it as could be needed."""
-    for part, heights in score(queries, vectors):
-        is_tie = heights == 0
-        is_early = is_tie.cumsum(axis=1, dtype=np.int32) <= part["needed"].to_numpy()[:, None]
-        rows, columns = np.nonzero((heights > 0) | (is_tie & is_early))
-        yield {
-            "row": part["row"].to_numpy()[rows],
-            "query_id": part["vec_id"].to_numpy()[rows],
-            "vec_id": vectors["vec_id"].to_numpy()[columns],
-            "score": heights[rows, columns] + part["low"].to_numpy()[rows],
-        }
+    is_tie = counts & (scores == targets["low"])
+    is_late = is_tie & (is_tie.cumsum(axis=1, dtype=np.int32) > targets["needed"])
+    rows, columns = np.nonzero(counts & ~is_late)
+    return {
+        "query": targets["query"][rows, 0],
+        "query_id": targets["id"][rows, 0],
+        "vec_id": ids[columns],
+        "score": scores[rows, columns],
+    }

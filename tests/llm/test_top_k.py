@@ -50,7 +50,23 @@ def test_empty_tables_and_scores_that_would_overflow(spark):
     assert not records(search(spark, [], [(1, [1])], 5))
     assert not records(search(spark, [(1, [1])], [], 5))
     with pytest.raises(OverflowError):
-        search(spark, [(1, [2**31])], [(2, [2**31])], 5)
+        search(spark, [(1, [2**32])], [(2, [2**31])], 5)
+
+
+def test_only_the_scores_that_are_returned_must_fit_a_long(spark):
+    big = 2**62
+    rows = [(1, [big, big, 1]), (2, [-big, 0, 0]), (3, [big, -big, 7]), (4, [1, 0, 1])]
+    assert corpus.bag(search(spark, rows[:1], rows, 2)) == {(1, 1, 4, big + 1): 1, (1, 2, 3, 7): 1}
+
+
+def test_outliers_match_brute_force_through_the_job(spark, tmp_path):
+    rng = random.Random(0)
+    rows = [(10 * n, [rng.randint(-999, 999) / 1024 for _ in range(8)] + [0]) for n in range(20)]
+    rows[0][1][3], rows[5][1][8] = 1e7, 2.0**100
+    folder = corpus.data_folder(tmp_path, embeddings=("vec_id long, embedding array<float>", rows))
+    whole = [(n, [math.floor(256 * x) for x in vector]) for n, vector in rows]
+    expected = Counter(brute_force(whole[::5], whole, 5))
+    assert corpus.bag(jobs.nearest_embeddings(spark, folder)) == expected
 
 
 def test_the_job_quantises_and_skips_vectors_that_are_not_finite(spark, tmp_path):
