@@ -2,7 +2,8 @@
 
 With shingles ordered from rare to common, two sets can only be similar enough if their prefixes
 meet. Sets with the same size and prefix form a group. Pairs of groups are filtered on how much
-they could still overlap, and only then expanded to their members and verified.
+they could still overlap, by the place where their prefixes meet and by bitmaps of their shingles,
+and only then expanded to their members and verified.
 
 A crowd of near copies must not be compared pair by pair. So each group is first tried against a
 few hubs, which connects crowds in linear time. The exhaustive join that follows covers every pair
@@ -41,8 +42,9 @@ def similar_documents(docs: DataFrame, threshold: float = 0.75, width: int = 5)
     shingle. Shingles and sets are compared through 64-bit hashes.
 
     A text that is null or has no word is linked with nothing. Rows that share an id are separate
-    documents. A row without an id links like any other; a component without any id gets null. An
-    empty table gives no rows, and other columns are ignored.
+    documents. A row without an id links like any other; a component without any id gets null. A
+    very long text is compared whole, in a few dozen times its size of memory. An empty table gives
+    no rows, and other columns are ignored.
     """
     rows = _components(docs, threshold, width)
     firsts = reshuffled(rows.groupBy("component").agg(F.min("key.doc_id").alias("component_id")))
@@ -89,6 +91,7 @@ class _PrefixJoin:
 
     def __init__(self, sets: ShingleSets, threshold: Fraction):
         self.threshold = threshold
+        self.bitmaps = sets.rows.select("set_id", "bitmap")
         self.sets = stored(self._with_prefixes(sets)).withColumn("component", F.col("set_id"))
 
     def components(self) -> DataFrame:
@@ -202,10 +205,30 @@ class _PrefixJoin:
             .toDF("group_a", "component_a", "group_b", "component_b")
             .distinct()
         )
+        outlines = stored(self._outlines(postings))
+        for side in "ab":
+            pairs = pairs.join(outlines.toDF(f"group_{side}", side), f"group_{side}")
+        a, b = F.col("a"), F.col("b")
+        overlap = F.when(a["size"] < b["size"], _most_shared(b, a)).otherwise(_most_shared(a, b))
+        pairs = pairs.filter(self._is_similar(overlap, a["size"] + b["size"])).drop("a", "b")
         for side in "ab":
             pairs = pairs.join(self._side(side), [f"group_{side}", f"component_{side}"])
         return pairs
 
+    def _outlines(self, groups: DataFrame) -> DataFrame:
+        """Each of the ``groups`` with its size, and the bits that ``all`` or ``any`` members set."""
+        words = F.sort_array(F.collect_list(F.struct("pos", "all", "any")))
+        return (
+            self.sets.join(groups, "group", "left_semi")
+            .join(self.bitmaps, "set_id")
+            .select("group", "size", F.posexplode("bitmap"))
+            .groupBy("group", "size", "pos")
+            .agg(F.bit_and("col").alias("all"), F.bit_or("col").alias("any"))
+            .groupBy("group", "size")
+            .agg(F.struct("size", words["all"].alias("all"), words["any"].alias("any")))
+            .drop("size")
+        )
+
     def _side(self, name: str) -> DataFrame:
         sets = self.sets.select("set_id", "group", "component", F.struct("size", "token", "weight"))
         return sets.toDF(f"set_{name}", f"group_{name}", f"component_{name}", name)
@@ -215,7 +238,8 @@ class _PrefixJoin:
         return self._is_similar(F.least("rest", "other.rest"), F.col("size") + F.col("other.size"))
 
     def _is_similar(self, overlap: Column, sizes: Column) -> Column:
-        return overlap * self.threshold.denominator >= (sizes - overlap) * self.threshold.numerator
+        numerator, denominator = self.threshold.as_integer_ratio()
+        return overlap * (numerator + denominator) >= sizes * numerator
 
     def _connect(self, pairs: DataFrame) -> None:
         """Verify pairs of sets and merge the components of those that are linked."""
@@ -231,6 +255,20 @@ def _postings(sets: DataFrame) -> DataFrame:
     return sets.select("set_id", "group", "component", "size", coverage, F.inline("prefix"))
 
 
+def _most_shared(larger: Column, smaller: Column) -> Column:
+    """A bound on the overlap of any members of two groups.
+
+    Each bit that all of the larger sets have and none of the smaller stands for another shingle
+    that they do not share. The shorter bitmap repeats, as both are hashes modulo a power of two.
+    """
+
+    def n_missing(word: Column, place: Column) -> Column:
+        others = smaller["any"][place % F.size(smaller["any"])]
+        return F.bit_count(word.bitwiseAND(F.bitwise_not(others)))
+
+    return F.aggregate(F.transform(larger["all"], n_missing), larger["size"], lambda a, b: a - b)
+
+
 def _overlap(tokens: pa.Array, weights: pa.Array, other_tokens: pa.Array) -> pa.Array:
     """For each row, the weight of its tokens that are among its other tokens."""
     (ours, offsets), (theirs, other_offsets) = map(arrays.list_values, (tokens, other_tokens))

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from nightbook.cluster import fixed_partitions
 from nightbook.llm import arrays
-from nightbook.llm.frames import KEY_FIELD, most_frequent, row_key, stored
+from nightbook.llm.bloom import BlockedBloomFilter
+from nightbook.llm.frames import KEY_FIELD, most_frequent, reshuffled, row_key, stored
 from nightbook.llm.words import Words, mix, window_hashes
 
 # A shingle is common if this many sets of one batch hold it. The most common ones are broadcast, so
@@ -30,6 +31,9 @@ _SHINGLES_PER_BUCKET = 2_000_000
 class ShingleSets(NamedTuple):
     """``rows`` has the ``key``, ``set_id`` and ``size`` of every input row; equal sets share an id.
 
+    At least one row of each set has its ``bitmap``, and the others an empty one. Each shingle sets
+    the bit that its hash gives modulo the length, a power of two of at least twice the set's size.
+
     ``tokens`` has ``set_id``, ``token``, ``weight`` and the token's ``rarity``, which is lower the
     fewer sets hold it. The weights of rows with the same set and token add up.
     """
@@ -41,7 +45,7 @@ class ShingleSets(NamedTuple):
 def shingle_sets(docs: DataFrame, width: int) -> ShingleSets:
     """The sets of ``width`` consecutive words, ASCII lower-cased; a shorter text is one shingle."""
     texts = docs.select(row_key().alias("key"), "text")
-    schema = f"{KEY_FIELD}, set_id long, size long, common array<long>"
+    schema = f"{KEY_FIELD}, set_id long, size long, bitmap array<long>, common array<long>"
     rows = stored(texts.mapInArrow(lambda batches: _describe(batches, width), schema))
 
     counts = rows.select(F.explode("common").alias("shingle")).groupBy("shingle").count()
@@ -59,9 +63,29 @@ def shingle_sets(docs: DataFrame, width: int) -> ShingleSets:
         columns = (bucket[name].combine_chunks() for name in ("shingles", "set_ids"))
         return _tokens(*(arrays.flatten(column, np.int64)[0] for column in columns), *common.value)
 
-    dealt = docs.select("text").mapInArrow(deal, "bucket long, shingles binary, set_ids binary")
-    schema = "set_id long, token long, rarity long, weight long"
-    return ShingleSets(rows.drop("common"), dealt.groupBy("bucket").applyInArrow(weigh, schema))
+    tokens = (
+        _one_text_per_set(docs, rows, width)
+        .mapInArrow(deal, "bucket int, shingles binary, set_ids binary")
+        .repartitionById(n_buckets, "bucket")
+        .groupBy("bucket")
+        .applyInArrow(weigh, "set_id long, token long, rarity long, weight long")
+    )
+    return ShingleSets(rows.drop("common"), tokens)
+
+
+def _one_text_per_set(docs: DataFrame, rows: DataFrame, width: int) -> DataFrame:
+    """Only the texts whose set may come again are shuffled, and each task sends one per set."""
+    repeated = rows.groupBy("set_id").count().filter("count > 1")
+    digests = stored(rows.join(reshuffled(repeated), "set_id").select("key.digest").distinct())
+    copies = BlockedBloomFilter(digests, F.col("digest"))
+    contested, single = copies.split(docs.select("text"), F.xxhash64("text"))
+
+    @F.arrow_udf("long")
+    def set_id(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([_sets(texts[s], width)[0] for s in arrays.slices(texts)]))
+
+    named = contested.withColumn("set_id", set_id("text"))
+    return single.union(named.dropDuplicates(["set_id"]).select("text"))
 
 
 def _sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -91,35 +115,39 @@ def _is_first(values: np.ndarray) -> np.ndarray:
     return is_first
 
 
-def _is_in(values: np.ndarray, listed: np.ndarray) -> np.ndarray:
-    return pc.is_in(values, pa.array(listed)).to_numpy(zero_copy_only=False)
-
-
 def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in arrays.small_batches(batches, "text"):
         set_ids, sizes, shingles, _ = _sets(batch["text"], width)
         ordered, gap = np.sort(shingles), _COMMON_IN_BATCH - 1
-        is_common = _is_in(shingles, ordered[gap:][ordered[gap:] == ordered[:-gap]])
+        is_common = arrays.is_in(shingles, ordered[gap:][ordered[gap:] == ordered[:-gap]])
         rows = np.repeat(np.arange(len(batch)), sizes * _is_first(set_ids))
-        common = arrays.list_column(shingles[is_common], rows[is_common], len(batch))
-        columns = {"key": batch["key"], "set_id": set_ids, "size": sizes, "common": common}
+        columns = {
+            "key": batch["key"],
+            "set_id": set_ids,
+            "size": sizes,
+            "bitmap": _bitmaps(shingles, rows, len(batch)),
+            "common": arrays.list_column(shingles[is_common], rows[is_common], len(batch)),
+        }
         yield pa.record_batch(columns)
 
 
+def _bitmaps(shingles: np.ndarray, rows: np.ndarray, n_rows: int) -> pa.Array:
+    sizes = np.bincount(rows, minlength=n_rows)
+    lengths = (sizes > 0) * 64 << np.frexp((sizes - 1) // 32)[1]
+    offsets = arrays.offsets_of(lengths)
+    bits = np.zeros(offsets[-1], bool)
+    bits[offsets[rows] + (shingles & (lengths - 1)[rows])] = True
+    return pa.ListArray.from_arrays((offsets // 64).astype(np.int32), np.packbits(bits).view("<i8"))
+
+
 def _deal(
     shingles: np.ndarray, set_ids: np.ndarray, common: np.ndarray, n_buckets: int
 ) -> pa.RecordBatch:
     """One row per bucket. The stable sort keeps equal set ids together, where they compress."""
-    buckets = (shingles ^ np.where(_is_in(shingles, common), set_ids, 0)) % n_buckets
+    buckets = (shingles ^ np.where(arrays.is_in(shingles, common), set_ids, 0)) % n_buckets
     order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
-    firsts = np.flatnonzero(arrays.run_heads(buckets[order]))
-    offsets = np.append(firsts, len(order))
-    columns = {
-        "bucket": buckets[order[firsts]],
-        "shingles": arrays.binary_column(shingles[order], offsets),
-        "set_ids": arrays.binary_column(set_ids[order], offsets),
-    }
-    return pa.record_batch(columns)
+    entries = {"shingles": shingles[order], "set_ids": set_ids[order]}
+    return arrays.packed_runs("bucket", buckets[order].astype(np.int32), entries)
 
 
 def _tokens(
@@ -127,7 +155,7 @@ def _tokens(
 ) -> pa.Table:
     """The tokens of a bucket. A common shingle, whose holders lie elsewhere too, is its own."""
     ordered = np.sort(shingles)
-    is_shared = _is_in(shingles, np.concatenate([ordered[~arrays.run_heads(ordered)], common]))
+    is_shared = arrays.is_in(shingles, np.append(ordered[~arrays.run_heads(ordered)], common))
     shingles, set_ids = shingles[is_shared], set_ids[is_shared]
     order = np.lexsort((set_ids, shingles))
     order = order[arrays.run_heads(shingles[order], set_ids[order])]

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from nightbook.llm import jaccard_join
+from nightbook.llm import jaccard_join, shingles
 from nightbook.llm.components import connected_components
 from tests.llm import corpus
 from tests.support import frame, records
@@ -62,14 +62,36 @@ def test_densely_overlapping_sets_match_brute_force(spark, threshold, width, voc
     assert corpus.bag(found) == expected
 
 
-def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    verified, connect = [], jaccard_join._PrefixJoin._connect
+@pytest.fixture
+def verified(monkeypatch):
+    """The number of pairs in each round of verification."""
+    counts, connect = [], jaccard_join._PrefixJoin._connect
 
     def counting_connect(join, pairs):
-        verified.append(pairs.count())
+        counts.append(pairs.count())
         connect(join, pairs)
 
     monkeypatch.setattr(jaccard_join._PrefixJoin, "_connect", counting_connect)
+    return counts
+
+
+def test_texts_made_of_shared_paragraphs_are_hardly_compared(spark, verified):
+    rng, paragraphs = random.Random(0), [" ".join(corpus.prose(n, 30)) for n in range(60)]
+    texts = [rng.sample(paragraphs, 8) for _ in range(1000)]
+    texts += [[*text[:7], "end"] for text in texts[:20]] + [text[::-1] for text in texts[20:40]]
+    rows = list(enumerate(map(" ".join, texts)))
+    found = jaccard_join.similar_documents(corpus.documents(spark, rows))
+    assert corpus.bag(found) == Counter(brute_force(rows, 0.75, 5))
+    assert sum(verified) < 3 * len(rows)
+
+
+def test_each_set_is_dealt_out_once_however_many_batches_hold_it(spark):
+    texts = [["Same Text", "same  text", f"text {n}"][n % 3] for n in range(900)]
+    docs = corpus.documents(spark, enumerate(texts))
+    assert shingles._one_text_per_set(docs, shingles.shingle_sets(docs, 5).rows, 5).count() == 301
+
+
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, verified):
     rng, base = random.Random(0), corpus.prose(1, 200)
     rows = [(n, " ".join(edited(base, rng, 2))) for n in range(1500)]
     found = jaccard_join.similar_documents(corpus.documents(spark, rows))
