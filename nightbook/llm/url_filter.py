@@ -6,6 +6,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightbook.cluster import fixed_partitions
 from nightbook.llm.bloom import BlockedBloomFilter
 from nightbook.llm.expressions import ascii_lower
 from nightbook.llm.frames import stored, with_fields
@@ -15,6 +16,17 @@ _PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 # Query parameters that name a campaign or a click, not a page.
 _TRACKING = r"(?i)^(utm_[a-z]+|gclid|fbclid|msclkid)(=|$)"
 
+# Host labels of the kind that public block lists are made of.
+UNWANTED_LABELS = ("ads", "adult", "bets", "casino", "pills", "spam")
+# The meta tags by which a page opts out of text mining or rates itself adult, and their values.
+_REFUSALS = {
+    "robots": "noai|noindex|none",
+    "tdm-reservation": "1",
+    "rating": "adult|RTA-5042-1996-1400-1577-RTA",
+}
+# The exact join holds one partition of the list in memory, and cannot spill it.
+_LIST_BYTES_PER_TASK = 32 << 20
+
 
 class Rule(NamedTuple):
     """A verdict for the paths that start with ``path``, on ``host`` and all its subdomains."""
@@ -42,6 +54,21 @@ def canonical_url(url: Column) -> Column:
     return F.concat(F.nullif(host, F.lit("")), F.concat_ws("?", path, query))
 
 
+def compile_block_list(pages: DataFrame, labels: Sequence[str] = UNWANTED_LABELS) -> DataFrame:
+    """The ``url`` of each crawled page that should not be trained on, with the ``reason``.
+
+    Either a meta tag in its ``html``, if the table has that, refuses such use, or its host has one
+    of the ``labels``. As a block list this reaches the page's other fetches too: those under
+    another spelling, in another crawl, or from before the tag was added. Null says nothing.
+    """
+    html = F.col("html") if "html" in pages.columns else F.lit("")
+    tag = r"""(?i)<meta\s(?=[^<>]*\bname=["']?{}\b)[^<>]*\bcontent=["']?[^"'<>]*\b(?:{})\b"""
+    refusals = [F.when(html.rlike(tag.format(*meta)), meta[0]) for meta in _REFUSALS.items()]
+    is_unwanted = F.exists(F.split(host_of(F.col("url")), "[.-]"), lambda part: part.isin(*labels))
+    reason = F.coalesce(*refusals, F.when(is_unwanted, "host"))
+    return pages.select("url", reason.alias("reason")).dropna()
+
+
 def judge_urls(
     pages: DataFrame, block_list: DataFrame, rules: Sequence[Rule] = (), bits_per_key: int = 16
 ) -> DataFrame:
@@ -53,7 +80,7 @@ def judge_urls(
 
     Every row comes back, repeated ones too. A URL that is null or has no ``://`` has an empty host
     and path, is not listed and is allowed. Such entries and repeats in the list have no effect.
-    Either table may be empty.
+    A very long URL is compared whole. Either table may be empty.
     """
     url, canonical = F.col("url"), F.col("canonical_url")
     entries = block_list.select(canonical_url(url).alias("canonical_url"))
@@ -66,7 +93,12 @@ def judge_urls(
     parsed = with_fields(pages.drop("listed"), parts)
     bloom = BlockedBloomFilter(entries, canonical, bits_per_key)
     possible, cleared = bloom.split(parsed, canonical)
-    checked = possible.join(entries.hint("shuffle_hash"), "canonical_url", "left")
+    n_bytes = entries.agg(F.sum(F.octet_length(canonical) + 32)).first()[0] or 0
+    n_tasks = max(n_bytes // _LIST_BYTES_PER_TASK, fixed_partitions(pages.sparkSession))
+    hashed = entries.repartition(n_tasks, canonical).hint("shuffle_hash")
+    # Many fetches of one page are looked up once, and joined back in a way that can be split.
+    asked = stored(possible.select(canonical).distinct()).repartition(n_tasks, canonical)
+    checked = possible.join(stored(asked.join(hashed, "canonical_url")), "canonical_url", "left")
     judged = cleared.unionByName(checked, allowMissingColumns=True)
 
     listed, rule = F.col("listed").isNotNull(), _longest_rule(rules)

@@ -1,4 +1,6 @@
 # The hosts in this file are made up for the tests.
+import random
+import re
 from collections import Counter
 
 import pytest
@@ -53,6 +55,52 @@ def test_the_longest_rule_decides_and_otherwise_the_list(spark):
     assert corpus.bag(report) == Counter((n, *row) for n, row in enumerate(cases.values()))
 
 
+def literal_verdict(url):
+    """Host, path, rule and verdict of a URL that is not listed."""
+    rest = (url or "").partition("://")[2]
+    authority = re.split("[/?#]", rest)[0]
+    host, path = authority.encode().lower().decode(), re.split("[?#]", rest[len(authority) :])[0]
+    labels = host.split(".")
+    domains = {".".join(labels[n:]) for n in range(len(labels))}
+    fitting = [r for r in jobs.URL_RULES if r.host in domains and path.startswith(r.path)]
+    best = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
+    return host, path, best and best.host + best.path, best.verdict if best else "allow"
+
+
+def test_random_urls_match_a_literal_reading_of_the_rules(spark, tmp_path):
+    rng = random.Random(0)
+    parts = [
+        ["http://", "://", "x:/", "", "a://b://", "\n://"],
+        ["", "a.", ".", "not", "É.İ.", "me@"],
+        ["example.org", "Example.ORG", "org", "com", "b.COM", "org.", "org:80", "net"],
+        ["", "/", "/es/", "/es", "/en/1", "/en/2", "/fr/", "/de/", "/DE/", "?/de/", "#/", "\n"],
+        ["", "x", "?a=1", "#://c.org/", "🙂\n"],
+    ]
+    urls = ["".join(map(rng.choice, parts)) for _ in range(4000)]
+    folder = corpus.data_folder(tmp_path, pages=("page_id long, url string", list(enumerate(urls))))
+    expected = Counter((n, *literal_verdict(url)) for n, url in enumerate(urls))
+    assert len({rule for *_, rule, _ in expected}) == len(jobs.URL_RULES) + 1
+    assert corpus.bag(jobs.page_verdicts(spark, folder).drop("listed")) == expected
+
+
+def test_a_refusal_in_one_fetch_blocks_all_spellings_of_the_page(spark, tmp_path):
+    fetches = [
+        ("http://a.test/x", '<META content="follow, NoAI" name="robots">', "block"),
+        ("https://www.a.test/x/?utm_source=feed", "<p>an older copy</p>", "block"),
+        ("http://a.test/y", '<meta name="robots" content="index"><p>noai</p>', "allow"),
+        ("http://b.test/", "<meta name=tdm-reservation content=1>", "block"),
+        ("http://c.test/", "<meta name=tdm-reservation content=0>" + "<meta " * 50_000, "allow"),
+        ("http://best-casino.test/", None, "block"),
+        ("http://roads.test/", "", "allow"),
+        (None, '<meta name="rating" content="adult">', "allow"),
+    ]
+    rows = [(n, url, html) for n, (url, html, _) in enumerate(fetches)]
+    folder = corpus.data_folder(tmp_path, pages=("page_id long, url string, html string", rows))
+    assert corpus.bag(jobs.page_verdicts(spark, folder), "page_id", "verdict") == Counter(
+        enumerate(verdict for *_, verdict in fetches)
+    )
+
+
 @pytest.mark.parametrize("bits_per_key", [1, 16])
 def test_false_positives_never_reach_the_verdict(spark, bits_per_key):
     urls = [f"http://a.example/{n}" for n in range(3000)] + ["http://a.example/3"] * 1500
