@@ -11,10 +11,12 @@ JOBS = (
     jobs.personal_data_spans,
     jobs.stored_tokens,
     jobs.secret_spans,
+    jobs.unwanted_urls,
     jobs.page_verdicts,
     jobs.near_duplicate_groups,
     jobs.benchmark_overlap,
     jobs.packed_pieces,
+    jobs.packed_sequences,
     jobs.nearest_embeddings,
     jobs.infilled_documents,
     jobs.conversation_prefixes,

@@ -79,9 +79,14 @@ def document_languages(
     )
 
 
-def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+def personal_data_spans(
+    spark: SparkSession,
+    data_dir: str,
+    bootstrap: personal_data.Bootstrap = personal_data.Bootstrap(),
+) -> DataFrame:
     """Where each document holds personal data: counts of the seeds by kind, and all spans."""
-    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    docs = read_table(spark, data_dir, "documents")
+    found = personal_data.find_personal_data(docs, bootstrap=bootstrap)
     return _span_report(found, personal_data.SEED_KINDS)
 
 
@@ -114,9 +119,21 @@ def url_verdicts(pages: DataFrame, block_list: DataFrame) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "listed")
 
 
+def unwanted_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The block list: the table ``block_list``, if there is one, and what ``pages`` adds to it.
+
+    Saved under that name, it carries one crawl's refusals on to the next.
+    """
+    found = url_filter.compile_block_list(read_table(spark, data_dir, "pages"))
+    if not (Location(spark, str(data_dir)) / "block_list.parquet").exists():
+        return found
+    given = read_table(spark, data_dir, "block_list")
+    return found.unionByName(given, allowMissingColumns=True).select(found.columns)
+
+
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to allow or block each row of ``pages``, given the URLs of ``block_list``."""
-    return url_verdicts(*(read_table(spark, data_dir, name) for name in ("pages", "block_list")))
+    """Whether to allow or block each row of ``pages``, given the list of ``unwanted_urls``."""
+    return url_verdicts(read_table(spark, data_dir, "pages"), unwanted_urls(spark, data_dir))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str, threshold: float = 0.75) -> DataFrame:
@@ -124,17 +141,28 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str, threshold: float =
     return jaccard_join.similar_documents(read_table(spark, data_dir, "documents"), threshold)
 
 
-def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document is quoted from the benchmark, and from which items."""
+def benchmark_overlap(
+    spark: SparkSession,
+    data_dir: str,
+    rule: decontamination.Contamination = decontamination.Contamination(),
+) -> DataFrame:
+    """How much of each document is quoted from the benchmark, and from which items.
+
+    The last three columns take near matches in too: their words, their items, and the distance of
+    the loosest, which is null without any match.
+    """
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    return decontamination.find_contamination(docs, benchmark).select(
+    return decontamination.find_contamination(docs, benchmark, rule).select(
         "doc_id",
         "n_words",
         "n_hit",
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(items, 256).alias("items_sha256"),
         "contaminated",
+        "n_near",
+        F.size("near_item_ids").cast("long").alias("n_near_items"),
+        F.array_max("matches.distance").alias("max_distance"),
     )
 
 
@@ -151,6 +179,19 @@ def packed_pieces(
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
+def packed_sequences(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer: str = "byte_bpe_50k.json",
+    tokenizer_dir: str | None = None,
+    end_id: int = 0,
+) -> DataFrame:
+    """The training sequences themselves, padded to 1024 tokens with the end id."""
+    encoder = load_encoder(spark, tokenizer, tokenizer_dir)
+    pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), encoder, end_id)
+    return packing.assemble_sequences(pieces, packing.Packing().length, pad_id=end_id)
+
+
 def nearest_embeddings(
     spark: SparkSession, data_dir: str, k: int = 5, every: int = 50
 ) -> DataFrame:

@@ -52,8 +52,9 @@ def pack_documents(
     order gives the documents in ascending id order, however the input is partitioned.
 
     A null or empty text is just the end id. Every row is packed, repeated ones too; rows with equal
-    ids are ordered by a hash of their text, and those without an id come last. Other columns are
-    ignored, and an empty table has no pieces.
+    ids are ordered by a hash of their text, and those without an id come last. A very long text is
+    encoded whole and fills as many sequences as it needs. Other columns are ignored, and an empty
+    table has no pieces.
     """
     tokens = stored(encoder.encode(docs, end_id).withColumn("row", F.monotonically_increasing_id()))
     order = [F.asc_nulls_last("doc_id"), F.col("digest"), F.col("row")]

@@ -45,7 +45,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     Every row comes back. A null text stays null and has no words; a text shorter than a window is
     never cut. Rows with equal ids do not cut each other, nor does a text cut itself. A row without
-    an id neither loses words nor makes others lose them. An empty table stays empty.
+    an id neither loses words nor makes others lose them. A very long text is searched whole, in a
+    few dozen times its size of memory. An empty table stays empty.
     """
     anchors = _Anchors.for_window(window)
     texts = docs.select("doc_id", "text", row_key().alias("key"))

@@ -32,8 +32,9 @@ def write_token_files(docs: DataFrame, encoder: TokenEncoder, uri: str, end_id:
     """Encode each text, append ``end_id`` and write a new token folder in ascending id order.
 
     A null or empty text is just the end id. Every row is written, repeated ones too; rows with
-    equal ids are ordered by a hash of their text, and those without an id come last. Other columns
-    are ignored, and an empty table gives a folder without rows.
+    equal ids are ordered by a hash of their text, and those without an id come last. A very long
+    text is encoded whole, in a few dozen times its size of memory. Other columns are ignored, and
+    an empty table gives a folder without rows.
     """
     folder = Location(docs.sparkSession, uri)
     if folder.names():

@@ -5,17 +5,20 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import chain
 from operator import attrgetter
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from nightbook.llm import arrays
 from nightbook.sources.files import Location
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 # About 90 MB in each Python worker.
 _REMEMBERED_CHUNKS = 600_000
 _LONGEST_REMEMBERED = 32
@@ -52,8 +55,11 @@ class TokenEncoder:
         self._may_cut = np.array_equal(self._in_chunks(probe)[0], self._whole(probe)[0])
 
     @property
-    def tokenizer(self) -> Tokenizer:
+    def tokenizer(self) -> "Tokenizer":
         """The tokenizer, without any truncation or padding that its file asks for."""
+        # An optional package, which the operators that need no tokens must do without.
+        from tokenizers import Tokenizer
+
         shared = self._shared.value
         if "tokenizer" not in shared:
             shared["tokenizer"] = Tokenizer.from_str(shared["definition"])
@@ -125,7 +131,7 @@ class TokenEncoder:
         return packed
 
 
-def _model_spelling(tokenizer: Tokenizer) -> pa.Array:
+def _model_spelling(tokenizer: "Tokenizer") -> pa.Array:
     """By code point: what a word's letters, and the space before it, become ahead of the model."""
 
     def spelled(text: str) -> str:
