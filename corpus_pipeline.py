@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns they were given. An empty table stays empty through all of them.
+but the last return the columns they were given, whatever their names. Every stage reads a very long
+text whole, in memory that is linear in its length, and an empty table stays empty through them all.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,40 +10,61 @@ from pyspark.sql import functions as F
 
 from nightbook.llm import decontamination, jaccard_join, language_id, packing, personal_data
 from nightbook.llm.jobs import load_encoder, read_table
+from nightbook.llm.secret_scan import secrets_in
 from nightbook.sources.workspace import Workspace
 
+END_ID = 0
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those in none of them.
 
     Null and empty texts go, as do those without a letter and those that every model codes in more
-    bits than their bytes take as they are. A missing ``lang`` is no reason to go.
+    bits than their bytes take as they are. A tie between two languages stays, and one between more
+    goes. A missing ``lang`` or id is no reason to go, and repeated rows stay or go together. A very
+    long text is judged on all of its bytes.
     """
     models, limit = language_id.train_language_models(docs), language_id.RAW_BITS_PER_BYTE
     return language_id.keep_identified(docs, models, max_bits_per_byte=limit)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep one row: the smallest id, nulls last."""
+    """Of each group of exact and near copies, keep one row: the smallest id, nulls last.
+
+    A hash of the row breaks a tie of ids, and a repeated row stays once. Null and empty texts are
+    copies of nothing and stay. A very long text is compared on all of its shingles.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that owe a twentieth of their words to the table ``benchmark``."""
+    """Drop the documents that owe a twentieth of their words or more to the table ``benchmark``.
+
+    Null and empty texts stay. Ids play no part, so repeated rows stay or go together. A very long
+    text is searched to its end, and needs that many more quoted words.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put labels in place of personal data, and keep ``n_chars`` true. Every row stays."""
-    redacted = personal_data.redact_personal_data(docs)
+    """Put labels in place of personal data and secrets, and keep ``n_chars`` true.
+
+    Every row stays, repeated ones too, and null and empty texts are left as they are. Overlapping
+    finds get one label. A very long text is redacted to its end.
+    """
+    redacted = personal_data.redact_personal_data(docs, also=secrets_in(F.col("text")))
     if "n_chars" not in docs.columns:
         return redacted
     return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of sequences of 1024 tokens, with their ids. Every row is packed."""
-    pieces = packing.pack_documents(docs, load_encoder(spark, "byte_bpe_50k.json"), end_id=0)
+    """The pieces of sequences of 1024 tokens, with their ids, in the order of the documents' ids.
+
+    Every row is packed, repeated ones too; a hash of the text breaks a tie of ids, and rows without
+    one come last. A null or empty text is just the end id, and a very long one spans sequences.
+    """
+    pieces = packing.pack_documents(docs, load_encoder(spark, "byte_bpe_50k.json"), END_ID)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -56,9 +78,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as a table under the stage's name."""
+    """Apply the stages to ``documents``, storing each result as a table under the stage's name.
+
+    Returns the pieces. An ``output_dir`` also gets the padded ``sequences`` that they make up.
+    """
     workspace = Workspace(spark, output_dir)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = workspace.write(name, stage(spark, docs, sf_dir))
+    if output_dir:
+        length = packing.Packing().length
+        workspace.write("sequences", packing.assemble_sequences(docs, length, pad_id=END_ID))
     return docs
