@@ -12,6 +12,7 @@ from nightbook.cluster import fixed_partitions
 from nightbook.schemas import fields
 from nightbook.sources.commits import CommitLog
 from nightbook.sources.files import Location
+from nightbook.sources.key_filter import split_by_keys
 from nightbook.sources.scratch import checkpoint
 
 DELETED = "is_deleted"
@@ -29,25 +30,34 @@ class KeyedTable:
     versions stay readable.
 
     A snapshot is stored in parts by a hash of the first key, one for each shuffle partition of the
-    session that wrote it. Looking keys up reads only their parts.
+    session that wrote it, so that looking a few keys up reads only their parts. With
+    ``partition_by`` it is stored by that column instead, and filters on it skip the other parts.
+    Neither a lookup nor laying changes over the snapshot shuffles the rows of other keys.
     """
 
     def __init__(
-        self, root: Location, schema: StructType, keys: Sequence[str], max_change_sets: int = 16
+        self,
+        root: Location,
+        schema: StructType,
+        keys: Sequence[str],
+        max_change_sets: int = 16,
+        partition_by: str | None = None,
     ):
         self.schema = schema
         self.keys = list(keys)
         self.max_change_sets = max_change_sets
+        self.partition_by = partition_by
         self._log = CommitLog(root)
 
     @classmethod
-    def open(cls, root: Location) -> Self:
-        """A table that has been written before, with the columns and keys of its last commit."""
+    def open(cls, root: Location, version: int | None = None) -> Self:
+        """A table that has been written before, in the shape of a commit, by default its last."""
         log = CommitLog(root)
-        if not (version := log.latest()):
+        if not (version := version or log.latest()):
             raise FileNotFoundError(f"There is no keyed table in {root}")
         record = log.read(version)
-        return cls(root, StructType.fromJson(record["schema"]), record["keys"])
+        schema = StructType.fromJson(record["schema"])
+        return cls(root, schema, record["keys"], partition_by=record.get("partition_by"))
 
     def version(self) -> int:
         """The number of commits so far."""
@@ -89,13 +99,13 @@ class KeyedTable:
         """
         version = self.version() if version is None else version
         folders = self._folders(version)
-        is_lookup = folders and only is not None
-        snapshot = self._snapshot_parts(version, only) if is_lookup else folders[:1]
-        rows = self._scan(snapshot, only).drop(DELETED)
+        rows = self._snapshot(version, only).select(self.schema.names)
         if len(folders) < 2:
             return rows
-        untouched = rows.join(self._scan(folders[1:], only), self.keys, "left_anti")
-        return self._surviving(folders[1:], only).unionByName(untouched)
+        changed = self._scan(folders[1:]).select(self.keys)
+        contested, cleared = split_by_keys(rows, changed) if only is None else (rows, rows.limit(0))
+        untouched = contested.join(changed, self.keys, "left_anti")
+        return self._surviving(folders[1:], only).unionByName(untouched).unionByName(cleared)
 
     def changed_rows(self, since: int, until: int) -> DataFrame:
         """The rows that ``changed_keys`` have at ``until``, without reading an older snapshot."""
@@ -128,16 +138,34 @@ class KeyedTable:
         if not folders:
             return root.spark.createDataFrame([], schema).limit(0)
         reader = root.spark.read.schema(schema).option("recursiveFileLookup", True)
-        rows = reader.parquet(*[(root / name).uri for name in folders])
+        return self._limited(reader.parquet(*[(root / name).uri for name in folders]), only)
+
+    def _limited(self, rows: DataFrame, only: DataFrame | None) -> DataFrame:
         if only is None:
             return rows
-        given = [key for key in self.keys if key in only.columns]
-        return rows.join(only, given, "left_semi").select(schema.names)
+        wanted = only.select([key for key in self.keys if key in only.columns])
+        possible, _ = split_by_keys(rows, wanted)
+        return possible.join(wanted, wanted.columns, "left_semi").select(rows.columns)
+
+    def _snapshot(self, version: int, only: DataFrame | None) -> DataFrame:
+        root, snapshot = self._log.root, self._folders(version)[:1]
+        if snapshot and self.partition_by:
+            part = fields(self.schema[self.partition_by].dataType, "part")
+            reader = root.spark.read.schema(StructType(self.schema.fields + part))
+            rows = reader.parquet((root / snapshot[0]).uri)
+            return self._limited(rows.withColumn(self.partition_by, F.col("part")), only)
+        is_lookup = snapshot and only is not None
+        return self._scan(self._snapshot_parts(version, only) if is_lookup else snapshot, only)
 
     def _part(self, parts: int) -> Column:
         key = self.schema[self.keys[0]]
         return F.pmod(F.hash(F.col(key.name).cast(key.dataType)), F.lit(parts))
 
+    def _in_parts(self, rows: DataFrame, parts: int) -> DataFrame:
+        if self.partition_by:
+            return rows.withColumn("part", F.col(self.partition_by)).hint("rebalance", "part")
+        return rows.repartition(parts, self.keys[0]).withColumn("part", self._part(parts))
+
     def _snapshot_parts(self, version: int, only: DataFrame) -> list[str]:
         """The folders of a version's snapshot that may hold a key of ``only``."""
         record = self._log.read(version)
@@ -182,9 +210,9 @@ class KeyedTable:
             rows.write.parquet(uri)
         else:
             parts = fixed_partitions(rows.sparkSession)
-            placed = rows.repartition(parts, self.keys[0]).withColumn("part", self._part(parts))
-            placed.write.parquet(uri, partitionBy="part")
-        layout = {"schema": self.schema.jsonValue(), "keys": self.keys, "parts": parts}
+            self._in_parts(rows, parts).write.parquet(uri, partitionBy="part")
+        layout = {"schema": self.schema.jsonValue(), "keys": self.keys}
+        layout |= {"parts": parts, "partition_by": self.partition_by}
         record = {"folders": [*base, folder], "is_compaction": is_compaction, "notes": notes}
         self._log.commit(version, layout | record)
 
@@ -195,6 +223,7 @@ def follow(
     keys: Sequence[str],
     derive: Callable[[DataFrame], DataFrame],
     settings: str = "",
+    partition_by: str | None = None,
 ) -> KeyedTable:
     """The table at ``root``, brought up to date with ``derive`` of the rows of ``source``.
 
@@ -205,7 +234,7 @@ def follow(
     """
     notes = {"source_version": source.version(), "settings": settings}
     everything = derive(source.read())
-    table = KeyedTable(root, everything.schema, keys)
+    table = KeyedTable(root, everything.schema, keys, partition_by=partition_by)
     seen = table.notes()
     if seen.get("settings") != settings:
         table.load(everything, **notes)

@@ -18,7 +18,16 @@ from nightbook.sources.parquet import write_parquet
 from nightbook.sources.tables import HOTEL_SYSTEM_HEADERS, read_table
 from nightbook.sources.workspace import Workspace
 from tests import awkward
-from tests.support import assert_rows, assert_same, frame, records, reservation, settings
+from tests.support import (
+    LIKE_A_CLUSTER,
+    assert_rows,
+    assert_same,
+    frame,
+    records,
+    reservation,
+    settings,
+    shuffled_rows,
+)
 
 CHANGES = "k int, v string, is_deleted boolean"
 
@@ -231,6 +240,29 @@ def test_a_lookup_reads_only_its_part_of_the_snapshot(spark, table):
     assert [sum("part=" in path for path in df.inputFiles()) for df in reads] == [8, 1, 0]
 
 
+def test_changes_in_every_part_shuffle_little_of_the_snapshot(spark, table):
+    table.load(spark.range(50_000).selectExpr("int(id) AS k", "'old' AS v"))
+    changes = spark.range(0, 50_000, 100).selectExpr("int(id) AS k", "'new' AS v")
+    with settings(spark, LIKE_A_CLUSTER):
+        lookup = table.read(only=changes)
+        assert sum("part=" in path for path in lookup.inputFiles()) == 8
+        table.apply(changes)
+        for read in (lookup, table.read()):
+            assert 500 < shuffled_rows(read) < 1600
+        assert_rows(table.read().groupBy("v").count(), [("new", 500), ("old", 49_500)])
+
+
+def test_rows_can_move_between_the_parts_of_a_partitioned_table(spark, tmp_path):
+    root, schema = Location(spark, str(tmp_path)), StructType.fromDDL("k int, v string")
+    table = KeyedTable(root, schema, ["k"], max_change_sets=2, partition_by="v")
+    table.load(frame(spark, [(1, "a"), (2, "a"), (3, None)], CHANGES))
+    table.apply(frame(spark, [(1, "b", False)], CHANGES))
+    assert_rows(KeyedTable.open(root).read().filter("v = 'a'"), [(2, "a")])
+    table.apply(frame(spark, [(2, None, True)], CHANGES))
+    assert_rows(KeyedTable.open(root).read(), [(1, "b"), (3, None)])
+    assert_rows(table.read(only=frame(spark, [(3,)], "k int")), [(3, None)])
+
+
 def test_a_follower_derives_only_what_changed(spark, table, tmp_path):
     def catch_up():
         def letters(rows):
