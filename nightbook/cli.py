@@ -20,6 +20,7 @@ from nightbook.plans import (
     occupancy,
     profiling,
     quality,
+    refresh,
     reports,
     runs,
     serving,
@@ -40,6 +41,7 @@ _MODULES = (
     forecasts,
     training,
     updates,
+    refresh,
     streams,
 )
 _TEXT_READERS = {date: date.fromisoformat, Holidays: Holidays.parse}

@@ -14,8 +14,8 @@ from nightbook.operators.joins import CANCELLED
 from nightbook.plans import inputs
 from nightbook.schemas import BOOKING_MONTH
 from nightbook.sources.csv_files import export_csv, scan_csv
-from nightbook.sources.parquet import require_non_empty, scan_parquet
-from nightbook.sources.workspace import Workspace
+from nightbook.sources.parquet import require_non_empty
+from nightbook.sources.workspace import Workspace, read_stage
 
 # Completed and cancelled sales of the three main channels in the nine months before the slump.
 MAIN_CHANNELS_BEFORE_SLUMP = Selection(
@@ -143,13 +143,16 @@ def serve_reports(
 ) -> DataFrame:
     """Write one dashboard report, or the CSV export, from the stored enriched bookings alone.
 
-    ``report`` is the name of the job that gives the same from raw tables. A range of booking dates
-    reads only its months. The result goes under that name and is returned as read back.
+    ``enriched_dir`` is their folder or the store that holds it; either way the answer includes the
+    store's last finished update. ``report`` is the name of the job that gives the same from raw
+    tables. A range of booking dates reads only its months. The result goes under that name and is
+    returned as read back.
     """
     offered = [*reports.EXECUTIVE_REPORTS, *reports.OVERALL_REPORTS, "export_bookings_csv"]
     if report not in offered:
         raise ValueError(f"The report must be one of {offered}, not {report!r}")
-    enriched = require_non_empty(scan_parquet(spark, str(enriched_dir)), "enriched bookings")
+    stored = read_stage(spark, enriched_dir, "enrich_bookings")
+    enriched = require_non_empty(stored, "enriched bookings")
     workspace = Workspace(spark, output_dir)
     if build := reports.EXECUTIVE_REPORTS.get(report):
         return workspace.write(report, build(selection.apply(enriched)))

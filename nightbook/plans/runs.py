@@ -175,8 +175,9 @@ def dashboard_run(
     """Store every table behind the executive and channel pages, and return their row counts.
 
     All reports read one stored state of the enriched bookings, which is rebuilt first unless
-    ``reuse_enriched`` is set. ``selection`` applies to the executive page. Nine of the eleven
-    reports are derived from two sets of subtotals, so the bookings are scanned four times.
+    ``reuse_enriched`` says to take that of the last run or update. ``selection`` applies to the
+    executive page. Nine of the eleven reports are derived from two sets of subtotals, so the
+    bookings are read four times.
     """
     workspace = Workspace(spark, output_dir)
     if reuse_enriched:

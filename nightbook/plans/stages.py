@@ -1,6 +1,7 @@
 """Steps that store their result, shared by the single jobs and the end-to-end runs."""
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from nightbook.operators import cleaning, forecasting, scoring, series
 from nightbook.operators.features import add_calendar_features, holidays_of
 from nightbook.operators.scaling import minmax_fit
-from nightbook.operators.sequences import Sampling
+from nightbook.operators.sequences import Sampling, training_set
 from nightbook.operators.series import Period
 from nightbook.operators.training import Training, train_forecaster
 from nightbook.schemas import BOOKING_MONTH, HOTEL
@@ -32,10 +33,14 @@ def store_cleaned(workspace: Workspace, raw: DataFrame) -> DataFrame:
     return stored
 
 
+def with_booking_month(enriched: DataFrame) -> DataFrame:
+    """Add the column by which labelled bookings are stored."""
+    return enriched.withColumn(BOOKING_MONTH, F.trunc(F.to_date("booked_on"), "month"))
+
+
 def store_enriched(workspace: Workspace, enriched: DataFrame) -> DataFrame:
     """Store the labelled bookings by month of booking, so that a date range reads only its own."""
-    dated = enriched.withColumn(BOOKING_MONTH, F.trunc(F.to_date("booked_on"), "month"))
-    by_month = dated.hint("rebalance", BOOKING_MONTH)
+    by_month = with_booking_month(enriched).hint("rebalance", BOOKING_MONTH)
     return workspace.write("enrich_bookings", by_month, [BOOKING_MONTH])
 
 
@@ -117,23 +122,43 @@ def evaluate_hotel_models(
     return errors
 
 
+def errors_of(
+    models: DataFrame, features: DataFrame, scaler: DataFrame, sampling: Sampling
+) -> DataFrame:
+    """The errors of hotels' models on the test days of ``sampling``, each with its own look-back."""
+
+    def scored(steps: int) -> DataFrame:
+        days = {"steps": steps, "split_steps": sampling.sequence_length}
+        samples = training_set(
+            features, HOTEL, scaler, test=sampling.test_share, only_test=True, **days
+        )
+        return scoring.score_with_own_models(samples, models.filter(f"sequence_length = {steps}"))
+
+    lengths = [steps for (steps,) in models.select("sequence_length").distinct().collect()]
+    parts = map(scored, lengths or [sampling.sequence_length])
+    return scoring.forecast_errors(reduce(DataFrame.union, parts))
+
+
 def known_hotels(workspace: Workspace) -> DataFrame:
-    """The hotels that have stored features, and those that the last training had to leave out."""
-    hotels = workspace.read("occupancy_features").select(*HOTEL)
-    if workspace.has("not_trained"):
-        hotels = hotels.union(workspace.read("not_trained"))
-    return hotels.distinct()
+    """The hotels with stored features, and those that an update or a training had to leave out."""
+    names = ["occupancy_features", *filter(workspace.has, ("hotels", "not_trained"))]
+    return reduce(DataFrame.union, [workspace.read(n).select(*HOTEL) for n in names]).distinct()
 
 
 def forecast_with_hotel_models(
     workspace: Workspace, version: int | None, horizon: int
 ) -> DataFrame:
-    """Forecast from the stored features with a saved version, and report who cannot be forecast."""
+    """Forecast from the stored features with a saved version, and report who cannot be forecast.
+
+    Days are scaled as the version was trained, unless an update has carried the series on. They are
+    then scaled by their own, current ranges.
+    """
     store = hotel_models(workspace)
     version = store.resolve(version)
     models, features = store.load(version), workspace.read("occupancy_features")
+    scaler = None if "occupancy_features" in workspace.released else store.load_scaler(version)
     longest = models.agg(F.max("sequence_length")).first()[0] or 1
-    seeds = forecasting.forecast_seeds(features, HOTEL, store.load_scaler(version), longest)
+    seeds = forecasting.forecast_seeds(features, HOTEL, scaler, longest)
     seeds = checkpoint(forecasting.with_own_models(seeds, models))
     report_blocked(workspace, seeds, known_hotels(workspace))
     return forecasting.recursive_forecast(seeds, horizon=horizon, holidays=holidays_of(features))

@@ -1,7 +1,13 @@
 """Loading and merging later extracts, restated in DuckDB SQL as a full recomputation."""
 
-from nightbook.plans.bookings_sql import cleaned, enriched, with_parsed
+from nightbook.plans.bookings_sql import ENRICHED_BOOKINGS, cleaned, enriched, with_parsed
 from nightbook.plans.occupancy_sql import adjusted, daily
+from nightbook.plans.reports_sql import (
+    CHANNEL_SUMMARY,
+    EXECUTIVE_ROWS,
+    REVENUE_BY_ROOM_TYPE,
+    STAY_LENGTH_HISTOGRAM,
+)
 from nightbook.schemas import CLEANING_INPUTS, EXTRACT_RECORD
 
 _FIELD = '("(?:[^"]|"")*"|[^",][^,]*|)'
@@ -76,3 +82,16 @@ SELECT property_id, stay_date,
 FROM ({daily(cleaned(f"({_winners(_FIRST_VERSIONS)})"))}) a
 FULL JOIN ({MERGED_OCCUPANCY}) b USING (property_id, stay_date)
 WHERE [a.guests, a.adults, a.children] IS DISTINCT FROM [b.guests, b.adults, b.children]"""
+
+_WINTER = "booked_on BETWEEN TIMESTAMP '2020-12-01' AND TIMESTAMP '2021-02-28'"
+
+REPORT_FIGURES_AFTER_UPDATE = f"""
+SELECT 'channel_summary' AS report, channel AS item, bookings::DECIMAL(28, 2) AS figure
+FROM ({CHANNEL_SUMMARY})
+UNION ALL SELECT 'stay_length_histogram', bucket, row_count::DECIMAL(28, 2)
+FROM ({STAY_LENGTH_HISTOGRAM})
+UNION ALL SELECT 'revenue_by_room_type', room_type, revenue
+FROM ({REVENUE_BY_ROOM_TYPE.replace(EXECUTIVE_ROWS, f"{EXECUTIVE_ROWS} AND {_WINTER}")})
+UNION ALL SELECT 'export_bookings_csv', strftime(booked_on, '%Y-%m'), count(*)::DECIMAL(28, 2)
+FROM ({ENRICHED_BOOKINGS}) WHERE {_WINTER} GROUP BY ALL
+""".replace(ENRICHED_BOOKINGS, MERGED_ENRICHED_BOOKINGS)

@@ -95,6 +95,11 @@ def _bind_reservations(table: DataFrame) -> DataFrame:
     return bind_by_name(table, schemas.RESERVATIONS, optional)
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a data folder holds this table, in either format."""
+    return bool(Location(spark, str(data_dir)).names(f"{name}.{{parquet,csv}}"))
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, single_line_csv: bool = False
 ) -> DataFrame:

@@ -1,26 +1,56 @@
 """The output folder of a job."""
 
+import logging
+import re
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nightbook.cluster import side_by_side
+from nightbook.sources.commits import CommitLog
 from nightbook.sources.files import Location
+from nightbook.sources.keyed_table import KeyedTable
 from nightbook.sources.parquet import is_complete, scan_parquet, write_parquet
 from nightbook.sources.scratch import scratch_folder
 
+logger = logging.getLogger(__name__)
+
+_UPDATED = "current"
+
 
 class Workspace:
-    """Named Parquet tables under ``output_dir``, or under a scratch folder if there is none."""
+    """Named tables under ``output_dir``, or under a scratch folder if there is none.
+
+    A table is either written whole, as plain Parquet, or kept current as a keyed table under
+    ``updated``. An update ends by releasing the versions of all its tables in one record, so that
+    readers see all of it or none. Reading a name gives whichever of the two was finished last.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.spark = spark
         self.root = Location(spark, str(output_dir)) if output_dir else scratch_folder(spark)
+        self.updated = self.root / _UPDATED
+        self._releases = CommitLog(self.root / "releases")
+
+    @cached_property
+    def released(self) -> dict[str, int]:
+        """The version of each updated table. It is read once, so a job never mixes two updates."""
+        latest = self._releases.latest()
+        return self._releases.read(latest) if latest else {}
+
+    def release(self, versions: Mapping[str, int]) -> None:
+        """Make these versions of the updated tables, and no others, the ones that are read."""
+        self._releases.append(dict(versions))
+        self.released = dict(versions)
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a table in place of the earlier one and return it as read back."""
-        return write_parquet(df, (self.root / name).uri, partition_by)
+        table = write_parquet(df, (self.root / name).uri, partition_by)
+        if name in self.released:
+            logger.warning("%s was rebuilt, and lacks the extracts until the next update", name)
+            self.release({other: n for other, n in self.released.items() if other != name})
+        return table
 
     def write_all(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Build and store independent tables side by side."""
@@ -32,11 +62,20 @@ class Workspace:
         return dict(zip(builders, tables))
 
     def has(self, name: str) -> bool:
-        """Whether a table is stored; one whose write was cut short is not."""
-        return is_complete(self.root / name)
+        """Whether a table is stored; one whose write or first update was cut short is not."""
+        return name in self.released or is_complete(self.root / name)
 
     def read(self, name: str) -> DataFrame:
-        """Read a stored table."""
+        """Read a stored table, in either layout."""
+        if version := self.released.get(name):
+            return KeyedTable.open(self.updated / name, version).read(version)
         if not self.has(name):
             raise FileNotFoundError(f"There is no complete table {name} in {self.root}")
         return scan_parquet(self.spark, (self.root / name).uri)
+
+
+def read_stage(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """The table ``name``, given its workspace, its own folder in one, or any Parquet table."""
+    own_folder = rf"(?<![^/])({_UPDATED}/)?{name}/*$"
+    workspace = Workspace(spark, re.sub(own_folder, "", str(location)) or ".")
+    return workspace.read(name) if workspace.has(name) else scan_parquet(spark, str(location))
