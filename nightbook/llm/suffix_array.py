@@ -31,25 +31,23 @@ class EnhancedSuffixArray:
         self.common = self._common_prefixes()
 
     def _sort(self) -> np.ndarray:
-        """Prefix doubling, in which only the suffixes that are still tied take part."""
+        """Rank all suffixes by their first bytes, and only the forks among them any further.
+
+        Suffixes that are tied stay so, byte after byte, until they reach a fork: a prefix that goes
+        on in different ways. The forks' order is theirs, and a long copy has hardly any.
+        """
         size, depth = len(self._data), 7
         eights = np.ndarray(size, ">u8", np.pad(self._data, (0, 8)), strides=(1,))
-        known = np.minimum(self._rest, depth).astype(np.uint64)
+        known = np.minimum(self._rest, depth).astype(np.uint8)
         spare_bits = 64 - 8 * known
-        keys = eights >> spare_bits << spare_bits | known
-        suffixes, ranks = np.empty(size, np.int64), np.empty(size, np.int64)
-        slots = tied = np.arange(size)
-        while len(tied):
-            # After the first round the keys are nearly in order, which the stable sort exploits.
-            order = np.argsort(keys, stable=depth > 7)
-            tied, heads = tied[order], run_heads(keys[order])
-            suffixes[slots], ranks[tied] = tied, np.maximum.accumulate(slots * heads)
-            is_tied = ~(heads & np.append(heads[1:], True))
-            slots, tied = slots[is_tied], tied[is_tied]
-            onward = size + ranks.take(tied + depth, mode="clip")
-            keys = ranks[tied] << 32 | np.where(self._rest[tied] > depth, onward, self.owners[tied])
-            depth *= 2
-        return suffixes
+        ranks = _doubling(eights >> spare_bits << spare_bits | known, self.owners, depth, rounds=2)
+        names = _with_onward_ranks(ranks, np.arange(size), self.owners, 1)
+        any_name, forks = np.empty(size, np.int64), np.zeros(size, bool)
+        any_name[ranks] = names
+        forks[ranks[(names != any_name[ranks]) | (self._rest == 1)]] = True
+        is_fork = forks[ranks]
+        fork_ranks = _doubling(names[is_fork], self.owners[is_fork], 1, size.bit_length() + 1)
+        return np.argsort(ranks << 32 | fork_ranks[np.cumsum(is_fork) - is_fork])
 
     def _common_prefixes(self) -> np.ndarray:
         """Only pairs that differ to the left are compared (Kärkkäinen, Manzini and Puglisi).
@@ -143,3 +141,29 @@ class RepeatTree:
         self._parents, self._bottom_up = parents, closed
         around = np.array(tops)[np.cumsum(changes) - 1]
         self._innermost = np.where(common[:-1] > common[1:], around[:-1], around[1:])
+
+
+def _doubling(keys: np.ndarray, owners: np.ndarray, depth: int, rounds: int) -> np.ndarray:
+    """The ranks of suffixes whose first ``depth`` symbols have these keys, by prefix doubling."""
+    ranks = np.empty(len(keys), np.int64)
+    slots = tied = np.arange(len(keys))
+    for number in range(rounds):
+        if number:
+            keys = _with_onward_ranks(ranks, tied, owners, depth << number - 1)
+        # After the first round the keys are nearly in order, which the stable sort exploits.
+        order = np.argsort(keys, stable=number > 0)
+        tied, heads = tied[order], run_heads(keys[order])
+        ranks[tied] = np.maximum.accumulate(slots * heads)
+        is_tied = ~(heads & np.roll(heads, -1))
+        slots, tied = slots[is_tied], tied[is_tied]
+    return ranks
+
+
+def _with_onward_ranks(
+    ranks: np.ndarray, places: np.ndarray, owners: np.ndarray, step: int
+) -> np.ndarray:
+    """Keys of each place's rank and that a step further. Strings that end come first, in order."""
+    onward, own = places + step, owners[places]
+    goes_on = (onward < len(owners)) & (owners.take(onward, mode="clip") == own)
+    further = np.where(goes_on, 1 << 31 | ranks.take(onward, mode="clip"), own)
+    return ranks[places] << 32 | further
