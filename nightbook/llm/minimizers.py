@@ -1,10 +1,11 @@
 """Cutting out the stretches of a corpus that may repeat, each addressed to where its copies go.
 
 A window's minimizer is the smallest hash among its shorter substrings (Roberts et al.). Equal
-windows have the same one, and so do a dozen neighbours, so minimizers are cheap to compare across
-the corpus. A window whose minimizer no other document has cannot repeat. Every other window gets a
-home: one fixed document among those with its minimizer. Equal windows share their home, and so
-does a whole copied passage, which therefore travels in one piece.
+windows have the same one, and so do several neighbours, so minimizers are cheap to compare across
+the corpus. A window whose minimizer occurs on no other page, a few kilobytes of one document,
+cannot repeat in another document. Every other window gets a home: one fixed page among those with
+its minimizer. Equal windows share their home, and so does a whole copied passage, which therefore
+travels in one piece.
 """
 
 from collections.abc import Iterator
@@ -26,10 +27,13 @@ from nightbook.llm.words import mix
 # broadcast, so that their occurrences never meet in a bucket. Results do not change.
 _COMMON_IN_BATCH = 4
 _MAX_COMMON = 1 << 18
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 4 << 20
 _MINIMIZERS_PER_BUCKET = 2_000_000
 # So many windows are hashed at a time, which keeps their hashes in the processor's cache.
 _CHUNK = 1 << 15
+# A page is named by a hash of its document, with its own number in place of the lowest bits.
+_PAGE_BYTES = 1 << 13
+_PAGE_NUMBER = 0xFFF
 
 
 class Runs(NamedTuple):
@@ -48,7 +52,8 @@ def shared_stretches(docs: DataFrame, window: int, longest: int) -> DataFrame:
     about ``longest`` windows.
     """
     spark, key = docs.sparkSession, row_key()
-    texts = docs.select(key.alias("key"), F.xxhash64(key).alias("document"), "text")
+    document = F.xxhash64(key).bitwiseAND(~_PAGE_NUMBER).alias("document")
+    texts = docs.select(key.alias("key"), document, "text")
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, runs in _with_runs(batches, window):
@@ -68,14 +73,15 @@ def shared_stretches(docs: DataFrame, window: int, longest: int) -> DataFrame:
         for batch, runs in _with_runs(batches, window):
             yield _stretches(batch, runs, _homes(batch, runs, common.value, n_buckets), longest)
 
+    found = F.collect_list(F.struct("label", "home"))
     marks = (
         texts.drop("key")
-        .mapInArrow(deal, "bucket int, fingerprints binary, documents binary")
+        .mapInArrow(deal, "bucket int, fingerprints binary, pages binary")
         .repartitionById(n_buckets, "bucket")
         .groupBy("bucket")
-        .applyInArrow(_marks, "key long, labels binary, homes binary")
+        .applyInArrow(_marks, "key long, label long, home long")
         .groupBy("key")
-        .agg(F.collect_list(F.struct("labels", "homes")).alias("marks"))
+        .agg(found.label.alias("labels"), found.home.alias("homes"))
     )
     marked = attach_sparse(texts, marks, F.col("document"))
     return marked.mapInArrow(cut, f"{KEY_FIELD}, start long, data binary, home long")
@@ -101,8 +107,8 @@ def minimizer_runs(texts: pa.Array, window: int) -> Runs:
 
 
 def _minimizers(data: np.ndarray, window: int) -> np.ndarray:
-    """For each window, the smallest hash of its substrings of a little over half its length."""
-    length = window - 4 * window // 9
+    """For each window, the smallest hash of substrings so long that few agree by chance."""
+    length = window - 2 * window // 7
     piece, n_hashes = min(length, 8), len(data) - length + 1
     eights = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
     pieces = mix(eights << np.uint64(64 - 8 * piece))
@@ -122,14 +128,15 @@ def _with_runs(
         yield batch, minimizer_runs(batch["text"], window)
 
 
+def _pages(batch: pa.RecordBatch, runs: Runs) -> np.ndarray:
+    return batch["document"].to_numpy()[runs.rows] | runs.starts // _PAGE_BYTES & _PAGE_NUMBER
+
+
 def _tally(batch: pa.RecordBatch, runs: Runs) -> pa.Table:
-    """The count and the first holder of each common minimizer, and of all others under null."""
+    """The count and the first page of each common minimizer, and of all others under null."""
     ordered, gap = np.sort(runs.minimizers), _COMMON_IN_BATCH - 1
     is_common = arrays.is_in(runs.minimizers, ordered[gap:][ordered[gap:] == ordered[:-gap]])
-    held = {
-        "minimizer": pa.array(runs.minimizers, mask=~is_common),
-        "home": batch["document"].take(runs.rows),
-    }
+    held = {"minimizer": pa.array(runs.minimizers, mask=~is_common), "home": _pages(batch, runs)}
     groups = pa.table(held).group_by("minimizer", use_threads=False)
     return groups.aggregate([("home", "min"), ([], "count_all")]).rename_columns([*held, "count"])
 
@@ -140,34 +147,33 @@ def _labels(minimizers: np.ndarray, n_buckets: int) -> np.ndarray:
 
 
 def _deal(batch: pa.RecordBatch, runs: Runs, common: pa.Table, n_buckets: int) -> pa.RecordBatch:
-    """One row per bucket. The stable sort keeps equal documents together, where they compress."""
+    """One row per bucket. The stable sort keeps equal pages together, where they compress."""
     is_rare = ~arrays.is_in(runs.minimizers, common["minimizer"].to_numpy())
     labels = _labels(runs.minimizers[is_rare], n_buckets)
     order = np.argsort((labels >> 32).astype(np.min_scalar_type(n_buckets)), stable=True)
-    labels, documents = labels[order], batch["document"].to_numpy()[runs.rows[is_rare][order]]
-    entries = {"fingerprints": labels.astype(np.uint32), "documents": documents}
+    labels, pages = labels[order], _pages(batch, runs)[is_rare][order]
+    entries = {"fingerprints": labels.astype(np.uint32), "pages": pages}
     return arrays.packed_runs("bucket", (labels >> 32).astype(np.int32), entries)
 
 
 def _marks(bucket: pa.Table) -> pa.Table:
-    """For each document, the labels that another one has too, and their homes."""
+    """Each label that is on several pages, with its home, for the documents of all those pages."""
     fingerprints = arrays.flatten(bucket["fingerprints"].combine_chunks(), np.uint32)[0]
-    documents = arrays.flatten(bucket["documents"].combine_chunks(), np.int64)[0]
-    entries = np.sort(fingerprints.astype(np.int64) << 32 | np.arange(len(documents)))
-    order, heads = entries & 0xFFFFFFFF, arrays.run_heads(entries >> 32)
-    holders, firsts, groups = documents[order], np.flatnonzero(heads), np.cumsum(heads) - 1
-    homes = np.minimum.reduceat(holders, firsts)
-    shared = np.flatnonzero((homes != np.maximum.reduceat(holders, firsts))[groups])
-    shared = shared[np.argsort(holders[shared])]
-    labels = bucket["bucket"][0].as_py() << 32 | fingerprints[order[shared]].astype(np.int64)
-    marks = {"labels": labels, "homes": homes[groups[shared]]}
-    return pa.table(arrays.packed_runs("key", holders[shared], marks))
+    ordered = np.sort(fingerprints)
+    repeated = np.flatnonzero(arrays.is_in(fingerprints, ordered[~arrays.run_heads(ordered)]))
+    repeated = repeated[np.argsort(fingerprints[repeated])]
+    labels = bucket["bucket"][0].as_py() << 32 | fingerprints[repeated].astype(np.int64)
+    pages = arrays.flatten(bucket["pages"].combine_chunks(), np.int64)[0][repeated]
+    heads = arrays.run_heads(labels)
+    firsts, groups = np.flatnonzero(heads), np.cumsum(heads) - 1
+    homes, lasts = (extreme.reduceat(pages, firsts)[groups] for extreme in (np.minimum, np.maximum))
+    marks = pa.table({"key": pages & ~_PAGE_NUMBER, "label": labels, "home": homes})
+    return marks.filter(homes != lasts)
 
 
 def _homes(batch: pa.RecordBatch, runs: Runs, common: pa.Table, n_buckets: int) -> pa.Array:
-    """The home of each run, or null if its minimizer is in no other document."""
-    marks = pc.list_flatten(batch["marks"]).flatten()
-    labels, homes = (pa.array(arrays.flatten(column, np.int64)[0]) for column in marks)
+    """The home of each run, or null if its minimizer is on no other page."""
+    labels, homes = (pc.list_flatten(batch[name]) for name in ("labels", "homes"))
     marked = homes.take(pc.index_in(_labels(runs.minimizers, n_buckets), labels))
     listed = common["home"].take(pc.index_in(runs.minimizers, common["minimizer"]))
     return pc.coalesce(listed.combine_chunks(), marked)

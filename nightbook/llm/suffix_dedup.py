@@ -81,8 +81,8 @@ def repeat_groups(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
 
     The columns are ``repeat``, the SHA-256 of its bytes, its ``length``, ``doc_id`` and ``start``.
     A repeat is maximal if no byte can be added at either end without losing an occurrence. It comes
-    as overlapping parts where its home changes, which takes a further document that has just a part
-    of it. In a home that had to be dealt out, each shard lists its own groups, and groups of
+    as overlapping parts where its home changes: after a page, or where a further document has just
+    a part of it. In a home that had to be dealt out, each shard lists its own groups, and groups of
     ``min_length`` bytes connect the shards. Either way, the occurrences that follow a smaller id in
     their group cover just what ``remove_repeated_bytes`` cuts. Odd rows are treated as they are
     there, and a repeated row is listed once.
@@ -214,11 +214,11 @@ def _merged(spans: pa.Array) -> pa.Array:
 
 
 def _without_bytes(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    return _without(texts, spans, widening=0)
+    return pa.concat_arrays([_without(texts[s], spans[s], 0) for s in arrays.slices(texts)])
 
 
 def _without_characters(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    return _without(texts, spans, widening=3)
+    return pa.concat_arrays([_without(texts[s], spans[s], 3) for s in arrays.slices(texts)])
 
 
 def _without(texts: pa.Array, spans: pa.Array, widening: int) -> pa.Array:
