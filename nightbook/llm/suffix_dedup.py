@@ -26,7 +26,6 @@ from nightbook.llm.suffix_array import EnhancedSuffixArray, RepeatTree
 
 _SHARDS_PER_TASK = 8
 _OCCURRENCES_AT_ONCE = 1 << 18
-_JUDGED = f"{KEY_FIELD}, start long, end long, data binary"
 _SPANS = "array<struct<start: long, end: long>>"
 
 
@@ -57,9 +56,8 @@ def remove_repeated_bytes(docs: DataFrame, repeats: Repeats = Repeats()) -> Data
     an id neither loses bytes nor makes others lose them. A very long text is searched whole, in as
     many shards as it needs. An empty table stays empty.
     """
-    judged = stored(_each_shard(_shards(docs, repeats), repeats, _Shard.judge, _JUDGED))
-    late = _between_shards(judged, repeats.min_length).filter("key.doc_id > first_id")
-    spans = judged.filter("data IS NULL").unionByName(late.select(judged.columns))
+    within, between = _search(docs, repeats, _Shard.late_spans)
+    spans = within.union(between.filter("key.doc_id > first_id").select(within.columns))
     by_row = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     removed = by_row.select("key", F.arrow_udf(_merged, _SPANS)("spans").alias("removed"))
 
@@ -87,12 +85,24 @@ def repeat_groups(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     their group cover just what ``remove_repeated_bytes`` cuts. Odd rows are treated as they are
     there, and a repeated row is listed once.
     """
-    shards, schema = _shards(docs, repeats), "repeat string, length long, doc_id long, start long"
-    within = _each_shard(shards, repeats, _Shard.occurrences, schema)
-    judged = stored(_each_shard(shards.filter("is_dealt"), repeats, _Shard.judge, _JUDGED))
-    between = _between_shards(judged, repeats.min_length)
-    listed = between.select(F.sha2("data", 256), F.lit(repeats.min_length), "key.doc_id", "start")
-    return within.union(listed).distinct()
+    within, between = _search(docs, repeats, _Shard.occurrences)
+    spans = within.union(between.select(within.columns))
+    return spans.selectExpr("repeat", "end - start AS length", "key.doc_id", "start").distinct()
+
+
+def _search(docs: DataFrame, repeats: Repeats, report: Callable) -> tuple[DataFrame, DataFrame]:
+    """The spans that each shard has to ``report``, and the windows that repeat between shards."""
+
+    def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretches in arrays.whole_groups(batches, "lot", "data", repeats.shard_bytes):
+            shard = _Shard(stretches, repeats.min_length)
+            yield from report(shard)
+            yield shard.open_spans()
+
+    schema = f"{KEY_FIELD}, start long, end long, repeat string, data binary"
+    spans = stored(_shards(docs, repeats).mapInArrow(on_partition, schema))
+    left_over = spans.filter("data IS NOT NULL")
+    return spans.filter("data IS NULL").drop("data"), _between_shards(left_over, repeats.min_length)
 
 
 def _shards(docs: DataFrame, repeats: Repeats) -> DataFrame:
@@ -113,19 +123,11 @@ def _shards(docs: DataFrame, repeats: Repeats) -> DataFrame:
     )
 
 
-def _each_shard(shards: DataFrame, repeats: Repeats, work: Callable, schema: str) -> DataFrame:
-    def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for stretches in arrays.whole_groups(batches, "lot", "data", repeats.shard_bytes):
-            yield from work(_Shard(stretches, repeats.min_length))
-
-    return shards.mapInArrow(on_partition, schema)
-
-
-def _between_shards(judged: DataFrame, window: int) -> DataFrame:
-    """The left-over windows that different ids have, each with the ``first_id`` among those."""
+def _between_shards(spans: DataFrame, window: int) -> DataFrame:
+    """The windows of these spans that different ids have, each with the ``first_id`` of those."""
     place = F.explode(F.sequence(F.lit(0), F.octet_length("data") - window)).alias("place")
     start = F.col("start") + F.col("place")
-    windows = judged.dropna(subset=["data"]).select("*", place).select(
+    windows = spans.select("*", place).select(
         "key",
         start.alias("start"),
         (start + window).alias("end"),
@@ -133,33 +135,37 @@ def _between_shards(judged: DataFrame, window: int) -> DataFrame:
     )
     ids = F.min("key.doc_id").alias("first_id"), F.max("key.doc_id").alias("last_id")
     shared = windows.groupBy("data").agg(*ids).filter("first_id < last_id")
-    firsts = shared.select(F.col("data").alias("key"), "first_id")
+    firsts = shared.selectExpr("data AS key", "sha2(data, 256) AS repeat", "first_id")
     return attach_sparse(windows, firsts, F.col("data")).filter("first_id IS NOT NULL")
 
 
 class _Shard:
-    """Some stretches and the tree of their repeats."""
+    """Some stretches, the tree of their repeats, and which windows follow a smaller id in it."""
 
     def __init__(self, stretches: pa.RecordBatch, window: int):
         self.stretches, self.window = stretches, window
         self.data, self.offsets = arrays.flatten(stretches["data"])
         array = EnhancedSuffixArray(self.data, self.offsets)
         self.owners, self.tree = array.owners, RepeatTree(array, window)
-        self.doc_ids = stretches["key"].field("doc_id").to_numpy()[self.owners[self.tree.suffixes]]
-
-    def judge(self) -> Iterator[pa.RecordBatch]:
-        """The spans that follow a smaller id; then, with their ``data``, those that still may."""
-        lengths, places = self.tree.longest_after_smaller(self.doc_ids), np.arange(len(self.data))
-        reach = np.zeros(len(places), np.int64)
-        reach[self.tree.suffixes] = self.tree.suffixes + lengths
-        is_late = np.maximum.accumulate(reach) >= places + self.window
-        is_open = ~is_late & (self.offsets[1:][self.owners] >= places + self.window)
-        is_open &= self.stretches["is_dealt"].to_numpy(zero_copy_only=False)[self.owners]
-        yield self._spans(is_late, with_data=False)
-        yield self._spans(is_open, with_data=True)
+        suffixes, reach = self.tree.suffixes, np.zeros(len(self.data), np.int64)
+        self.doc_ids = stretches["key"].field("doc_id").to_numpy()[self.owners[suffixes]]
+        reach[suffixes] = suffixes + self.tree.longest_after_smaller(self.doc_ids)
+        window_ends = np.arange(len(reach)) + window
+        self.is_window = window_ends <= self.offsets[1:][self.owners]
+        self.is_late = window_ends <= np.maximum.accumulate(reach)
+
+    def late_spans(self) -> Iterator[pa.RecordBatch]:
+        """The runs of windows that follow a smaller id."""
+        yield self._spans(*self._runs(self.is_late))
+
+    def open_spans(self) -> pa.RecordBatch:
+        """With their ``data``, the runs of windows that may follow a smaller id elsewhere."""
+        is_dealt = self.stretches["is_dealt"].to_numpy(zero_copy_only=False)[self.owners]
+        runs = self._runs(is_dealt & self.is_window & ~self.is_late)
+        return self._spans(*runs, data=arrays.cut_out(self.data, *runs))
 
     def occurrences(self) -> Iterator[pa.RecordBatch]:
-        """All suffixes of each maximal repeat that has more than one id."""
+        """All suffixes of each maximal ``repeat`` that has more than one id."""
         tree, ids = self.tree, self.doc_ids
         groups = np.flatnonzero(tree.is_maximal & (tree.minima(ids) < ~tree.minima(~ids)))
         counts = tree.highs - tree.lows
@@ -168,32 +174,27 @@ class _Shard:
             lows, lengths, sizes = tree.lows[some], tree.lengths[some], counts[some]
             strings = (self.data[at : at + n] for at, n in zip(tree.suffixes[lows], lengths))
             digests = pa.array([hashlib.sha256(s).hexdigest() for s in strings], pa.string())
-            members, numbers = arrays.ranges(lows, sizes), np.repeat(np.arange(len(some)), sizes)
-            columns = {
-                "repeat": digests.take(numbers),
-                "length": lengths[numbers],
-                "doc_id": ids[members],
-                "start": self._in_document(tree.suffixes[members]),
-            }
-            yield pa.record_batch(columns)
-
-    def _in_document(self, places: np.ndarray) -> np.ndarray:
+            places = tree.suffixes[arrays.ranges(lows, sizes)]
+            numbers = np.repeat(np.arange(len(some)), sizes)
+            yield self._spans(places, lengths[numbers], repeat=digests.take(numbers))
+
+    def _runs(self, is_chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first byte and the length of each run of chosen windows."""
+        heads = arrays.run_heads(is_chosen, self.owners)
+        firsts, lasts = (np.flatnonzero(edges & is_chosen) for edges in (heads, np.roll(heads, -1)))
+        return firsts, lasts - firsts + self.window
+
+    def _spans(self, places: np.ndarray, lengths: np.ndarray, **given: pa.Array) -> pa.RecordBatch:
         owners = self.owners[places]
-        return self.stretches["start"].to_numpy()[owners] + places - self.offsets[owners]
-
-    def _spans(self, starts_window: np.ndarray, with_data: bool) -> pa.RecordBatch:
-        """One row for each run of the chosen windows."""
-        heads = arrays.run_heads(starts_window, self.owners)
-        firsts, lasts = (np.flatnonzero(e & starts_window) for e in (heads, np.roll(heads, -1)))
-        starts, lengths = self._in_document(firsts), lasts - firsts + self.window
-        data = pa.nulls(len(firsts), pa.binary())
+        starts = self.stretches["start"].to_numpy()[owners] + places - self.offsets[owners]
         columns = {
-            "key": self.stretches["key"].take(self.owners[firsts]),
+            "key": self.stretches["key"].take(owners),
             "start": starts,
             "end": starts + lengths,
-            "data": arrays.cut_out(self.data, firsts, lengths) if with_data else data,
+            "repeat": pa.nulls(len(places), pa.string()),
+            "data": pa.nulls(len(places), pa.binary()),
         }
-        return pa.record_batch(columns)
+        return pa.record_batch(columns | given)
 
 
 def _bounds(spans: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
