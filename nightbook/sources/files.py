@@ -2,7 +2,8 @@
 
 import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
@@ -78,3 +79,12 @@ class Location:
         self._file_system.mkdirs(folder._path)
         self._file_system.deleteOnExit(folder._path)
         return folder
+
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[Self]:
+        """A ``new_temporary_folder`` that is removed as soon as the block ends."""
+        folder = self.new_temporary_folder(prefix)
+        try:
+            yield folder
+        finally:
+            self._file_system.delete(folder._path, True)

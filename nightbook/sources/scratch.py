@@ -2,11 +2,16 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nightbook.sources.files import Location
 
+_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that ``spark.checkpoint.dir`` names.
@@ -25,8 +30,22 @@ def shared_folder(spark: SparkSession) -> Location:
 
 
 def scratch_folder(spark: SparkSession) -> Location:
-    """A new, empty shared folder that lasts as long as the application."""
-    return shared_folder(spark).new_temporary_folder("nightbook")
+    """A new, empty shared folder that lasts as long as the application or the ``scratch_scope``."""
+    return (_scope.get() or shared_folder(spark)).new_temporary_folder("nightbook")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give back the scratch folders that this thread makes in the block, once the block ends.
+
+    Whatever is wanted afterwards must be written to a folder from outside it.
+    """
+    with shared_folder(spark).temporary_folder("nightbook") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

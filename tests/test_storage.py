@@ -281,6 +281,17 @@ def test_a_follower_derives_only_what_changed(spark, table, tmp_path):
     assert_rows(follower.changed_keys(1, 3).distinct(), [(1,), (3,)])
 
 
+def test_a_scope_gives_back_only_the_scratch_folders_made_in_it(spark):
+    outer = scratch.scratch_folder(spark)
+    with pytest.raises(InterruptedError), scratch.scratch_scope(spark):
+        with scratch.scratch_scope(spark):
+            innermost = scratch.scratch_folder(spark)
+        inner = scratch.scratch_folder(spark)
+        assert inner.exists() and not innermost.exists()
+        raise InterruptedError
+    assert outer.exists() and not inner.exists() and scratch.scratch_folder(spark).exists()
+
+
 def test_commit_log_finds_its_last_record(spark, tmp_path):
     log = CommitLog(Location(spark, str(tmp_path)))
     for length in range(20):
