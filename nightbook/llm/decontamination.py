@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from nightbook.llm import phrase_index
 from nightbook.llm.bloom import attach_sparse
-from nightbook.llm.frames import lookup_table, stored, unused_name
+from nightbook.llm.frames import lookup_table, stored, stores_only_its_result, unused_name
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,7 @@ def find_contamination(
     but is not among the ids. An empty benchmark contaminates nothing, and no rows give no rows.
     """
     quotes = _quotes(benchmark, rule.window)
-    found = stored(_search(docs, quotes, rule, index))
+    found = _search(docs, quotes, rule, index)
     exact_item = F.when(F.col("distance") == 0, F.col("item_id"))
     items = (
         stored(found.groupBy("key", "phrase").agg(F.min("distance").alias("distance")))
@@ -93,6 +93,7 @@ def _quotes(benchmark: DataFrame, window: int) -> DataFrame:
     return stored(quotes.distinct().withColumn("phrase", F.xxhash64("words")))
 
 
+@stores_only_its_result
 def _search(
     docs: DataFrame, quotes: DataFrame, rule: Contamination, index: DataFrame | None
 ) -> DataFrame:

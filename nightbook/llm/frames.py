@@ -1,24 +1,38 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from nightbook.sources.files import Location
 from nightbook.sources.parquet import scan_parquet
-from nightbook.sources.scratch import scratch_folder
+from nightbook.sources.scratch import scratch_folder, scratch_scope
 
 KEY_FIELD = "key struct<doc_id: long, digest: long>"
 _MAX_BROADCAST_ROWS = 500_000
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Compute ``df`` now, as a table in the shared scratch folder that outlives any executor."""
-    uri = (scratch_folder(df.sparkSession) / "table").uri
+def stored(df: DataFrame, folder: Location | None = None) -> DataFrame:
+    """Compute ``df`` now, as a table in a shared scratch folder that outlives any executor."""
+    uri = ((folder or scratch_folder(df.sparkSession)) / "table").uri
     df.write.parquet(uri, compression="zstd")
     return scan_parquet(df.sparkSession, uri, df.schema)
 
 
+def stores_only_its_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Store what a step from a DataFrame returns, and remove the tables it stored on the way."""
+
+    @wraps(step)
+    def run(df: DataFrame, *arguments: object) -> DataFrame:
+        folder = scratch_folder(df.sparkSession)
+        with scratch_scope(df.sparkSession):
+            return stored(step(df, *arguments), folder)
+
+    return run
+
+
 def lookup_table(df: DataFrame) -> DataFrame:
     """A stored table of short rows: broadcast if they are few, else joined through a shuffle."""
     table = stored(df)

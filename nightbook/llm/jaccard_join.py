@@ -24,7 +24,7 @@ from nightbook.llm import arrays
 from nightbook.llm.bloom import BlockedBloomFilter
 from nightbook.llm.components import connected_components, rename
 from nightbook.llm.expressions import totals_before
-from nightbook.llm.frames import reshuffled, row_key, stored, unused_name
+from nightbook.llm.frames import reshuffled, row_key, stored, stores_only_its_result, unused_name
 from nightbook.llm.shingles import ShingleSets, shingle_sets
 
 # Hubs are tried again while the exhaustive join would test more pairs than this for each posting.
@@ -75,6 +75,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int =
     return alone.union(winners.drop(key, copy))
 
 
+@stores_only_its_result
 def _components(docs: DataFrame, threshold: float, width: int) -> DataFrame:
     """The ``key``, ``size`` and an arbitrary ``component`` label of every row."""
     if not 0 < threshold <= 1 or width < 1:
@@ -83,7 +84,7 @@ def _components(docs: DataFrame, threshold: float, width: int) -> DataFrame:
     labels = _PrefixJoin(sets, Fraction(threshold).limit_denominator(10_000)).components()
     own = F.when(F.col("size") > 0, F.col("set_id")).otherwise(F.xxhash64("key"))
     labelled = sets.rows.join(labels, "set_id", "left")
-    return stored(labelled.select("key", "size", F.coalesce("component", own).alias("component")))
+    return labelled.select("key", "size", F.coalesce("component", own).alias("component"))
 
 
 class _PrefixJoin:
@@ -216,7 +217,7 @@ class _PrefixJoin:
         return pairs
 
     def _outlines(self, groups: DataFrame) -> DataFrame:
-        """Each of the ``groups`` with its size, and the bits that ``all`` or ``any`` members set."""
+        """Each of the ``groups`` with its size, and the bits of ``all`` and of ``any`` members."""
         words = F.sort_array(F.collect_list(F.struct("pos", "all", "any")))
         return (
             self.sets.join(groups, "group", "left_semi")

@@ -148,3 +148,85 @@ FROM (SELECT *, {role: coalesce(role, ''), text: coalesce(text, '')} AS said FRO
 GROUP BY conv_id"""
 
 CONVERSATION_PREFIXES = f"WITH dialogues AS ({DIALOGUES}) FROM ({TRIE_OF_DIALOGUES})"
+
+REPEATED_BYTES = f"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(hex(encode(coalesce(text, ''))), '..') AS words
+    FROM documents),
+judged AS (
+    SELECT doc_id, place, run[1] AS byte,
+        len(run) = 50
+            AND doc_id > min(doc_id) OVER (PARTITION BY array_to_string(run, '')) AS is_repeat
+    FROM ({_windows("texts", "doc_id", 50)})),
+covered AS (
+    SELECT *, bool_or(is_repeat) OVER (along ROWS 49 PRECEDING) AS is_removed,
+        bool_or(is_repeat) OVER (along ROWS BETWEEN 50 PRECEDING AND 1 PRECEDING) AS follows_removed
+    FROM judged WINDOW along AS (PARTITION BY doc_id ORDER BY place))
+SELECT doc_id, count(byte) AS n_bytes, count(*) FILTER (is_removed) AS n_removed,
+    count(*) FILTER (is_removed AND follows_removed IS NOT TRUE) AS n_spans,
+    sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT is_removed), '')))
+        AS kept_sha256
+FROM (SELECT doc_id FROM documents) LEFT JOIN covered USING (doc_id)
+GROUP BY doc_id"""
+
+# For pages without refusing meta tags, and no stored list.
+PAGE_VERDICTS = f"""
+WITH rules (verdict, domain, opening) AS (VALUES
+    ('allow', 'org', '/'), ('block', 'example.org', '/es/'), ('block', 'example.org', '/en/1'),
+    ('allow', 'com', '/fr/'), ('block', 'com', '/de/')),
+parsed AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1) AS text,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path, {_LOWER} AS host,
+        regexp_matches(host, '(^|[.-])(ads|adult|bets|casino|pills|spam)($|[.-])') AS listed
+    FROM pages)
+SELECT page_id, host, path, domain || opening AS rule,
+    coalesce(rules.verdict, if(listed, 'block', 'allow')) AS verdict, listed
+FROM parsed LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, opening)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1"""
+
+
+def _base_spans(rules: dict[str, tuple[str, str]]) -> str:
+    """Counts and a digest of the matches of each kind's regex whose ``value`` passes its test."""
+    searches = [
+        f"""
+        SELECT doc_id, '{kind}' AS kind, {number} AS number, value,
+            regexp_extract_all(value, '[0-9]') AS digits,
+            sum(length(gap || value)) OVER (PARTITION BY doc_id ORDER BY place) AS stop
+        FROM (
+            SELECT doc_id, unnest(regexp_extract_all(text, $${regex}$$)) AS value,
+                unnest(gaps) AS gap, unnest(range(len(gaps))) AS place
+            FROM (SELECT *, regexp_split_to_array(text, $${regex}$$) AS gaps FROM documents))
+        WHERE value IS NOT NULL QUALIFY {test}"""
+        for number, (kind, (regex, test)) in enumerate(rules.items())
+    ]
+    counts = ", ".join(f"count(*) FILTER (kind = '{kind}') AS n_{kind}" for kind in rules)
+    return f"""
+SELECT doc_id, {counts},
+    sha256(coalesce(string_agg(kind || ':' || (stop - length(value)) || ':' || stop, ','
+        ORDER BY stop - length(value), number), '')) AS base_sha256
+FROM (SELECT doc_id FROM documents) LEFT JOIN ({" UNION ALL ".join(searches)}) USING (doc_id)
+GROUP BY doc_id"""
+
+
+_PASSES_LUHN = """list_sum([if(n % 2 = 1, d, translate(d, '0123456789', '0246813579'))::INT
+    FOR d, n IN list_reverse(digits)]) % 10 = 0"""
+
+PERSONAL_DATA_SEEDS = _base_spans(
+    {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "true"),
+        "ip": (r"[0-9]+(\.[0-9]+){3}", "list_max(string_split(value, '.')::DOUBLE[]) <= 255"),
+        "card": ("[0-9]([ -]?[0-9])+", f"len(digits) BETWEEN 14 AND 19 AND {_PASSES_LUHN}"),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", "len(digits) BETWEEN 10 AND 15"),
+    }
+)
+
+BASE_SECRETS = _base_spans(
+    {
+        "assign": (
+            r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?[A-Za-z0-9+/_.=-]+""",
+            """regexp_matches(value, '^[^:=]*[:=] *["'']?[A-Za-z0-9+/_.=-]{8}')""",
+        ),
+        "access": ("AKIA[A-Z0-9]+", "length(value) >= 16"),
+        "hex": ("[0-9a-f]+", "length(value) >= 32"),
+    }
+)

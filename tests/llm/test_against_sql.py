@@ -12,9 +12,20 @@ SQL = {
     jobs.nearest_embeddings: jobs_sql.NEAREST_EMBEDDINGS,
     jobs.infilled_documents: jobs_sql.INFILLED_DOCUMENTS,
     jobs.conversation_prefixes: jobs_sql.CONVERSATION_PREFIXES,
+    jobs.repeated_bytes: jobs_sql.REPEATED_BYTES,
+    jobs.page_verdicts: jobs_sql.PAGE_VERDICTS,
+}
+BASE_SPANS = {
+    jobs.personal_data_spans: jobs_sql.PERSONAL_DATA_SEEDS,
+    jobs.secret_spans: jobs_sql.BASE_SECRETS,
 }
 
 
 @pytest.mark.parametrize("job", SQL, ids=lambda job: job.__name__)
 def test_job_equals_its_sql(spark, small_dir, job):
     assert_same(job(spark, small_dir), run_sql(small_dir, SQL[job]))
+
+
+@pytest.mark.parametrize("job", BASE_SPANS, ids=lambda job: job.__name__)
+def test_the_base_spans_of_a_job_equal_their_sql(spark, medium_dir, job):
+    assert_same(job(spark, medium_dir).drop("spans"), run_sql(medium_dir, BASE_SPANS[job]))

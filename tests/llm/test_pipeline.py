@@ -1,9 +1,11 @@
-# The address in this file is made up for the tests.
+# The addresses, keys and passwords in this file are made up for the tests.
 import base64
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -14,12 +16,14 @@ from tests.support import records
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, key string"
 BENCHMARK = "item_id long, text string"
+SENSITIVE = f"me@example.org, password: 10.0.0.1-hunter2, AKIA{'X' * 16} and {'0a' * 20}."
+REDACTED = "[EMAIL], [ASSIGN], [ACCESS] and [HEX]."
 
 
 def test_each_stage_works_on_what_the_one_before_kept(spark, tokenizer_dir, tmp_path):
     clean, quoted, private = (" ".join(corpus.prose(seed, 900)) for seed in range(3))
     texts = [(1, clean), (1, clean), (2, f"{clean} again"), (3, quoted), (4, "12 34"), (5, None)]
-    texts += [(6, f"{private} me@example.org"), (7, ""), (None, "a text without an id")]
+    texts += [(6, f"{private} {SENSITIVE}"), (7, ""), (None, "a text without an id")]
     rows = [(n, text, "en" if n else None, None, len(text or ""), "x") for n, text in texts]
     tables = {"documents": (DOCUMENTS, rows), "benchmark": (BENCHMARK, [(1, quoted[:400])])}
     folder, output = corpus.data_folder(tmp_path, **tables), tmp_path / "out"
@@ -34,12 +38,42 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tokenizer_dir, tmp_
     ]
     given = pq.read_schema(tmp_path / "documents.parquet")
     assert all((t.schema.names, t.schema.types) == (given.names, given.types) for t in kept[:4])
-    final = {1: clean, 6: f"{private} [EMAIL]", None: "a text without an id"}
+    final = {1: clean, 6: f"{private} {REDACTED}", None: "a text without an id"}
     assert kept[3]["n_chars"].to_pylist() == list(map(len, final.values()))
     tokenizer = Tokenizer.from_file(str(tokenizer_dir / "byte_bpe_50k.json"))
     for doc_id, text in final.items():
         ids = np.frombuffer(b"".join(p["ids"] for p in pieces if p["doc_id"] == doc_id), "<u4")
         assert tokenizer.decode(ids[:-1].tolist()) == text
+    sequences = pq.read_table(output / "sequences").sort_by("sequence_id").to_pylist()
+    in_order = sorted(pieces, key=lambda piece: (piece["sequence_id"], piece["offset"]))
+    unpadded = [sequence["ids"][: 4 * sequence["n_tokens"]] for sequence in sequences]
+    assert b"".join(unpadded) == b"".join(piece["ids"] for piece in in_order)
+    assert {len(sequence["ids"]) for sequence in sequences} == {4 * 1024}
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_a_stage_alone_on_odd_rows_and_clashing_columns(spark, tokenizer_dir, tmp_path, name):
+    long, quoted = " ".join(corpus.prose(0, 200_000)), " ".join(corpus.prose(1, 13))
+    rows = [*corpus.ODD_ROWS, (1, f"{long} {quoted} {SENSITIVE}"), (2, long), *[(3, quoted)] * 2]
+    extra = [*corpus.CLASHING, "lang", "spans", "n_hit", "score", "set_id", "document", "draw"]
+    docs = corpus.documents(spark, rows, extra)
+    folder = corpus.data_folder(tmp_path, benchmark=(BENCHMARK, [(1, quoted), (None, None)]))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    if name == "packing":
+        tokenizer = Tokenizer.from_file(str(tokenizer_dir / "byte_bpe_50k.json"))
+        lengths = Counter()
+        for doc_id, text in rows:
+            lengths[doc_id] += len(tokenizer.encode(text or "", add_special_tokens=False)) + 1
+        assert dict(result.groupBy("doc_id").sum("length").collect()) == lengths
+        return
+    expected = {
+        "language_id": [row for row in rows if any(map(str.isalpha, row[1] or ""))],
+        "near_duplicates": set(rows) - {(2, long)},
+        "decontamination": rows[:-2],
+        "personal_data": [(n, text and text.replace(SENSITIVE, REDACTED)) for n, text in rows],
+    }
+    assert result.dtypes == docs.dtypes
+    assert corpus.bag(result) == Counter((*row, *extra) for row in expected[name])
 
 
 def test_unknown_languages_go_and_unlabelled_known_ones_stay(spark, medium_dir):
