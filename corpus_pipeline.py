@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from nightbook.llm import decontamination, jaccard_join, language_id, packing, personal_data
 from nightbook.llm.jobs import load_encoder, read_table
 from nightbook.llm.secret_scan import secrets_in
+from nightbook.sources.scratch import scratch_scope
 from nightbook.sources.workspace import Workspace
 
 END_ID = 0
@@ -81,11 +82,13 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to ``documents``, storing each result as a table under the stage's name.
 
     Returns the pieces. An ``output_dir`` also gets the padded ``sequences`` that they make up.
+    Each stage's intermediate tables are removed before the next one starts.
     """
     workspace = Workspace(spark, output_dir)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = workspace.write(name, stage(spark, docs, sf_dir))
+        with scratch_scope(spark):
+            docs = workspace.write(name, stage(spark, docs, sf_dir))
     if output_dir:
         length = packing.Packing().length
         workspace.write("sequences", packing.assemble_sequences(docs, length, pad_id=END_ID))
