@@ -25,6 +25,8 @@ from nightbook.llm.minimizers import shared_stretches
 from nightbook.llm.suffix_array import EnhancedSuffixArray, RepeatTree
 
 _SHARDS_PER_TASK = 8
+_MIN_LOTS = 1024
+_SMALL_LOT_BYTES = 1 << 15
 _OCCURRENCES_AT_ONCE = 1 << 18
 _SPANS = "array<struct<start: long, end: long>>"
 
@@ -106,14 +108,20 @@ def _search(docs: DataFrame, repeats: Repeats, report: Callable) -> tuple[DataFr
 
 
 def _shards(docs: DataFrame, repeats: Repeats) -> DataFrame:
-    """The stretches that may repeat, in lots of one home that stay together and fit a shard."""
+    """The stretches that may repeat, in lots of one home that stay together and fit a shard.
+
+    No lot holds more than a small share of all bytes either, so that tasks are even, and a passage
+    is dealt out by how common it is, whatever the size of the corpus.
+    """
     identified = docs.filter(F.col("doc_id").isNotNull())
     found = shared_stretches(identified, repeats.min_length, repeats.shard_bytes // 4 + 1)
     numbered = {"size": F.octet_length("data"), "row": F.monotonically_increasing_id()}
     stretches = stored(found.withColumns(numbered))
-    n_lots = F.ceil(F.sum("size") / repeats.shard_bytes).alias("n_lots")
+    total = stretches.agg(F.sum("size")).first()[0] or 0
+    lot_bytes = min(repeats.shard_bytes, max(total // _MIN_LOTS, _SMALL_LOT_BYTES))
+    n_lots = F.ceil(F.sum("size") / lot_bytes).alias("n_lots")
     crowded = lookup_table(stretches.groupBy("home").agg(n_lots).filter("n_lots > 1"))
-    n_tasks = (stretches.agg(n_lots).first()[0] or 0) // _SHARDS_PER_TASK
+    n_tasks = total // (_SHARDS_PER_TASK * repeats.shard_bytes)
     lot = F.xxhash64("home", F.pmod(F.xxhash64("row"), "n_lots")).alias("lot")
     return (
         stretches.join(crowded, "home", "left")
