@@ -1,9 +1,10 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import wraps
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from nightbook.sources.files import Location
@@ -12,6 +13,7 @@ from nightbook.sources.scratch import scratch_folder, scratch_scope
 
 KEY_FIELD = "key struct<doc_id: long, digest: long>"
 _MAX_BROADCAST_ROWS = 500_000
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def stored(df: DataFrame, folder: Location | None = None) -> DataFrame:
@@ -27,12 +29,25 @@ def stores_only_its_result(step: Callable[..., DataFrame]) -> Callable[..., Data
     @wraps(step)
     def run(df: DataFrame, *arguments: object) -> DataFrame:
         folder = scratch_folder(df.sparkSession)
-        with scratch_scope(df.sparkSession):
+        with scratch_scope(df.sparkSession), _small_arrow_batches(df.sparkSession):
             return stored(step(df, *arguments), folder)
 
     return run
 
 
+@contextmanager
+def _small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """Both the JVM and Python hold a batch several times over. A session's own limit is kept."""
+    is_open = spark.conf.get(_ARROW_BATCH_BYTES, None) is None
+    try:
+        if is_open:
+            spark.conf.set(_ARROW_BATCH_BYTES, 8 << 20)
+        yield
+    finally:
+        if is_open:
+            spark.conf.unset(_ARROW_BATCH_BYTES)
+
+
 def lookup_table(df: DataFrame) -> DataFrame:
     """A stored table of short rows: broadcast if they are few, else joined through a shuffle."""
     table = stored(df)

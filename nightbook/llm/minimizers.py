@@ -27,13 +27,13 @@ from nightbook.llm.words import mix
 # broadcast, so that their occurrences never meet in a bucket. Results do not change.
 _COMMON_IN_BATCH = 4
 _MAX_COMMON = 1 << 18
-_BATCH_BYTES = 4 << 20
 _MINIMIZERS_PER_BUCKET = 2_000_000
 # So many windows are hashed at a time, which keeps their hashes in the processor's cache.
 _CHUNK = 1 << 15
 # A page is named by a hash of its document, with its own number in place of the lowest bits.
 _PAGE_BYTES = 1 << 13
 _PAGE_NUMBER = 0xFFF
+_ODD = 0x9E3779B97F4A7C15
 
 
 class Runs(NamedTuple):
@@ -109,12 +109,12 @@ def minimizer_runs(texts: pa.Array, window: int) -> Runs:
 def _minimizers(data: np.ndarray, window: int) -> np.ndarray:
     """For each window, the smallest hash of substrings so long that few agree by chance."""
     length = window - 2 * window // 7
-    piece, n_hashes = min(length, 8), len(data) - length + 1
-    eights = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
-    pieces = mix(eights << np.uint64(64 - 8 * piece))
-    hashes = pieces[length - piece :][:n_hashes]
-    for offset in range(0, length - piece, piece):
-        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + pieces[offset:][:n_hashes]
+    eights, span = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,)), min(length, 8)
+    hashes = eights[: len(data) - span + 1].copy()
+    hashes <<= np.uint64(64 - 8 * span)
+    hashes = mix(hashes)
+    while step := min(span, length - span):
+        hashes, span = hashes[:-step] * np.uint64(_ODD + 2 * span) + hashes[step:], span + step
     span, n_substrings = 1, window - length + 1
     while step := min(span, n_substrings - span):
         hashes, span = np.minimum(hashes[:-step], hashes[step:]), span + step
@@ -124,7 +124,7 @@ def _minimizers(data: np.ndarray, window: int) -> np.ndarray:
 def _with_runs(
     batches: Iterator[pa.RecordBatch], window: int
 ) -> Iterator[tuple[pa.RecordBatch, Runs]]:
-    for batch in arrays.small_batches(batches, "text", _BATCH_BYTES):
+    for batch in arrays.small_batches(batches, "text"):
         yield batch, minimizer_runs(batch["text"], window)
 
 

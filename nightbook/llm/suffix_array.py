@@ -5,6 +5,8 @@ suffix array, and one scan with a stack finds all intervals that cannot be exten
 Such an interval is a maximal repeat if the bytes before its suffixes are not all the same either.
 """
 
+from array import array
+
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
@@ -80,15 +82,15 @@ class RepeatTree:
     ``lengths[n]`` bytes. Branches without any maximal repeat are left out.
     """
 
-    def __init__(self, array: EnhancedSuffixArray, min_length: int):
-        is_joined = array.common >= min_length
+    def __init__(self, ordered: EnhancedSuffixArray, min_length: int):
+        is_joined = ordered.common >= min_length
         branches = np.cumsum(~is_joined)
         is_diverse = np.zeros(len(branches) + 1, bool)
-        is_diverse[branches[is_joined & array.differs_left]] = True
+        is_diverse[branches[is_joined & ordered.differs_left]] = True
         kept = is_diverse[branches]
-        self.suffixes = array.suffixes[kept]
-        self._scan(np.append((array.common * is_joined)[kept], 0))
-        changes_before = offsets_of(np.append(array.differs_left[kept], False))
+        self.suffixes = ordered.suffixes[kept]
+        self._scan(np.append((ordered.common * is_joined)[kept], 0))
+        changes_before = offsets_of(np.append(ordered.differs_left[kept], False))
         self.is_maximal = changes_before[self.highs] > changes_before[self.lows + 1]
         self.is_maximal[_ROOT] = False
 
@@ -96,11 +98,11 @@ class RepeatTree:
         """Given a value for each suffix, the smallest one in each interval."""
         own = np.full(len(self.lows), np.iinfo(np.int64).max)
         np.minimum.at(own, self._innermost, values)
-        minima = own.tolist()
+        minima = own.data
         for node in self._bottom_up:
             parent = self._parents[node]
             minima[parent] = min(minima[parent], minima[node])
-        return np.array(minima)
+        return own
 
     def longest_after_smaller(self, values: np.ndarray) -> np.ndarray:
         """The longest maximal repeat that starts each suffix and one with a smaller value, or 0.
@@ -108,8 +110,8 @@ class RepeatTree:
         It is 0 too if that match goes on to the left, where an earlier suffix reports it.
         """
         minima = self.minima(values)
-        is_news = (minima[self._parents] < minima).tolist()
-        above = [_ROOT] * len(minima)
+        is_news = (minima[self._parents] < minima).data
+        above = array("i", [_ROOT]) * len(minima)
         for node in reversed(self._bottom_up):
             parent = self._parents[node]
             above[node] = parent if is_news[node] else above[parent]
@@ -119,10 +121,10 @@ class RepeatTree:
 
     def _scan(self, common: np.ndarray) -> None:
         """A longer common prefix opens an interval, and a shorter one closes those above it."""
-        lengths, lows, highs, parents = [0], [0], [len(self.suffixes)], [_ROOT]
-        stack, closed, tops = [_ROOT], [], []
+        lengths, lows, highs, parents = (array("i", [n]) for n in (0, 0, len(common) - 1, _ROOT))
+        stack, closed, tops = [_ROOT], array("i"), array("i")
         changes = run_heads(common)
-        for place, length in zip(np.flatnonzero(changes).tolist(), common[changes].tolist()):
+        for place, length in zip(np.flatnonzero(changes).data, common[changes].data):
             child = None
             while lengths[stack[-1]] > length:
                 child = stack.pop()

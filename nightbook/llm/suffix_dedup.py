@@ -13,14 +13,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightbook.cluster import cores
 from nightbook.llm import arrays
 from nightbook.llm.bloom import attach_sparse
-from nightbook.llm.frames import KEY_FIELD, lookup_table, stored
+from nightbook.llm.expressions import let
+from nightbook.llm.frames import KEY_FIELD, lookup_table, stored, stores_only_its_result
 from nightbook.llm.minimizers import shared_stretches
 from nightbook.llm.suffix_array import EnhancedSuffixArray, RepeatTree
 
@@ -28,7 +28,6 @@ _SHARDS_PER_TASK = 8
 _MIN_LOTS = 1024
 _SMALL_LOT_BYTES = 1 << 15
 _OCCURRENCES_AT_ONCE = 1 << 18
-_SPANS = "array<struct<start: long, end: long>>"
 
 
 @dataclass(frozen=True)
@@ -60,20 +59,20 @@ def remove_repeated_bytes(docs: DataFrame, repeats: Repeats = Repeats()) -> Data
     """
     within, between = _search(docs, repeats, _Shard.late_spans)
     spans = within.union(between.filter("key.doc_id > first_id").select(within.columns))
-    by_row = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    removed = by_row.select("key", F.arrow_udf(_merged, _SPANS)("spans").alias("removed"))
+    found = F.collect_set(F.struct("start", "end"))
+    bounds = F.struct(*[F.sort_array(found[name]).alias(name) for name in ("start", "end")])
+    by_row = spans.groupBy("key").agg(let(bounds, _merged).alias("removed"))
 
-    kept = F.arrow_udf(_without_bytes, "binary")("text", "removed")
-    whole = F.arrow_udf(_without_characters, "binary")("text", "removed").cast("string")
-    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    data, removed = F.col("text").cast("binary"), F.coalesce("removed", F.array())
+    text = let(data, lambda whole: _without(whole, _whole_characters(whole, removed)))
     columns = {
-        "text": F.when(F.col("text").isNotNull(), whole),
-        "n_bytes": n_bytes,
-        "removed": F.coalesce("removed", F.array()),
-        "n_removed": n_bytes - F.octet_length(kept),
-        "kept": kept,
+        "text": F.when(data.isNotNull(), text),
+        "n_bytes": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"),
+        "removed": removed,
+        "n_removed": F.aggregate(removed, F.expr("0L"), lambda n, span: n + span.end - span.start),
+        "kept": let(data, lambda whole: _without(whole, removed)).cast("binary"),
     }
-    return attach_sparse(docs, removed).withColumns(columns)
+    return attach_sparse(docs, by_row).withColumns(columns)
 
 
 def repeat_groups(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
@@ -94,17 +93,21 @@ def repeat_groups(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
 
 def _search(docs: DataFrame, repeats: Repeats, report: Callable) -> tuple[DataFrame, DataFrame]:
     """The spans that each shard has to ``report``, and the windows that repeat between shards."""
+    spans = _within_shards(docs, repeats, report)
+    left_over = spans.filter("data IS NOT NULL")
+    return spans.filter("data IS NULL").drop("data"), _between_shards(left_over, repeats.min_length)
+
 
+@stores_only_its_result
+def _within_shards(docs: DataFrame, repeats: Repeats, report: Callable) -> DataFrame:
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for stretches in arrays.whole_groups(batches, "lot", "data", repeats.shard_bytes):
+        for stretches in arrays.whole_groups(batches, "lot", "data", repeats.shard_bytes // 2 + 1):
             shard = _Shard(stretches, repeats.min_length)
             yield from report(shard)
             yield shard.open_spans()
 
     schema = f"{KEY_FIELD}, start long, end long, repeat string, data binary"
-    spans = stored(_shards(docs, repeats).mapInArrow(on_partition, schema))
-    left_over = spans.filter("data IS NOT NULL")
-    return spans.filter("data IS NULL").drop("data"), _between_shards(left_over, repeats.min_length)
+    return _shards(docs, repeats).mapInArrow(on_partition, schema)
 
 
 def _shards(docs: DataFrame, repeats: Repeats) -> DataFrame:
@@ -205,39 +208,31 @@ class _Shard:
         return pa.record_batch(columns | given)
 
 
-def _bounds(spans: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, start and end of each span in a column of lists."""
-    counts = pc.list_value_length(spans).fill_null(0).to_numpy()
-    starts, ends = (field.to_numpy() for field in pc.list_flatten(spans).flatten())
-    return np.repeat(np.arange(len(spans)), counts), starts, ends
+def _merged(bounds: Column) -> Column:
+    """The union of spans, from all their starts in order and all their ends in order."""
+    starts, ends = bounds.start, bounds.end
+    firsts = F.filter(starts, lambda start, n: (n == 0) | (start > F.get(ends, n - 1)))
+    lasts = F.filter(ends, lambda end, n: (n + 1 == F.size(ends)) | (end < F.get(starts, n + 1)))
+    return F.zip_with(firsts, lasts, _span)
 
 
-def _merged(spans: pa.Array) -> pa.Array:
-    """Each row's spans in order, those that overlap or touch as one."""
-    rows, starts, ends = _bounds(spans)
-    starts, ends = np.sort(rows << 32 | starts), np.sort(rows << 32 | ends)
-    is_first = starts > np.append(-1, ends)[:-1]
-    bounds = [starts[is_first] & 0xFFFFFFFF, ends[np.roll(is_first, -1)] & 0xFFFFFFFF]
-    merged = pa.StructArray.from_arrays(bounds, ["start", "end"])
-    return arrays.list_column(merged, rows[is_first], len(spans))
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
 
 
-def _without_bytes(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    return pa.concat_arrays([_without(texts[s], spans[s], 0) for s in arrays.slices(texts)])
+def _whole_characters(data: Column, spans: Column) -> Column:
+    """The spans of UTF-8 ``data``, widened until none starts or ends inside a character."""
 
+    def boundary(place: Column, step: int) -> Column:
+        places = [place + n * step for n in range(4)]
+        is_inside = [F.substring(data, at + 1, 1).between(b"\x80", b"\xbf") for at in places]
+        return F.coalesce(*[F.when(~inside, at) for inside, at in zip(is_inside, places)], place)
 
-def _without_characters(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    return pa.concat_arrays([_without(texts[s], spans[s], 3) for s in arrays.slices(texts)])
+    return F.transform(spans, lambda span: _span(boundary(span.start, -1), boundary(span.end, 1)))
 
 
-def _without(texts: pa.Array, spans: pa.Array, widening: int) -> pa.Array:
-    """The bytes outside merged spans, each widened by so many bytes towards whole characters."""
-    (data, offsets), (rows, starts, ends) = arrays.flatten(texts), _bounds(spans)
-    lows, highs = offsets[rows] + starts, offsets[rows] + ends
-    for _ in range(widening):
-        lows -= (data[lows] & 0xC0 == 0x80) & (lows > offsets[rows])
-        highs += (data.take(highs, mode="clip") & 0xC0 == 0x80) & (highs < offsets[rows + 1])
-    edges = np.maximum.accumulate([0, *np.column_stack([lows, highs]).ravel(), len(data)])
-    is_kept = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
-    lost = np.bincount(rows, np.diff(edges)[1::2], len(texts)).astype(np.int64)
-    return arrays.binary_column(data[is_kept], offsets - arrays.offsets_of(lost))
+def _without(data: Column, spans: Column) -> Column:
+    """The bytes outside ordered spans, as a string that need not be valid UTF-8."""
+    starts, ends = F.array_prepend(spans.end, 0), F.concat(spans.start, F.array(F.length(data)))
+    gaps = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start))
+    return F.array_join(gaps.cast("array<string>"), "")
