@@ -13,12 +13,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightbook.cluster import cores
 from nightbook.llm import arrays
 from nightbook.llm.bloom import attach_sparse
+from nightbook.llm.components import connected_components, rename
 from nightbook.llm.expressions import let
 from nightbook.llm.frames import KEY_FIELD, lookup_table, stored, stores_only_its_result
 from nightbook.llm.minimizers import shared_stretches
@@ -57,7 +58,7 @@ def remove_repeated_bytes(docs: DataFrame, repeats: Repeats = Repeats()) -> Data
     an id neither loses bytes nor makes others lose them. A very long text is searched whole, in as
     many shards as it needs. An empty table stays empty.
     """
-    within, between = _search(docs, repeats, _Shard.late_spans)
+    within, between = _compared(_late_spans(docs, repeats), repeats)
     spans = within.union(between.filter("key.doc_id > first_id").select(within.columns))
     found = F.collect_set(F.struct("start", "end"))
     bounds = F.struct(*[F.sort_array(found[name]).alias(name) for name in ("start", "end")])
@@ -79,61 +80,109 @@ def repeat_groups(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """Every occurrence of each maximal repeat that documents with different ids share.
 
     The columns are ``repeat``, the SHA-256 of its bytes, its ``length``, ``doc_id`` and ``start``.
-    A repeat is maximal if no byte can be added at either end without losing an occurrence. It comes
-    as overlapping parts where its home changes: after a page, or where a further document has just
-    a part of it. In a home that had to be dealt out, each shard lists its own groups, and groups of
-    ``min_length`` bytes connect the shards. Either way, the occurrences that follow a smaller id in
-    their group cover just what ``remove_repeated_bytes`` cuts. Odd rows are treated as they are
-    there, and a repeated row is listed once.
+    A repeat is maximal if no byte can be added at either end without losing an occurrence.
+
+    That is exact wherever the passages that overlap each other, with all their copies, fit a shard.
+    In a larger tangle, a repeat comes as overlapping parts where its home changes; each shard of a
+    dealt-out home lists its own groups, and groups of ``min_length`` bytes connect the shards. In
+    any case, the occurrences that follow a smaller id in their group cover just what
+    ``remove_repeated_bytes`` cuts. Odd rows are treated as there; a repeated row is listed once.
     """
-    within, between = _search(docs, repeats, _Shard.occurrences)
+    within, between = _compared(_occurrences(docs, repeats), repeats)
     spans = within.union(between.select(within.columns))
     return spans.selectExpr("repeat", "end - start AS length", "key.doc_id", "start").distinct()
 
 
-def _search(docs: DataFrame, repeats: Repeats, report: Callable) -> tuple[DataFrame, DataFrame]:
-    """The spans that each shard has to ``report``, and the windows that repeat between shards."""
-    spans = _within_shards(docs, repeats, report)
-    left_over = spans.filter("data IS NOT NULL")
-    return spans.filter("data IS NULL").drop("data"), _between_shards(left_over, repeats.min_length)
-
-
 @stores_only_its_result
-def _within_shards(docs: DataFrame, repeats: Repeats, report: Callable) -> DataFrame:
-    def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for stretches in arrays.whole_groups(batches, "lot", "data", repeats.shard_bytes // 2 + 1):
-            shard = _Shard(stretches, repeats.min_length)
-            yield from report(shard)
-            yield shard.open_spans()
+def _late_spans(docs: DataFrame, repeats: Repeats) -> DataFrame:
+    """No lot holds more than a small share of all bytes.
 
-    schema = f"{KEY_FIELD}, start long, end long, repeat string, data binary"
-    return _shards(docs, repeats).mapInArrow(on_partition, schema)
+    That keeps tasks even, and deals a passage out by how common it is, whatever the corpus's size.
+    """
+    stretches = _stretches(docs, repeats)
+    even_bytes = max(_total_bytes(stretches) // _MIN_LOTS, _SMALL_LOT_BYTES)
+    lots = _in_lots(stretches, repeats, min(repeats.shard_bytes, even_bytes))
+    return _each_shard(lots, repeats, _Shard.late_spans)
 
 
-def _shards(docs: DataFrame, repeats: Repeats) -> DataFrame:
-    """The stretches that may repeat, in lots of one home that stay together and fit a shard.
+@stores_only_its_result
+def _occurrences(docs: DataFrame, repeats: Repeats) -> DataFrame:
+    passages = stored(_whole_passages(_stretches(docs, repeats), repeats))
+    lots = _in_lots(passages, repeats, repeats.shard_bytes)
+    return _each_shard(lots, repeats, _Shard.occurrences)
 
-    No lot holds more than a small share of all bytes either, so that tasks are even, and a passage
-    is dealt out by how common it is, whatever the size of the corpus.
-    """
+
+def _stretches(docs: DataFrame, repeats: Repeats) -> DataFrame:
     identified = docs.filter(F.col("doc_id").isNotNull())
     found = shared_stretches(identified, repeats.min_length, repeats.shard_bytes // 4 + 1)
     numbered = {"size": F.octet_length("data"), "row": F.monotonically_increasing_id()}
-    stretches = stored(found.withColumns(numbered))
-    total = stretches.agg(F.sum("size")).first()[0] or 0
-    lot_bytes = min(repeats.shard_bytes, max(total // _MIN_LOTS, _SMALL_LOT_BYTES))
+    return stored(found.withColumns(numbered))
+
+
+def _total_bytes(stretches: DataFrame) -> int:
+    return stretches.agg(F.sum("size")).first()[0] or 0
+
+
+def _whole_passages(stretches: DataFrame, repeats: Repeats) -> DataFrame:
+    """Join the stretches that follow on each other, wherever all homes so linked fit a shard."""
+    along, overlap = Window.partitionBy("key").orderBy("start"), repeats.min_length - 1
+    goes_on = F.lag(F.col("start") + F.col("size") - overlap).over(along) == F.col("start")
+    parts = stored(
+        stretches.dropDuplicates(["key", "start", "size"])
+        .withColumn("home_before", F.when(goes_on, F.lag("home").over(along)))
+        .withColumn("passage", F.count_if(F.isnull("home_before")).over(along))
+    )
+    roots = connected_components(parts.selectExpr("home_before AS a", "home AS b").distinct())
+    parts = rename(parts.withColumn("tangle", F.col("home")), "tangle", stored(roots))
+    added = F.substr("data", F.when(F.isnull("home_before"), 1).otherwise(1 + overlap))
+    fits = F.sum(F.octet_length(added)) <= repeats.shard_bytes
+    parts = parts.join(stored(parts.groupBy("tangle").agg(fits.alias("fits"))), "tangle")
+
+    in_order = F.sort_array(F.collect_list(F.struct("start", added.alias("added")))).added
+    data = F.array_join(in_order.cast("array<string>"), "").cast("binary")
+    joined = (
+        parts.filter("fits")
+        .groupBy("key", "passage", F.col("tangle").alias("home"))
+        .agg(F.min("start").alias("start"), data.alias("data"), F.min("row").alias("row"))
+        .withColumn("size", F.octet_length("data"))
+    )
+    too_large = parts.filter("NOT fits")
+    return joined.select(stretches.columns).union(too_large.select(stretches.columns))
+
+
+def _in_lots(stretches: DataFrame, repeats: Repeats, lot_bytes: int) -> DataFrame:
+    """The stretches sorted into lots, each a whole home or about ``lot_bytes`` of a larger one."""
     n_lots = F.ceil(F.sum("size") / lot_bytes).alias("n_lots")
     crowded = lookup_table(stretches.groupBy("home").agg(n_lots).filter("n_lots > 1"))
-    n_tasks = total // (_SHARDS_PER_TASK * repeats.shard_bytes)
+    n_tasks = _total_bytes(stretches) // (_SHARDS_PER_TASK * repeats.shard_bytes)
     lot = F.xxhash64("home", F.pmod(F.xxhash64("row"), "n_lots")).alias("lot")
     return (
         stretches.join(crowded, "home", "left")
         .select(lot, F.col("n_lots").isNotNull().alias("is_dealt"), "key", "start", "data")
-        .repartition(max(n_tasks, cores(docs.sparkSession)), "lot")
+        .repartition(max(n_tasks, cores(stretches.sparkSession)), "lot")
         .sortWithinPartitions("lot")
     )
 
 
+def _each_shard(lots: DataFrame, repeats: Repeats, report: Callable) -> DataFrame:
+    """The spans that each shard has to ``report``, and with their ``data`` those it leaves open."""
+
+    def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretches in arrays.whole_groups(batches, "lot", "data", repeats.shard_bytes // 2 + 1):
+            shard = _Shard(stretches, repeats.min_length)
+            yield from report(shard)
+            yield shard.open_spans()
+
+    schema = f"{KEY_FIELD}, start long, end long, repeat string, data binary"
+    return lots.mapInArrow(on_partition, schema)
+
+
+def _compared(spans: DataFrame, repeats: Repeats) -> tuple[DataFrame, DataFrame]:
+    """What the shards have settled, and the open windows that repeat between them."""
+    left_over = spans.filter("data IS NOT NULL")
+    return spans.filter("data IS NULL").drop("data"), _between_shards(left_over, repeats.min_length)
+
+
 def _between_shards(spans: DataFrame, window: int) -> DataFrame:
     """The windows of these spans that different ids have, each with the ``first_id`` of those."""
     place = F.explode(F.sequence(F.lit(0), F.octet_length("data") - window)).alias("place")

@@ -65,8 +65,8 @@ def test_crowds_that_span_many_shards_match_brute_force(spark):
 def test_very_long_conversations_and_texts(spark):
     long = [("user", f"turn {n % 7}") for n in range(2500)]
     speech = [("user", "é" * 1_000_000)]
-    conversations = {1: long, 2: long[:2000], 3: [*long[:1000], ("bot", "no")], 4: speech, 5: speech}
-    assert_like_brute_force(spark, conversations)
+    dialogues = [long, long[:2000], [*long[:1000], ("bot", "no")], speech, speech]
+    assert_like_brute_force(spark, dict(enumerate(dialogues)))
 
 
 def test_null_and_tied_turn_numbers_and_rows_without_an_id(spark):

@@ -123,10 +123,15 @@ def test_crowds_and_odd_rows_match_brute_force(spark, repeats):
 def test_groups_have_all_occurrences_and_not_just_neighbours(spark):
     first, second, own = (" ".join(corpus.prose(seed, 20)) for seed in range(3))
     texts = [f"{n}{first}{n}" for n in range(8)] + [f"<{first}>{second}[{first}]", second, own * 2]
-    strings = {n: text.encode() for n, text in enumerate(texts)}
-    assert corpus.bag(repeat_groups(corpus.documents(spark, enumerate(texts)))) == Counter(
+    tangle, rng = "é ".join(corpus.prose(3, 70)), random.Random(0)
+    texts += [tangle[n : n + rng.randrange(40, 200)] for n in rng.sample(range(300), 25)]
+    expected = maximal_repeats({n: text.encode() for n, text in enumerate(texts)}, 50)
+    many_pages = " ".join(corpus.prose(4, 9000))
+    expected[many_pages.encode()] = {(100, 0), (101, 1)}
+    rows = [*enumerate(texts), (100, many_pages), *[(101, f"({many_pages})")] * 2]
+    assert corpus.bag(repeat_groups(corpus.documents(spark, rows))) == Counter(
         (hashlib.sha256(repeat).hexdigest(), len(repeat), *place)
-        for repeat, places in maximal_repeats(strings, 50).items()
+        for repeat, places in expected.items()
         for place in places
         if len(dict(places)) > 1
     )
@@ -146,9 +151,8 @@ def test_the_groups_of_a_crowd_are_true_and_cover_every_later_byte(spark):
 
 def test_no_shard_grows_with_the_copies_of_a_text(spark):
     rows = [(n % 700, " ".join(corpus.prose(0, 40))) for n in range(2000)]
-    shards = suffix_dedup._shards(corpus.documents(spark, rows), Repeats(50, 20_000))
-    sizes = Counter()
-    for row in records(shards):
+    stretches, sizes = suffix_dedup._stretches(corpus.documents(spark, rows), Repeats()), Counter()
+    for row in records(suffix_dedup._in_lots(stretches, Repeats(), lot_bytes=20_000)):
         sizes[row["lot"]] += len(row["data"])
     assert sum(sizes.values()) == 2000 * len(rows[0][1]) and max(sizes.values()) < 30_000
 
