@@ -91,8 +91,7 @@ def _run_modelling(
         scaler = workspace.read("feature_scaler")
         stages.train_hotel_models(workspace, features, scaler, sampling, settings, journal.run_id)
     version = store.resolve()
-    known = workspace.read("clean_bookings") if workspace.has("clean_bookings") else features
-    stages.report_untrained(workspace, known.select(*HOTEL).distinct(), version)
+    stages.report_untrained(workspace, stages.known_hotels(workspace, "clean_bookings"), version)
     evaluate = partial(stages.evaluate_hotel_models, workspace, features, sampling, version)
     errors = _run_once(workspace, journal, "evaluate_forecaster", evaluate)
     return {"train_forecaster": store.load(version), "evaluate_forecaster": errors}

@@ -49,11 +49,16 @@ def store_features(workspace: Workspace, features: DataFrame) -> DataFrame:
     return workspace.write("occupancy_features", features)
 
 
+def total_features(total: DataFrame, period: Period) -> DataFrame:
+    """The features of the one adjusted series of all hotels, under the key ``ALL_HOTELS``."""
+    keyed = total.select(F.lit("all_hotels").alias(*ALL_HOTELS), "*")
+    return add_calendar_features(keyed, period.holidays)
+
+
 def store_total_features(workspace: Workspace, bookings: DataFrame, period: Period) -> DataFrame:
-    """Store the features of the one series of all hotels, under the key ``ALL_HOTELS``."""
+    """Store the ``total_features`` of cleaned bookings."""
     total = series.adjusted_occupancy(bookings, (), period)
-    keyed = total.select(F.lit("all_hotels").alias(*ALL_HOTELS), "*")
-    return workspace.write("total_features", add_calendar_features(keyed, period.holidays))
+    return workspace.write("total_features", total_features(total, period))
 
 
 def store_scaler(workspace: Workspace, features: DataFrame) -> DataFrame:
@@ -125,7 +130,7 @@ def evaluate_hotel_models(
 def errors_of(
     models: DataFrame, features: DataFrame, scaler: DataFrame, sampling: Sampling
 ) -> DataFrame:
-    """The errors of hotels' models on the test days of ``sampling``, each with its own look-back."""
+    """The errors of hotels' models on the test days of ``sampling``, each with its look-back."""
 
     def scored(steps: int) -> DataFrame:
         days = {"steps": steps, "split_steps": sampling.sequence_length}
@@ -139,9 +144,9 @@ def errors_of(
     return scoring.forecast_errors(reduce(DataFrame.union, parts))
 
 
-def known_hotels(workspace: Workspace) -> DataFrame:
-    """The hotels with stored features, and those that an update or a training had to leave out."""
-    names = ["occupancy_features", *filter(workspace.has, ("hotels", "not_trained"))]
+def known_hotels(workspace: Workspace, also: str = "not_trained") -> DataFrame:
+    """The hotels that have stored features, that an update has seen, or that ``also`` lists."""
+    names = ["occupancy_features", *filter(workspace.has, ("hotels", also))]
     return reduce(DataFrame.union, [workspace.read(n).select(*HOTEL) for n in names]).distinct()
 
 

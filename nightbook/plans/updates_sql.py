@@ -70,9 +70,11 @@ MERGED_ENRICHED_BOOKINGS = enriched(_MERGED_AND_CLEANED)
 
 MERGED_OCCUPANCY = daily(_MERGED_AND_CLEANED)
 
-MERGED_ADJUSTED_OCCUPANCY = adjusted(
-    _MERGED_AND_CLEANED, "property_id", "stay_date BETWEEN DATE '2019-02-13' AND DATE '2021-02-28'"
-)
+_LONGER_PERIOD = "stay_date BETWEEN DATE '2019-02-13' AND DATE '2021-02-28'"
+
+MERGED_ADJUSTED_OCCUPANCY = adjusted(_MERGED_AND_CLEANED, "property_id", _LONGER_PERIOD)
+
+MERGED_ADJUSTED_OCCUPANCY_TOTAL = adjusted(_MERGED_AND_CLEANED, "everything", _LONGER_PERIOD)
 
 OCCUPANCY_CHANGES = f"""
 SELECT property_id, stay_date,
