@@ -1,5 +1,6 @@
 """Column expressions over texts, arrays and spans."""
 
+import codecs
 import string
 from collections.abc import Callable
 from functools import partial
@@ -72,7 +73,8 @@ def redact(text: Column, *span_lists: Column) -> Column:
 
     def rewrite(spans: Column, characters: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, end - start), "")
+            piece = F.substring(characters, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
 
         def lead_up(span: Column, covered: Column) -> Column:
             label = F.concat(F.lit("["), F.upper(span.kind), F.lit("]"))
@@ -82,10 +84,11 @@ def redact(text: Column, *span_lists: Column) -> Column:
         ends = F.sort_array(spans.end)
         ends_before = F.slice(F.array_prepend(ends, 0), 1, F.size(spans))
         head = F.array_join(F.zip_with(spans, ends_before, lead_up), "")
-        return F.concat(head, between(F.array_max(ends), F.size(characters)))
+        return F.concat(head, between(F.array_max(ends), F.length(text)))
 
     def unless_clean(spans: Column) -> Column:
-        rewritten = let(F.split(text, ""), partial(rewrite, spans))
+        # At four bytes a character, a piece is found without counting from the start.
+        rewritten = let(F.encode(text, "UTF-32"), partial(rewrite, spans))
         return F.when(F.size(spans) > 0, rewritten).otherwise(text)
 
     together = F.concat(*[F.transform(spans, comparable) for spans in span_lists])

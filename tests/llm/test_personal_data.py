@@ -156,6 +156,7 @@ def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
         "🙂 a@b.cd, 10.0.0.1!": "🙂 [EMAIL], [IP]!",
         "call +378282246310005 now": "call [PHONE] now",
         "x@1.2.3.4.org": "[EMAIL]",
+        "\ufeff\ufffe a@b.cd\ufeff\x00": "\ufeff\ufffe [EMAIL]\ufeff\x00",
         "1.2.3.4+1 555 555 0100": "[IP][PHONE]",
         "Version 2.0 of 1999": "Version 2.0 of 1999",
         "": "",
