@@ -102,7 +102,7 @@ class KeyedTable:
         rows = self._snapshot(version, only).select(self.schema.names)
         if len(folders) < 2:
             return rows
-        changed = self._scan(folders[1:]).select(self.keys)
+        changed = self._scan(folders[1:], only).select(self.keys)
         contested, cleared = split_by_keys(rows, changed) if only is None else (rows, rows.limit(0))
         untouched = contested.join(changed, self.keys, "left_anti")
         return self._surviving(folders[1:], only).unionByName(untouched).unionByName(cleared)
@@ -230,7 +230,8 @@ def follow(
     ``keys`` are leading keys of the source, and what ``derive`` gives for one value of them must
     depend on no other. Only the values that changed since the last call are derived again, unless
     ``settings``, which describes all else that ``derive`` depends on, has changed too. Each commit
-    notes how far it has followed, so a call that was stopped can simply be repeated.
+    notes how far it has followed, so a call that was stopped can simply be repeated. With all keys
+    of the source, its changes are all that is read.
     """
     notes = {"source_version": source.version(), "settings": settings}
     everything = derive(source.read())
@@ -239,7 +240,12 @@ def follow(
     if seen.get("settings") != settings:
         table.load(everything, **notes)
     elif seen != notes:
-        changed = source.changed_keys(seen["source_version"], notes["source_version"])
-        changed = checkpoint(changed.select(*keys).distinct())
-        table.replace(changed, derive(source.read(only=changed)), **notes)
+        versions = seen["source_version"], notes["source_version"]
+        changed = source.changed_keys(*versions).select(*keys).distinct()
+        if list(keys) == source.keys:
+            rows = source.changed_rows(*versions)
+        else:
+            changed = checkpoint(changed)
+            rows = source.read(only=changed)
+        table.replace(changed, derive(rows), **notes)
     return table

@@ -76,6 +76,8 @@ class Workspace:
 
 def read_stage(spark: SparkSession, location: str, name: str) -> DataFrame:
     """The table ``name``, given its workspace, its own folder in one, or any Parquet table."""
-    own_folder = rf"(?<![^/])({_UPDATED}/)?{name}/*$"
-    workspace = Workspace(spark, re.sub(own_folder, "", str(location)) or ".")
-    return workspace.read(name) if workspace.has(name) else scan_parquet(spark, str(location))
+    for own_folder in (name, f"{_UPDATED}/{name}"):
+        root = re.sub(rf"(?<![^/]){own_folder}/*$", "", str(location))
+        if (workspace := Workspace(spark, root or ".")).has(name):
+            return workspace.read(name)
+    return scan_parquet(spark, str(location))
