@@ -148,8 +148,8 @@ def benchmark_overlap(
 ) -> DataFrame:
     """How much of each document is quoted from the benchmark, and from which items.
 
-    The last three columns take near matches in too: their words, their items, and the distance of
-    the loosest, which is null without any match.
+    The last three columns take near matches in too: their words, their items, and the greatest
+    distance that the closest phrase of a place has, which is null without any match.
     """
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")

@@ -65,20 +65,22 @@ phrases AS (
     SELECT item_id::VARCHAR AS item_id, run AS phrase
     FROM ({_windows("items", "item, item_id", 13)}) WHERE len(run) = least(n_words, 13)),
 matches AS (
-    SELECT doc_id, item_id, range(place, least(place + len(phrase), n_words - 2)) AS covered,
+    SELECT doc_id, item_id, place, len(phrase) AS length,
+        range(place, least(place + length, n_words - 2)) AS covered,
         list_max([
             list_min([if(run[2 + n + shift] = word, abs(shift), 3) FOR shift IN range(-2, 3)])
             FOR word, n IN phrase]) AS distance
     FROM ({_windows("padded", "doc_id", 17)})
     JOIN phrases ON run[3] = phrase[1] AND list_has_all(run, phrase)),
 hits AS (
-    SELECT *, if(distance = 0, item_id, NULL) AS exact_id, unnest(covered) AS word
+    SELECT *, if(distance = 0, item_id, NULL) AS exact_id, unnest(covered) AS word,
+        min(distance) OVER (PARTITION BY doc_id, place, length) AS closest
     FROM matches WHERE distance <= 2)
 SELECT doc_id, n_words, count(DISTINCT word) FILTER (distance = 0) AS n_hit,
     count(DISTINCT exact_id) AS n_items,
     sha256(coalesce(string_agg(DISTINCT exact_id, ',' ORDER BY exact_id), '')) AS items_sha256,
     n_hit > 0 AND 20 * n_hit >= n_words AS contaminated, count(DISTINCT word) AS n_near,
-    count(DISTINCT item_id) AS n_near_items, max(distance)::INT AS max_distance
+    count(DISTINCT item_id) AS n_near_items, max(closest)::INT AS max_distance
 FROM (SELECT doc_id, len(words) AS n_words FROM texts) LEFT JOIN hits USING (doc_id)
 GROUP BY doc_id, n_words"""
 
