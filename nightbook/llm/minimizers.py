@@ -33,7 +33,7 @@ _CHUNK = 1 << 15
 # A page is named by a hash of its document, with its own number in place of the lowest bits.
 _PAGE_BYTES = 1 << 13
 _PAGE_NUMBER = 0xFFF
-_ODD = 0x9E3779B97F4A7C15
+_GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 
 class Runs(NamedTuple):
@@ -114,7 +114,8 @@ def _minimizers(data: np.ndarray, window: int) -> np.ndarray:
     hashes <<= np.uint64(64 - 8 * span)
     hashes = mix(hashes)
     while step := min(span, length - span):
-        hashes, span = hashes[:-step] * np.uint64(_ODD + 2 * span) + hashes[step:], span + step
+        odd_factor = np.uint64(_GOLDEN_RATIO + 2 * span)
+        hashes, span = hashes[:-step] * odd_factor + hashes[step:], span + step
     span, n_substrings = 1, window - length + 1
     while step := min(span, n_substrings - span):
         hashes, span = np.minimum(hashes[:-step], hashes[step:]), span + step

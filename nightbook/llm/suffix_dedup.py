@@ -95,7 +95,7 @@ def repeat_groups(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
 
 @stores_only_its_result
 def _late_spans(docs: DataFrame, repeats: Repeats) -> DataFrame:
-    """No lot holds more than a small share of all bytes.
+    """The spans to cut, from lots of which none holds more than a small share of all bytes.
 
     That keeps tasks even, and deals a passage out by how common it is, whatever the corpus's size.
     """

@@ -31,8 +31,8 @@ def brute_force(words, phrases, slop):
     places, hit, found = set(), set(), set()
     for start, first in enumerate(words):
         for phrase, item_ids in phrases[first].items():
-            numbered = enumerate(phrase, start)
-            if all(word in words[max(n - slop, 0) : n + slop + 1] for n, word in numbered):
+            backwards = zip(reversed(range(start, start + len(phrase))), reversed(phrase))
+            if all(word in words[max(n - slop, 0) : n + slop + 1] for n, word in backwards):
                 places.add((start, len(phrase)))
                 hit.update(range(start, min(start + len(phrase), len(words))))
                 found |= item_ids
