@@ -35,16 +35,24 @@ def stores_only_its_result(step: Callable[..., DataFrame]) -> Callable[..., Data
     return run
 
 
+def limit_arrow_batches(spark: SparkSession, n_bytes: int = 8 << 20) -> bool:
+    """Bound the batches that go to Python, if the session sets no limit; returns whether so.
+
+    Both the JVM, outside its heap, and the Python worker hold a batch several times over.
+    """
+    is_open = spark.conf.get(_ARROW_BATCH_BYTES, None) is None
+    if is_open:
+        spark.conf.set(_ARROW_BATCH_BYTES, n_bytes)
+    return is_open
+
+
 @contextmanager
 def _small_arrow_batches(spark: SparkSession) -> Iterator[None]:
-    """Both the JVM and Python hold a batch several times over. A session's own limit is kept."""
-    is_open = spark.conf.get(_ARROW_BATCH_BYTES, None) is None
+    was_open = limit_arrow_batches(spark)
     try:
-        if is_open:
-            spark.conf.set(_ARROW_BATCH_BYTES, 8 << 20)
         yield
     finally:
-        if is_open:
+        if was_open:
             spark.conf.unset(_ARROW_BATCH_BYTES)
 
 

@@ -26,7 +26,7 @@ from nightbook.llm import (
     top_k,
     url_filter,
 )
-from nightbook.llm.tokenizing import TokenEncoder
+from nightbook.llm.tokenizing import CACHE_BYTES, TokenEncoder
 from nightbook.sources.files import Location
 from nightbook.sources.parquet import scan_parquet
 from nightbook.sources.workspace import Workspace
@@ -45,10 +45,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return scan_parquet(spark, (Location(spark, str(data_dir)) / f"{name}.parquet").uri)
 
 
-def load_encoder(spark: SparkSession, name: str, tokenizer_dir: str | None = None) -> TokenEncoder:
+def load_encoder(
+    spark: SparkSession, name: str, tokenizer_dir: str | None = None, cache_bytes: int = CACHE_BYTES
+) -> TokenEncoder:
     """A tokenizer from a local folder, by default the one that ``TOKENIZER_DIR`` names."""
     path = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name).resolve()
-    return TokenEncoder(spark, f"file://{path}")
+    return TokenEncoder(spark, f"file://{path}", cache_bytes)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str, window: int = 50) -> DataFrame:

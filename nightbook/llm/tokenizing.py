@@ -19,8 +19,8 @@ from nightbook.sources.files import Location
 if TYPE_CHECKING:
     from tokenizers import Tokenizer
 
-# About 90 MB in each Python worker.
-_REMEMBERED_CHUNKS = 600_000
+CACHE_BYTES = 90_000_000
+_BYTES_PER_REMEMBERED_CHUNK = 150
 _LONGEST_REMEMBERED = 32
 # Latin and Cyrillic letters, none of which combines with its neighbours, and marks that end a word.
 _LETTERS = string.ascii_letters + "".join(
@@ -40,10 +40,11 @@ class TokenEncoder:
     Most tokenizers never merge across the end of a word. Texts are then cut into chunks there, each
     distinct chunk is encoded once, and a plain word goes straight to the tokenizer's model. A
     tokenizer that fails a probe of this gets whole texts. The file is read once and broadcast, so
-    executors need not reach it.
+    executors need not reach it. Each Python worker remembers about ``cache_bytes`` of chunks.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, cache_bytes: int = CACHE_BYTES):
+        self._max_remembered = cache_bytes // _BYTES_PER_REMEMBERED_CHUNK
         definition = Location(spark, path).read_text()
         # A worker keeps a broadcast value between tasks, and with it what they have added to it.
         self._shared = spark.sparkContext.broadcast({"definition": definition})
@@ -125,7 +126,7 @@ class TokenEncoder:
         for encode, chosen in ((self._plain_words, is_word), (self._whole, ~is_word)):
             encoded = arrays.binary_column(*encode(texts.filter(chosen)))
             packed[new[chosen]] = encoded.to_numpy(zero_copy_only=False)
-        if len(memory) < _REMEMBERED_CHUNKS:
+        if len(memory) < self._max_remembered:
             short = new[pc.binary_length(texts).to_numpy() <= _LONGEST_REMEMBERED]
             memory.update(zip(keys[short], packed[short]))
         return packed
