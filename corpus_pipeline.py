@@ -3,18 +3,23 @@
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns they were given, whatever their names. Every stage reads a very long
 text whole, in memory that is linear in its length, and an empty table stays empty through them all.
+A session that sets no limit on the bytes of an Arrow batch is given a small one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightbook.llm import decontamination, jaccard_join, language_id, packing, personal_data
+from nightbook.llm.frames import limit_arrow_batches
 from nightbook.llm.jobs import load_encoder, read_table
 from nightbook.llm.secret_scan import secrets_in
 from nightbook.sources.scratch import scratch_scope
 from nightbook.sources.workspace import Workspace
 
 END_ID = 0
+# The stages that run in the JVM leave its heap at full size, so those in Python must be frugal.
+_ARROW_BATCH_BYTES = 2 << 20
+_TOKEN_CACHE_BYTES = 25_000_000
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,6 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     goes. A missing ``lang`` or id is no reason to go, and repeated rows stay or go together. A very
     long text is judged on all of its bytes.
     """
+    limit_arrow_batches(spark, _ARROW_BATCH_BYTES)
     models, limit = language_id.train_language_models(docs), language_id.RAW_BITS_PER_BYTE
     return language_id.keep_identified(docs, models, max_bits_per_byte=limit)
 
@@ -65,8 +71,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Every row is packed, repeated ones too; a hash of the text breaks a tie of ids, and rows without
     one come last. A null or empty text is just the end id, and a very long one spans sequences.
     """
-    pieces = packing.pack_documents(docs, load_encoder(spark, "byte_bpe_50k.json"), END_ID)
-    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+    limit_arrow_batches(spark, _ARROW_BATCH_BYTES)
+    encoder = load_encoder(spark, "byte_bpe_50k.json", cache_bytes=_TOKEN_CACHE_BYTES)
+    return packing.pack_documents(docs, encoder, END_ID).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
