@@ -136,3 +136,28 @@ def with_total_before(df: DataFrame, order: Sequence[Column], value: str, name:
     bases = F.broadcast(totals.select(slab, before(Window.orderBy(slab)).alias(base)))
     total = F.col(base) + before(Window.partitionBy(slab).orderBy(*order))
     return slabs.join(bases, slab).withColumn(name, total).drop(slab, base)
+
+
+def with_places(
+    df: DataFrame, key: str, order: Sequence[str], name: str, crowd: int = 100_000
+) -> DataFrame:
+    """Number the rows of each ``key``, which is never null, from 0. Ties are broken anyhow.
+
+    A key with more than ``crowd`` rows is sorted across the cluster, even if they are all tied.
+    """
+    size, one, tie, first = (unused_name(df, stem) for stem in ("size", "one", "tie", "first"))
+    sizes = df.groupBy(key).agg(F.count("*").alias(size))
+    crowded = lookup_table(sizes.filter(F.col(size) > crowd))
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("long") - 1
+    if crowded.isEmpty():
+        return df.withColumn(name, place)
+    few, many = (df.join(crowded, key, how) for how in ("left_anti", "left_semi"))
+    many = stored(many.withColumns({one: F.lit(1), tie: F.monotonically_increasing_id()}))
+    firsts = lookup_table(with_total_before(crowded, [F.col(key)], size, first))
+    return (
+        with_total_before(many, [F.col(column) for column in (key, *order, tie)], one, name)
+        .join(firsts, key)
+        .withColumn(name, F.col(name) - F.col(first))
+        .drop(size, one, tie, first)
+        .unionByName(few.withColumn(name, place))
+    )

@@ -222,9 +222,11 @@ def infilled_documents(
     )
 
 
-def trie_report(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+def trie_report(
+    turns: DataFrame, conv_ids: DataFrame | None = None, band: int = prefix_trie.BAND
+) -> DataFrame:
     """Every node of the conversations' prefix trie, named by its smallest member and its depth."""
-    nodes = prefix_trie.build_prefix_trie(turns, conv_ids).with_end_digests()
+    nodes = prefix_trie.build_prefix_trie(turns, conv_ids, band=band).with_end_digests()
     return nodes.select("conv_id", "depth", "parent_conv_id", *prefix_trie.TOTALS, "ends_sha256")
 
 

@@ -4,10 +4,15 @@ Conversations are sorted across the cluster by the digests of their turns and cu
 bounded size, however many of them start alike or are equal. Each shard encodes its own trie as
 balanced parentheses, from which it reads every subtree's figures. Only the nodes on its spines, the
 paths to its first and last conversation, can belong to other shards too. Those alone are merged.
+
+The trie is also cut across, into bands of depths, so that no row holds all of a long conversation.
+Its part in one band is a leg, which hangs from the node that the legs before it lead to. Each such
+node is the root of a trie of its own, and hands that trie's totals up through its smallest member.
 """
 
 import hashlib
 from collections.abc import Iterator
+from decimal import Decimal
 from itertools import batched, groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -18,15 +23,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightbook.llm import arrays
-from nightbook.llm.frames import stored
+from nightbook.llm.frames import lookup_table, stored, with_places
 from nightbook.llm.succinct import Parentheses
 from nightbook.llm.words import mix
 
 TOTALS = ("n_convs", "n_children", "n_leaves", "saved_tokens")
-_NODE = ("node", "parent", "depth", "conv_id", "parent_conv_id", *TOTALS)
-_SHARD_NODES = """shard long, node binary, parent binary, depth long, conv_id long,
+BAND = 4096
+
+# A leg is named by its conversation and by the depth of its root.
+_LEG = ["conv_id", "top"]
+_ROOT_ID = ("root_high", "root_low")
+_BELOW = ("children_below", "leaves_below", "saved_below")
+_NODE = ("top", "node", "parent", "depth", "conv_id", "parent_conv_id", *TOTALS)
+_SHARD_NODES = """shard long, top long, node binary, parent binary, depth long, conv_id long,
     parent_conv_id long, n_convs long, n_children long, n_leaves long, saved_tokens long,
-    tokens long, on_spine boolean, parent_on_spine boolean, conv_ids array<long>"""
+    tokens long, is_leaf boolean, on_spine boolean, parent_on_spine boolean, conv_ids array<long>"""
 
 
 class PrefixTrie(NamedTuple):
@@ -61,78 +72,156 @@ class PrefixTrie(NamedTuple):
 
 
 def build_prefix_trie(
-    turns: DataFrame, conv_ids: DataFrame | None = None, tokens: Column | None = None
+    turns: DataFrame,
+    conv_ids: DataFrame | None = None,
+    tokens: Column | None = None,
+    band: int = BAND,
 ) -> PrefixTrie:
     """The trie of a table with ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Turns are equal if role and text are, by a 128-bit digest; no text is shuffled. ``tokens`` is
     what a turn costs, by default the code points of its text. ``conv_ids`` may list conversations
-    that are members of the root even if they have no turn.
+    that are members of the root even if they have no turn. No row holds more than ``band`` turns,
+    so one conversation may have any share of the table. The result does not depend on ``band``.
 
     A null role or text is empty, and a null turn comes first. Every row is a turn, repeated ones
     too; those with the same number are ordered by their digests. Rows without a ``conv_id`` and
-    other columns are ignored. A very long text costs no more than its digest, and a conversation
-    is held in one piece at under 100 bytes a turn. Without conversations there is not even a root.
+    other columns are ignored. A very long text costs no more than its digest. Without conversations
+    there is not even a root.
+    """
+    if band < 1:
+        raise ValueError("A band has at least one turn")
+    legs = stored(_legs(turns, conv_ids, F.length("text") if tokens is None else tokens, band))
+    legs = legs.withColumns(dict.fromkeys((*_ROOT_ID, *_BELOW), F.lit(0).cast("long")))
+    if not legs.filter("top > 0").isEmpty():
+        legs = _updated(legs, _root_ids(legs, band))
+        legs = _updated(legs, _totals_below(legs.filter("top > 0"), band))
+    parts = _encoded(legs)
+    # A conversation that reaches the bottom of a band has another leg, if only an empty one.
+    ends = parts.filter((F.size("conv_ids") > 0) & (F.col("depth") < F.col("top") + band))
+    nodes = _merged(parts).filter("top = 0 OR depth > top").drop("top")
+    return PrefixTrie(nodes, ends.select("node", "conv_ids"))
+
+
+def _legs(turns: DataFrame, conv_ids: DataFrame | None, tokens: Column, band: int) -> DataFrame:
+    """Each leg with the digests of its turns end to end as ``path``, and their ``tokens``."""
+    conv_id = F.col("conv_id").cast("long").alias("conv_id")
+    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
+    digest = F.substring(F.sha2(F.concat_ws(":", F.length(role), role, text), 256), 1, 32)
+    cost = F.coalesce(tokens.cast("long"), F.lit(0))
+    steps = stored(turns.select(conv_id, "turn", digest.alias("digest"), cost.alias("tokens")))
+
+    members = steps.select(conv_id)
+    if conv_ids is not None:
+        members = members.union(conv_ids.select(conv_id))
+    closings = members.distinct().withColumn("is_closing", F.lit(True))
+    rows = steps.unionByName(closings, allowMissingColumns=True).dropna(subset=["conv_id"])
+    placed = with_places(rows, "conv_id", ["is_closing", "turn", "digest", "tokens"], "place", band)
+
+    step = F.when(F.isnull("is_closing"), F.struct("place", "digest", "tokens"))
+    in_order = F.sort_array(F.collect_list(step))
+    path = F.unhex(F.array_join(in_order.digest, ""))
+    by_leg = placed.groupBy("conv_id", (F.col("place") - F.col("place") % band).alias("top"))
+    return by_leg.agg(path.alias("path"), in_order.tokens.alias("tokens"))
+
+
+def _updated(legs: DataFrame, figures: DataFrame) -> DataFrame:
+    """``legs`` with the ``figures`` that some of them have, and 0 for the others."""
+    names = figures.drop(*_LEG).columns
+    return legs.drop(*names).join(lookup_table(figures), _LEG, "left").fillna(0, names)
+
+
+def _root_ids(legs: DataFrame, band: int) -> DataFrame:
+    """The id of the root of each later leg. Ids are sums over turns, so earlier legs add up."""
+
+    def strides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.small_batches(batches, "path"):
+            ids, offsets = _prefix_ids(batch)
+            halves = dict(zip(_ROOT_ID, ids[offsets[1:] - 1].view(np.int64).T))
+            yield pa.record_batch({name: batch[name] for name in _LEG} | halves)
+
+    def wrapped_total(half: str) -> Column:
+        downward = Window.partitionBy("conv_id").orderBy("top")
+        total = F.sum(F.col(half).cast("decimal(20)")).over(downward)
+        sign = F.lit(Decimal(2**63))
+        return (F.pmod(total + sign, 2 * sign) - sign).cast("long").alias(half)
+
+    return (
+        legs.filter(F.size("tokens") == band)
+        .select(*_LEG, *_ROOT_ID, "path")
+        .mapInArrow(strides, legs.select(*_LEG, *_ROOT_ID).schema.toNullable())
+        .select(*_LEG, *map(wrapped_total, _ROOT_ID))
+        .withColumn("top", F.col("top") + band)
+    )
+
+
+def _totals_below(later_legs: DataFrame, band: int) -> DataFrame:
+    """What each leg carries up from the deeper tries in which its conversation is the smallest.
+
+    The members of any node thus carry every trie below it once. A trie's leaves replace the one
+    that its root is in the band above.
     """
+    roots = _merged(_encoded(later_legs)).filter("depth = top")
+    upward = Window.partitionBy("conv_id").orderBy(F.desc("top"))
+    leaves, saved = F.sum(F.col("n_leaves") - 1).over(upward), F.sum("saved_tokens").over(upward)
+    return (
+        later_legs.select(_LEG)
+        .join(roots, _LEG, "left")
+        .select("conv_id", F.col("top") - band, "n_children", leaves, saved)
+        .toDF(*_LEG, *_BELOW)
+    )
+
+
+def _encoded(legs: DataFrame) -> DataFrame:
+    """The nodes of each shard of the sorted ``legs``, with the figures that it sees alone."""
+    order = ["top", *_ROOT_ID, "path", "conv_id"]
     ordered = (
-        _paths(turns, conv_ids, F.length("text") if tokens is None else tokens)
-        .repartitionByRange("path", "conv_id")
-        .sortWithinPartitions("path", "conv_id")
+        legs.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
         .withColumn("place", F.monotonically_increasing_id())
     )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_shard_nodes, arrays.small_batches(batches, "path"))
 
-    parts = stored(ordered.mapInArrow(encode, _SHARD_NODES))
+    return stored(ordered.mapInArrow(encode, _SHARD_NODES))
+
+
+def _merged(parts: DataFrame) -> DataFrame:
+    """Every node of each band once, with the figures of all shards."""
     spines = stored(_merge_spines(parts.filter("on_spine").drop("conv_ids")))
     inner = parts.filter("NOT on_spine")
-    parents = spines.selectExpr("shard", "node AS parent", "conv_id AS parent_conv_id")
+    parents = spines.selectExpr("shard", "top", "node AS parent", "conv_id AS parent_conv_id")
     below_spines = (
         inner.filter("parent_on_spine")
         .select("shard", *_NODE)
         .union(spines.filter("NOT is_continued").select("shard", *_NODE))
         .drop("parent_conv_id")
-        .join(parents, ["shard", "parent"], "left")
+        .join(parents, ["shard", "top", "parent"], "left")
     )
-    nodes = inner.filter("NOT parent_on_spine").select(*_NODE).union(below_spines.select(*_NODE))
-    return PrefixTrie(nodes, parts.filter(F.size("conv_ids") > 0).select("node", "conv_ids"))
-
-
-def _paths(turns: DataFrame, conv_ids: DataFrame | None, tokens: Column) -> DataFrame:
-    """Each ``conv_id`` with the digests of its turns end to end as ``path``, and their tokens."""
-    conv_id = F.col("conv_id").cast("long").alias("conv_id")
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    digest = F.substring(F.sha2(F.concat_ws(":", F.length(role), role, text), 256), 1, 32)
-    cost = F.coalesce(tokens.cast("long"), F.lit(0))
-    step = F.struct("turn", digest.alias("digest"), cost.alias("tokens"))
-    steps = turns.select(conv_id, step.alias("step"))
-    if conv_ids is not None:
-        steps = steps.unionByName(conv_ids.select(conv_id), allowMissingColumns=True)
-    in_order = F.sort_array(F.collect_list("step"))
-    path = F.unhex(F.array_join(in_order.digest, ""))
-    by_conversation = steps.dropna(subset=["conv_id"]).groupBy("conv_id")
-    return by_conversation.agg(path.alias("path"), in_order.tokens.alias("tokens"))
+    return inner.filter("NOT parent_on_spine").select(*_NODE).union(below_spines.select(*_NODE))
 
 
-def _prefix_ids(paths: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Two 64-bit hashes of every prefix of each path, from the empty one on, and offsets."""
-    halves, offsets = arrays.flatten(paths, np.uint64)
+def _prefix_ids(legs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Two 64-bit hashes of every node along each leg, from its root on, and offsets."""
+    halves, offsets = arrays.flatten(legs["path"], np.uint64)
     digests = np.insert(halves.reshape(-1, 2), offsets[:-1] // 2, 0, axis=0)
     offsets = offsets // 2 + np.arange(len(offsets))
-    roots = offsets[arrays.rows_of(offsets)]
-    depths = (np.arange(len(digests)) - roots).astype(np.uint64)
+    rows = arrays.rows_of(offsets)
+    roots = offsets[rows]
+    depths = (legs["top"].to_numpy()[rows] + np.arange(len(digests)) - roots).astype(np.uint64)
     sums = np.cumsum(mix(digests + depths[:, None]), axis=0)
-    return sums - sums[roots], offsets
+    root_ids = np.column_stack([legs[half].to_numpy() for half in _ROOT_ID]).view(np.uint64)
+    return root_ids[rows] + sums - sums[roots], offsets
 
 
 def _shard_nodes(shard: pa.RecordBatch) -> pa.RecordBatch:
-    """The trie of some consecutive sorted conversations, in preorder."""
-    ids, offsets = _prefix_ids(shard["path"])
+    """The tries of some consecutive sorted legs, in preorder."""
+    ids, offsets = _prefix_ids(shard)
     lengths, rows = np.diff(offsets), arrays.rows_of(offsets)
     in_previous = ids[np.arange(len(ids)) - np.append(0, lengths)[rows]]
     is_new = (rows == 0) | (ids != in_previous).any(axis=1)
-    # A conversation opens its new prefixes, and closes those that the next one does not share.
+    # A leg opens its new prefixes, and closes those that the next one does not share.
     n_opened = np.bincount(rows[is_new], minlength=len(shard))
     n_closed = lengths - np.append((lengths - n_opened)[1:], 0)
     runs = np.column_stack([n_opened, n_closed]).ravel()
@@ -153,18 +242,23 @@ def _shard_nodes(shard: pa.RecordBatch) -> pa.RecordBatch:
     tokens = np.insert(costs, cost_offsets[:-1], 0)[is_new]
     saved_before = arrays.offsets_of((high - low - 1) * tokens)
     nodes = arrays.binary_column(ids[is_new].ravel(), 2 * np.arange(len(opens) + 1))
+    tops = shard["top"].to_numpy()[low]
+    n_children = np.bincount(parents[depths > 0], minlength=len(opens))
+    children, leaves, saved = (arrays.offsets_of(shard[name].to_numpy()) for name in _BELOW)
     columns = {
         "shard": pa.repeat(shard["place"][0], len(opens)),
+        "top": tops,
         "node": nodes,
         "parent": nodes.take(pa.array(parents, mask=depths == 0)),
-        "depth": depths,
+        "depth": tops + depths,
         "conv_id": smallest,
         "parent_conv_id": smallest[parents],
         "n_convs": high - low,
-        "n_children": np.bincount(parents[1:], minlength=len(opens)),
-        "n_leaves": tree.leaves.rank(closes) - tree.leaves.rank(opens),
-        "saved_tokens": saved_before[beyond] - saved_before[:-1],
+        "n_children": n_children + np.diff(children[ended_before]),
+        "n_leaves": tree.leaves.rank(closes) - tree.leaves.rank(opens) + leaves[high] - leaves[low],
+        "saved_tokens": saved_before[beyond] - saved_before[:-1] + saved[high] - saved[low],
         "tokens": tokens,
+        "is_leaf": n_children == 0,
         "on_spine": on_spine,
         "parent_on_spine": on_spine[parents],
         "conv_ids": arrays.list_column(conv_ids, end_nodes, len(opens)),
@@ -185,7 +279,7 @@ def _merge_spines(spines: DataFrame) -> DataFrame:
     copies are added up, each such path gives back what both shards have counted: its edges, a leaf
     that the earlier shard saw at its end, and the one member per node that saves nothing.
     """
-    copies = Window.partitionBy("node")
+    copies = Window.partitionBy("top", "node")
     path = Window.partitionBy("shard", "is_continued").orderBy(F.desc("depth"))
     counted_twice = {
         "n_convs": F.lit(0),
@@ -196,7 +290,7 @@ def _merge_spines(spines: DataFrame) -> DataFrame:
     is_continued = F.col("is_continued").cast("long")
     totals = {name: F.sum(name).over(copies) for name in TOTALS}
     return (
-        spines.withColumn("was_leaf", F.lag("n_children").over(copies.orderBy("shard")) == 0)
+        spines.withColumn("was_leaf", F.lag("is_leaf").over(copies.orderBy("shard")))
         .withColumn("is_continued", F.col("was_leaf").isNotNull())
         .withColumns({name: F.col(name) - is_continued * counted_twice[name] for name in TOTALS})
         .withColumns({"conv_id": F.min("conv_id").over(copies), **totals})

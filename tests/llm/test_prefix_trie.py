@@ -3,10 +3,12 @@ import hashlib
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from nightbook.llm import jobs
-from nightbook.llm.prefix_trie import build_prefix_trie
+from nightbook.llm import jobs, prefix_trie
+from nightbook.llm.frames import with_places
+from nightbook.llm.prefix_trie import BAND, build_prefix_trie
 from tests.llm import corpus
 from tests.support import by_key, frame, records
 
@@ -43,23 +45,25 @@ def brute_force(conversations):
         yield *names, len(members), n_children, node["leaves"], node["saved"], digest
 
 
-def assert_like_brute_force(spark, conversations):
+def assert_like_brute_force(spark, conversations, band=BAND):
     rows = [(c, n, *said) for c, turns in conversations.items() for n, said in enumerate(turns)]
     random.Random(0).shuffle(rows)
     clashing = {name: F.lit(name) for name in ("path", "tokens", "step", "node", "depth", "place")}
     turns = frame(spark, rows, TURNS).withColumns(clashing)
-    report = jobs.trie_report(turns, frame(spark, [(c,) for c in conversations], "conv_id long"))
+    conv_ids = frame(spark, [(c,) for c in conversations], "conv_id long")
+    report = jobs.trie_report(turns, conv_ids, band)
     assert corpus.bag(report) == Counter(brute_force(conversations))
 
 
-def test_crowds_that_span_many_shards_match_brute_force(spark):
+@pytest.mark.parametrize("band", [1, 2, BAND])
+def test_crowds_that_span_many_shards_match_brute_force(spark, band):
     rng = random.Random(0)
     lines = [("user", "hi"), ("user", "é🙂"), ("bot", "hi"), (None, ""), ("", None), ("u", "serhi")]
     dialogues = [rng.choices(lines, k=rng.randrange(6)) for _ in range(700)]
     dialogues += [lines[:2]] * 300 + [lines[:3]] * 100 + [[]] * 80
     dialogues += [[lines[0], ("bot", f"answer {n}")] for n in range(200)]
     conv_ids = rng.sample(range(-500, 5000), len(dialogues) - 1) + [2**62]
-    assert_like_brute_force(spark, dict(zip(conv_ids, dialogues)))
+    assert_like_brute_force(spark, dict(zip(conv_ids, dialogues)), band)
 
 
 def test_very_long_conversations_and_texts(spark):
@@ -69,6 +73,38 @@ def test_very_long_conversations_and_texts(spark):
     assert_like_brute_force(spark, dict(enumerate(dialogues)))
 
 
+def test_conversations_may_end_and_part_at_the_edges_of_bands(spark):
+    long = [("user", f"turn {n % 7}") for n in range(2 * BAND + 50)]
+    edges = [BAND - 1, BAND, BAND + 1, 2 * BAND]
+    dialogues = [long[:n] for n in edges] + [[*long[:n], ("bot", "no"), *long[n:]] for n in edges]
+    assert_like_brute_force(spark, dict(enumerate([*dialogues, long, long, long[1 : BAND + 1]])))
+
+
+def test_nodes_and_their_ids_do_not_depend_on_the_band(spark):
+    rng = random.Random(1)
+    rows = [(c, n // 2 or None, "user", rng.choice("aaab")) for c in range(40) for n in range(c)]
+    turns = frame(spark, rows, TURNS)
+    whole, cut = (build_prefix_trie(turns, band=band).with_end_digests() for band in (BAND, 5))
+    assert corpus.bag(cut) == corpus.bag(whole)
+
+
+def test_no_row_holds_all_of_a_conversation_that_repeats_one_row(spark):
+    turns = frame(spark, [(1, 0, "user", "again")] * 1000 + [(2, 0, "user", "once")], TURNS)
+    legs = prefix_trie._legs(turns, None, F.lit(1), 100).selectExpr("conv_id", "size(tokens)")
+    assert corpus.bag(legs) == {(1, 100): 10, (1, 0): 1, (2, 1): 1}
+
+
+def test_crowded_and_small_keys_are_numbered_alike(spark):
+    sizes = {1: 300, 2: 10, 3: 11, 4: 1}
+    rows = [(key, n // 4, "x") for key, size in sizes.items() for n in reversed(range(size))]
+    table = frame(spark, rows, "k long, size long, tie string")
+    placed = with_places(table, "k", ["size"], "place", crowd=10)
+    assert placed.columns == [*table.columns, "place"]
+    assert corpus.bag(placed) == Counter(
+        (key, n // 4, "x", n) for key, size in sizes.items() for n in range(size)
+    )
+
+
 def test_null_and_tied_turn_numbers_and_rows_without_an_id(spark):
     said = [(0, "user", "a"), (0, "user", "bb"), (0, "user", "bb"), (None, "system", "rule")]
     rows = [(1, *row) for row in said] + [(2, *row) for row in reversed(said)]
