@@ -4,7 +4,8 @@ E-mail addresses, IP addresses, card and phone numbers are the seeds. Every othe
 be an identifier is a candidate. Both are linked to lexical patterns: the words around them and
 their own shape. Confidence then flows back and forth over that graph, in the manner of Snowball
 (Agichtein and Gravano): a pattern is as good as its instances, and an instance as good as its best
-trusted pattern. Everything here is a built-in Spark expression.
+trusted pattern. Everything here is a built-in Spark expression, and texts without a find are read
+but hardly ever shuffled.
 """
 
 from dataclasses import dataclass
@@ -12,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightbook.llm.bloom import attach_sparse
 from nightbook.llm.expressions import let, match_starts, redact, regex_search
-from nightbook.llm.frames import attach, lookup_table, row_key, stored, unused_name
+from nightbook.llm.frames import lookup_table, row_key, stored, unused_name
 
 SEED_KINDS = ("email", "ip", "card", "phone")
 DISCOVERED = "identifier"
@@ -58,8 +60,7 @@ def find_personal_data(
     however often they occur, so repeated rows do not sway the patterns. A very long text is
     searched whole, in linear time and memory. An empty table stays empty.
     """
-    has_clue = F.coalesce(F.col("text").rlike("[0-9@]"), F.lit(False))
-    suspects = docs.filter(has_clue)
+    suspects = docs.filter(F.col("text").rlike("[0-9@]"))
     # Beside the generator, the key would hash the whole text again for every mention.
     keyed = suspects.select(row_key().alias("key"), "text")
     mentions = stored(keyed.select("key", F.inline(_mentions(F.col("text")))))
@@ -73,8 +74,7 @@ def find_personal_data(
     rank = F.array_position(F.lit([*SEED_KINDS, DISCOVERED]), F.col("kind"))
     entry = F.struct("start", rank, F.struct("kind", "start", "end", "confidence").alias("span"))
     spans = found.groupBy("key").agg(F.sort_array(F.collect_set(entry)).span.alias(name))
-    others = docs.filter(~has_clue).drop(name).withColumn(name, F.lit(None))
-    return attach(suspects, spans).union(others).withColumn(name, F.coalesce(name, F.array()))
+    return attach_sparse(docs, spans).withColumn(name, F.coalesce(name, F.array()))
 
 
 def redact_personal_data(

@@ -11,7 +11,7 @@ from nightbook.llm import jobs
 from nightbook.llm.expressions import totals_before
 from nightbook.llm.personal_data import Bootstrap, find_personal_data, redact_personal_data
 from tests.llm import corpus
-from tests.support import by_key, frame, records
+from tests.support import by_key, frame, records, shuffled_rows
 
 
 def literal_seeds(text):
@@ -170,6 +170,14 @@ def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
     )
 
 
+def test_texts_with_numbers_but_no_personal_data_are_not_shuffled(spark, tmp_path):
+    clean = [(n, f"chapter {n} came out on 2020-03-01") for n in range(500)]
+    folder = corpus.corpus_folder(tmp_path, [*clean, (500, "write to a@example.org")])
+    redacted = redact_personal_data(jobs.read_table(spark, folder, "documents"))
+    assert corpus.bag(redacted) == Counter([*clean, (500, "write to [EMAIL]")])
+    assert 0 < shuffled_rows(redacted) < 5
+
+
 def test_the_job_counts_and_digests_the_seeds(spark, tmp_path):
     folder = corpus.corpus_folder(tmp_path, [(1, "1.2.3.4@a.b 4111111111111111"), (2, None)])
     report = by_key(jobs.personal_data_spans(spark, folder), "doc_id")
