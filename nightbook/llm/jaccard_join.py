@@ -2,8 +2,8 @@
 
 With shingles ordered from rare to common, two sets can only be similar enough if their prefixes
 meet. Sets with the same size and prefix form a group. Pairs of groups are filtered on how much
-they could still overlap, by the place where their prefixes meet and by bitmaps of their shingles,
-and only then expanded to their members and verified.
+they could still overlap: where their prefixes meet, by that place and by short tallies of their
+tokens, and then by bitmaps of their shingles. Only the rest are expanded to members and verified.
 
 A crowd of near copies must not be compared pair by pair. So each group is first tried against a
 few hubs, which connects crowds in linear time. The exhaustive join that follows covers every pair
@@ -31,6 +31,8 @@ from nightbook.llm.shingles import ShingleSets, shingle_sets
 _PAIRS_PER_POSTING = 256
 # The exhaustive join splits a token's postings into blocks of about this many.
 _BLOCK = 512
+# A tally of so many bins tells sets of up to a few hundred tokens apart, however heavy those are.
+_TALLY_BINS = 32
 
 
 def similar_documents(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
@@ -190,31 +192,55 @@ class _PrefixJoin:
 
     def _remaining_pairs(self, postings: DataFrame) -> DataFrame:
         """All members of the groups that pass the filter and lie in different components."""
+        pairs = self._meeting_groups(postings).distinct()
+        outlines = stored(self._outlines(postings))
+        for side in "ab":
+            pairs = pairs.join(outlines.toDF(f"group_{side}", side), f"group_{side}")
+        a, b = F.col("a"), F.col("b")
+        overlap = F.when(a["size"] < b["size"], _most_shared(b, a)).otherwise(_most_shared(a, b))
+        pairs = pairs.filter(self._is_similar(overlap, a["size"] + b["size"])).drop("a", "b")
+        for side in "ab":
+            pairs = pairs.join(self._side(side), [f"group_{side}", f"component_{side}"])
+        return pairs
+
+    def _meeting_groups(self, postings: DataFrame) -> DataFrame:
+        """Two groups in different components, for each prefix token at which they may link.
+
+        Sets share no more of a bin than the lighter has in it. That is tested within the join, so
+        texts that merely have some paragraphs in common never reach a shuffle as a pair.
+        """
+        tallied = postings.join(stored(self._tallies(postings)), "group")
         n_blocks = F.ceil(F.col("n_postings") / _BLOCK)
         every_block = F.explode(F.sequence(F.lit(0), n_blocks - 1))
-        minors = postings.filter("is_minor").withColumn("block", every_block)
-        others = postings.select(
+        minors = tallied.filter("is_minor").withColumn("block", every_block)
+        others = tallied.select(
             "token",
             F.pmod("set_id", n_blocks).alias("block"),
-            F.struct("group", "component", "size", "rest", "is_minor").alias("other"),
+            F.struct("group", "component", "size", "rest", "is_minor", "tally").alias("other"),
         )
         is_apart = ~F.col("other.is_minor") | (F.col("component") < F.col("other.component"))
-        pairs = (
+        ours, theirs = F.col("tally"), F.col("other.tally")
+        overlap = sum(F.least(ours[n], theirs[n]) for n in range(_TALLY_BINS)).cast("long")
+        tallies_agree = self._is_similar(overlap, F.col("size") + F.col("other.size"))
+        return (
             minors.join(others, ["token", "block"])
-            .filter(is_apart & self._may_link())
+            .filter(is_apart & self._may_link() & tallies_agree)
             .select("group", "component", "other.group", "other.component")
             .toDF("group_a", "component_a", "group_b", "component_b")
-            .distinct()
         )
-        outlines = stored(self._outlines(postings))
-        for side in "ab":
-            pairs = pairs.join(outlines.toDF(f"group_{side}", side), f"group_{side}")
-        a, b = F.col("a"), F.col("b")
-        overlap = F.when(a["size"] < b["size"], _most_shared(b, a)).otherwise(_most_shared(a, b))
-        pairs = pairs.filter(self._is_similar(overlap, a["size"] + b["size"])).drop("a", "b")
-        for side in "ab":
-            pairs = pairs.join(self._side(side), [f"group_{side}", f"component_{side}"])
-        return pairs
+
+    def _tallies(self, groups: DataFrame) -> DataFrame:
+        """Each of the ``groups`` with the most weight that any member has in each bin of tokens."""
+        in_bins = [F.when(F.col("bin") == n, F.col("weight")) for n in range(_TALLY_BINS)]
+        tally = F.array(*[F.max(weight.otherwise(0)) for weight in in_bins]).cast("array<int>")
+        return (
+            self.sets.join(groups, "group", "left_semi")
+            .select("group", "set_id", F.inline(F.arrays_zip("token", "weight")))
+            .groupBy("group", "set_id", F.pmod(F.xxhash64("token"), _TALLY_BINS).alias("bin"))
+            .agg(F.sum("weight").alias("weight"))
+            .groupBy("group")
+            .agg(tally.alias("tally"))
+        )
 
     def _outlines(self, groups: DataFrame) -> DataFrame:
         """Each of the ``groups`` with its size, and the bits of ``all`` and of ``any`` members."""

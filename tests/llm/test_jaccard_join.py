@@ -75,13 +75,28 @@ def verified(monkeypatch):
     return counts
 
 
-def test_texts_made_of_shared_paragraphs_are_hardly_compared(spark, verified):
+@pytest.fixture
+def listed(monkeypatch):
+    """The number of pairs of groups that the join on prefix tokens sends into a shuffle."""
+    counts, meeting_groups = [], jaccard_join._PrefixJoin._meeting_groups
+
+    def counting(join, postings):
+        pairs = meeting_groups(join, postings)
+        counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(jaccard_join._PrefixJoin, "_meeting_groups", counting)
+    return counts
+
+
+def test_texts_made_of_shared_paragraphs_are_hardly_compared(spark, listed, verified):
     rng, paragraphs = random.Random(0), [" ".join(corpus.prose(n, 30)) for n in range(60)]
     texts = [rng.sample(paragraphs, 8) for _ in range(1000)]
     texts += [[*text[:7], "end"] for text in texts[:20]] + [text[::-1] for text in texts[20:40]]
     rows = list(enumerate(map(" ".join, texts)))
     found = jaccard_join.similar_documents(corpus.documents(spark, rows))
     assert corpus.bag(found) == Counter(brute_force(rows, 0.75, 5))
+    assert listed and sum(listed) < len(rows)
     assert sum(verified) < 3 * len(rows)
 
 
