@@ -15,6 +15,7 @@ from nightbook.functions.tensors import to_tensor
 from nightbook.operators.ordering import rank_by
 from nightbook.operators.scaling import in_guests
 from nightbook.schemas import HOTEL, MODEL_FIELDS, WEIGHT_LISTS, fields
+from nightbook.sources.scratch import checkpoint
 
 # The smallest divisor of a percentage error, so that a day without guests stays finite.
 _SMALLEST_ACTUAL = 2.0**-52
@@ -124,11 +125,13 @@ def compare_models(
     """Rank the versions of a shared model by their error on the same samples.
 
     One pass over the samples serves ``versions_per_pass`` versions, whose weights go to the tasks.
+    Of several passes, each is finished before the next starts, so no plan holds all the weights.
     """
     versions = [row.model_version for row in model_versions.select("model_version").collect()]
     _require_shared(model_versions, versions)
     passes = []
     for group in batched(versions, versions_per_pass):
         models = model_versions.filter(F.col("model_version").isin(*group)).collect()
-        passes.append(_version_errors(samples, models))
+        errors = _version_errors(samples, models)
+        passes.append(checkpoint(errors) if len(group) < len(versions) else errors)
     return reduce(DataFrame.union, passes).withColumn("rank", rank_by("mae", "-model_version"))
