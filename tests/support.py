@@ -120,12 +120,21 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
 
 def shuffled_rows(df: DataFrame) -> int:
     """How many rows all shuffles of ``df`` write when it is computed."""
+    return _plan_total(df, "Exchange", "shuffleRecordsWritten")
+
+
+def broadcast_rows(df: DataFrame) -> int:
+    """How many rows all broadcasts of ``df`` hold when it is computed."""
+    return _plan_total(df, "BroadcastExchange", "numOutputRows")
+
+
+def _plan_total(df: DataFrame, operator: str, metric: str) -> int:
     df.collect()
     total, pending = 0, [df._jdf.queryExecution().executedPlan()]
     while pending:
         node = pending.pop()
         name, children = node.nodeName(), node.children()
-        total += node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        total += node.metrics().apply(metric).value() if name == operator else 0
         pending += [children.apply(n) for n in range(children.size())]
         pending += [node.executedPlan()] if name == "AdaptiveSparkPlan" else []
         pending += [node.plan()] if name.endswith("QueryStage") else []

@@ -22,6 +22,7 @@ from tests.support import (
     LIKE_A_CLUSTER,
     assert_rows,
     assert_same,
+    broadcast_rows,
     frame,
     records,
     reservation,
@@ -252,6 +253,26 @@ def test_changes_in_every_part_shuffle_little_of_the_snapshot(spark, table):
         assert_rows(table.read().groupBy("v").count(), [("new", 500), ("old", 49_500)])
 
 
+def test_many_changed_keys_are_broadcast_only_as_a_compact_filter(spark, table):
+    table.load(spark.range(300_000).selectExpr("int(id) AS k", "'old' AS v"))
+    changes = spark.range(0, 300_000, 2).selectExpr("int(id) AS k", "'new' AS v")
+    table.apply(changes)
+    whole, lookup = (df.groupBy("v").count() for df in (table.read(), table.read(1, only=changes)))
+    for read in (whole, lookup):
+        assert 0 < broadcast_rows(read) < 15_000
+    assert_rows(whole, [("new", 150_000), ("old", 150_000)])
+    assert_rows(lookup, [("old", 150_000)])
+
+
+def test_rows_that_replace_those_of_a_key_are_not_broadcast(spark, table, monkeypatch):
+    applied = []
+    monkeypatch.setattr(table, "apply", applied.append)
+    rows = spark.range(1000).selectExpr("int(id % 2) AS k", "'new' AS v")
+    table.replace(spark.range(3).selectExpr("int(id) AS k"), rows)
+    assert broadcast_rows(applied[0]) == 0
+    assert_rows(applied[0].groupBy("is_deleted").count(), [(False, 1000), (True, 1)])
+
+
 def test_rows_can_move_between_the_parts_of_a_partitioned_table(spark, tmp_path):
     root, schema = Location(spark, str(tmp_path)), StructType.fromDDL("k int, v string")
     table = KeyedTable(root, schema, ["k"], max_change_sets=2, partition_by="v")
