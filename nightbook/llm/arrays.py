@@ -95,8 +95,9 @@ def binary_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def cut_out(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """A binary column of ranges of ``data``, which may overlap."""
-    view, bounds = memoryview(data), zip(starts.tolist(), (starts + lengths).tolist())
-    return pa.array([view[low:high] for low, high in bounds], pa.binary())
+    # Arrow never lets go of a memoryview that it has converted, or of the data behind it.
+    whole, bounds = data.tobytes(), zip(starts.tolist(), (starts + lengths).tolist())
+    return pa.array([whole[low:high] for low, high in bounds], pa.binary())
 
 
 def packed_runs(name: str, keys: np.ndarray, values: dict[str, np.ndarray]) -> pa.RecordBatch:

@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+import weakref
 from collections import Counter, defaultdict
 from os.path import commonprefix
 
@@ -168,3 +169,12 @@ def test_the_job_matches_brute_force_on_whole_documents(spark, small_dir):
 
 def test_an_empty_table_stays_empty(spark):
     assert not records(remove_repeated_bytes(corpus.documents(spark, [])))
+
+
+def test_ranges_that_are_cut_out_do_not_keep_their_source_alive():
+    data = np.frombuffer(b"abcdefgh", np.uint8).copy()
+    source = weakref.ref(data)
+    pieces = arrays.cut_out(data, np.array([0, 2, 8]), np.array([3, 6, 0]))
+    del data
+    assert source() is None
+    assert pieces.to_pylist() == [b"abc", b"cdefgh", b""]
