@@ -17,8 +17,10 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
-# A file whose records may span lines is read by one task, so exports are cut into modest files.
+# A file whose records may span lines is read by one task, so exports are cut into modest files:
+# the more columns a table has, the fewer of its records go into one.
 _RECORDS_PER_FILE = 1_000_000
+_FIELDS_PER_FILE = 10_000_000
 
 
 def _reader(spark: SparkSession, uri: str, single_line: bool = False) -> DataFrameReader:
@@ -57,4 +59,5 @@ def scan_csv_text(
 
 def export_csv(df: DataFrame, uri: str) -> None:
     """Write ``df`` as a folder of CSV files, in place of the earlier export."""
-    replacing_writer(df, uri).options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(uri)
+    records = min(_RECORDS_PER_FILE, _FIELDS_PER_FILE // max(len(df.columns), 1))
+    replacing_writer(df, uri).options(**_DIALECT, maxRecordsPerFile=records).csv(uri)

@@ -52,6 +52,15 @@ def test_awkward_text_survives_a_csv_round_trip(spark, tmp_path):
     assert_same(back, df.withColumn("text", F.nullif("text", F.lit(""))))
 
 
+def test_a_wide_export_is_cut_into_files_of_fewer_records(spark, tmp_path):
+    flags = [F.lit("x").alias(f"flag_{n}") for n in range(49)]
+    export_csv(spark.range(210_000, numPartitions=1).select("id", *flags), str(tmp_path / "wide"))
+    files = [path.read_text().splitlines()[1:] for path in (tmp_path / "wide").glob("*.csv")]
+    assert sorted(map(len, files)) == [10_000, 200_000]
+    ids = [int(line.partition(",")[0]) for lines in files for line in lines]
+    assert sorted(ids) == list(range(210_000))
+
+
 def test_csv_columns_bind_by_name_or_by_position(spark, tmp_path):
     path = tmp_path / "channels.csv"
     path.write_text("\N{BYTE ORDER MARK}channel,extra,channel_id,channel_code\r\nWeb,x,2.0,\r\n")
