@@ -165,8 +165,9 @@ def forecast_with_hotel_models(
     models, features = store.load(version), workspace.read("occupancy_features")
     scaler = None if "occupancy_features" in workspace.released else store.load_scaler(version)
     longest = models.agg(F.max("sequence_length")).first()[0] or 1
-    seeds = forecasting.forecast_seeds(features, HOTEL, scaler, longest)
-    seeds = checkpoint(forecasting.with_own_models(seeds, models))
+    seeds = checkpoint(forecasting.forecast_seeds(features, HOTEL, scaler, longest))
+    # The weights are far larger than the seeds, and only the forecast itself has to read them.
+    seeds = forecasting.with_own_models(seeds, models)
     report_blocked(workspace, seeds, known_hotels(workspace))
     return forecasting.recursive_forecast(seeds, horizon=horizon, holidays=holidays_of(features))
 
