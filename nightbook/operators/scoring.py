@@ -74,7 +74,8 @@ def score_with_own_models(
 
     def score(series: pa.Table, model: pa.Table) -> pa.Table:
         if model.num_rows:
-            outputs = Lstm.from_row(model.to_pylist()[0]).predict(to_tensor(series["x"]))
+            row = {field.name: to_tensor(model[field.name][:1])[0] for field in MODEL_FIELDS}
+            outputs = Lstm.from_row(row).predict(to_tensor(series["x"]))
         else:
             series, outputs = series.slice(0, 0), []
         predictions = pa.array(outputs, pa.float64())
